@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from furrow.functions import keys as K
 from furrow.functions import windows as W
 
-MEDIAN = F.lit(0.5)
+MEDIAN = 0.5
 MAD_SCALE = 1.4826
 
 

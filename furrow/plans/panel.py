@@ -11,8 +11,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furrow.config import PANEL, PanelConfig
-from furrow.operators import dims, features, mart, observations
+from furrow.config import PANEL, BoostingConfig, PanelConfig
+from furrow.operators import backtest, cohorts, dims, features, live, mart, observations, panel
 from furrow.session import materialize
 from furrow.sources import feeds
 from furrow.sources.tables import Tables
@@ -21,10 +21,12 @@ MART_INPUTS = ("price_obs", "crop_dim", "weather_pages", "shipment", "special_da
 
 
 class Panel:
-    def __init__(self, spark: SparkSession, root: str, config: PanelConfig = PANEL):
+    def __init__(self, spark: SparkSession, root: str, config: PanelConfig = PANEL,
+                 boosting: BoostingConfig = BoostingConfig()):
         self.spark = spark
         self.tables = Tables(spark, root)
         self.config = config
+        self.boosting = boosting
 
     # ------------------------------------------------------------ typed inputs
     @cached_property
@@ -47,6 +49,10 @@ class Panel:
     def weather(self) -> DataFrame:
         return feeds.weather_ingest(self.tables.read("weather_pages"))
 
+    @cached_property
+    def imports(self) -> DataFrame:
+        return feeds.import_ingest(self.tables.read("import_feed"), self.crop_dim)
+
     @cached_property
     def special_days(self) -> DataFrame:
         return feeds.special_day_ingest(self.tables.read("special_days"))
@@ -89,3 +95,52 @@ class Panel:
         built = features.feature_matrix(self.mart, dims.item_codes(self.crop_dim), self.config.horizon)
         return materialize(self.spark, built, "features", self.tables.paths(*MART_INPUTS),
                            version=f"h{self.config.horizon}")
+
+    # ------------------------------------------------------------ cohorts
+    @cached_property
+    def cohorts(self) -> DataFrame:
+        return cohorts.item_cohorts(self.mart, self.crop_dim, self.config.stagnant_pct, self.config.storable_days)
+
+    @cached_property
+    def active_items(self) -> DataFrame:
+        return cohorts.members(self.cohorts, "active")
+
+    @cached_property
+    def n_items(self) -> int:
+        """Size of the item catalog, which fixes the width of the categorical item code."""
+        return self.crop_dim.count()
+
+    # ------------------------------------------------------------ out-of-fold predictions
+    def _inputs(self):
+        return self.tables.paths(*MART_INPUTS)
+
+    def _version(self, *parts) -> str:
+        return backtest.spec_version(backtest.boosting_params(self.boosting), self.boosting.seed,
+                                     list(self.config.features) + [str(p) for p in parts], self.config.horizon)
+
+    @cached_property
+    def oof_classifier(self) -> DataFrame:
+        preds = backtest.walk_forward(self.feature_matrix(), self.active_items, self.n_items, "classifier",
+                                      cfg=self.boosting, config=self.config)
+        return materialize(self.spark, preds, "oof-classifier", self._inputs(), self._version("clf"))
+
+    @cached_property
+    def oof_regression(self) -> DataFrame:
+        preds = backtest.walk_forward(self.feature_matrix(), self.active_items, self.n_items, "regressor",
+                                      cfg=self.boosting, config=self.config)
+        return materialize(self.spark, preds, "oof-regression", self._inputs(), self._version("reg"))
+
+    def alternative(self, learner: str) -> DataFrame:
+        preds = backtest.alternative_learner(self.feature_matrix(), self.active_items, self.n_items, learner,
+                                             self.config)
+        return materialize(self.spark, preds, f"oof-{learner}", self._inputs(), self._version(learner))
+
+    # ------------------------------------------------------------ live signals
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        return live.signal_outcomes(self.tables.read("signal_log"), self.mart)
+
+    # ------------------------------------------------------------ market panel
+    @cached_property
+    def zscores(self) -> DataFrame:
+        return panel.robust_zscore(panel.relative_price_panel(self.obs_canonical, 4))

@@ -8,6 +8,7 @@ written partition behind.
 from __future__ import annotations
 
 import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,11 @@ _OWNED: set[str] = set()
 _OWNED_LOCK = threading.Lock()
 
 
+def run_token() -> str:
+    """A fresh name for the folders one run writes, so runs never share or clear each other's output."""
+    return uuid.uuid4().hex[:12]
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
