@@ -14,9 +14,9 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Estimator, Model, Pipeline
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, IsotonicRegression
 from pyspark.sql import DataFrame
@@ -91,6 +91,37 @@ def _nominal_expr(expr, name: str, n: int):
     return expr.alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": n, "name": name}})
 
 
+class MedianImputer(Estimator):
+    """Fill NULL and NaN with the median of the training rows, learned in one aggregate.
+
+    MLlib's ``Imputer`` refuses a column with no value at all, which happens in early folds for
+    features that need a long history (the seasonal deviation).  Such a column imputes ``fallback``.
+    """
+
+    def __init__(self, input_cols, output_cols, fallback: float = 0.0, accuracy: int = 10000):
+        super().__init__()
+        self.input_cols, self.output_cols = list(input_cols), list(output_cols)
+        self.fallback, self.accuracy = fallback, accuracy
+
+    def _fit(self, dataset: DataFrame) -> "MedianImputerModel":
+        clean = [F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")) for c in self.input_cols]
+        row = dataset.agg(*[F.percentile_approx(e, 0.5, self.accuracy).alias(f"_m{i}")
+                            for i, e in enumerate(clean)]).first()
+        fills = [self.fallback if row[f"_m{i}"] is None else float(row[f"_m{i}"]) for i in range(len(clean))]
+        return MedianImputerModel(self.input_cols, self.output_cols, fills)
+
+
+class MedianImputerModel(Model):
+    def __init__(self, input_cols, output_cols, fills):
+        super().__init__()
+        self.input_cols, self.output_cols, self.fills = input_cols, output_cols, fills
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumns({
+            o: F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")), F.lit(v))
+            for c, o, v in zip(self.input_cols, self.output_cols, self.fills)})
+
+
 def _continuous(feature_cols) -> list[str]:
     return [c for c in feature_cols if c not in PANEL.categorical]
 
@@ -100,7 +131,7 @@ def boosted_pipeline(feature_cols, kind: str, cfg: BoostingConfig, n_items: int,
     """Impute (medians learned on the training rows), assemble and fit boosted trees."""
     cont = _continuous(feature_cols)
     imputed = [f"{c}__i" for c in cont]
-    imp = Imputer(inputCols=cont, outputCols=imputed, strategy="median")
+    imp = MedianImputer(cont, imputed)
     cats = [c for c in feature_cols if c in PANEL.categorical]
     vec = VectorAssembler(inputCols=imputed + cats, outputCol="features", handleInvalid="keep")
     common = dict(featuresCol="features", labelCol=label, maxIter=cfg.max_iter, stepSize=cfg.step_size,
@@ -119,7 +150,7 @@ def forest_pipeline(feature_cols, n_items: int, label: str = "label", seed: int
     imputed = [f"{c}__i" for c in cont]
     cats = [c for c in feature_cols if c in PANEL.categorical]
     return Pipeline(stages=[
-        Imputer(inputCols=cont, outputCols=imputed, strategy="median"),
+        MedianImputer(cont, imputed),
         VectorAssembler(inputCols=imputed + cats, outputCol="features", handleInvalid="keep"),
         RandomForestClassifier(featuresCol="features", labelCol=label, numTrees=trees, maxDepth=8,
                                minInstancesPerNode=21, maxBins=max(64, n_items + 2), seed=seed)])
@@ -130,7 +161,7 @@ def logistic_pipeline(feature_cols, label: str = "label", reg: float = 1.0) -> P
     cols = list(feature_cols)
     imputed = [f"{c}__i" for c in cols]
     return Pipeline(stages=[
-        Imputer(inputCols=cols, outputCols=imputed, strategy="median"),
+        MedianImputer(cols, imputed),
         VectorAssembler(inputCols=imputed, outputCol="_raw", handleInvalid="keep"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol=label, regParam=reg, elasticNetParam=0.0,

@@ -118,3 +118,53 @@ def open_positions(outcomes: DataFrame, mart: DataFrame) -> DataFrame:
     return days.join(delta, "trade_date", "left").crossJoin(F.broadcast(before)).select(
         "trade_date",
         (F.col("_base") + F.sum(F.coalesce("d", F.lit(0))).over(run)).cast("bigint").alias("open_holds"))
+
+
+def daily_signal(features_all: DataFrame, active_items: DataFrame, crop_dim: DataFrame, n_items: int,
+                 as_of=None, cfg=None, config=None, storable_days: int = 10) -> DataFrame:
+    """Retrain on every labelled row before ``as_of`` (no embargo) and signal the active items on it.
+
+    ``as_of`` defaults to the latest feature date.  One pooled classifier is fit, in one distributed
+    MLlib job, on all labelled rows dated before ``as_of``; it scores the active items' rows dated
+    ``as_of``.  hold: a confident rise; sell: a confident non-rise; abstain: not confident.  Every row
+    carries the lineage of its model: spec id, model id, last training date and training row count.
+    """
+    from furrow.config import PANEL, BoostingConfig
+    from furrow.operators import backtest
+
+    cfg = cfg or BoostingConfig()
+    config = config or PANEL
+    spark = features_all.sparkSession
+    day = features_all.agg(F.max("price_date").alias("as_of")) if as_of is None else \
+        spark.createDataFrame([(str(as_of),)], "as_of string").select(F.col("as_of").cast("date"))
+    cols = list(config.features)
+    frame = backtest.model_frame(features_all, cols, n_items).crossJoin(F.broadcast(day))
+    train = frame.filter(F.col("y").isNotNull() & (F.col("price_date") < F.col("as_of"))) \
+        .withColumn("label", F.col("up").cast("double"))
+    score = frame.filter(F.col("price_date") == F.col("as_of")) \
+        .join(F.broadcast(active_items.select("item").distinct()), "item", "left_semi")
+    stats = train.agg(F.max("price_date").alias("train_end"), F.count(F.lit(1)).alias("train_rows")).first()
+    if not stats["train_rows"]:
+        raise ValueError("no labelled rows before the signal date")
+    spec = backtest.spec_version(backtest.boosting_params(cfg), cfg.seed, cols, config.horizon)
+    model_id = backtest.model_version(spec, stats["train_end"], stats["train_rows"])
+    model = backtest.boosted_pipeline(cols, "classifier", cfg, n_items, "label").fit(train)
+    from pyspark.ml.functions import vector_to_array
+    p = vector_to_array("probability")[1]
+    shelf = F.broadcast(crop_dim.select(F.col("item_name").alias("item"),
+                                        F.coalesce("shelf_life_days", F.lit(0)).cast("bigint").alias("storage_days")))
+    preds = model.transform(score).select("item", "price_date", "price_kg_avg", p.alias("prob_up")) \
+        .join(shelf, "item", "left").withColumn("storage_days", F.coalesce("storage_days", F.lit(0)).cast("bigint"))
+    conf = F.abs(F.col("prob_up") - 0.5)
+    t = F.lit(float(config.threshold))
+    confident = conf >= t
+    signal = F.when(confident & (F.col("prob_up") > 0.5), "hold").when(confident, "sell").otherwise("abstain")
+    return preds.select(
+        F.current_timestamp().alias("predicted_at"), "price_date", "item", "price_kg_avg", "prob_up",
+        conf.alias("confidence"), signal.alias("signal"), t.alias("threshold"), "storage_days",
+        (F.col("storage_days") >= storable_days).alias("is_storable"),
+        F.lit(spec).alias("spec_version"), F.lit(model_id).alias("model_version"),
+        F.lit(stats["train_end"]).cast("date").alias("train_end"),
+        F.lit(int(stats["train_rows"])).cast("bigint").alias("train_rows"),
+        F.lit(int(config.horizon)).cast("bigint").alias("horizon"),
+    ).orderBy(F.col("confidence").desc(), "item")

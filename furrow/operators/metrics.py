@@ -108,7 +108,7 @@ def coverage_threshold(scored: DataFrame, coverage: float) -> DataFrame:
 def score_at_coverage(scored: DataFrame, coverage: float = 0.32) -> DataFrame:
     """Scorecard at the threshold selecting the requested share of rows as confident (ties kept)."""
     t = coverage_threshold(scored, coverage)
-    d = derive(scored.crossJoin(F.broadcast(t)), F.col("threshold"))
+    d = derive(scored.drop("threshold").crossJoin(F.broadcast(t)), F.col("threshold"))
     return finish(d.groupBy("threshold").agg(*score_aggs()), ["threshold"])
 
 

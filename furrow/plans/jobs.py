@@ -76,7 +76,7 @@ def price_obs_dedupe(spark, root):
     return panel_of(spark, root).obs_current
 
 
-def price_obs_reload(spark, root, start: str = "2026-06-01", end: str = "2026-06-30"):
+def price_obs_reload(spark, root, start: str = "2024-01-01", end: str = "2024-12-31"):
     """Copy the observation table to a fresh table in the work folder, then reload [start, end] there
     from the parsed feed.  The source table is never modified."""
     p = panel_of(spark, root)
@@ -387,7 +387,16 @@ def open_positions(spark, root):
 
 
 def daily_signal(spark, root, as_of=None, today=None):
-    return panel_of(spark, root).daily_signal(as_of=as_of, today=today)
+    """Today's signal per active item, logged with lineage.
+
+    With no ``today`` the run replays the signal date: the gate checks freshness as of the latest
+    mart date, as a daily run on that date would have.  Pass ``today`` to gate against the calendar.
+    """
+    p = panel_of(spark, root)
+    if today is None:
+        today = as_of or p.mart.agg(F.max("price_date")).first()[0]
+    signals, _missing = p.daily_signal(as_of=as_of, today=today)
+    return signals
 
 
 def report_export(spark, root):

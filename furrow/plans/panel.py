@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from furrow.config import PANEL, BoostingConfig, PanelConfig
 from furrow.operators import backtest, cohorts, dims, features, live, mart, observations, panel
@@ -144,3 +145,29 @@ class Panel:
     @cached_property
     def zscores(self) -> DataFrame:
         return panel.robust_zscore(panel.relative_price_panel(self.obs_canonical, 4))
+
+    # ------------------------------------------------------------ today's signal
+    def daily_signal(self, as_of=None, today=None, log_path: str | None = None) -> DataFrame:
+        """Gate, retrain, signal, append to the signal log and report missing items.
+
+        The quality gate runs first and a failed verdict raises :class:`monitor.GateFailed`.  The gate's
+        ``today`` defaults to the run date.  The signals are appended to the log at ``log_path`` (a new
+        log in the shared work folder when not given); active items with no row on the signal date are
+        returned as the second element.
+        """
+        from furrow.operators import monitor
+        from furrow.session import work_dir
+        from furrow.sources import sinks
+
+        gate = monitor.data_quality_gate(self.mart, self.active_items, today)
+        monitor.require_pass(gate)
+        signals = live.daily_signal(self.features_all, self.active_items, self.crop_dim, self.n_items,
+                                    as_of=as_of, cfg=self.boosting, config=self.config,
+                                    storable_days=self.config.storable_days)
+        path = log_path or f"{work_dir(self.spark)}/signal-log-{sinks.run_token()}"
+        signals.write.mode("append").partitionBy("price_date").parquet(path)
+        logged = self.spark.read.parquet(path)
+        newest = logged.agg(F.max("predicted_at").alias("predicted_at"))
+        run = logged.join(F.broadcast(newest), "predicted_at").select(*live.LOG_COLUMNS)
+        missing = monitor.missing_items(self.mart, self.active_items, as_of)
+        return run.orderBy(F.col("confidence").desc(), "item"), missing

@@ -118,7 +118,7 @@ def trend_monthly_ingest(feed: DataFrame, cutoff: str = "2026-06-30") -> DataFra
     return out.select(
         "request_id", "trade_stage", "category", "item", "variety", "grade", "unit_raw", "field_count",
         "year", "month",
-        F.try_make_date("year", "month", F.lit(1)).alias("price_date"),
+        _first_of_month(F.col("year"), F.col("month")).alias("price_date"),
         "price",
         F.when(F.col("year") < F.year(cut), F.col("_yearavg")).alias("year_avg"),
         qty.alias("unit_qty"),
@@ -129,6 +129,11 @@ def trend_monthly_ingest(feed: DataFrame, cutoff: str = "2026-06-30") -> DataFra
     )
 
 
+def _first_of_month(year, month):
+    """First day of (year, month); NULL unless both are present and form a valid date."""
+    return F.when(year.between(1, 9999) & month.between(1, 12), F.make_date(year, month, F.lit(1)))
+
+
 def trend_yearly_ingest(feed: DataFrame, cutoff: str = "2026-06-30") -> DataFrame:
     """Yearly national statistics: one row per series and year (the 'average' row keeps a NULL year)."""
     e = _trend_entries(feed, "yearly")
@@ -147,7 +152,7 @@ def _yearly_columns(rec: DataFrame, cut) -> DataFrame:
         *[cap[name].alias(name) for name in T.CAPTION_FIELDS],
         F.col("productclscode").alias("product_cls_code"),
         year.alias("year"),
-        F.try_make_date(year, F.lit(1), F.lit(1)).alias("price_date"),
+        _first_of_month(year, F.lit(1)).alias("price_date"),
         T.number_text("r.avg_data").alias("avg_price"),
         T.number_text("r.max_data").alias("max_price"),
         T.number_text("r.min_data").alias("min_price"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 import threading
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.sources.tables import Tables
@@ -31,20 +31,34 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def create_partitioned(df: DataFrame, path: str, partition_col: str = "price_date") -> int:
-    """Create a new date-partitioned table (the folder must not exist); returns the rows written.
+PARTITION_COL = "price_month"
 
+
+def with_month(df: DataFrame, date_col: str = "price_date") -> DataFrame:
+    """Add the month partition column (first day of the row's month; NULL dates stay NULL)."""
+    return df.withColumn(PARTITION_COL, F.trunc(F.col(date_col), "month"))
+
+
+def _write_months(df: DataFrame, path: str, mode: str) -> None:
+    """Write by month partition; sorting within each task keeps one open file per task at a time."""
+    df.sortWithinPartitions(PARTITION_COL).write.partitionBy(PARTITION_COL).mode(mode).parquet(path)
+
+
+def create_partitioned(df: DataFrame, path: str, date_col: str = "price_date") -> int:
+    """Create a new month-partitioned table (the folder must not exist); returns the rows written.
+
+    Months keep files large: daily partitions of a multi-year table make thousands of small files.
     Tables created here are recorded as owned by this run, which allows a later range reload to
-    remove partitions it empties.
+    remove month partitions it empties.
     """
-    df.write.partitionBy(partition_col).parquet(path)
+    _write_months(with_month(df, date_col), path, "errorifexists")
     with _OWNED_LOCK:
         _OWNED.add(path.rstrip("/"))
     return df.sparkSession.read.parquet(path).count()
 
 
-def save(df: DataFrame, path: str, mode: str, partition_col: str = "price_date") -> int:
-    """Append to, or replace the touched partitions of, a date-partitioned table; returns rows written.
+def save(df: DataFrame, path: str, mode: str, date_col: str = "price_date") -> int:
+    """Append to, or replace the touched month partitions of, a table; returns the rows written.
 
     Empty input writes nothing, in either mode; an unknown mode fails before anything is written.
     """
@@ -52,15 +66,20 @@ def save(df: DataFrame, path: str, mode: str, partition_col: str = "price_date")
         raise ValueError(f"unknown save mode {mode!r}; expected one of {SAVE_MODES}")
     if df.isEmpty():
         return 0
-    spark = df.sparkSession
-    n = df.count()
-    writer = df.write.partitionBy(partition_col)
+    out = df if PARTITION_COL in df.columns else with_month(df, date_col)
+    metric = Observation("written")
+    observed = out.observe(metric, F.count(F.lit(1)).alias("rows"))
     if mode == "append":
-        writer.mode("append").parquet(path)
+        _write_months(observed, path, "append")
     else:
+        spark = df.sparkSession
+        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(path)
-    return n
+        try:
+            _write_months(observed, path, "overwrite")
+        finally:
+            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    return int(metric.get.get("rows", 0))
 
 
 def clip_to_range(batch: DataFrame, start: str, end: str, date_col: str = "price_date"):
@@ -68,43 +87,49 @@ def clip_to_range(batch: DataFrame, start: str, end: str, date_col: str = "price
     inside = F.col(date_col).between(F.lit(start).cast("date"), F.lit(end).cast("date"))
     counts = batch.agg(F.count_if(F.coalesce(inside, F.lit(False))).alias("i"),
                        F.count_if(~F.coalesce(inside, F.lit(False))).alias("o")).first()
-    return batch.filter(inside), int(counts["o"])
+    return batch.filter(inside), int(counts["o"]), int(counts["i"])
 
 
 def reload_range(spark: SparkSession, table_path: str, batch: DataFrame, start: str, end: str,
                  staging_path: str, run_time=None, date_col: str = "price_date") -> dict:
-    """Idempotently replace the inclusive date range [start, end] of a partitioned table with a batch.
+    """Idempotently replace the inclusive date range [start, end] of a month-partitioned table.
 
     Every old row in the range goes, also for items or markets the batch lacks; rows with a NULL date
     or outside the range stay.  A batch with no rows in range changes nothing.  Steps: reject a
-    reversed range, clip and count the batch, stage it, overwrite the touched partitions, and remove
-    in-range partitions left empty (only in tables this run created).
+    reversed range, clip and count the batch, stage the new content of every month the range
+    touches (old rows of those months outside the range, plus the batch), overwrite exactly those
+    month partitions from the stage, and remove touched months left empty (only in tables this run
+    created).  Only the touched months are read and rewritten; the rest of the table is not scanned.
     """
     if str(start) > str(end):
         raise ValueError(f"reversed range: {start} > {end}")
-    inside, clipped = clip_to_range(batch, start, end, date_col)
+    inside, clipped, kept = clip_to_range(batch, start, end, date_col)
+    if kept == 0:
+        return {"written": 0, "clipped": clipped, "removed_partitions": 0}
+    lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
     stamp = F.current_timestamp() if run_time is None else F.lit(run_time).cast("timestamp")
     current = spark.read.parquet(table_path)
-    staged_df = inside.withColumn("loaded_at", stamp).select(*current.columns)
-    staged_df.write.partitionBy(date_col).parquet(staging_path)
+    months = F.col(PARTITION_COL).between(F.trunc(lo, "month"), F.trunc(hi, "month"))
+    carried = current.filter(months & ~F.col(date_col).between(lo, hi))
+    fresh = with_month(inside.withColumn("loaded_at", stamp), date_col).select(*current.columns)
+    # Months of the range that hold rows now: at most one per month of [start, end], so a short list.
+    touched = {r[0] for r in current.filter(months).select(PARTITION_COL).distinct().collect()}
+    _write_months(carried.unionByName(fresh), staging_path, "errorifexists")
     staged = spark.read.parquet(staging_path)
+    refilled = {r[0] for r in staged.select(PARTITION_COL).distinct().collect()}
     written = save(staged, table_path, "replace", date_col)
-    if written == 0:
-        return {"written": 0, "clipped": clipped, "removed_partitions": 0}
-    old_dates = current.filter(F.col(date_col).between(F.lit(start).cast("date"), F.lit(end).cast("date"))) \
-        .select(date_col).distinct()
-    emptied = [r[0] for r in old_dates.join(staged.select(date_col).distinct(), date_col, "left_anti").collect()]
+    emptied = sorted(touched - refilled)
     removed = 0
     if emptied:
         with _OWNED_LOCK:
             owned = table_path.rstrip("/") in _OWNED
         if not owned:
-            raise PermissionError("the range has partitions the batch lacks; this run did not create the table, "
+            raise PermissionError("the range empties month partitions of a table this run did not create, "
                                   "so it will not remove them: " + ", ".join(sorted(map(str, emptied))))
         fs, _ = _fs(spark, table_path)
         jvm = spark.sparkContext._jvm
         for d in emptied:
-            part = jvm.org.apache.hadoop.fs.Path(f"{table_path.rstrip('/')}/{date_col}={d}")
+            part = jvm.org.apache.hadoop.fs.Path(f"{table_path.rstrip('/')}/{PARTITION_COL}={d}")
             if fs.exists(part):
                 fs.delete(part, True)
                 removed += 1
