@@ -7,6 +7,18 @@ from pyspark.sql import functions as F
 
 from furrow.functions.keys import small
 
+# Reference SQL (DuckDB dialect): every name form and its catalog item; own names beat aliases,
+# and an alias listed by several items keeps the first item in name order.
+ITEM_NAME_MAP_SQL = """
+SELECT name, item FROM (
+  SELECT name, item, row_number() OVER (PARTITION BY name ORDER BY own, item) AS rn
+  FROM (SELECT item_name AS name, item_name AS item, 0 AS own FROM crop_dim
+        UNION ALL
+        SELECT unnest(aliases) AS name, item_name AS item, 1 AS own FROM crop_dim) forms
+  WHERE name IS NOT NULL) ranked
+WHERE rn = 1
+"""
+
 
 def item_dim_bridge(crop_dim: DataFrame) -> DataFrame:
     """One row per name form (item name or alias) mapped to its item, with the item's attributes.

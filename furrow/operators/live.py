@@ -6,6 +6,97 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.operators.metrics import with_period
+from furrow.operators.mart import DAILY_PRICE_SQL
+
+# Reference SQL (DuckDB dialect) of the signal outcomes: last run per key, the price `horizon`
+# trading rows later, and whether the direction was right.
+SIGNAL_OUTCOMES_SQL = f"""
+WITH daily AS ({DAILY_PRICE_SQL}),
+numbered AS (
+  SELECT item, price_date, price_kg_avg, row_number() OVER (PARTITION BY item ORDER BY price_date) AS rn
+  FROM daily),
+runs AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY price_date, item
+                                 ORDER BY predicted_at DESC, model_version DESC) AS r
+    FROM signal_log) ranked
+  WHERE r = 1)
+SELECT s.predicted_at, s.price_date, s.item, s.price_kg_avg, s.prob_up, s.confidence, s.signal, s.threshold,
+       s.storage_days, s.is_storable, s.spec_version, s.model_version, s.train_end, s.train_rows, s.horizon,
+       later.price_kg_avg AS realized_price,
+       later.price_kg_avg > s.price_kg_avg AS actual_up,
+       (s.prob_up > 0.5) = (later.price_kg_avg > s.price_kg_avg) AS direction_correct
+FROM runs s
+LEFT JOIN numbered here ON here.item = s.item AND here.price_date = s.price_date
+LEFT JOIN numbered later ON later.item = s.item AND later.rn = here.rn + s.horizon
+"""
+
+# Reference SQL (DuckDB dialect): newest signals per item, grouped and ranked by confidence.
+LATEST_SIGNALS_SQL = """
+WITH newest AS (SELECT max(price_date) AS d FROM signal_log),
+runs AS (
+  SELECT * FROM (
+    SELECT l.*, row_number() OVER (PARTITION BY item ORDER BY predicted_at DESC, model_version DESC) AS r
+    FROM signal_log l JOIN newest ON l.price_date = newest.d) ranked
+  WHERE r = 1)
+SELECT price_date, item, signal, prob_up, confidence, is_storable,
+       CASE WHEN signal = 'abstain' THEN 'abstain'
+            WHEN signal = 'hold' AND is_storable IS NOT TRUE THEN 'not_storable'
+            ELSE 'actionable' END AS grp,
+       row_number() OVER (ORDER BY confidence DESC, item ASC)::INTEGER AS rnk
+FROM runs
+"""
+
+# Reference SQL (DuckDB dialect): live track record per spec over the last 180 days.
+LIVE_SCORE_SQL = f"""
+WITH o AS ({SIGNAL_OUTCOMES_SQL}),
+recent AS (SELECT o.* FROM o, (SELECT max(price_date) AS d FROM o) nw
+           WHERE o.price_date >= CAST(nw.d - INTERVAL 180 DAY AS DATE))
+SELECT spec_version, count(DISTINCT model_version)::BIGINT AS refits, count(*)::BIGINT AS predictions,
+       count(actual_up)::BIGINT AS scored,
+       100 * avg(CASE WHEN actual_up IS NOT NULL THEN direction_correct::INTEGER END) AS accuracy,
+       100 * avg(CASE WHEN actual_up IS NOT NULL AND confidence >= threshold
+                      THEN direction_correct::INTEGER END) AS confident_accuracy,
+       min(price_date) AS first_date, max(price_date) AS last_date
+FROM recent
+GROUP BY spec_version
+"""
+
+# Reference SQL (DuckDB dialect): running accuracy by date over scored signals.
+CUMULATIVE_ACCURACY_SQL = f"""
+WITH o AS ({SIGNAL_OUTCOMES_SQL}),
+d AS (SELECT price_date, count(*) AS n, count_if(direction_correct) AS correct
+      FROM o WHERE actual_up IS NOT NULL GROUP BY price_date)
+SELECT price_date, n::BIGINT AS n, correct::BIGINT AS correct,
+       sum(n) OVER (ORDER BY price_date)::BIGINT AS cum_n,
+       sum(correct) OVER (ORDER BY price_date)::BIGINT AS cum_correct,
+       100.0 * sum(correct) OVER (ORDER BY price_date) / sum(n) OVER (ORDER BY price_date) AS cum_accuracy
+FROM d
+"""
+
+# Reference SQL (DuckDB dialect): the eight decision metrics of the scored live signals at 0.20.
+SCORECARD_SQL = f"""
+WITH o AS ({SIGNAL_OUTCOMES_SQL}),
+s AS (SELECT item, price_date, price_kg_avg AS price, realized_price AS future, prob_up AS p,
+             actual_up::INTEGER AS up, abs(prob_up - 0.5) >= 0.20 AS confident
+      FROM o WHERE actual_up IS NOT NULL),
+d AS (SELECT *, ((p > 0.5)::INTEGER = up) AS correct, (p > 0.5 AND confident) AS held,
+             greatest(least(p, 1 - 1e-15), 1e-15) AS pc FROM s),
+r AS (SELECT *, CASE WHEN held THEN future ELSE price END AS realized FROM d)
+SELECT count(*)::BIGINT AS n,
+       100 * avg(correct::DOUBLE) AS accuracy,
+       100 * avg(CASE WHEN confident THEN correct::DOUBLE END) AS confident_accuracy,
+       100 * avg(confident::DOUBLE) AS coverage,
+       (avg(realized) / avg(price) - 1) * 100 AS gain_pct,
+       CASE WHEN avg(held::DOUBLE) > 0 THEN (avg(realized) / avg(price) - 1) * 100 / avg(held::DOUBLE) END
+         AS breakeven_pct,
+       CASE WHEN date_diff('day', min(price_date), max(price_date)) > 0
+            THEN count_if(held) / (date_diff('day', min(price_date), max(price_date)) / 365.25)
+                 / count(DISTINCT item) END AS holds_per_item_year,
+       avg((p - up) * (p - up)) AS brier,
+       -avg(up * ln(pc) + (1 - up) * ln(1 - pc)) AS log_loss
+FROM r
+"""
 
 LOG_COLUMNS = ("predicted_at", "price_date", "item", "price_kg_avg", "prob_up", "confidence", "signal",
                "threshold", "storage_days", "is_storable", "spec_version", "model_version", "train_end",

@@ -11,6 +11,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.keys import small
+from furrow.operators.dims import ITEM_NAME_MAP_SQL
+from furrow.operators.observations import CURRENT_OBSERVATIONS_SQL
+
+# Reference SQL (DuckDB dialect) of the daily price: current observations with canonical item
+# names, counted rows only, exact lower median.
+DAILY_PRICE_SQL = f"""
+WITH cur AS ({CURRENT_OBSERVATIONS_SQL}),
+names AS ({ITEM_NAME_MAP_SQL}),
+obs AS (
+  SELECT coalesce(n.item, c.item) AS item, c.price_date, c.market, c.variety, c.unit_price
+  FROM cur c LEFT JOIN names n ON c.item = n.name
+  WHERE c.no_trade IS NOT TRUE AND c.unit_price IS NOT NULL AND c.unit_base = 'kg')
+SELECT item, price_date, avg(unit_price) AS price_kg_avg,
+       percentile_disc(0.5) WITHIN GROUP (ORDER BY unit_price) AS price_kg_med,
+       min(unit_price) AS price_kg_min, max(unit_price) AS price_kg_max,
+       stddev_samp(unit_price) AS price_kg_std, count(*)::BIGINT AS obs_cnt,
+       count(DISTINCT market)::BIGINT AS market_cnt, count(DISTINCT variety)::BIGINT AS variety_cnt
+FROM obs
+GROUP BY item, price_date
+"""
 
 # Major holidays (three days each) and the names that mark market closures or are not days off.
 MAJOR_HOLIDAYS = ("Lunar New Year", "Harvest Festival")

@@ -5,6 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Reference SQL (DuckDB dialect, over the raw tables as views) used by the tests.
+# Current observations: the latest load per key; ties broken like the struct maximum above.
+CURRENT_OBSERVATIONS_SQL = """
+SELECT price_date, item, variety, region, market, unit_base, unit_raw, kindname_raw,
+       price, unit_price, unit_qty, no_trade, loaded_at
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY price_date, item, market, kindname_raw
+    ORDER BY loaded_at DESC NULLS LAST, price DESC NULLS LAST, unit_price DESC NULLS LAST,
+             variety DESC NULLS LAST, region DESC NULLS LAST, unit_base DESC NULLS LAST,
+             unit_raw DESC NULLS LAST, unit_qty DESC NULLS LAST, no_trade DESC NULLS LAST) AS rn
+  FROM price_obs) ranked
+WHERE rn = 1
+"""
+
+# Observation quality per market and variety, over the table as stored.
+QUALITY_REPORT_SQL = """
+SELECT market, variety, count(*)::BIGINT AS rows, count(price_date)::BIGINT AS dated_rows,
+       count(price)::BIGINT AS priced_rows, min(price_date) AS first_date, max(price_date) AS last_date,
+       100.0 * count(price) / count(*) AS valid_pct
+FROM price_obs
+GROUP BY market, variety
+ORDER BY valid_pct, market, variety
+"""
+
 OBS_KEY = ("price_date", "item", "market", "kindname_raw")
 OBS_COLUMNS = ("price_date", "item", "variety", "region", "market", "unit_base", "unit_raw", "kindname_raw",
                "price", "unit_price", "unit_qty", "no_trade", "loaded_at")

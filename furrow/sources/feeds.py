@@ -25,6 +25,35 @@ DATE_KIND_NAMES = {"01": "holiday", "02": "anniversary", "03": "solar_term", "04
 # Grade rank codes of the two-grade price feed.
 GRADE_NAMES = {"04": "high", "05": "low"}
 
+# Reference SQL (DuckDB dialect) of the price-text rule: commas and spaces dropped, then a plain
+# number or NULL.  Used by the reference queries below.
+_PRICE_TEXT_SQL = ("CASE WHEN regexp_full_match(regexp_replace({c}, '[,\\s]', '', 'g'), "
+                   "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+                   "THEN CAST(regexp_replace({c}, '[,\\s]', '', 'g') AS DOUBLE) END")
+
+# Reference SQL (DuckDB dialect): typed two-grade observations.
+GRADE_INGEST_SQL = f"""
+SELECT CAST(try_strptime(trim(yyyy) || '/' || trim(regday), '%Y/%m/%d') AS DATE) AS price_date,
+       trim(item) AS item, trim(county) AS county, trim(market) AS market, trim(kind) AS kind,
+       CASE trim(rank) WHEN '04' THEN 'high' WHEN '05' THEN 'low' END AS grade,
+       {_PRICE_TEXT_SQL.format(c="price")} AS price,
+       coalesce(trim(price) = '-', false) AS no_trade
+FROM grade_obs
+"""
+
+# Reference SQL (DuckDB dialect): typed special-day calendar.
+SPECIAL_DAY_INGEST_SQL = """
+SELECT CAST(try_strptime(CAST(locdate AS VARCHAR), '%Y%m%d') AS DATE) AS special_date,
+       date_kind,
+       CASE date_kind WHEN '01' THEN 'holiday' WHEN '02' THEN 'anniversary'
+                      WHEN '03' THEN 'solar_term' WHEN '04' THEN 'sundry' END AS date_kind_name,
+       trim(date_name) AS date_name,
+       CASE is_holiday WHEN 'Y' THEN true WHEN 'N' THEN false END AS is_holiday_raw,
+       nullif(trim(kst), '') AS kst,
+       CAST(seq AS BIGINT) AS seq
+FROM special_days
+"""
+
 
 # ---------------------------------------------------------------- daily price feed
 def _price_records(feed: DataFrame) -> DataFrame:
