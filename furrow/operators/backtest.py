@@ -182,8 +182,12 @@ def _fold_names(test: DataFrame) -> list[str]:
     return sorted(r["fold"] for r in test.select("fold").distinct().collect())
 
 
-def run_folds(fn, folds: list[str], workers: int = 4) -> list:
-    """Run one fit per fold concurrently; Spark interleaves the folds' jobs."""
+def run_folds(fn, folds: list, workers: int = 8) -> list:
+    """Run one fit per fold (or per variant) concurrently; Spark interleaves their jobs.
+
+    Fits on the item x day matrix are dominated by per-job latency, not by data volume, so keeping
+    several independent fits in flight fills the executors that a single fit leaves idle.
+    """
     with ThreadPoolExecutor(max_workers=max(1, min(workers, len(folds)))) as pool:
         return list(pool.map(fn, folds))
 

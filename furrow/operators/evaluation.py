@@ -314,13 +314,13 @@ def _scorecard_of(preds: DataFrame) -> DataFrame:
 def noise_floor(features: DataFrame, active_items: DataFrame, n_items: int, cfg: BoostingConfig = BoostingConfig(),
                 seeds=(0, 1, 2, 3, 4), n_noise: int = 4, config: PanelConfig = PANEL) -> DataFrame:
     """Spread of backtest metrics over reruns with ``n_noise`` standard-normal noise features per seed."""
-    cards = []
-    for seed in seeds:
+    def run(seed):
         noisy, names = backtest.with_noise(features, seed, n_noise)
         preds = backtest.walk_forward(noisy, active_items, n_items, "classifier",
                                       feature_cols=list(config.features) + names, cfg=cfg, config=config)
-        cards.append(_scorecard_of(preds).withColumn("seed", F.lit(seed)))
-    allc = backtest._union(cards)
+        return _scorecard_of(preds).withColumn("seed", F.lit(seed))
+
+    allc = backtest._union(backtest.run_folds(run, list(seeds)))
     pairs = F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("v"))
                                 for m in FLOOR_METRICS]))
     long = allc.select(pairs.alias("k")).select("k.metric", "k.v")
@@ -350,9 +350,11 @@ def tuning_search(features: DataFrame, active_items: DataFrame, n_items: int, ba
         reg = backtest.walk_forward(features, active_items, n_items, "regressor", cfg=cfg_b, config=panel_cfg)
         return float(macro_mape(reg).first()["macro_mape"])
 
-    rows = [(i, c, score(c, early_cfg)) for i, c in grid]
-    best = sorted(rows, key=lambda r: r[2])[:confirm]
-    late = {i: score(c, late_cfg) for i, c, _ in best} if late_cfg.folds else {}
+    early_scores = backtest.run_folds(lambda ic: score(ic[1], early_cfg), grid)
+    rows = [(i, c, m) for (i, c), m in zip(grid, early_scores)]
+    best = sorted(rows, key=lambda r: (r[2], r[0]))[:confirm]
+    late = dict(zip([b[0] for b in best], backtest.run_folds(lambda b: score(b[1], late_cfg), best))) \
+        if late_cfg.folds else {}
     out = [(i, c.max_iter, c.step_size, c.max_depth, c.min_instances_per_node, m, late.get(i),
             [b[0] for b in best].index(i) + 1 if i in late else None) for i, c, m in rows]
     schema = ("candidate int, max_iter int, step_size double, max_depth int, min_instances_per_node int, "
@@ -420,14 +422,17 @@ def feature_ablation(features: DataFrame, extras: list[DataFrame], active_items:
     wide = features
     for e in extras:
         wide = wide.join(e, ["item", "price_date"], "left")
+    # Every run reads the joined matrix; write it once to the checkpoint folder instead of re-joining.
+    wide = wide.checkpoint(eager=True)
     runs = {"base": price}
     runs.update({g: price + cols for g, cols in groups.items()})
-    per = []
-    for name, cols in runs.items():
+    def run(named):
+        name, cols = named
         reg = backtest.walk_forward(wide, active_items, n_items, "regressor", feature_cols=cols, cfg=cfg,
                                     config=replace(config, categorical=tuple(c for c in config.categorical if c in cols)))
-        per.append(mape_by_item(reg).select(F.lit(name).alias("group"), "item", "mape_model"))
-    allm = backtest._union(per)
+        return mape_by_item(reg).select(F.lit(name).alias("group"), "item", "mape_model")
+
+    allm = backtest._union(backtest.run_folds(run, list(runs.items())))
     base = allm.filter("group = 'base'").select("item", F.col("mape_model").alias("mape_base"))
     return allm.filter("group != 'base'").join(base, "item").select(
         "group", "item", "mape_base", F.col("mape_model").alias("mape_with"),
