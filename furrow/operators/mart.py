@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from furrow.functions.keys import small
 from furrow.operators.dims import ITEM_NAME_MAP_SQL
 from furrow.operators.observations import CURRENT_OBSERVATIONS_SQL
+from furrow.sources.feeds import SPECIAL_DAY_INGEST_SQL, WEATHER_INGEST_SQL
 
 # Reference SQL (DuckDB dialect) of the daily price: current observations with canonical item
 # names, counted rows only, exact lower median.
@@ -37,6 +38,74 @@ MAJOR_HOLIDAYS = ("Lunar New Year", "Harvest Festival")
 NEW_YEAR = "New Year's Day"
 NOT_A_DAY_OFF = "Constitution Day"
 
+# Reference SQL (DuckDB dialect): daily shipments per item on the two-part class code.
+SHIPMENT_DAILY_SQL = """
+WITH rows AS (SELECT DISTINCT * FROM shipment WHERE price_date IS NOT NULL)
+SELECT c.item_name AS item, r.price_date, sum(avg_shipment_qty) AS ship_qty, sum(avg_shipment_amt) AS ship_amt,
+       sum(w1ago_shipment_qty) AS ship_w1_qty, sum(w2ago_shipment_qty) AS ship_w2_qty,
+       sum(w3ago_shipment_qty) AS ship_w3_qty, sum(w4ago_shipment_qty) AS ship_w4_qty,
+       count(DISTINCT market_code)::BIGINT AS market_cnt, count(DISTINCT corp_code)::BIGINT AS corp_cnt,
+       count(*)::BIGINT AS row_cnt
+FROM rows r JOIN crop_dim c ON r.lclsf_code = c.ship_class AND r.mclsf_code = c.ship_subclass
+GROUP BY c.item_name, r.price_date
+"""
+
+# Reference SQL (DuckDB dialect): daily weather per item over the item's stations.
+WEATHER_DAILY_SQL = f"""
+WITH w AS ({WEATHER_INGEST_SQL}),
+st AS (SELECT DISTINCT item, stn_id FROM (SELECT item_name AS item, unnest(stations) AS stn_id FROM crop_dim) s)
+SELECT st.item, w.obs_date, avg(avg_temp) AS temp_avg, min(min_temp) AS temp_min, max(max_temp) AS temp_max,
+       min(min_grass_temp) AS grass_temp_min, avg(avg_humidity) AS humidity_avg,
+       avg(sunshine_hr) AS sunshine_hr_avg, avg(solar_rad) AS solar_rad_avg, avg(precip_mm) AS precip_mm_avg,
+       max(precip_mm) AS precip_mm_max, max(snow_depth_cm) AS snow_depth_cm_max,
+       count(DISTINCT w.stn_id)::BIGINT AS stn_cnt
+FROM w JOIN st ON w.stn_id = st.stn_id
+GROUP BY st.item, w.obs_date
+"""
+
+# Reference SQL (DuckDB dialect): the daily calendar with as-of distances written as correlated
+# lookups (DuckDB decorrelates them).
+CALENDAR_DAILY_SQL = f"""
+WITH sd AS ({SPECIAL_DAY_INGEST_SQL}),
+days AS (SELECT * FROM sd WHERE special_date IS NOT NULL),
+span AS (SELECT make_date(min(year(special_date)), 1, 1) AS lo, make_date(max(year(special_date)), 12, 31) AS hi
+         FROM days),
+spine AS (SELECT CAST(generate_series AS DATE) AS cal_date
+          FROM span, generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY)),
+hol AS (SELECT special_date AS d, array_to_string(list_sort(list_distinct(list(date_name))), ', ') AS names
+        FROM days WHERE date_kind = '01' AND date_name NOT LIKE '%Constitution Day%' GROUP BY special_date),
+major AS (SELECT DISTINCT special_date AS d FROM days
+          WHERE date_kind = '01' AND date_name IN ('Lunar New Year', 'Harvest Festival')),
+newyear AS (SELECT DISTINCT special_date AS d FROM days WHERE date_kind = '01' AND date_name = 'New Year''s Day'),
+terms AS (SELECT special_date AS d, array_to_string(list_sort(list_distinct(list(date_name))), ', ') AS names,
+                 min(date_name) AS first_name
+          FROM days WHERE date_kind = '03' GROUP BY special_date),
+sundry AS (SELECT special_date AS d, array_to_string(list_sort(list_distinct(list(date_name))), ', ') AS names
+           FROM days WHERE date_kind = '04' GROUP BY special_date),
+base AS (
+  SELECT s.cal_date,
+         (SELECT min(m.d) FROM major m WHERE m.d >= s.cal_date) AS next_major,
+         (SELECT max(m.d) FROM major m WHERE m.d <= s.cal_date) AS last_major,
+         (SELECT max(t.d) FROM terms t WHERE t.d <= s.cal_date) AS last_term
+  FROM spine s)
+SELECT b.cal_date, (dayofweek(b.cal_date) + 1)::BIGINT AS dayofweek,
+       h.names IS NOT NULL AS is_public_holiday, h.names AS holiday_name,
+       b.cal_date IN (SELECT d FROM major) AS is_major_holiday,
+       date_diff('day', b.cal_date, b.next_major)::BIGINT AS days_to_major_holiday,
+       date_diff('day', b.last_major, b.cal_date)::BIGINT AS days_since_major_holiday,
+       date_diff('day', b.cal_date, b.next_major) BETWEEN 1 AND 7 AS is_pre_holiday_week,
+       (b.cal_date IN (SELECT d FROM major) OR b.cal_date IN (SELECT d FROM newyear)
+        OR dayofweek(b.cal_date) = 0) AS is_market_closed,
+       t.names AS solar_term, lt.first_name AS current_solar_term,
+       date_diff('day', b.last_term, b.cal_date)::BIGINT AS days_since_solar_term,
+       x.names AS sundry_name
+FROM base b
+LEFT JOIN hol h ON h.d = b.cal_date
+LEFT JOIN terms t ON t.d = b.cal_date
+LEFT JOIN terms lt ON lt.d = b.last_term
+LEFT JOIN sundry x ON x.d = b.cal_date
+"""
+
 PRICE_DAILY_COLUMNS = ("item", "price_date", "price_kg_avg", "price_kg_med", "price_kg_min", "price_kg_max",
                        "price_kg_std", "obs_cnt", "market_cnt", "variety_cnt")
 WEATHER_COLUMNS = ("temp_avg", "temp_min", "temp_max", "grass_temp_min", "humidity_avg", "sunshine_hr_avg",
@@ -53,6 +122,29 @@ REQUIRED_MART_COLUMNS = ("item", "price_date", "price_kg_avg", "month", "dayofwe
                          "days_since_major_holiday", "days_since_solar_term")
 
 
+# Reference SQL (DuckDB dialect): the item x trading-day mart.
+DAILY_MART_SQL = f"""
+WITH p AS ({DAILY_PRICE_SQL}),
+w AS ({WEATHER_DAILY_SQL}),
+s AS ({SHIPMENT_DAILY_SQL}),
+c AS ({CALENDAR_DAILY_SQL})
+SELECT p.item, p.price_date, p.price_kg_avg, p.price_kg_med, p.price_kg_min, p.price_kg_max, p.price_kg_std,
+       p.obs_cnt, p.market_cnt, p.variety_cnt,
+       w.temp_avg, w.temp_min, w.temp_max, w.grass_temp_min, w.humidity_avg, w.sunshine_hr_avg, w.solar_rad_avg,
+       w.precip_mm_avg, w.precip_mm_max, w.snow_depth_cm_max, w.stn_cnt,
+       s.ship_qty, s.ship_amt, s.ship_w1_qty, s.ship_w2_qty, s.ship_w3_qty, s.ship_w4_qty,
+       s.market_cnt AS ship_market_cnt, s.corp_cnt, s.row_cnt,
+       year(p.price_date)::BIGINT AS year, month(p.price_date)::BIGINT AS month,
+       (dayofweek(p.price_date) + 1)::BIGINT AS dayofweek,
+       c.is_public_holiday, c.holiday_name, c.is_major_holiday, c.days_to_major_holiday,
+       c.days_since_major_holiday, c.is_pre_holiday_week, c.is_market_closed, c.solar_term,
+       c.current_solar_term, c.days_since_solar_term, c.sundry_name
+FROM p
+LEFT JOIN w ON w.item = p.item AND w.obs_date = p.price_date
+LEFT JOIN s ON s.item = p.item AND s.price_date = p.price_date
+LEFT JOIN c ON c.cal_date = p.price_date
+"""
+
 def counted_observations(obs: DataFrame) -> DataFrame:
     """Observations that enter the daily price: traded (NULL passes), priced, and priced per kg."""
     return obs.filter(~F.coalesce(F.col("no_trade"), F.lit(False))

@@ -55,6 +55,50 @@ FROM special_days
 """
 
 
+# Reference SQL (DuckDB dialect): trimmed text read as a plain number, else NULL.
+_NUMBER_SQL = ("CASE WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+               "THEN CAST(trim({c}) AS DOUBLE) END")
+
+# Reference SQL (DuckDB dialect): one typed row per station and day from OK weather pages; the
+# latest fetch, then the highest page, wins (remaining ties like the struct maximum).
+WEATHER_INGEST_SQL = f"""
+WITH pages AS (
+  SELECT fetched_at, page_no, json_extract(payload, '$.response.body.items.item') AS node
+  FROM weather_pages
+  WHERE json_extract_string(payload, '$.response.header.resultCode') = '00'),
+items AS (
+  SELECT fetched_at, page_no,
+         unnest(CASE json_type(node) WHEN 'ARRAY' THEN CAST(node AS JSON[])
+                                     WHEN 'OBJECT' THEN [node] ELSE CAST([] AS JSON[]) END) AS it
+  FROM pages),
+typed AS (
+  SELECT it->>'stnId' AS stn_id,
+         CAST(try_strptime(trim(it->>'tm'), '%Y-%m-%d') AS DATE) AS obs_date,
+         fetched_at, page_no, it->>'stnNm' AS stn_name,
+         {_NUMBER_SQL.format(c="it->>'avgTa'")} AS avg_temp,
+         {_NUMBER_SQL.format(c="it->>'minTa'")} AS min_temp,
+         {_NUMBER_SQL.format(c="it->>'maxTa'")} AS max_temp,
+         {_NUMBER_SQL.format(c="it->>'avgRhm'")} AS avg_humidity,
+         {_NUMBER_SQL.format(c="it->>'minTg'")} AS min_grass_temp,
+         {_NUMBER_SQL.format(c="it->>'sumSsHr'")} AS sunshine_hr,
+         {_NUMBER_SQL.format(c="it->>'sumGsr'")} AS solar_rad,
+         coalesce({_NUMBER_SQL.format(c="it->>'sumRn'")}, 0.0) AS precip_mm,
+         coalesce({_NUMBER_SQL.format(c="it->>'ddMefs'")}, 0.0) AS snow_depth_cm
+  FROM items)
+SELECT stn_id, obs_date, stn_name, avg_temp, min_temp, max_temp, avg_humidity, min_grass_temp,
+       sunshine_hr, solar_rad, precip_mm, snow_depth_cm
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY stn_id, obs_date
+    ORDER BY fetched_at DESC NULLS LAST, page_no DESC NULLS LAST, stn_name DESC NULLS LAST,
+             avg_temp DESC NULLS LAST, min_temp DESC NULLS LAST, max_temp DESC NULLS LAST,
+             avg_humidity DESC NULLS LAST, min_grass_temp DESC NULLS LAST, sunshine_hr DESC NULLS LAST,
+             solar_rad DESC NULLS LAST, precip_mm DESC NULLS LAST, snow_depth_cm DESC NULLS LAST) AS rn
+  FROM typed WHERE obs_date IS NOT NULL) ranked
+WHERE rn = 1
+"""
+
+
 # ---------------------------------------------------------------- daily price feed
 def _price_records(feed: DataFrame) -> DataFrame:
     ok = feed.filter((F.col("http_status") == 200) & is_json_object(F.col("payload")))
