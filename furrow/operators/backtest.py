@@ -24,8 +24,35 @@ from pyspark.sql import functions as F
 
 from furrow.config import PANEL, BoostingConfig, PanelConfig
 
+from furrow.operators.cohorts import ITEM_COHORTS_SQL
+from furrow.operators.features import FEATURE_MATRIX_SQL
+
 KEY = ("fold", "item", "price_date")
 
+_FOLDS_SQL = ", ".join(f"('{s}', DATE '{s}', DATE '{e}')" for s, e in PANEL.folds)
+
+# Reference SQL (DuckDB dialect): expanding walk-forward folds with the 10-day embargo.
+FOLD_ASSIGNMENT_SQL = f"""
+WITH f AS ({FEATURE_MATRIX_SQL}),
+folds AS (SELECT * FROM (VALUES {_FOLDS_SQL}) t(fold, fold_start, fold_end)),
+active AS (SELECT item FROM ({ITEM_COHORTS_SQL}) c WHERE cohort = 'active'),
+test AS (SELECT fo.fold, f.item, f.price_date, 'test' AS role
+         FROM f JOIN folds fo ON f.price_date BETWEEN fo.fold_start AND fo.fold_end
+         WHERE f.item IN (SELECT item FROM active)),
+train AS (SELECT fo.fold, f.item, f.price_date, 'train' AS role
+          FROM f JOIN folds fo ON f.price_date < CAST(fo.fold_start - INTERVAL {PANEL.embargo_days} DAY AS DATE)
+          WHERE fo.fold IN (SELECT DISTINCT fold FROM test))
+SELECT * FROM train UNION ALL SELECT * FROM test
+"""
+
+# Reference SQL (DuckDB dialect): naive, drift and seasonal forecasts of the 7-row log change.
+BASELINE_FORECASTS_SQL = f"""
+WITH f AS ({FEATURE_MATRIX_SQL})
+SELECT a.item, a.price_date, a.y, 0.0 AS naive, coalesce(a.ret20 / 20 * 7, 0.0) AS drift,
+       coalesce(b.y, 0.0) AS seasonal
+FROM f a LEFT JOIN f b ON b.item = a.item AND b.price_date = CAST(a.price_date - INTERVAL 364 DAY AS DATE)
+"""
+
 
 # ------------------------------------------------------------------ folds and splits
 def fold_table(spark, folds=PANEL.folds) -> DataFrame:

@@ -8,8 +8,28 @@ from pyspark.sql import functions as F
 from furrow.config import PANEL
 from furrow.functions import windows as W
 
+from furrow.operators.mart import DAILY_MART_SQL
+
 COHORTS = ("all", "stagnant", "active", "storable", "focus")
 
+# Reference SQL (DuckDB dialect): cohort membership from the share of unchanged daily prices.
+ITEM_COHORTS_SQL = f"""
+WITH m AS ({DAILY_MART_SQL}),
+steps AS (SELECT item, round_even(price_kg_avg, 6) AS p,
+                 lag(round_even(price_kg_avg, 6)) OVER (PARTITION BY item ORDER BY price_date) AS prev
+          FROM m),
+s AS (SELECT item, 100.0 * sum(CASE WHEN p = prev THEN 1 ELSE 0 END) / count(*) AS stagnation_pct
+      FROM steps GROUP BY item),
+a AS (SELECT s.item, s.stagnation_pct, c.shelf_life_days, c.is_focus
+      FROM s LEFT JOIN crop_dim c ON c.item_name = s.item)
+SELECT 'all' AS cohort, item, stagnation_pct FROM a
+UNION ALL SELECT 'stagnant', item, stagnation_pct FROM a WHERE stagnation_pct >= 40
+UNION ALL SELECT 'active', item, stagnation_pct FROM a WHERE stagnation_pct < 40
+UNION ALL SELECT 'storable', item, stagnation_pct FROM a
+          WHERE stagnation_pct < 40 AND coalesce(shelf_life_days, 0) >= 10
+UNION ALL SELECT 'focus', item, stagnation_pct FROM a WHERE coalesce(is_focus, false)
+"""
+
 
 def stagnation(mart: DataFrame) -> DataFrame:
     """Per item: 100 x rows whose rounded price equals the previous row's / all rows (first row included)."""

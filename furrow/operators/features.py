@@ -15,6 +15,49 @@ from pyspark.sql import functions as F
 
 from furrow.functions import windows as W
 
+from furrow.operators.mart import DAILY_MART_SQL
+
+# Reference SQL (DuckDB dialect) of the labelled feature matrix: row frames per item, minimum
+# counts of non-null values as the Spark guards, seasonal mean over earlier rows of the same month.
+FEATURE_MATRIX_SQL = f"""
+WITH m AS ({DAILY_MART_SQL}),
+b AS (SELECT item, price_date, price_kg_avg, month, dayofweek, days_to_major_holiday, days_since_major_holiday,
+             days_since_solar_term, ln(round_even(price_kg_avg, 6)) AS lp
+      FROM m),
+d AS (SELECT *, lp - lag(lp, 1) OVER (PARTITION BY item ORDER BY price_date) AS d1 FROM b),
+f AS (
+  SELECT item, price_date, price_kg_avg, month, dayofweek, days_to_major_holiday, days_since_major_holiday,
+         days_since_solar_term,
+         lead(lp, 7) OVER w - lp AS y,
+         lead(price_kg_avg, 7) OVER w AS future_price,
+         lead(price_date, 7) OVER w AS label_date,
+         lp - lag(lp, 1) OVER w AS ret1, lp - lag(lp, 2) OVER w AS ret2, lp - lag(lp, 3) OVER w AS ret3,
+         lp - lag(lp, 5) OVER w AS ret5, lp - lag(lp, 10) OVER w AS ret10, lp - lag(lp, 20) OVER w AS ret20,
+         CASE WHEN count(lp) OVER w5 >= 2 THEN lp - avg(lp) OVER w5 END AS dev5,
+         CASE WHEN count(lp) OVER w20 >= 6 THEN lp - avg(lp) OVER w20 END AS dev20,
+         CASE WHEN count(lp) OVER w60 >= 20 THEN lp - avg(lp) OVER w60 END AS dev60,
+         CASE WHEN count(d1) OVER w5 >= 2 THEN stddev_samp(d1) OVER w5 END AS vol5,
+         CASE WHEN count(d1) OVER w20 >= 6 THEN stddev_samp(d1) OVER w20 END AS vol20,
+         CASE WHEN count(d1) OVER w60 >= 20 THEN stddev_samp(d1) OVER w60 END AS vol60,
+         sin(2 * pi() * dayofyear(price_date) / 365.25) AS doy_sin,
+         cos(2 * pi() * dayofyear(price_date) / 365.25) AS doy_cos,
+         CASE WHEN count(lp) OVER ws >= 20 THEN lp - avg(lp) OVER ws END AS seas_dev
+  FROM d
+  WINDOW w AS (PARTITION BY item ORDER BY price_date),
+         w5 AS (PARTITION BY item ORDER BY price_date ROWS BETWEEN 4 PRECEDING AND CURRENT ROW),
+         w20 AS (PARTITION BY item ORDER BY price_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
+         w60 AS (PARTITION BY item ORDER BY price_date ROWS BETWEEN 59 PRECEDING AND CURRENT ROW),
+         ws AS (PARTITION BY item, month ORDER BY price_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+codes AS (SELECT item_name AS item, (row_number() OVER (ORDER BY item_name) - 1)::INTEGER AS item_code
+          FROM (SELECT DISTINCT item_name FROM crop_dim) c)
+SELECT f.item, price_date, price_kg_avg, month, dayofweek, days_to_major_holiday, days_since_major_holiday,
+       days_since_solar_term, y, y > 0 AS up, future_price, label_date, ret1, ret2, ret3, ret5, ret10, ret20,
+       dev5, dev20, dev60, vol5, vol20, vol60, doy_sin, doy_cos, seas_dev,
+       coalesce(codes.item_code, -1)::INTEGER AS item_code
+FROM f LEFT JOIN codes ON codes.item = f.item
+WHERE y IS NOT NULL
+"""
+
 RETURN_LAGS = (1, 2, 3, 5, 10, 20)
 ROLLING = (5, 20, 60)
 SEASONAL_MIN_ROWS = 20
