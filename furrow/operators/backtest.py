@@ -183,8 +183,12 @@ def forest_pipeline(feature_cols, n_items: int, label: str = "label", seed: int
                                minInstancesPerNode=21, maxBins=max(64, n_items + 2), seed=seed)])
 
 
-def logistic_pipeline(feature_cols, label: str = "label", reg: float = 1.0) -> Pipeline:
-    """Median-impute, standardise with training mean and deviation, L2-regularised logistic regression."""
+def logistic_pipeline(feature_cols, label: str = "label", reg: float = 5e-4) -> Pipeline:
+    """Median-impute, standardise with training mean and deviation, L2-regularised logistic regression.
+
+    MLlib penalises the mean loss, so an inverse strength C on a summed loss over n rows corresponds
+    to ``reg = 1 / (C * n)``; the default is C = 0.1 on about 2 x 10^4 training rows.
+    """
     cols = list(feature_cols)
     imputed = [f"{c}__i" for c in cols]
     return Pipeline(stages=[

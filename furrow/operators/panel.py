@@ -13,10 +13,74 @@ from pyspark.sql import functions as F
 from furrow.functions import keys as K
 from furrow.functions import windows as W
 
+from furrow.operators.dims import ITEM_NAME_MAP_SQL
+from furrow.operators.observations import CURRENT_OBSERVATIONS_SQL
+
 MEDIAN = 0.5
 MAD_SCALE = 1.4826
 
 
+def _panel_sql(min_markets: int) -> str:
+    """Reference SQL (DuckDB dialect) of the relative-price panel with a minimum market count."""
+    return f"""
+WITH cur AS ({CURRENT_OBSERVATIONS_SQL}),
+names AS ({ITEM_NAME_MAP_SQL}),
+obs AS (SELECT coalesce(n.item, c.item) AS item, c.market, c.price_date, c.kindname_raw, ln(c.unit_price) AS lp
+        FROM cur c LEFT JOIN names n ON c.item = n.name
+        WHERE c.no_trade = false AND c.price > 0 AND c.unit_base = 'kg' AND c.unit_price > 0),
+kinds AS (SELECT item, market, price_date, kindname_raw, avg(lp) AS k FROM obs
+          GROUP BY item, market, price_date, kindname_raw),
+per_market AS (SELECT item, price_date, market, avg(k) AS m FROM kinds GROUP BY item, price_date, market),
+counted AS (SELECT item, market, price_date, m, m - avg(m) OVER (PARTITION BY item, price_date) AS rel,
+                   count(*) OVER (PARTITION BY item, price_date) AS n_markets
+            FROM per_market)
+SELECT item, market, price_date, m, rel, n_markets::BIGINT AS n_markets FROM counted WHERE n_markets >= {min_markets}
+"""
+
+
+# Reference SQL (DuckDB dialect) of the market-panel statistics.
+RELATIVE_PRICE_PANEL_SQL = _panel_sql(4)
+
+MARKET_PREMIUM_SQL = f"""
+WITH panel AS ({_panel_sql(1)}),
+a AS (SELECT item, market, avg(m) AS a FROM panel GROUP BY item, market)
+SELECT item, market, 100.0 * (a - avg(a) OVER (PARTITION BY item)) AS premium FROM a
+"""
+
+MARKET_DISPERSION_SQL = f"""
+WITH panel AS ({_panel_sql(4)}),
+d AS (SELECT item, price_date, exp(max(m)) / exp(min(m)) AS ratio, stddev_samp(m) AS sd
+      FROM panel GROUP BY item, price_date)
+SELECT item, count(*)::BIGINT AS days, avg(ratio) AS mean_ratio, quantile_cont(ratio, 0.5) AS median_ratio,
+       avg(sd) AS mean_sd, quantile_cont(sd, 0.5) AS median_sd
+FROM d GROUP BY item
+"""
+
+ROBUST_ZSCORE_SQL = f"""
+WITH panel AS ({_panel_sql(4)}),
+x AS (SELECT market, price_date, avg(rel) AS x FROM panel GROUP BY market, price_date),
+med AS (SELECT *, CASE WHEN count(x) OVER fr >= 20 THEN quantile_cont(x, 0.5) OVER fr END AS med
+        FROM x WINDOW fr AS (PARTITION BY market ORDER BY price_date ROWS BETWEEN 30 PRECEDING AND 29 FOLLOWING)),
+mad AS (SELECT *, CASE WHEN count(abs(x - med)) OVER fr >= 20 THEN quantile_cont(abs(x - med), 0.5) OVER fr END AS mad
+        FROM med WINDOW fr AS (PARTITION BY market ORDER BY price_date ROWS BETWEEN 30 PRECEDING AND 29 FOLLOWING)),
+z AS (SELECT market, price_date, x, CASE WHEN mad > 0 THEN (x - med) / (1.4826 * mad) END AS z FROM mad)
+SELECT market, price_date, x, z, abs(z) >= 3 AS outlier FROM z
+"""
+
+ANOMALY_EPISODES_SQL = f"""
+WITH z AS ({ROBUST_ZSCORE_SQL.strip()}),
+s AS (SELECT market, price_date, z, CASE WHEN coalesce(outlier, false) THEN sign(z) ELSE 0 END AS st FROM z),
+b AS (SELECT *, CASE WHEN st IS DISTINCT FROM lag(st) OVER (PARTITION BY market ORDER BY price_date)
+                     THEN 1 ELSE 0 END AS brk FROM s),
+r AS (SELECT *, sum(brk) OVER (PARTITION BY market ORDER BY price_date ROWS UNBOUNDED PRECEDING) AS run FROM b),
+e AS (SELECT market, run, min(price_date) AS start, max(price_date) AS "end", count(*) AS days,
+             any_value(st) AS st, avg(z) AS mean_z
+      FROM r WHERE st <> 0 GROUP BY market, run)
+SELECT market, start, "end", days::BIGINT AS days, CASE WHEN st > 0 THEN 'up' ELSE 'down' END AS direction, mean_z
+FROM e WHERE days >= 5
+"""
+
+
 def panel_rows(obs: DataFrame) -> DataFrame:
     """Traded (no_trade false), positive, per-kg observations with lp = ln(unit price)."""
     return obs.filter((F.col("no_trade") == F.lit(False)) & (F.col("price") > 0) & (F.col("unit_base") == "kg")
