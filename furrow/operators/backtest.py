@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import json
 import math
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict
 
@@ -26,6 +27,7 @@ from furrow.config import PANEL, BoostingConfig, PanelConfig
 
 from furrow.operators.cohorts import ITEM_COHORTS_SQL
 from furrow.operators.features import FEATURE_MATRIX_SQL
+from furrow.functions.keys import small
 
 KEY = ("fold", "item", "price_date")
 
@@ -68,7 +70,7 @@ def fold_assignment(features: DataFrame, active_items: DataFrame, config: PanelC
     labelled = features.filter(F.col("y").isNotNull()).select("item", "price_date")
     train = labelled.join(folds, F.col("price_date") < F.date_sub("start", config.embargo_days)) \
         .select("fold", "item", "price_date", F.lit("train").alias("role"))
-    test = labelled.join(F.broadcast(active_items.select("item").distinct()), "item", "left_semi") \
+    test = labelled.join(small(active_items.select("item").distinct()), "item", "left_semi") \
         .join(folds, F.col("price_date").between(F.col("start"), F.col("end"))) \
         .select("fold", "item", "price_date", F.lit("test").alias("role"))
     with_test = test.select("fold").distinct()
@@ -213,6 +215,18 @@ def _fold_names(test: DataFrame) -> list[str]:
     return sorted(r["fold"] for r in test.select("fold").distinct().collect())
 
 
+# Fits in flight at once across all threads: each holds its training data and tree statistics in
+# executor memory, so the bound keeps nested fold x variant concurrency within the heap.
+MAX_CONCURRENT_FITS = 4
+_FIT_SLOTS = threading.BoundedSemaphore(MAX_CONCURRENT_FITS)
+
+
+def fit(estimator, df: DataFrame):
+    """``estimator.fit(df)`` holding one of the shared fit slots."""
+    with _FIT_SLOTS:
+        return estimator.fit(df)
+
+
 def run_folds(fn, folds: list, workers: int = 8) -> list:
     """Run one fit per fold (or per variant) concurrently; Spark interleaves their jobs.
 
@@ -248,15 +262,15 @@ def walk_forward(features: DataFrame, active_items: DataFrame, n_items: int, kin
     if not folds:
         raise ValueError("no fold has test rows")
 
-    def fit(fold: str) -> DataFrame:
+    def fit_fold(fold: str) -> DataFrame:
         if pipeline_factory is not None:
             pipe = pipeline_factory(feature_cols, label)
         else:
             pipe = boosted_pipeline(feature_cols, kind, cfg, n_items, label, seed)
-        model = pipe.fit(train.filter(F.col("fold") == fold))
+        model = fit(pipe, train.filter(F.col("fold") == fold))
         return model.transform(test.filter(F.col("fold") == fold))
 
-    preds = _union(run_folds(fit, folds))
+    preds = _union(run_folds(fit_fold, folds))
     if kind == "classifier":
         p = vector_to_array("probability")[1]
         return preds.select(
@@ -286,27 +300,27 @@ def calibrated_walk_forward(features: DataFrame, active_items: DataFrame, n_item
     folds = _fold_names(test)
     day = F.unix_date("price_date").cast("double")
 
-    def fit(fold: str) -> DataFrame:
+    def fit_fold(fold: str) -> DataFrame:
         tr = train.filter(F.col("fold") == fold).withColumn("_d", day)
         cut = tr.agg(F.percentile("_d", F.lit(holdout_quantile)).alias("_cut"))
         tr = tr.crossJoin(F.broadcast(cut))
         core, cal = tr.filter(F.col("_d") <= F.col("_cut")), tr.filter(F.col("_d") > F.col("_cut"))
-        model = boosted_pipeline(cols, "classifier", cfg, n_items, "label").fit(core)
+        model = fit(boosted_pipeline(cols, "classifier", cfg, n_items, "label"), core)
         raw = vector_to_array("probability")[1]
         cal_p = model.transform(cal).select(raw.alias("raw_prob"), "label")
         test_p = model.transform(test.filter(F.col("fold") == fold)).select(
             "fold", "item", "price_date", "up", raw.alias("raw_prob"))
         vec = VectorAssembler(inputCols=["raw_prob"], outputCol="_f")
         if method == "isotonic":
-            iso = IsotonicRegression(featuresCol="_f", labelCol="label", predictionCol="_c").fit(vec.transform(cal_p))
+            iso = fit(IsotonicRegression(featuresCol="_f", labelCol="label", predictionCol="_c"), vec.transform(cal_p))
             out = iso.transform(vec.transform(test_p)).withColumn("prob_up", F.col("_c"))
         else:
-            lr = LogisticRegression(featuresCol="_f", labelCol="label", regParam=0.0).fit(vec.transform(cal_p))
+            lr = fit(LogisticRegression(featuresCol="_f", labelCol="label", regParam=0.0), vec.transform(cal_p))
             out = lr.transform(vec.transform(test_p)).withColumn("prob_up", vector_to_array("probability")[1])
         return out.select("fold", "item", "price_date", "up", "raw_prob",
                           F.least(F.greatest("prob_up", F.lit(0.0)), F.lit(1.0)).alias("prob_up"))
 
-    return _union(run_folds(fit, folds))
+    return _union(run_folds(fit_fold, folds))
 
 
 def alternative_learner(features: DataFrame, active_items: DataFrame, n_items: int, learner: str = "forest",

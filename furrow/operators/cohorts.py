@@ -9,6 +9,7 @@ from furrow.config import PANEL
 from furrow.functions import windows as W
 
 from furrow.operators.mart import DAILY_MART_SQL
+from furrow.functions.keys import small
 
 COHORTS = ("all", "stagnant", "active", "storable", "focus")
 
@@ -45,7 +46,7 @@ def item_cohorts(mart: DataFrame, crop_dim: DataFrame, stagnant_pct: float = PAN
                  storable_days: int = PANEL.storable_days) -> DataFrame:
     """One row per (cohort, item); an item sits in 'all' and in every cohort whose rule it meets."""
     attrs = crop_dim.select(F.col("item_name").alias("item"), "shelf_life_days", "is_focus")
-    s = stagnation(mart).join(F.broadcast(attrs), "item", "left")
+    s = stagnation(mart).join(small(attrs), "item", "left")
     stag = F.col("stagnation_pct") >= stagnant_pct
     storable = ~stag & (F.coalesce(F.col("shelf_life_days"), F.lit(0)) >= storable_days)
     member = F.array_compact(F.array(

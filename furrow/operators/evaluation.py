@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from furrow.config import PANEL, BoostingConfig, PanelConfig
 from furrow.operators import backtest, metrics
+from furrow.functions.keys import small
 
 # Error bands of the absolute 7-row move, as (label, upper bound); the last band is open.
 MOVE_BANDS = (("0-2%", 0.02), ("2-5%", 0.05), ("5-10%", 0.10), ("10-20%", 0.20), ("20%+", None))
@@ -279,9 +280,9 @@ def net_gain_under_costs(scored: DataFrame, cohorts: DataFrame, grades: DataFram
     ``grades`` is the grade-discount table (item, month, pairs, mean_loss, ...); a cohort's grade loss
     is the pair-weighted mean loss over its items.
     """
-    d = metrics.derive(scored, threshold).join(F.broadcast(cohorts.select("cohort", "item")), "item")
+    d = metrics.derive(scored, threshold).join(small(cohorts.select("cohort", "item")), "item")
     card = metrics.finish(d.groupBy("cohort").agg(*metrics.score_aggs()), ["cohort", "_mh"])
-    loss = grades.join(F.broadcast(cohorts.select("cohort", "item")), "item").groupBy("cohort").agg(
+    loss = grades.join(small(cohorts.select("cohort", "item")), "item").groupBy("cohort").agg(
         (100 * F.try_divide(F.sum(F.col("mean_loss") * F.col("pairs")), F.sum("pairs"))).alias("_gl"))
     cost = F.explode(F.array(*[F.lit(float(c)) for c in costs])).alias("cost_pct")
     x = card.join(loss, "cohort", "left").select("*", cost)
@@ -295,7 +296,7 @@ def net_gain_under_costs(scored: DataFrame, cohorts: DataFrame, grades: DataFram
 def shelf_life_tradeoff(scored: DataFrame, crop_dim: DataFrame, storable_days: int = PANEL.storable_days) -> DataFrame:
     """Gain and break-even per item with no threshold, with shelf life and pooled feasible totals."""
     life = crop_dim.select(F.col("item_name").alias("item"), "shelf_life_days")
-    d = metrics.derive(scored, 0.0).join(F.broadcast(life), "item", "left") \
+    d = metrics.derive(scored, 0.0).join(small(life), "item", "left") \
         .withColumn("feasible", F.coalesce(F.col("shelf_life_days") >= storable_days, F.lit(False)))
     per = metrics.finish(d.groupBy("item").agg(F.first("shelf_life_days").alias("shelf_life_days"),
                                                *metrics.score_aggs()), ["item", "shelf_life_days"])
@@ -388,8 +389,8 @@ def permutation_importance(features: DataFrame, active_items: DataFrame, n_items
     folds = backtest._fold_names(test)
 
     def fit(fold):
-        return backtest.boosted_pipeline(cols, "regressor", cfg, n_items, "label").fit(
-            train.filter(F.col("fold") == fold))
+        return backtest.fit(backtest.boosted_pipeline(cols, "regressor", cfg, n_items, "label"),
+                            train.filter(F.col("fold") == fold))
 
     models = dict(zip(folds, backtest.run_folds(fit, folds)))
 
@@ -490,7 +491,7 @@ def training_scope_comparison(features: DataFrame, cohorts: DataFrame, n_items:
     rows = x.join(assign, ["item", "price_date"])
     scopes = {
         "pooled": (rows, F.lit("all")),
-        "cohort": (rows.join(F.broadcast(active), "item", "left_semi"), F.lit("active")),
+        "cohort": (rows.join(small(active), "item", "left_semi"), F.lit("active")),
         "per_item": (rows, F.col("item")),
     }
     k = len(cols) + 1

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from furrow.functions import windows as W
 
 from furrow.operators.mart import DAILY_MART_SQL
+from furrow.functions.keys import small
 
 # Reference SQL (DuckDB dialect) of the labelled feature matrix: row frames per item, minimum
 # counts of non-null values as the Spark guards, seasonal mean over earlier rows of the same month.
@@ -98,7 +99,7 @@ def feature_matrix(mart: DataFrame, codes: DataFrame, horizon: int = 7) -> DataF
         .rowsBetween(Window.unboundedPreceding, -1)
     cols["seas_dev"] = lp - W.rolling_mean(lp, seasonal, SEASONAL_MIN_ROWS)
     out = step.withColumns(cols).withColumn("up", F.col("y") > 0)
-    out = out.join(F.broadcast(codes), "item", "left") \
+    out = out.join(small(codes), "item", "left") \
         .withColumn("item_code", F.coalesce(F.col("item_code"), F.lit(-1)).cast("int"))
     return out.select(
         "item", "price_date", "price_kg_avg", "month", "dayofweek", "days_to_major_holiday",

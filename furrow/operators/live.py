@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from furrow.operators.metrics import with_period
 from furrow.operators.mart import DAILY_PRICE_SQL
+from furrow.functions.keys import small
 
 # Reference SQL (DuckDB dialect) of the signal outcomes: last run per key, the price `horizon`
 # trading rows later, and whether the direction was right.
@@ -233,16 +234,16 @@ def daily_signal(features_all: DataFrame, active_items: DataFrame, crop_dim: Dat
     train = frame.filter(F.col("y").isNotNull() & (F.col("price_date") < F.col("as_of"))) \
         .withColumn("label", F.col("up").cast("double"))
     score = frame.filter(F.col("price_date") == F.col("as_of")) \
-        .join(F.broadcast(active_items.select("item").distinct()), "item", "left_semi")
+        .join(small(active_items.select("item").distinct()), "item", "left_semi")
     stats = train.agg(F.max("price_date").alias("train_end"), F.count(F.lit(1)).alias("train_rows")).first()
     if not stats["train_rows"]:
         raise ValueError("no labelled rows before the signal date")
     spec = backtest.spec_version(backtest.boosting_params(cfg), cfg.seed, cols, config.horizon)
     model_id = backtest.model_version(spec, stats["train_end"], stats["train_rows"])
-    model = backtest.boosted_pipeline(cols, "classifier", cfg, n_items, "label").fit(train)
+    model = backtest.fit(backtest.boosted_pipeline(cols, "classifier", cfg, n_items, "label"), train)
     from pyspark.ml.functions import vector_to_array
     p = vector_to_array("probability")[1]
-    shelf = F.broadcast(crop_dim.select(F.col("item_name").alias("item"),
+    shelf = small(crop_dim.select(F.col("item_name").alias("item"),
                                         F.coalesce("shelf_life_days", F.lit(0)).cast("bigint").alias("storage_days")))
     preds = model.transform(score).select("item", "price_date", "price_kg_avg", p.alias("prob_up")) \
         .join(shelf, "item", "left").withColumn("storage_days", F.coalesce("storage_days", F.lit(0)).cast("bigint"))

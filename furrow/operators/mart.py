@@ -256,7 +256,7 @@ def calendar_daily(special_days: DataFrame) -> DataFrame:
     span = days.agg(F.make_date(F.min(F.year("special_date")), F.lit(1), F.lit(1)).alias("lo"),
                     F.make_date(F.max(F.year("special_date")), F.lit(12), F.lit(31)).alias("hi"))
     spine = span.select(F.explode(F.sequence("lo", "hi")).alias("cal_date"))
-    cal = spine.join(F.broadcast(labels), "cal_date", "left") \
+    cal = spine.join(small(labels), "cal_date", "left") \
         .withColumn("_major", F.coalesce("_major", F.lit(False))) \
         .withColumn("_new_year", F.coalesce("_new_year", F.lit(False)))
     order = Window.orderBy("cal_date")
@@ -300,7 +300,7 @@ def daily_mart(price: DataFrame, weather: DataFrame | None, shipment: DataFrame
     if shipment is not None:
         mart = mart.join(shipment.withColumnRenamed("market_cnt", "ship_market_cnt"), ["item", "price_date"], "left")
     if calendar is not None:
-        mart = mart.join(F.broadcast(calendar.drop("dayofweek").withColumnRenamed("cal_date", "price_date")),
+        mart = mart.join(small(calendar.drop("dayofweek").withColumnRenamed("cal_date", "price_date")),
                          "price_date", "left")
     mart = mart.withColumns({
         "year": F.year("price_date").cast("bigint"),

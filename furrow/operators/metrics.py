@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.config import PANEL, SWEEP_THRESHOLDS
+from furrow.functions.keys import small
 
 SCORE_COLUMNS = ("n", "accuracy", "confident_accuracy", "coverage", "gain_pct", "breakeven_pct",
                  "holds_per_item_year", "brier", "log_loss")
@@ -90,7 +91,7 @@ def cohort_scorecard(scored: DataFrame, cohorts: DataFrame, threshold: float = P
     by_item = d.groupBy(F.lit("item").alias("level"), F.col("item").alias("grp")).agg(*score_aggs())
     by_item = finish(by_item, ["level", "grp"], F.lit(1))
     size = cohorts.groupBy("cohort").agg(F.count(F.lit(1)).alias("_size"))
-    member = F.broadcast(cohorts.select("cohort", "item"))
+    member = small(cohorts.select("cohort", "item"))
     by_cohort = d.join(member, "item").groupBy(F.lit("cohort").alias("level"), F.col("cohort").alias("grp")) \
         .agg(*score_aggs()).join(F.broadcast(size.withColumnRenamed("cohort", "grp")), "grp")
     by_cohort = finish(by_cohort, ["level", "grp"], F.col("_size"))
@@ -123,7 +124,7 @@ def confidence_sweep(scored: DataFrame, cohorts: DataFrame, min_rows: int = 50,
 
     Thresholds run upward while the cohort keeps at least ``min_rows`` confident rows.
     """
-    d = _sweep(scored.join(F.broadcast(cohorts.select("cohort", "item")), "item"), thresholds)
+    d = _sweep(scored.join(small(cohorts.select("cohort", "item")), "item"), thresholds)
     agg = d.groupBy("cohort", "t").agg(F.count_if("confident").alias("n"), *score_aggs()[1:])
     out = finish(agg.withColumnRenamed("n", "_nc").withColumn("n", F.col("_nc")), ["cohort", "t", "_nc"])
     w = Window.partitionBy("cohort").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.operators.mart import MART_COLUMNS
+from furrow.functions.keys import small
 
 GATE_COLUMNS = "check_name string, passed boolean, value double, detail string"
 
@@ -34,7 +35,7 @@ def freshness(mart: DataFrame, today=None, max_age_days: int = 4) -> DataFrame:
 
 def coverage(mart: DataFrame, items: DataFrame, lookback: int = 10) -> DataFrame:
     """Distinct items on each of the last ``lookback`` dates; the last must reach the median of the rest."""
-    per_date = mart.join(F.broadcast(items), "item", "left_semi").groupBy("price_date") \
+    per_date = mart.join(small(items), "item", "left_semi").groupBy("price_date") \
         .agg(F.count_distinct("item").alias("n"))
     last = per_date.withColumn("_r", F.row_number().over(Window.orderBy(F.col("price_date").desc()))) \
         .filter(F.col("_r") <= lookback)
@@ -53,7 +54,7 @@ def coverage(mart: DataFrame, items: DataFrame, lookback: int = 10) -> DataFrame
 def stale_items(mart: DataFrame, items: DataFrame, run: int = 11) -> DataFrame:
     """Items whose last ``run`` prices are all equal (shorter series pass)."""
     w = Window.partitionBy("item").orderBy(F.col("price_date").desc())
-    last = mart.join(F.broadcast(items), "item", "left_semi") \
+    last = mart.join(small(items), "item", "left_semi") \
         .withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= run)
     per = last.groupBy("item").agg(F.count(F.lit(1)).alias("n"), F.min("price_kg_avg").alias("lo"),
                                    F.max("price_kg_avg").alias("hi"), F.count("price_kg_avg").alias("nn"))

@@ -211,7 +211,7 @@ def episode_breadth(episodes: DataFrame, panel: DataFrame, lookback_days: int =
     """
     e = episodes.select("market", "start", "end", "direction")
     p = panel.select("market", "item", "price_date", "rel")
-    j = p.join(F.broadcast(e), (p["market"] == e["market"])
+    j = p.join(K.small(e), (p["market"] == e["market"])
                & p["price_date"].between(F.date_sub(e["start"], lookback_days), e["end"])).drop(e["market"])
     inside = F.col("price_date") >= F.col("start")
     per = j.groupBy("market", "start", "direction", "item").agg(
@@ -230,7 +230,7 @@ def observation_gaps(obs: DataFrame, merge_days: int = 4, min_span: int = 3) ->
     panel_dates = obs.select("price_date").distinct()
     seen = obs.select("market", "price_date").distinct()
     rng = seen.groupBy("market").agg(F.min("price_date").alias("lo"), F.max("price_date").alias("hi"))
-    grid = panel_dates.join(F.broadcast(rng), F.col("price_date").between(F.col("lo"), F.col("hi")))
+    grid = panel_dates.join(K.small(rng), F.col("price_date").between(F.col("lo"), F.col("hi")))
     cov = grid.join(seen, ["market", "price_date"], "left") \
         .groupBy("market").agg(F.count(F.lit(1)).alias("_panel"))
     cov = cov.join(seen.groupBy("market").agg(F.count(F.lit(1)).alias("_own")), "market") \

@@ -19,10 +19,16 @@ _LOCK = threading.Lock()
 _SNAPSHOTS: dict[tuple[int, str], str] = {}
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "furrow") -> SparkSession:
-    """A session with the settings the library is tuned for (AQE on, UTC, no UI)."""
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "furrow",
+                  driver_memory: str = "8g") -> SparkSession:
+    """A session with the settings the library is tuned for (AQE on, UTC, no UI).
+
+    ``driver_memory`` only takes effect when this call starts the JVM; in local mode the driver
+    JVM also runs the tasks, and Spark's 1 GB default is too small for concurrent model fits.
+    """
     return (
         SparkSession.builder.master(master)
+        .config("spark.driver.memory", driver_memory)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from furrow.functions import text as T
 from furrow.sources.payloads import is_json_object, records, string_struct, xml_elements, xml_field
+from furrow.functions.keys import small
 
 PRICE_RECORD = string_struct("itemname", "kindname", "countyname", "marketname", "yyyy", "regday", "price")
 WEATHER_RECORD = string_struct("tm", "stnId", "stnNm", "avgTa", "minTa", "maxTa", "avgRhm", "minTg",
@@ -333,7 +334,7 @@ def import_ingest(feed: DataFrame, items: DataFrame) -> DataFrame:
         F.coalesce(T.number_text(xml_field(F.col("x"), "impDlr")), F.lit(0.0)).alias("usd"),
     ).filter((F.col("code") == F.col("hs_code")) & F.col("ym").rlike(r"^[0-9]{4}\.[0-9]{2}$"))
     codes = items.select(F.col("item_name").alias("item"), F.explode("hs_codes").alias("hs_code")).distinct()
-    return rows.join(F.broadcast(codes), "hs_code").groupBy("item", "ym").agg(
+    return rows.join(small(codes), "hs_code").groupBy("item", "ym").agg(
         F.sum("kg").alias("imp_kg"), F.sum("usd").alias("imp_usd"))
 
 
