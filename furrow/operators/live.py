@@ -99,6 +99,76 @@ SELECT count(*)::BIGINT AS n,
 FROM r
 """
 
+# Scored live signals as a reference-SQL fragment (DuckDB dialect): outcome known, with the
+# scoring names, the half-year period and the confidence flags at 0.20.
+_SCORED_SQL = f"""
+o AS ({SIGNAL_OUTCOMES_SQL}),
+sc AS (SELECT item, price_date, price_kg_avg AS price, realized_price AS future, prob_up AS p, actual_up AS up,
+              CAST(year(price_date) AS VARCHAR) || CASE WHEN month(price_date) <= 6 THEN 'H1' ELSE 'H2' END
+                AS period,
+              abs(prob_up - 0.5) AS confidence, abs(prob_up - 0.5) >= 0.20 AS confident,
+              ((prob_up > 0.5) = actual_up) AS correct
+       FROM o WHERE actual_up IS NOT NULL)"""
+
+# Reference SQL (DuckDB dialect): accuracy overall, per half-year and per item.
+ACCURACY_BREAKDOWN_SQL = f"""
+WITH {_SCORED_SQL},
+g AS (SELECT 'all' AS level, 'all' AS grp, * FROM sc
+      UNION ALL SELECT 'period', period, * FROM sc
+      UNION ALL SELECT 'item', item, * FROM sc)
+SELECT level, grp, count(*)::BIGINT AS n, count_if(confident)::BIGINT AS n_confident,
+       100 * avg(correct::DOUBLE) AS accuracy, 100 * avg(CASE WHEN confident THEN correct::DOUBLE END)
+         AS confident_accuracy, 100 * avg(up::DOUBLE) AS up_rate
+FROM g GROUP BY level, grp
+"""
+
+# Reference SQL (DuckDB dialect): confident rows per calendar month and their hold share.
+CONFIDENT_BY_MONTH_SQL = f"""
+WITH {_SCORED_SQL}
+SELECT month(price_date)::INTEGER AS month, count(*)::BIGINT AS n_confident, 100 * avg((p > 0.5)::DOUBLE) AS hold_pct
+FROM sc WHERE confident GROUP BY month(price_date)
+"""
+
+# Reference SQL (DuckDB dialect): 25 equal confidence bins on [0, 0.5], last bin closed, empty bins kept.
+CONFIDENCE_HISTOGRAM_SQL = f"""
+WITH {_SCORED_SQL},
+b0 AS (SELECT confidence AS c, CAST(floor(confidence / 0.02) AS INTEGER) AS k FROM sc),
+b AS (SELECT CASE WHEN c < k * 0.02 THEN k - 1 WHEN c >= (k + 1) * 0.02 THEN k + 1 ELSE k END AS k FROM b0),
+counts AS (SELECT CASE WHEN k = 25 THEN 24 ELSE k END AS bin, count(*) AS n FROM b
+           WHERE k BETWEEN 0 AND 25 GROUP BY 1),
+grid AS (SELECT CAST(range AS INTEGER) AS bin FROM range(25))
+SELECT g.bin, g.bin * 0.02 AS lo, (g.bin + 1) * 0.02 AS hi, (g.bin * 0.02 + (g.bin + 1) * 0.02) / 2 AS mid,
+       coalesce(c.n, 0)::BIGINT AS n
+FROM grid g LEFT JOIN counts c ON c.bin = g.bin
+"""
+
+# Reference SQL (DuckDB dialect): value of waiting for sellers and buyers against always waiting.
+TIMING_VALUE_SQL = f"""
+WITH {_SCORED_SQL},
+sides AS (SELECT 'seller' AS side, (p > 0.5 AND confident) AS wait, * FROM sc
+          UNION ALL SELECT 'buyer', (p < 0.5 AND confident), * FROM sc),
+g AS (SELECT item AS grp, * FROM sides UNION ALL SELECT 'ALL', * FROM sides),
+a AS (SELECT side, grp, count(*) AS n, 100 * avg(wait::DOUBLE) AS wait_pct,
+             sum(CASE WHEN wait THEN future ELSE price END) AS sw, sum(future) AS sf, sum(price) AS sp
+      FROM g GROUP BY side, grp)
+SELECT side, grp, n::BIGINT AS n, wait_pct,
+       CASE WHEN side = 'seller' THEN (sw / sp - 1) * 100 ELSE (1 - sw / sp) * 100 END AS value_pct,
+       CASE WHEN side = 'seller' THEN (sf / sp - 1) * 100 ELSE (1 - sf / sp) * 100 END AS always_pct
+FROM a
+"""
+
+# Reference SQL (DuckDB dialect): precision, recall and base rate of the 10% spike alarm.
+SPIKE_ALARM_SQL = f"""
+WITH {_SCORED_SQL},
+t AS (SELECT * FROM (VALUES (0.4), (0.5), (0.6), (0.7), (0.8)) v(t)),
+d AS (SELECT t.t, sc.p > t.t AS alarm, ln(future / price) > ln(1.1) AS spike FROM sc, t),
+a AS (SELECT t, count_if(alarm) AS alarms, count_if(spike) AS spikes, count_if(alarm AND spike) AS hit,
+             count(*) AS n FROM d GROUP BY t)
+SELECT CAST(t AS DOUBLE) AS t, alarms::BIGINT AS alarms, spikes::BIGINT AS spikes,
+       hit / greatest(alarms, 1) AS precision, hit / greatest(spikes, 1) AS recall, spikes / n AS base_rate
+FROM a
+"""
+
 LOG_COLUMNS = ("predicted_at", "price_date", "item", "price_kg_avg", "prob_up", "confidence", "signal",
                "threshold", "storage_days", "is_storable", "spec_version", "model_version", "train_end",
                "train_rows", "horizon")
