@@ -55,8 +55,8 @@ class BoostingConfig:
     interactive.
     """
 
-    max_iter: int = 40
-    step_size: float = 0.12
+    max_iter: int = 20
+    step_size: float = 0.2
     max_depth: int = 4
     min_instances_per_node: int = 21
     max_bins: int = 64

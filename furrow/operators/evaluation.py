@@ -342,7 +342,7 @@ def tuning_search(features: DataFrame, active_items: DataFrame, n_items: int, ba
     rng = random.Random(seed)
     grid = []
     for i in range(candidates):
-        grid.append((i, replace(base, max_iter=rng.choice([20, 40, 80]), step_size=rng.choice([0.05, 0.1, 0.2]),
+        grid.append((i, replace(base, max_iter=rng.choice([10, 20, 40]), step_size=rng.choice([0.05, 0.1, 0.2]),
                                 max_depth=rng.choice([3, 4, 5]), min_instances_per_node=rng.choice([10, 21, 50]))))
     early_cfg = replace(config, folds=config.folds[:early])
     late_cfg = replace(config, folds=config.folds[early:])

@@ -59,6 +59,24 @@ FROM f LEFT JOIN codes ON codes.item = f.item
 WHERE y IS NOT NULL
 """
 
+# Reference SQL (DuckDB dialect): previous-row covariates and their gap to the previous 20 rows.
+LAGGED_COVARIATES_SQL = f"""
+WITH m AS ({DAILY_MART_SQL})
+SELECT item, price_date,
+       lag(temp_avg) OVER w AS temp_avg_lag1,
+       lag(temp_avg) OVER w - CASE WHEN count(temp_avg) OVER p20 >= 7 THEN avg(temp_avg) OVER p20 END
+         AS temp_avg_gap20,
+       lag(ship_qty) OVER w AS ship_qty_lag1,
+       lag(ship_qty) OVER w - CASE WHEN count(ship_qty) OVER p20 >= 7 THEN avg(ship_qty) OVER p20 END
+         AS ship_qty_gap20,
+       CAST(lag(obs_cnt) OVER w AS DOUBLE) AS obs_cnt_lag1,
+       lag(obs_cnt) OVER w - CASE WHEN count(obs_cnt) OVER p20 >= 7 THEN avg(obs_cnt) OVER p20 END
+         AS obs_cnt_gap20
+FROM m
+WINDOW w AS (PARTITION BY item ORDER BY price_date),
+       p20 AS (PARTITION BY item ORDER BY price_date ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)
+"""
+
 RETURN_LAGS = (1, 2, 3, 5, 10, 20)
 ROLLING = (5, 20, 60)
 SEASONAL_MIN_ROWS = 20
