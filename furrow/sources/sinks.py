@@ -10,7 +10,7 @@ from __future__ import annotations
 import threading
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.sources.tables import Tables
@@ -40,8 +40,12 @@ def with_month(df: DataFrame, date_col: str = "price_date") -> DataFrame:
 
 
 def _write_months(df: DataFrame, path: str, mode: str) -> None:
-    """Write by month partition; sorting within each task keeps one open file per task at a time."""
-    df.sortWithinPartitions(PARTITION_COL).write.partitionBy(PARTITION_COL).mode(mode).parquet(path)
+    """Write by month partition; sorting within each task keeps one open file per task at a time.
+
+    Overwrites are dynamic: only the month partitions present in ``df`` are replaced.
+    """
+    df.sortWithinPartitions(PARTITION_COL).write.partitionBy(PARTITION_COL).mode(mode) \
+        .option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 def create_partitioned(df: DataFrame, path: str, date_col: str = "price_date") -> int:
@@ -61,25 +65,17 @@ def save(df: DataFrame, path: str, mode: str, date_col: str = "price_date") -> i
     """Append to, or replace the touched month partitions of, a table; returns the rows written.
 
     Empty input writes nothing, in either mode; an unknown mode fails before anything is written.
+    The count is one pass over the input; callers pass staged (already written) data where the
+    input is expensive, so that the pass reads Parquet footers and pruned columns only.
     """
     if mode not in SAVE_MODES:
         raise ValueError(f"unknown save mode {mode!r}; expected one of {SAVE_MODES}")
-    if df.isEmpty():
+    n = df.count()
+    if n == 0:
         return 0
     out = df if PARTITION_COL in df.columns else with_month(df, date_col)
-    metric = Observation("written")
-    observed = out.observe(metric, F.count(F.lit(1)).alias("rows"))
-    if mode == "append":
-        _write_months(observed, path, "append")
-    else:
-        spark = df.sparkSession
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            _write_months(observed, path, "overwrite")
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return int(metric.get.get("rows", 0))
+    _write_months(out, path, "append" if mode == "append" else "overwrite")
+    return n
 
 
 def clip_to_range(batch: DataFrame, start: str, end: str, date_col: str = "price_date"):
