@@ -100,6 +100,56 @@ WHERE rn = 1
 """
 
 
+# Reference SQL (DuckDB dialect) of the daily price feed's records, before routing.
+_PRICE_RECORDS_SQL = """
+ok AS (SELECT request_id, json_extract(payload, '$.data.item') AS node FROM price_feed
+       WHERE http_status = 200 AND json_valid(payload) AND json_type(CAST(payload AS JSON)) = 'OBJECT'),
+rec AS (SELECT request_id,
+               unnest(CASE json_type(node) WHEN 'ARRAY' THEN CAST(node AS JSON[])
+                                           WHEN 'OBJECT' THEN [node] ELSE CAST([] AS JSON[]) END) AS r
+        FROM ok),
+flat AS (SELECT request_id, r->>'itemname' AS itemname, r->>'kindname' AS kindname, r->>'countyname' AS countyname,
+                r->>'marketname' AS marketname, r->>'yyyy' AS yyyy, r->>'regday' AS regday, r->>'price' AS price
+         FROM rec)"""
+
+_UNIT_SQL = r"([0-9.]+)\s*(kg|g|ea|head|bunch|net|box|bag)"
+
+# Reference SQL (DuckDB dialect): typed market observations, without the aggregate rows.
+PRICE_FEED_INGEST_SQL = f"""
+WITH {_PRICE_RECORDS_SQL},
+k AS (SELECT *, trim(kindname) AS kind,
+             CASE WHEN regexp_matches(trim(kindname), '^[^(]*\\((.*)\\)$')
+                  THEN regexp_extract(trim(kindname), '^[^(]*\\((.*)\\)$', 1) END AS unit_raw,
+             {_PRICE_TEXT_SQL.format(c="price")} AS price_num
+      FROM flat
+      WHERE NOT coalesce(trim(countyname) IN ('average', 'normal_year'), false)),
+u AS (SELECT *, CASE WHEN regexp_matches(unit_raw, '{_UNIT_SQL}')
+                     THEN TRY_CAST(regexp_extract(unit_raw, '{_UNIT_SQL}', 1) AS DOUBLE) END AS unit_qty,
+                CASE WHEN regexp_matches(unit_raw, '{_UNIT_SQL}')
+                     THEN regexp_extract(unit_raw, '{_UNIT_SQL}', 2) END AS unit_base
+      FROM k)
+SELECT CAST(request_id AS BIGINT) AS request_id,
+       CAST(try_strptime(trim(yyyy) || '/' || trim(regday), '%Y/%m/%d') AS DATE) AS price_date,
+       trim(itemname) AS item, trim(split_part(kind, '(', 1)) AS variety, trim(countyname) AS region,
+       trim(marketname) AS market, unit_base, unit_raw, kind AS kindname_raw, price_num AS price,
+       CASE WHEN unit_qty <> 0 THEN price_num / unit_qty END AS unit_price, unit_qty,
+       coalesce(trim(price) = '-', false) AS no_trade
+FROM u
+"""
+
+# Reference SQL (DuckDB dialect): the average and normal-year rows of the daily price feed.
+PRICE_AGG_INGEST_SQL = f"""
+WITH {_PRICE_RECORDS_SQL}
+SELECT CAST(request_id AS BIGINT) AS request_id,
+       CAST(try_strptime(trim(yyyy) || '/' || trim(regday), '%Y/%m/%d') AS DATE) AS price_date,
+       trim(itemname) AS item, trim(kindname) AS kindname_raw, trim(countyname) AS agg_type,
+       {_PRICE_TEXT_SQL.format(c="price")} AS price,
+       coalesce(trim(price) = '-', false) AS no_trade
+FROM flat
+WHERE coalesce(trim(countyname) IN ('average', 'normal_year'), false)
+"""
+
+
 # ---------------------------------------------------------------- daily price feed
 def _price_records(feed: DataFrame) -> DataFrame:
     ok = feed.filter((F.col("http_status") == 200) & is_json_object(F.col("payload")))
