@@ -169,6 +169,9 @@ SELECT CAST(t AS DOUBLE) AS t, alarms::BIGINT AS alarms, spikes::BIGINT AS spike
 FROM a
 """
 
+LOG_SCHEMA = ("predicted_at timestamp, price_date date, item string, price_kg_avg double, prob_up double, "
+              "confidence double, signal string, threshold double, storage_days bigint, is_storable boolean, "
+              "spec_version string, model_version string, train_end date, train_rows bigint, horizon bigint")
 LOG_COLUMNS = ("predicted_at", "price_date", "item", "price_kg_avg", "prob_up", "confidence", "signal",
                "threshold", "storage_days", "is_storable", "spec_version", "model_version", "train_end",
                "train_rows", "horizon")

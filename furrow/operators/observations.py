@@ -30,6 +30,18 @@ GROUP BY market, variety
 ORDER BY valid_pct, market, variety
 """
 
+# No-trade rate per market, per item x market and per month, over the current observations.
+NO_TRADE_PROFILE_SQL = f"""
+WITH cur AS ({CURRENT_OBSERVATIONS_SQL}),
+cells AS (SELECT 'market' AS level, market AS grp, item, price_date, coalesce(no_trade, false) AS nt FROM cur
+          UNION ALL SELECT 'item_market', item || '|' || market, item, price_date, coalesce(no_trade, false) FROM cur
+          UNION ALL SELECT 'month', CAST(month(price_date) AS VARCHAR), item, price_date, coalesce(no_trade, false)
+          FROM cur)
+SELECT level, grp, count(*)::BIGINT AS n, count(DISTINCT item)::BIGINT AS items,
+       count(DISTINCT price_date)::BIGINT AS days, 100.0 * avg(nt::DOUBLE) AS no_trade_pct
+FROM cells GROUP BY level, grp
+"""
+
 OBS_KEY = ("price_date", "item", "market", "kindname_raw")
 OBS_COLUMNS = ("price_date", "item", "variety", "region", "market", "unit_base", "unit_raw", "kindname_raw",
                "price", "unit_price", "unit_qty", "no_trade", "loaded_at")

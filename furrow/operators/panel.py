@@ -81,6 +81,28 @@ FROM e WHERE days >= 5
 """
 
 
+# Reference SQL (DuckDB dialect): spans of panel dates a market misses, merged when close.
+OBSERVATION_GAPS_SQL = f"""
+WITH cur AS ({CURRENT_OBSERVATIONS_SQL}),
+panel_dates AS (SELECT DISTINCT price_date FROM cur),
+seen AS (SELECT DISTINCT market, price_date FROM cur),
+rng AS (SELECT market, min(price_date) AS lo, max(price_date) AS hi FROM seen GROUP BY market),
+grid AS (SELECT r.market, p.price_date FROM rng r JOIN panel_dates p ON p.price_date BETWEEN r.lo AND r.hi),
+cov AS (SELECT g.market, 100.0 * count(s.price_date) / count(*) AS coverage_pct
+        FROM grid g LEFT JOIN seen s ON s.market = g.market AND s.price_date = g.price_date GROUP BY g.market),
+missing AS (SELECT g.market, g.price_date FROM grid g
+            WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.market = g.market AND s.price_date = g.price_date)),
+gaps AS (SELECT *, date_diff('day', lag(price_date) OVER (PARTITION BY market ORDER BY price_date), price_date) AS gap
+         FROM missing),
+spans AS (SELECT *, sum(CASE WHEN gap IS NULL OR gap > 4 THEN 1 ELSE 0 END)
+                      OVER (PARTITION BY market ORDER BY price_date ROWS UNBOUNDED PRECEDING) AS span
+          FROM gaps),
+merged AS (SELECT market, span, min(price_date) AS start, max(price_date) AS "end" FROM spans GROUP BY market, span)
+SELECT m.market, m.start, m."end", (date_diff('day', m.start, m."end") + 1)::BIGINT AS days, c.coverage_pct
+FROM merged m JOIN cov c USING (market)
+WHERE date_diff('day', m.start, m."end") + 1 >= 3
+"""
+
 def panel_rows(obs: DataFrame) -> DataFrame:
     """Traded (no_trade false), positive, per-kg observations with lp = ln(unit price)."""
     return obs.filter((F.col("no_trade") == F.lit(False)) & (F.col("price") > 0) & (F.col("unit_base") == "kg")

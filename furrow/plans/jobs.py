@@ -387,7 +387,7 @@ def open_positions(spark, root):
 
 
 def daily_signal(spark, root, as_of=None, today=None):
-    """Today's signal per active item, logged with lineage.
+    """Today's signal per active item, logged with lineage; empty when the quality gate blocks the run.
 
     With no ``today`` the run replays the signal date: the gate checks freshness as of the latest
     mart date, as a daily run on that date would have.  Pass ``today`` to gate against the calendar.
@@ -395,7 +395,11 @@ def daily_signal(spark, root, as_of=None, today=None):
     p = panel_of(spark, root)
     if today is None:
         today = as_of or p.mart.agg(F.max("price_date")).first()[0]
-    signals, _missing = p.daily_signal(as_of=as_of, today=today)
+    try:
+        signals, _missing = p.daily_signal(as_of=as_of, today=today)
+    except monitor.GateFailed:
+        # A blocked run publishes and logs nothing: the day's signal table is empty.
+        return spark.createDataFrame([], live.LOG_SCHEMA)
     return signals
 
 
