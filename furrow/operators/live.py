@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.operators.metrics import with_period
+from furrow.operators.cohorts import ITEM_COHORTS_SQL
 from furrow.operators.mart import DAILY_PRICE_SQL
 from furrow.functions.keys import small
 
@@ -169,6 +170,69 @@ SELECT CAST(t AS DOUBLE) AS t, alarms::BIGINT AS alarms, spikes::BIGINT AS spike
 FROM a
 """
 
+# Scorecard aggregates over a relation r(level, grp, members, ...) of derived rows, as SQL text.
+_CARD_AGGS_SQL = """count(*)::BIGINT AS n,
+       100 * avg(correct::DOUBLE) AS accuracy,
+       100 * avg(CASE WHEN confident THEN correct::DOUBLE END) AS confident_accuracy,
+       100 * avg(confident::DOUBLE) AS coverage,
+       (avg(realized) / avg(price) - 1) * 100 AS gain_pct,
+       CASE WHEN avg(held::DOUBLE) > 0 THEN (avg(realized) / avg(price) - 1) * 100 / avg(held::DOUBLE) END
+         AS breakeven_pct,
+       CASE WHEN date_diff('day', min(price_date), max(price_date)) > 0 AND any_value(members) > 0
+            THEN count_if(held) / (date_diff('day', min(price_date), max(price_date)) / 365.25)
+                 / any_value(members) END AS holds_per_item_year,
+       avg((p - y) * (p - y)) AS brier,
+       -avg(y * ln(pc) + (1 - y) * ln(1 - pc)) AS log_loss"""
+
+# Reference SQL (DuckDB dialect): scorecard per item and per cohort (declared cohort size).
+COHORT_SCORECARD_SQL = f"""
+WITH {_SCORED_SQL},
+coh AS ({ITEM_COHORTS_SQL}),
+size AS (SELECT cohort, count(*) AS sz FROM coh GROUP BY cohort),
+r AS (SELECT *, (p > 0.5 AND confident) AS held, up::INTEGER AS y, greatest(least(p, 1 - 1e-15), 1e-15) AS pc,
+             CASE WHEN p > 0.5 AND confident THEN future ELSE price END AS realized
+      FROM sc),
+g AS (SELECT 'item' AS level, item AS grp, 1 AS members, r.* FROM r
+      UNION ALL
+      SELECT 'cohort', c.cohort, s.sz, r.* FROM r JOIN coh c ON c.item = r.item JOIN size s ON s.cohort = c.cohort)
+SELECT level, grp, {_CARD_AGGS_SQL}
+FROM g GROUP BY level, grp
+"""
+
+# Reference SQL (DuckDB dialect): coverage, accuracy, gain and break-even per cohort and threshold,
+# while the cohort keeps at least 50 confident rows.
+CONFIDENCE_SWEEP_SQL = f"""
+WITH {_SCORED_SQL},
+coh AS ({ITEM_COHORTS_SQL}),
+t AS (SELECT CAST(t AS DOUBLE) AS t FROM (VALUES (0.0), (0.05), (0.1), (0.15), (0.2), (0.25), (0.3), (0.35), (0.4)) v(t)),
+x AS (SELECT c.cohort, t.t, sc.*, abs(sc.p - 0.5) >= t.t AS conf_t
+      FROM sc JOIN coh c ON c.item = sc.item CROSS JOIN t),
+a AS (SELECT cohort, t, count_if(conf_t) AS n, 100 * avg(conf_t::DOUBLE) AS coverage,
+             100 * avg(CASE WHEN conf_t THEN correct::DOUBLE END) AS confident_accuracy,
+             (avg(CASE WHEN p > 0.5 AND conf_t THEN future ELSE price END) / avg(price) - 1) * 100 AS gain_pct,
+             avg((p > 0.5 AND conf_t)::DOUBLE) AS mh
+      FROM x GROUP BY cohort, t),
+b AS (SELECT *, min(CASE WHEN n >= 50 THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY cohort ORDER BY t ROWS UNBOUNDED PRECEDING) AS ok FROM a)
+SELECT cohort, t AS threshold, n::BIGINT AS n, coverage, confident_accuracy, gain_pct,
+       CASE WHEN mh > 0 THEN gain_pct / mh END AS breakeven_pct
+FROM b WHERE ok = 1
+"""
+
+# Reference SQL (DuckDB dialect): scorecard at the threshold that keeps 32% of rows confident.
+SCORE_AT_COVERAGE_SQL = f"""
+WITH {_SCORED_SQL},
+cut AS (SELECT quantile_cont(confidence, 1 - 0.32::DOUBLE) AS threshold FROM sc),
+r AS (SELECT sc.*, cut.threshold, confidence >= cut.threshold AS conf_t FROM sc, cut),
+d AS (SELECT threshold, item, price_date, price, future, p, correct, conf_t AS confident,
+             (p > 0.5 AND conf_t) AS held, up::INTEGER AS y, greatest(least(p, 1 - 1e-15), 1e-15) AS pc,
+             CASE WHEN p > 0.5 AND conf_t THEN future ELSE price END AS realized,
+             count(DISTINCT item) OVER () AS members
+      FROM r)
+SELECT threshold, {_CARD_AGGS_SQL}
+FROM d GROUP BY threshold
+"""
+
 LOG_SCHEMA = ("predicted_at timestamp, price_date date, item string, price_kg_avg double, prob_up double, "
               "confidence double, signal string, threshold double, storage_days bigint, is_storable boolean, "
               "spec_version string, model_version string, train_end date, train_rows bigint, horizon bigint")

@@ -309,8 +309,13 @@ def holiday_offset_profile(z: DataFrame, calendar: DataFrame, before: int = 10,
 
 
 def _demean(df: DataFrame, value: str, keys: list[str], effect: str) -> DataFrame:
+    """Subtract the group mean of ``value`` (kept as ``effect``); the result is checkpointed.
+
+    Each step reads its input twice (aggregate and join back), so chained steps would double the
+    plan every time; writing each step to the checkpoint folder keeps the lineage linear.
+    """
     means = df.groupBy(*keys).agg(F.avg(value).alias(effect))
-    return df.join(means, keys).withColumn(value, F.col(value) - F.col(effect))
+    return df.join(means, keys).withColumn(value, F.col(value) - F.col(effect)).checkpoint(eager=True)
 
 
 VARIANCE_STEPS = (("item", ["item"]), ("item_date", ["item", "price_date"]), ("market", ["market"]),
