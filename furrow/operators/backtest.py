@@ -47,6 +47,18 @@ train AS (SELECT fo.fold, f.item, f.price_date, 'train' AS role
 SELECT * FROM train UNION ALL SELECT * FROM test
 """
 
+# Reference SQL (DuckDB dialect): train / validation / test split with a 10-day embargo, for the
+# boundaries 2025-01-01 and 2025-07-01.
+HOLDOUT_SPLIT_SQL = f"""
+WITH f AS ({FEATURE_MATRIX_SQL}),
+s AS (SELECT item, price_date,
+             CASE WHEN price_date < DATE '2024-12-22' THEN 'train'
+                  WHEN price_date >= DATE '2025-01-01' AND price_date < DATE '2025-06-21' THEN 'val'
+                  WHEN price_date >= DATE '2025-07-01' THEN 'test' END AS split
+      FROM f)
+SELECT * FROM s WHERE split IS NOT NULL
+"""
+
 # Reference SQL (DuckDB dialect): naive, drift and seasonal forecasts of the 7-row log change.
 BASELINE_FORECASTS_SQL = f"""
 WITH f AS ({FEATURE_MATRIX_SQL})

@@ -204,9 +204,12 @@ def matched_comparison(a: DataFrame, b: DataFrame, coverages=MATCHED_COVERAGES,
     j = _fold_accuracy(a, "a").join(_fold_accuracy(b, "b").drop("up"), list(backtest.KEY))
     cov = F.explode(F.array(*[F.lit(float(c)) for c in coverages])).alias("coverage")
     x = j.select("*", cov)
-    cuts = x.groupBy("coverage").agg(
-        F.percentile(F.abs(F.col("_p_a") - 0.5), 1 - F.col("coverage")).alias("_ta"),
-        F.percentile(F.abs(F.col("_p_b") - 0.5), 1 - F.col("coverage")).alias("_tb"))
+    # One pass computes every cut: quantile levels must be literals, one pair per coverage.
+    wide = j.agg(*[F.percentile(F.abs(F.col(f"_p_{v}") - 0.5), F.lit(1.0 - float(c))).alias(f"_t{v}{i}")
+                   for i, c in enumerate(coverages) for v in ("a", "b")])
+    cuts = wide.select(F.explode(F.array(*[
+        F.struct(F.lit(float(c)).alias("coverage"), F.col(f"_ta{i}").alias("_ta"), F.col(f"_tb{i}").alias("_tb"))
+        for i, c in enumerate(coverages)])).alias("c")).select("c.*")
     x = x.join(F.broadcast(cuts), "coverage")
     out = x.groupBy("coverage").agg(
         F.count_if(_selected("_p_a", "_ta")).alias("n_a"), F.count_if(_selected("_p_b", "_tb")).alias("n_b"),

@@ -18,9 +18,9 @@ from furrow.functions import windows as W
 from furrow.operators.mart import DAILY_MART_SQL
 from furrow.functions.keys import small
 
-# Reference SQL (DuckDB dialect) of the labelled feature matrix: row frames per item, minimum
-# counts of non-null values as the Spark guards, seasonal mean over earlier rows of the same month.
-FEATURE_MATRIX_SQL = f"""
+# Reference SQL (DuckDB dialect) of the feature matrix over every mart row: row frames per item,
+# minimum counts of non-null values as the Spark guards, seasonal mean over earlier rows of the month.
+FEATURE_ROWS_SQL = f"""
 WITH m AS ({DAILY_MART_SQL}),
 b AS (SELECT item, price_date, price_kg_avg, month, dayofweek, days_to_major_holiday, days_since_major_holiday,
              days_since_solar_term, ln(round_even(price_kg_avg, 6)) AS lp
@@ -56,7 +56,19 @@ SELECT f.item, price_date, price_kg_avg, month, dayofweek, days_to_major_holiday
        dev5, dev20, dev60, vol5, vol20, vol60, doy_sin, doy_cos, seas_dev,
        coalesce(codes.item_code, -1)::INTEGER AS item_code
 FROM f LEFT JOIN codes ON codes.item = f.item
-WHERE y IS NOT NULL
+"""
+
+# Reference SQL (DuckDB dialect) of the labelled feature matrix.
+FEATURE_MATRIX_SQL = f"""
+SELECT * FROM ({FEATURE_ROWS_SQL}) rows WHERE y IS NOT NULL
+"""
+
+# Reference SQL (DuckDB dialect): leave-one-out mean of the other items' 5-row return per date.
+CROSS_ITEM_RETURN_SQL = f"""
+WITH f AS ({FEATURE_ROWS_SQL})
+SELECT a.item, a.price_date, (SELECT avg(b.ret5) FROM f b WHERE b.price_date = a.price_date AND b.item <> a.item)
+       AS cross_ret5
+FROM f a
 """
 
 # Reference SQL (DuckDB dialect): previous-row covariates and their gap to the previous 20 rows.

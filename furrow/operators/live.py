@@ -233,6 +233,22 @@ SELECT threshold, {_CARD_AGGS_SQL}
 FROM d GROUP BY threshold
 """
 
+# Reference SQL (DuckDB dialect): holds open on each trading date, counted by brute force.
+OPEN_POSITIONS_SQL = f"""
+WITH o AS ({SIGNAL_OUTCOMES_SQL}),
+daily AS ({DAILY_PRICE_SQL}),
+numbered AS (SELECT item, price_date, row_number() OVER (PARTITION BY item ORDER BY price_date) AS rn FROM daily),
+holds AS (SELECT item, price_date, horizon FROM o WHERE signal = 'hold' AND realized_price IS NOT NULL),
+legs AS (SELECT h.price_date AS entry, x.price_date AS exit
+         FROM holds h JOIN numbered n ON n.item = h.item AND n.price_date = h.price_date
+         JOIN numbered x ON x.item = h.item AND x.rn = n.rn + h.horizon),
+days AS (SELECT DISTINCT price_date AS trade_date FROM daily),
+span AS (SELECT min(price_date) AS lo, max(price_date) AS hi FROM holds)
+SELECT d.trade_date,
+       (SELECT count(*) FROM legs l WHERE l.entry <= d.trade_date AND d.trade_date < l.exit)::BIGINT AS open_holds
+FROM days d, span WHERE d.trade_date BETWEEN span.lo AND span.hi
+"""
+
 LOG_SCHEMA = ("predicted_at timestamp, price_date date, item string, price_kg_avg double, prob_up double, "
               "confidence double, signal string, threshold double, storage_days bigint, is_storable boolean, "
               "spec_version string, model_version string, train_end date, train_rows bigint, horizon bigint")

@@ -10,6 +10,19 @@ from pyspark.sql import functions as F
 from furrow.operators.mart import MART_COLUMNS
 from furrow.functions.keys import small
 
+from furrow.operators.cohorts import ITEM_COHORTS_SQL
+from furrow.operators.mart import DAILY_PRICE_SQL
+
+# Reference SQL (DuckDB dialect): active items with no mart row on the latest mart date.
+MISSING_ITEMS_SQL = f"""
+WITH m AS ({DAILY_PRICE_SQL}),
+coh AS ({ITEM_COHORTS_SQL}),
+last AS (SELECT max(price_date) AS d FROM m)
+SELECT DISTINCT c.item FROM coh c
+WHERE c.cohort = 'active'
+  AND NOT EXISTS (SELECT 1 FROM m, last WHERE m.item = c.item AND m.price_date = last.d)
+"""
+
 GATE_COLUMNS = "check_name string, passed boolean, value double, detail string"
 
 

@@ -15,6 +15,7 @@ from furrow.functions import windows as W
 
 from furrow.operators.dims import ITEM_NAME_MAP_SQL
 from furrow.operators.observations import CURRENT_OBSERVATIONS_SQL
+from furrow.sources.feeds import GRADE_INGEST_SQL
 
 MEDIAN = 0.5
 MAD_SCALE = 1.4826
@@ -103,6 +104,19 @@ FROM merged m JOIN cov c USING (market)
 WHERE date_diff('day', m.start, m."end") + 1 >= 3
 """
 
+# Reference SQL (DuckDB dialect): matched-pair discount of the low against the high grade.
+GRADE_DISCOUNT_SQL = f"""
+WITH g AS ({GRADE_INGEST_SQL}),
+cells AS (SELECT item, county, market, kind, price_date,
+                 avg(CASE WHEN grade = 'high' THEN price END) AS hi, avg(CASE WHEN grade = 'low' THEN price END) AS lo
+          FROM g WHERE price > 0 AND no_trade = false AND price_date IS NOT NULL
+          GROUP BY item, county, market, kind, price_date),
+pairs AS (SELECT item, price_date, 1 - lo / hi AS loss FROM cells WHERE hi IS NOT NULL AND lo IS NOT NULL)
+SELECT item, month(price_date)::INTEGER AS month, count(*)::BIGINT AS pairs, quantile_cont(loss, 0.5) AS median_loss,
+       avg(loss) AS mean_loss, stddev_samp(loss) AS std_loss
+FROM pairs GROUP BY item, month(price_date)
+"""
+
 def panel_rows(obs: DataFrame) -> DataFrame:
     """Traded (no_trade false), positive, per-kg observations with lp = ln(unit price)."""
     return obs.filter((F.col("no_trade") == F.lit(False)) & (F.col("price") > 0) & (F.col("unit_base") == "kg")

@@ -150,6 +150,35 @@ WHERE coalesce(trim(countyname) IN ('average', 'normal_year'), false)
 """
 
 
+# Reference SQL (DuckDB dialect): completeness of each weather request; a re-fetched page counts once
+# (its latest fetch), unparsable pages are not OK.
+WEATHER_PAGE_AUDIT_SQL = """
+WITH p AS (
+  SELECT request_id, stn_id, page_no, fetched_at,
+         CASE WHEN json_valid(payload)
+              THEN coalesce(json_extract_string(payload, '$.response.header.resultCode') = '00', false)
+              ELSE false END AS ok,
+         CASE WHEN json_valid(payload)
+              THEN TRY_CAST(json_extract_string(payload, '$.response.body.totalCount') AS BIGINT) END AS total,
+         CASE WHEN json_valid(payload) THEN
+              CASE json_type(json_extract(payload, '$.response.body.items.item'))
+                WHEN 'ARRAY' THEN json_array_length(json_extract(payload, '$.response.body.items.item'))
+                WHEN 'OBJECT' THEN 1 ELSE 0 END
+              ELSE 0 END AS n
+  FROM weather_pages),
+pp AS (SELECT request_id, page_no, min(stn_id) AS stn_id, bool_and(ok) AS ok,
+              arg_max(n, fetched_at) AS n, arg_max(total, fetched_at) AS total
+       FROM p GROUP BY request_id, page_no),
+a AS (SELECT request_id, min(stn_id) AS stn_id, count(page_no) AS pages, bool_and(ok) AS all_ok,
+             arg_min(total, page_no) AS declared_total, sum(n) AS rows_received
+      FROM pp GROUP BY request_id)
+SELECT CAST(request_id AS BIGINT) AS request_id, stn_id, pages::BIGINT AS pages, all_ok,
+       declared_total::BIGINT AS declared_total, rows_received::BIGINT AS rows_received,
+       all_ok AND coalesce(rows_received = declared_total, false) AS complete
+FROM a
+"""
+
+
 # ---------------------------------------------------------------- daily price feed
 def _price_records(feed: DataFrame) -> DataFrame:
     ok = feed.filter((F.col("http_status") == 200) & is_json_object(F.col("payload")))
