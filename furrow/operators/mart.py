@@ -151,41 +151,33 @@ def counted_observations(obs: DataFrame) -> DataFrame:
                       & F.col("unit_price").isNotNull() & (F.col("unit_base") == "kg"))
 
 
-def _lower_median(rows: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
-    """Exact lower median per group: the smallest value whose cumulative share reaches one half.
+def lower_median(col: str):
+    """Exact lower median: the smallest value whose cumulative share reaches one half.
 
-    Values are first counted per (group, value) with a partial aggregate, so the ordered window only
-    sees distinct values; a hot group costs its number of distinct prices, not its number of rows.
+    ``percentile_disc`` keeps a count per distinct value in its partial buffer, so it aggregates
+    map-side and a hot group costs its number of distinct prices, not its number of rows.
     """
-    counts = rows.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*keys).orderBy(value)
-    cum = counts.withColumn("_cum", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0))) \
-        .withColumn("_tot", F.sum("_c").over(Window.partitionBy(*keys)))
-    return cum.filter(2 * F.col("_cum") >= F.col("_tot")).groupBy(*keys).agg(F.min(value).alias(out))
+    return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {col})")
 
 
 def price_daily(obs: DataFrame, approx_median: bool = False) -> DataFrame:
-    """Daily price per item over counted observations (canonical items expected).
+    """Daily price per item over counted observations (canonical items expected), in one aggregate.
 
     ``approx_median`` swaps the exact lower median for ``percentile_approx``, a bounded-memory sketch
     whose answer is an observed value within 1/10000 of the rank.
     """
     rows = counted_observations(obs)
-    aggs = [
+    median = F.percentile_approx("unit_price", 0.5, 10000) if approx_median else lower_median("unit_price")
+    daily = rows.groupBy("item", "price_date").agg(
         F.avg("unit_price").alias("price_kg_avg"),
+        median.alias("price_kg_med"),
         F.min("unit_price").alias("price_kg_min"),
         F.max("unit_price").alias("price_kg_max"),
         F.stddev_samp("unit_price").alias("price_kg_std"),
         F.count(F.lit(1)).alias("obs_cnt"),
         F.count_distinct("market").alias("market_cnt"),
         F.count_distinct("variety").alias("variety_cnt"),
-    ]
-    if approx_median:
-        aggs.append(F.percentile_approx("unit_price", 0.5, 10000).alias("price_kg_med"))
-        daily = rows.groupBy("item", "price_date").agg(*aggs)
-    else:
-        daily = rows.groupBy("item", "price_date").agg(*aggs) \
-            .join(_lower_median(rows, ["item", "price_date"], "unit_price", "price_kg_med"), ["item", "price_date"])
+    )
     return daily.select(
         "item", "price_date", "price_kg_avg", "price_kg_med", "price_kg_min", "price_kg_max", "price_kg_std",
         F.col("obs_cnt").cast("bigint"), F.col("market_cnt").cast("bigint"), F.col("variety_cnt").cast("bigint"))
