@@ -320,3 +320,22 @@ def require_mart_columns(mart: DataFrame) -> DataFrame:
     if missing:
         raise ValueError(f"mart is missing required columns: {', '.join(missing)}")
     return mart
+
+
+def load_mart(spark, snapshot_path: str | None, build=None) -> DataFrame:
+    """The mart from a Parquet snapshot when one exists, else from ``build()``; required columns checked."""
+    if snapshot_path:
+        jvm = spark.sparkContext._jvm
+        jpath = jvm.org.apache.hadoop.fs.Path(snapshot_path)
+        if jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath):
+            return require_mart_columns(spark.read.parquet(snapshot_path))
+    if build is None:
+        raise FileNotFoundError(f"no mart snapshot at {snapshot_path} and no way to build one")
+    return require_mart_columns(build())
+
+
+def refresh_snapshot(mart: DataFrame, snapshot_path: str) -> int:
+    """Write the mart as a Parquet snapshot (replacing the previous one); returns its row count."""
+    require_mart_columns(mart)
+    mart.write.mode("overwrite").parquet(snapshot_path)
+    return mart.sparkSession.read.parquet(snapshot_path).count()

@@ -121,19 +121,22 @@ class Panel:
 
     @cached_property
     def oof_classifier(self) -> DataFrame:
-        preds = backtest.walk_forward(self.feature_matrix(), self.active_items, self.n_items, "classifier",
-                                      cfg=self.boosting, config=self.config)
+        def preds():
+            return backtest.walk_forward(self.feature_matrix(), self.active_items, self.n_items, "classifier",
+                                         cfg=self.boosting, config=self.config)
         return materialize(self.spark, preds, "oof-classifier", self._inputs(), self._version("clf"))
 
     @cached_property
     def oof_regression(self) -> DataFrame:
-        preds = backtest.walk_forward(self.feature_matrix(), self.active_items, self.n_items, "regressor",
-                                      cfg=self.boosting, config=self.config)
+        def preds():
+            return backtest.walk_forward(self.feature_matrix(), self.active_items, self.n_items, "regressor",
+                                         cfg=self.boosting, config=self.config)
         return materialize(self.spark, preds, "oof-regression", self._inputs(), self._version("reg"))
 
     def alternative(self, learner: str) -> DataFrame:
-        preds = backtest.alternative_learner(self.feature_matrix(), self.active_items, self.n_items, learner,
-                                             self.config)
+        def preds():
+            return backtest.alternative_learner(self.feature_matrix(), self.active_items, self.n_items, learner,
+                                                self.config)
         return materialize(self.spark, preds, f"oof-{learner}", self._inputs(), self._version(learner))
 
     # ------------------------------------------------------------ live signals
@@ -171,3 +174,22 @@ class Panel:
         run = logged.join(F.broadcast(newest), "predicted_at").select(*live.LOG_COLUMNS)
         missing = monitor.missing_items(self.mart, self.active_items, as_of)
         return run.orderBy(F.col("confidence").desc(), "item"), missing
+
+    # ------------------------------------------------------------ views
+    def register_views(self) -> list[str]:
+        """Register the daily views as temporary views, idempotently; sources that are absent are skipped.
+
+        Returns the names registered: price_daily, weather_daily, shipment_daily (when the shipment
+        table exists), calendar_daily (when the calendar exists) and daily_mart.
+        """
+        names = []
+        views = {"price_daily": lambda: self.price_daily(), "weather_daily": lambda: self.weather_daily}
+        if self.tables.exists("shipment"):
+            views["shipment_daily"] = lambda: self.shipment_daily
+        if self.tables.exists("special_days"):
+            views["calendar_daily"] = lambda: self.calendar
+        views["daily_mart"] = lambda: self.mart
+        for name, make in views.items():
+            make().createOrReplaceTempView(name)
+            names.append(name)
+        return names

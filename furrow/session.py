@@ -76,11 +76,13 @@ def _fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return h.hexdigest()[:16]
 
 
-def materialize(spark: SparkSession, df: DataFrame, name: str, inputs: list[str], version: str = "1") -> DataFrame:
+def materialize(spark: SparkSession, df, name: str, inputs: list[str], version: str = "1") -> DataFrame:
     """Write ``df`` once per identity of its inputs and return a scan of the written table.
 
-    Later calls in the same session with unchanged inputs read the snapshot instead of recomputing.
-    The snapshot lives in the shared work folder, so it survives executor loss.
+    ``df`` is a DataFrame or a function returning one; a function is only called when no snapshot
+    exists yet, which matters for results whose construction runs jobs (model fits).  Later calls
+    in the same session with unchanged inputs read the snapshot instead of recomputing.  The
+    snapshot lives in the shared work folder, so it survives executor loss.
     """
     key = f"{name}-{version}-{_fingerprint(spark, inputs)}"
     cache_key = (id(spark), key)
@@ -88,7 +90,7 @@ def materialize(spark: SparkSession, df: DataFrame, name: str, inputs: list[str]
         path = _SNAPSHOTS.get(cache_key)
     if path is None:
         path = f"{work_dir(spark)}/{key}-{uuid.uuid4().hex[:12]}"
-        df.write.parquet(path)
+        (df() if callable(df) else df).write.parquet(path)
         with _LOCK:
             _SNAPSHOTS[cache_key] = path
     return spark.read.parquet(path)

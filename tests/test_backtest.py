@@ -57,3 +57,26 @@ def test_all_missing_feature_in_a_fold_is_imputed(spark):
     cfg = BoostingConfig(max_iter=3, max_depth=2, min_instances_per_node=5)
     preds = backtest.walk_forward(feats, active, 2, "regressor", cfg=cfg, config=CONFIG)
     assert preds.count() > 0
+
+
+def test_daily_signal_lineage_and_rules(spark):
+    from furrow.operators import live
+
+    feats = _features(spark).withColumns({
+        "dev5": F.lit(None).cast("double"), "days_to_major_holiday": F.lit(3)})
+    cfg = BoostingConfig(max_iter=5, step_size=0.3, max_depth=2, min_instances_per_node=5)
+    config = PanelConfig(features=("ret1", "month", "dayofweek", "item_code"))
+    crop = spark.createDataFrame([("a", 30), ("b", None)], "item_name string, shelf_life_days bigint")
+    active = spark.createDataFrame([("a",), ("b",)], "item string")
+    last = feats.agg(F.max("price_date")).first()[0]
+    out = live.daily_signal(feats, active, crop, 2, as_of=last, cfg=cfg, config=config).collect()
+    assert {r.item for r in out} == {"a", "b"}
+    for r in out:
+        assert r.price_date == last and r.train_end < last and r.horizon == 7
+        assert len(r.spec_version) == 12 and len(r.model_version) == 12
+        confident = abs(r.prob_up - 0.5) >= 0.2
+        expected = "hold" if confident and r.prob_up > 0.5 else "sell" if confident else "abstain"
+        assert r.signal == expected
+    storage = {r.item: (r.storage_days, r.is_storable) for r in out}
+    assert storage == {"a": (30, True), "b": (0, False)}
+    assert [r.confidence for r in out] == sorted((r.confidence for r in out), reverse=True)
