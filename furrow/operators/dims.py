@@ -20,6 +20,19 @@ WHERE rn = 1
 """
 
 
+# Reference SQL (DuckDB dialect): the conformed item dimension, one row per name form.
+ITEM_DIM_BRIDGE_SQL = f"""
+WITH names AS ({ITEM_NAME_MAP_SQL})
+SELECT n.name, n.item, list_sort(list_distinct(coalesce(c.stations, CAST([] AS VARCHAR[])))) AS stations,
+       c.ship_class, c.ship_subclass, CAST(c.shelf_life_days AS BIGINT) AS shelf_life_days, c.has_contract, c.is_focus
+FROM names n JOIN crop_dim c ON c.item_name = n.item
+"""
+
+# Reference SQL (DuckDB dialect): the whole catalog when no name or category filter is given.
+CATALOG_LOOKUP_SQL = """
+SELECT DISTINCT item_name, item_code, category_code, true AS found FROM crop_dim
+"""
+
 def item_dim_bridge(crop_dim: DataFrame) -> DataFrame:
     """One row per name form (item name or alias) mapped to its item, with the item's attributes.
 
@@ -28,7 +41,8 @@ def item_dim_bridge(crop_dim: DataFrame) -> DataFrame:
     """
     attrs = crop_dim.select(
         F.col("item_name").alias("item"),
-        F.array_sort(F.array_distinct(F.coalesce("stations", F.array().cast("array<string>")))).alias("stations"),
+        F.array_sort(F.array_distinct(F.array_compact(F.coalesce("stations", F.array().cast("array<string>")))))
+        .alias("stations"),
         "ship_class", "ship_subclass", "shelf_life_days", "has_contract", "is_focus",
     )
     own = crop_dim.select(F.col("item_name").alias("name"), F.col("item_name").alias("item"), F.lit(0).alias("_p"))

@@ -396,15 +396,19 @@ def permutation_importance(features: DataFrame, active_items: DataFrame, n_items
                             train.filter(F.col("fold") == fold))
 
     models = dict(zip(folds, backtest.run_folds(fit, folds)))
-
-    def mae(shuffled: DataFrame, name: str) -> DataFrame:
-        parts = [models[f].transform(shuffled.filter(F.col("fold") == f)).select("y", "prediction") for f in folds]
-        return backtest._union(parts).agg(F.lit(name).alias("feature"),
-                                          F.avg(F.abs(F.col("prediction") - F.col("y"))).alias("mae"))
-
-    base = mae(test, "__base__").select(F.col("mae").alias("base_mae"))
-    shuffled = backtest._union([mae(_block_permute(test, c, seed, blocks), c) for c in cols])
-    out = shuffled.crossJoin(base).withColumn("rise", F.col("mae") - F.col("base_mae"))
+    # Every variant (unshuffled, and each feature shuffled) in one table, written once; each fold's
+    # model then scores all variants of its rows in a single pass.
+    test = test.checkpoint(eager=True)
+    variants = [test.withColumn("feature", F.lit("__base__"))]
+    variants += [_block_permute(test, c, seed, blocks).select(*test.columns).withColumn("feature", F.lit(c))
+                 for c in cols]
+    allv = backtest._union(variants).checkpoint(eager=True)
+    scored = backtest._union([models[f].transform(allv.filter(F.col("fold") == f)).select("feature", "y", "prediction")
+                              for f in folds])
+    maes = scored.groupBy("feature").agg(F.avg(F.abs(F.col("prediction") - F.col("y"))).alias("mae"))
+    base = maes.filter(F.col("feature") == "__base__").select(F.col("mae").alias("base_mae"))
+    shuffled = maes.filter(F.col("feature") != "__base__")
+    out = shuffled.crossJoin(F.broadcast(base)).withColumn("rise", F.col("mae") - F.col("base_mae"))
     rank = F.row_number().over(Window.orderBy(F.col("rise").desc(), "feature"))
     return out.withColumn("rnk", rank.cast("int")).filter(F.col("rnk") <= top)
 

@@ -23,6 +23,35 @@ WHERE c.cohort = 'active'
   AND NOT EXISTS (SELECT 1 FROM m, last WHERE m.item = c.item AND m.price_date = last.d)
 """
 
+# Reference SQL (DuckDB dialect): the quality gate as of the run date.
+DATA_QUALITY_GATE_SQL = f"""
+WITH m AS ({DAILY_PRICE_SQL}),
+act AS (SELECT DISTINCT item FROM ({ITEM_COHORTS_SQL}) c WHERE cohort = 'active'),
+gap AS (SELECT date_diff('day', max(price_date), current_date) AS g FROM m),
+per_date AS (SELECT price_date, count(DISTINCT item) AS n FROM m WHERE item IN (SELECT item FROM act)
+             GROUP BY price_date),
+lastn AS (SELECT *, row_number() OVER (ORDER BY price_date DESC) AS r FROM per_date),
+cov AS (SELECT max(CASE WHEN r = 1 THEN n END) AS last_n, quantile_cont(CASE WHEN r > 1 THEN n END, 0.5) AS med
+        FROM lastn WHERE r <= 10),
+ranked AS (SELECT item, price_kg_avg, row_number() OVER (PARTITION BY item ORDER BY price_date DESC) AS r
+           FROM m WHERE item IN (SELECT item FROM act)),
+per AS (SELECT item, count(*) AS n, count(price_kg_avg) AS nn, min(price_kg_avg) AS lo, max(price_kg_avg) AS hi
+        FROM ranked WHERE r <= 11 GROUP BY item),
+stale AS (SELECT item FROM per WHERE n >= 11 AND nn = n AND lo = hi),
+checks AS (
+  SELECT 'freshness' AS check_name, g <= 4 AS passed, CAST(g AS DOUBLE) AS value,
+         'days since last price: ' || CAST(g AS VARCHAR) AS detail FROM gap
+  UNION ALL
+  SELECT 'coverage', coalesce(last_n >= med, last_n IS NOT NULL), CAST(last_n AS DOUBLE),
+         'median of earlier dates: ' || coalesce(CAST(med AS VARCHAR), 'none') FROM cov
+  UNION ALL
+  SELECT 'stale', count(*) = 0, CAST(count(*) AS DOUBLE),
+         CASE WHEN count(*) > 0 THEN array_to_string(list_sort(list(item)), ', ') END FROM stale)
+SELECT * FROM checks
+UNION ALL
+SELECT 'all', bool_and(passed), CAST(NULL AS DOUBLE), CAST(NULL AS VARCHAR) FROM checks
+"""
+
 GATE_COLUMNS = "check_name string, passed boolean, value double, detail string"
 
 

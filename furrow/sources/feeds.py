@@ -179,6 +179,23 @@ FROM a
 """
 
 
+# Reference SQL (DuckDB dialect): monthly import weight and value per item from the customs XML.
+IMPORT_INGEST_SQL = f"""
+WITH el AS (SELECT hs_code, unnest(regexp_extract_all(payload, '(?s)<item>(.*?)</item>', 1)) AS x FROM import_feed),
+f AS (SELECT hs_code,
+             trim(regexp_extract(x, '(?s)<hsCode>(.*?)</hsCode>', 1)) AS code,
+             trim(regexp_extract(x, '(?s)<year>(.*?)</year>', 1)) AS ym,
+             coalesce({_PRICE_TEXT_SQL.format(c="regexp_extract(x, '(?s)<impWgt>(.*?)</impWgt>', 1)")}, 0.0) AS kg,
+             coalesce({_PRICE_TEXT_SQL.format(c="regexp_extract(x, '(?s)<impDlr>(.*?)</impDlr>', 1)")}, 0.0) AS usd
+      FROM el),
+codes AS (SELECT DISTINCT item, hs_code FROM (SELECT item_name AS item, unnest(hs_codes) AS hs_code FROM crop_dim) c)
+SELECT c.item, f.ym, sum(f.kg) AS imp_kg, sum(f.usd) AS imp_usd
+FROM f JOIN codes c ON c.hs_code = f.hs_code
+WHERE f.code = f.hs_code AND regexp_full_match(f.ym, '[0-9]{{4}}\\.[0-9]{{2}}')
+GROUP BY c.item, f.ym
+"""
+
+
 # ---------------------------------------------------------------- daily price feed
 def _price_records(feed: DataFrame) -> DataFrame:
     ok = feed.filter((F.col("http_status") == 200) & is_json_object(F.col("payload")))
@@ -257,7 +274,7 @@ def trend_monthly_ingest(feed: DataFrame, cutoff: str = "2026-06-30") -> DataFra
                        for i in range(1, 13)])
     long = rec.select("request_id", "caption", "r.yyyy", "r.yearavg", F.inline(months))
     cut = F.lit(cutoff).cast("date")
-    year = T.trimmed_number("yyyy").cast("bigint")
+    year = T.trimmed_number("yyyy").try_cast("bigint")
     caption = _caption_columns(F.col("caption"))
     price = T.number_text("txt")
     out = long.select(
@@ -297,7 +314,7 @@ def trend_yearly_ingest(feed: DataFrame, cutoff: str = "2026-06-30") -> DataFram
 
 def _yearly_columns(rec: DataFrame, cut) -> DataFrame:
     div = T.trimmed_number("r.div")
-    year = F.when(div == F.floor(div), div.cast("bigint"))
+    year = F.when(div == F.floor(div), div.try_cast("bigint"))
     cap = T.caption_parts(F.col("caption"))
     qty = T.unit_qty_of(cap["unit_raw"])
     return rec.select(
