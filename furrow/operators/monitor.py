@@ -11,7 +11,7 @@ from furrow.operators.mart import MART_COLUMNS
 from furrow.functions.keys import small
 
 from furrow.operators.cohorts import ITEM_COHORTS_SQL
-from furrow.operators.mart import DAILY_PRICE_SQL
+from furrow.operators.mart import DAILY_MART_SQL, DAILY_PRICE_SQL
 
 # Reference SQL (DuckDB dialect): active items with no mart row on the latest mart date.
 MISSING_ITEMS_SQL = f"""
@@ -52,6 +52,22 @@ UNION ALL
 SELECT 'all', bool_and(passed), CAST(NULL AS DOUBLE), CAST(NULL AS VARCHAR) FROM checks
 """
 
+_PROFILED = [c for c in MART_COLUMNS if c not in ("item", "price_date")]
+
+# Reference SQL (DuckDB dialect): rows, days, span and null share per item and mart column.
+COVERAGE_PROFILE_SQL = f"""
+WITH m AS ({DAILY_MART_SQL}),
+a AS (SELECT item, count(*) AS n, count(DISTINCT price_date) AS days, min(price_date) AS first_date,
+             max(price_date) AS last_date,
+             [{", ".join(f"{{'c': '{c}', 'v': 100.0 * avg(CASE WHEN {c} IS NULL THEN 1.0 ELSE 0.0 END)}}"
+                         for c in _PROFILED)}] AS cells
+      FROM m GROUP BY item),
+long AS (SELECT item, n, days, first_date, last_date, unnest(cells) AS cell FROM a)
+SELECT item, cell.c AS column_name, n::BIGINT AS rows, days::BIGINT AS distinct_days, first_date, last_date,
+       cell.v AS null_pct
+FROM long
+"""
+
 GATE_COLUMNS = "check_name string, passed boolean, value double, detail string"
 
 
