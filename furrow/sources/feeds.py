@@ -150,6 +150,77 @@ WHERE coalesce(trim(countyname) IN ('average', 'normal_year'), false)
 """
 
 
+def _json_list_sql(node: str) -> str:
+    """DuckDB expression: a JSON node that is an array, one object or anything else, as a JSON list."""
+    return (f"CASE json_type({node}) WHEN 'ARRAY' THEN CAST({node} AS JSON[]) "
+            f"WHEN 'OBJECT' THEN [{node}] ELSE CAST([] AS JSON[]) END")
+
+
+_CAPTION_SQL = "list_transform(string_split(caption, '>'), lambda x: trim(x))"
+_YEAR_SQL = ("CASE WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+             "AND CAST(trim({c}) AS DOUBLE) = floor(CAST(trim({c}) AS DOUBLE)) "
+             "THEN TRY_CAST(CAST(trim({c}) AS DOUBLE) AS BIGINT) END")
+
+
+def _trend_sql(kind: str) -> str:
+    return f"""
+rows AS (SELECT request_id, json_extract(payload, '$.price') AS pnode FROM trend_feed WHERE feed = '{kind}'),
+entries AS (SELECT request_id, unnest({_json_list_sql("pnode")}) AS e FROM rows),
+recs AS (SELECT request_id, e->>'caption' AS caption, e->>'productclscode' AS productclscode,
+                unnest({_json_list_sql("e->'item'")}) AS r
+         FROM entries),
+parts AS (SELECT *, {_CAPTION_SQL} AS p FROM recs)"""
+
+
+# Reference SQL (DuckDB dialect): monthly national series, one row per series, year and month,
+# with the cutoff 2026-06-30.
+TREND_MONTHLY_INGEST_SQL = f"""
+WITH {_trend_sql("monthly")},
+long AS (SELECT request_id, p, r->>'yyyy' AS yyyy, r->>'yearavg' AS yearavg,
+                unnest([{", ".join(f"{{'month': {i}, 'txt': r->>'m{i}'}}" for i in range(1, 13))}]) AS mm
+         FROM parts),
+typed AS (SELECT request_id, p[1] AS trade_stage, p[2] AS category, p[3] AS item, p[4] AS variety, p[5] AS grade,
+                 p[6] AS unit_raw, CAST(len(p) AS BIGINT) AS field_count,
+                 {_YEAR_SQL.format(c="yyyy")} AS year, CAST(mm.month AS BIGINT) AS month,
+                 {_PRICE_TEXT_SQL.format(c="mm.txt")} AS price, {_PRICE_TEXT_SQL.format(c="yearavg")} AS yearavg_num
+          FROM long),
+u AS (SELECT *, CASE WHEN regexp_matches(unit_raw, '{_UNIT_SQL}')
+                     THEN TRY_CAST(regexp_extract(unit_raw, '{_UNIT_SQL}', 1) AS DOUBLE) END AS unit_qty,
+                CASE WHEN regexp_matches(unit_raw, '{_UNIT_SQL}') THEN regexp_extract(unit_raw, '{_UNIT_SQL}', 2) END
+                  AS unit_base
+      FROM typed)
+SELECT request_id, trade_stage, category, item, variety, grade, unit_raw, field_count, year, month,
+       CASE WHEN year BETWEEN 1 AND 9999 THEN make_date(year, month, 1) END AS price_date, price,
+       CASE WHEN year < 2026 THEN yearavg_num END AS year_avg, unit_qty, unit_base,
+       CASE WHEN unit_qty <> 0 THEN price / unit_qty END AS unit_price,
+       (year > 2026 OR (year = 2026 AND month > 6)) AS is_future
+FROM u
+"""
+
+# Reference SQL (DuckDB dialect): yearly national statistics, one row per series and year.
+TREND_YEARLY_INGEST_SQL = f"""
+WITH {_trend_sql("yearly")},
+typed AS (SELECT request_id, p[1] AS trade_stage, p[2] AS category, p[3] AS item, p[4] AS variety, p[5] AS grade,
+                 p[6] AS unit_raw, productclscode AS product_cls_code, {_YEAR_SQL.format(c="r->>'div'")} AS year,
+                 {_PRICE_TEXT_SQL.format(c="r->>'avg_data'")} AS avg_price,
+                 {_PRICE_TEXT_SQL.format(c="r->>'max_data'")} AS max_price,
+                 {_PRICE_TEXT_SQL.format(c="r->>'min_data'")} AS min_price,
+                 {_PRICE_TEXT_SQL.format(c="r->>'stddev_data'")} AS stddev,
+                 {_PRICE_TEXT_SQL.format(c="r->>'cv_data'")} AS cv,
+                 {_PRICE_TEXT_SQL.format(c="r->>'af_data'")} AS amp_coef
+          FROM parts)
+SELECT request_id, trade_stage, category, item, variety, grade, unit_raw, product_cls_code, year,
+       CASE WHEN year BETWEEN 1 AND 9999 THEN make_date(year, 1, 1) END AS price_date,
+       avg_price, max_price, min_price, stddev, cv, amp_coef,
+       CASE WHEN regexp_matches(unit_raw, '{_UNIT_SQL}')
+            THEN TRY_CAST(regexp_extract(unit_raw, '{_UNIT_SQL}', 1) AS DOUBLE) END AS unit_qty,
+       CASE WHEN regexp_matches(unit_raw, '{_UNIT_SQL}') THEN regexp_extract(unit_raw, '{_UNIT_SQL}', 2) END
+         AS unit_base,
+       year >= 2026 AS in_progress
+FROM typed
+"""
+
+
 # Reference SQL (DuckDB dialect): completeness of each weather request; a re-fetched page counts once
 # (its latest fetch), unparsable pages are not OK.
 WEATHER_PAGE_AUDIT_SQL = """
