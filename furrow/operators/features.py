@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from furrow.functions import windows as W
 
 from furrow.operators.mart import DAILY_MART_SQL
+from furrow.sources.feeds import IMPORT_INGEST_SQL
 from furrow.functions.keys import small
 
 # Reference SQL (DuckDB dialect) of the feature matrix over every mart row: row frames per item,
@@ -89,6 +90,91 @@ WINDOW w AS (PARTITION BY item ORDER BY price_date),
        p20 AS (PARTITION BY item ORDER BY price_date ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)
 """
 
+_W = "PARTITION BY item ORDER BY price_date"
+
+# Reference SQL (DuckDB dialect): weather extremes and totals over the previous 7 and 14 rows.
+WEATHER_SHOCK_FEATURES_SQL = f"""
+WITH m AS ({DAILY_MART_SQL})
+SELECT item, price_date,
+       CASE WHEN count(temp_min) OVER p7 >= 3 THEN min(temp_min) OVER p7 END AS cold7,
+       CASE WHEN count(temp_min) OVER p14 >= 3 THEN min(temp_min) OVER p14 END AS cold14,
+       CASE WHEN count(temp_max) OVER p7 >= 3 THEN max(temp_max) OVER p7 END AS heat7,
+       CASE WHEN count(temp_max) OVER p14 >= 3 THEN max(temp_max) OVER p14 END AS heat14,
+       CASE WHEN count(precip_mm_avg) OVER p7 >= 3 THEN sum(precip_mm_avg) OVER p7 END AS rain7,
+       CASE WHEN count(precip_mm_avg) OVER p14 >= 3 THEN sum(precip_mm_avg) OVER p14 END AS rain14,
+       CASE WHEN count(*) OVER p14 >= 3 THEN sum(CASE WHEN temp_min < 0 THEN 1.0 ELSE 0.0 END) OVER p14 END AS frost14,
+       lag(temp_max - temp_min) OVER w AS trange_l1
+FROM m
+WINDOW w AS ({_W}),
+       p7 AS ({_W} ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING),
+       p14 AS ({_W} ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING)
+"""
+
+# Reference SQL (DuckDB dialect): lagged shipment changes, trend, 60-row gap and market-count gap.
+SHIPMENT_SHOCK_FEATURES_SQL = f"""
+WITH m AS ({DAILY_MART_SQL}),
+l AS (SELECT item, price_date, ln(1 + ship_qty) AS q, ln(1 + ship_w1_qty) AS q1, ln(1 + ship_w4_qty) AS q4,
+             CAST(ship_market_cnt AS DOUBLE) AS mk FROM m)
+SELECT item, price_date,
+       lag(q - q1) OVER w AS sh_w1, lag(q - q4) OVER w AS sh_w4, lag(q1 - q4) OVER w AS sh_trend,
+       lag(q) OVER w - CASE WHEN count(q) OVER p60 >= 20 THEN avg(q) OVER p60 END AS sh_dev60,
+       lag(mk) OVER w - CASE WHEN count(mk) OVER p20 >= 7 THEN avg(mk) OVER p20 END AS mkt_dev20
+FROM l
+WINDOW w AS ({_W}),
+       p60 AS ({_W} ROWS BETWEEN 60 PRECEDING AND 1 PRECEDING),
+       p20 AS ({_W} ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)
+"""
+
+# Reference SQL (DuckDB dialect): trade counts against their 20-row mean and the high-low spread.
+TRADE_INTENSITY_FEATURES_SQL = f"""
+WITH m AS ({DAILY_MART_SQL}),
+s AS (SELECT *, CASE WHEN price_kg_max > 0 AND price_kg_min > 0 THEN ln(price_kg_max / price_kg_min) END AS spread
+      FROM m)
+SELECT item, price_date,
+       obs_cnt - CASE WHEN count(obs_cnt) OVER f >= 7 THEN avg(obs_cnt) OVER f END AS obs_cnt_dev20,
+       market_cnt - CASE WHEN count(market_cnt) OVER f >= 7 THEN avg(market_cnt) OVER f END AS market_cnt_dev20,
+       variety_cnt - CASE WHEN count(variety_cnt) OVER f >= 7 THEN avg(variety_cnt) OVER f END AS variety_cnt_dev20,
+       spread,
+       spread - CASE WHEN count(spread) OVER f >= 7 THEN avg(spread) OVER f END AS spread_dev20
+FROM s
+WINDOW f AS ({_W} ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+"""
+
+# Reference SQL (DuckDB dialect): same-day supply and weather features.
+SAME_DAY_SUPPLY_FEATURES_SQL = f"""
+WITH m AS ({DAILY_MART_SQL}),
+l AS (SELECT *, ln(1 + ship_qty) AS lq FROM m)
+SELECT item, price_date,
+       lq - lag(lq) OVER w AS sup_chg,
+       lq - CASE WHEN count(lq) OVER f20 >= 7 THEN avg(lq) OVER f20 END AS sup_gap20,
+       CASE WHEN ship_qty <> 0 THEN ship_amt / ship_qty END AS amt_per_qty,
+       temp_avg - CASE WHEN count(temp_avg) OVER f20 >= 7 THEN avg(temp_avg) OVER f20 END AS temp_gap20,
+       temp_max - temp_min AS temp_range,
+       CASE WHEN count(precip_mm_avg) OVER f7 >= 3 THEN sum(precip_mm_avg) OVER f7 END AS rain7
+FROM l
+WINDOW w AS ({_W}),
+       f20 AS ({_W} ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
+       f7 AS ({_W} ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""
+
+# Reference SQL (DuckDB dialect): monthly import features delayed two months, attached by month.
+IMPORT_LAG_FEATURES_SQL = f"""
+WITH m AS ({DAILY_MART_SQL}),
+imp AS ({IMPORT_INGEST_SQL}),
+lv AS (SELECT item, ym, ln(1 + imp_kg) AS lvl FROM imp),
+f AS (SELECT item, ym, lvl, lvl - lag(lvl, 1) OVER w AS chg, lvl - lag(lvl, 12) OVER w AS yoy,
+             lvl - CASE WHEN count(lvl) OVER w12 >= 6 THEN avg(lvl) OVER w12 END AS gap12
+      FROM lv
+      WINDOW w AS (PARTITION BY item ORDER BY ym),
+             w12 AS (PARTITION BY item ORDER BY ym ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)),
+sh AS (SELECT item, CAST(strptime(ym, '%Y.%m') AS DATE) AS month_start,
+              lag(lvl, 2) OVER w AS imp_lvl, lag(chg, 2) OVER w AS imp_chg, lag(yoy, 2) OVER w AS imp_yoy,
+              lag(gap12, 2) OVER w AS imp_gap12
+       FROM f WINDOW w AS (PARTITION BY item ORDER BY ym))
+SELECT m.item, m.price_date, sh.imp_lvl, sh.imp_chg, sh.imp_yoy, sh.imp_gap12
+FROM m LEFT JOIN sh ON sh.item = m.item AND sh.month_start = date_trunc('month', m.price_date)
+"""
+
 RETURN_LAGS = (1, 2, 3, 5, 10, 20)
 ROLLING = (5, 20, 60)
 SEASONAL_MIN_ROWS = 20
