@@ -31,7 +31,7 @@ FLOOR_METRICS = ("accuracy", "confident_accuracy", "coverage", "gain_pct", "brea
 
 # ------------------------------------------------------------------ regression error tables
 def _ape(pred: F.Column) -> F.Column:
-    return F.abs(F.exp(pred) - F.exp("y")) / F.exp("y")
+    return F.try_divide(F.abs(F.exp(pred) - F.exp("y")), F.exp("y"))
 
 
 def item_fold_mape(reg: DataFrame) -> DataFrame:
@@ -151,7 +151,7 @@ def time_routing(reg: DataFrame, features: DataFrame, size_cut: float = 0.01, se
     cell = r.groupBy("item", "_month", "fold").agg(F.sum((F.col("_am") < F.col("_an")).cast("double")).alias("_w"),
                                                    F.count(F.lit(1)).alias("_c"))
     prior = Window.partitionBy("item", "_month").orderBy("fold").rowsBetween(Window.unboundedPreceding, -1)
-    cell = cell.withColumn("_prior", 100 * F.sum("_w").over(prior) / F.sum("_c").over(prior))
+    cell = cell.withColumn("_prior", 100 * F.try_divide(F.sum("_w").over(prior), F.sum("_c").over(prior)))
     r = r.join(cell.select("item", "_month", "fold", "_prior"), ["item", "_month", "fold"], "left")
     rules = {
         "model": F.lit(True),
@@ -289,7 +289,7 @@ def net_gain_under_costs(scored: DataFrame, cohorts: DataFrame, grades: DataFram
         (100 * F.try_divide(F.sum(F.col("mean_loss") * F.col("pairs")), F.sum("pairs"))).alias("_gl"))
     cost = F.explode(F.array(*[F.lit(float(c)) for c in costs])).alias("cost_pct")
     x = card.join(loss, "cohort", "left").select("*", cost)
-    tol = F.least(F.greatest((F.col("breakeven_pct") - F.col("cost_pct")) / F.col("_gl") * 100, F.lit(0.0)),
+    tol = F.least(F.greatest(F.try_divide(F.col("breakeven_pct") - F.col("cost_pct"), F.col("_gl")) * 100, F.lit(0.0)),
                   F.lit(100.0))
     return x.select("cohort", "cost_pct", "gain_pct", F.col("_mh").alias("held_share"),
                     (F.col("gain_pct") - F.col("_mh") * F.col("cost_pct")).alias("net_pct"),

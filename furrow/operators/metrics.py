@@ -207,15 +207,16 @@ def timing_value(scored: DataFrame, threshold: float = PANEL.threshold) -> DataF
         _pct(F.col("s.wait")).alias("wait_pct"),
         F.sum(paid).alias("_sw"), F.sum("future").alias("_sf"), F.sum("price").alias("_sp"))
     seller = F.col("side") == "seller"
-    value = F.when(seller, (F.col("_sw") / F.col("_sp") - 1) * 100).otherwise((1 - F.col("_sw") / F.col("_sp")) * 100)
-    always = F.when(seller, (F.col("_sf") / F.col("_sp") - 1) * 100).otherwise((1 - F.col("_sf") / F.col("_sp")) * 100)
+    sw, sf = F.try_divide(F.col("_sw"), F.col("_sp")), F.try_divide(F.col("_sf"), F.col("_sp"))
+    value = F.when(seller, (sw - 1) * 100).otherwise((1 - sw) * 100)
+    always = F.when(seller, (sf - 1) * 100).otherwise((1 - sf) * 100)
     return agg.select("side", "grp", "n", "wait_pct", value.alias("value_pct"), always.alias("always_pct"))
 
 
 def spike_alarm(scored: DataFrame, thresholds=(0.4, 0.5, 0.6, 0.7, 0.8), spike: float = 1.1) -> DataFrame:
     """Precision, recall and base rate of the alarm ``p > t`` for rises above ``spike`` x price."""
     import math
-    is_spike = F.ln(F.col("future") / F.col("price")) > math.log(spike)
+    is_spike = F.ln(F.try_divide(F.col("future"), F.col("price"))) > math.log(spike)
     d = scored.select("p", is_spike.alias("spike"),
                       F.explode(F.array(*[F.lit(float(t)) for t in thresholds])).alias("t"))
     alarm = F.col("p") > F.col("t")

@@ -117,6 +117,43 @@ SELECT item, month(price_date)::INTEGER AS month, count(*)::BIGINT AS pairs, qua
 FROM pairs GROUP BY item, month(price_date)
 """
 
+# Reference SQL (DuckDB dialect): monthly gap of each market to the busiest market, and stability.
+PARALLEL_TREND_SQL = f"""
+WITH panel AS ({_panel_sql(1)}),
+bench AS (SELECT market AS benchmark FROM panel GROUP BY market ORDER BY count(*) DESC, market LIMIT 1),
+monthly AS (SELECT item, market, date_trunc('month', price_date) AS month, avg(m) AS mm
+            FROM panel GROUP BY item, market, date_trunc('month', price_date)),
+b AS (SELECT item, month, mm AS bm FROM monthly, bench WHERE market = benchmark),
+gaps AS (SELECT o.item, o.market, o.mm - b.bm AS gap
+         FROM monthly o JOIN b ON o.item = b.item AND o.month = b.month, bench WHERE o.market <> bench.benchmark),
+per AS (SELECT item, market, count(*)::BIGINT AS months, avg(gap) AS mean_gap, stddev_samp(gap) AS sd_gap
+        FROM gaps GROUP BY item, market)
+SELECT *, CASE WHEN avg(sd_gap) OVER (PARTITION BY item) <> 0
+            THEN abs(avg(mean_gap) OVER (PARTITION BY item)) / avg(sd_gap) OVER (PARTITION BY item) END AS stability
+FROM per
+"""
+
+# Reference SQL (DuckDB dialect): largest total-variation distance between two markets' kind shares.
+KIND_MIX_DISTANCE_SQL = f"""
+WITH cur AS ({CURRENT_OBSERVATIONS_SQL}),
+names AS ({ITEM_NAME_MAP_SQL}),
+obs AS (SELECT coalesce(n.item, c.item) AS item, c.market, c.kindname_raw
+        FROM cur c LEFT JOIN names n ON c.item = n.name
+        WHERE c.no_trade = false AND c.price > 0 AND c.unit_base = 'kg' AND c.unit_price > 0),
+cnt AS (SELECT item, market, kindname_raw, count(*) AS c FROM obs GROUP BY item, market, kindname_raw),
+share AS (SELECT *, c / sum(c) OVER (PARTITION BY item, market) AS s FROM cnt),
+markets AS (SELECT DISTINCT item, market FROM cnt),
+pairs AS (SELECT a.item, a.market AS market_a, b.market AS market_b
+          FROM markets a JOIN markets b ON a.item = b.item AND a.market < b.market),
+overlap AS (SELECT a.item, a.market AS market_a, b.market AS market_b, sum(least(a.s, b.s)) AS ov
+            FROM share a JOIN share b ON a.item = b.item AND a.kindname_raw = b.kindname_raw AND a.market < b.market
+            GROUP BY a.item, a.market, b.market),
+dist AS (SELECT p.*, 1 - coalesce(o.ov, 0.0) AS distance FROM pairs p LEFT JOIN overlap o USING (item, market_a, market_b))
+SELECT item, market_a, market_b, distance, distance > 0.10 AS flagged
+FROM (SELECT *, row_number() OVER (PARTITION BY item ORDER BY distance DESC, market_a, market_b) AS r FROM dist) x
+WHERE r = 1
+"""
+
 def panel_rows(obs: DataFrame) -> DataFrame:
     """Traded (no_trade false), positive, per-kg observations with lp = ln(unit price)."""
     return obs.filter((F.col("no_trade") == F.lit(False)) & (F.col("price") > 0) & (F.col("unit_base") == "kg")
@@ -174,7 +211,7 @@ def parallel_trend(panel: DataFrame, benchmark: str | None = None) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("months"), F.avg("gap").alias("mean_gap"),
         F.stddev_samp("gap").alias("sd_gap"))
     w = Window.partitionBy("item")
-    return per.withColumn("stability", F.abs(F.avg("mean_gap").over(w)) / F.avg("sd_gap").over(w))
+    return per.withColumn("stability", F.try_divide(F.abs(F.avg("mean_gap").over(w)), F.avg("sd_gap").over(w)))
 
 
 def kind_mix_distance(obs: DataFrame, threshold: float = 0.10) -> DataFrame:
@@ -310,7 +347,7 @@ def holiday_event_study(z: DataFrame, calendar: DataFrame, post_days: int = 14,
         F.count_if(post).cast("bigint").alias("post_obs"),
         F.max_by(F.when(post, F.col("market")), F.when(post, az)).alias("worst_market"),
         F.max(F.when(post, az)).alias("max_abs_z"))
-    return agg.filter(F.col("post_obs") > 0).withColumn("ratio", F.col("post_abs_z") / F.col("base_abs_z"))
+    return agg.filter(F.col("post_obs") > 0).withColumn("ratio", F.try_divide(F.col("post_abs_z"), F.col("base_abs_z")))
 
 
 def holiday_offset_profile(z: DataFrame, calendar: DataFrame, before: int = 10, after: int = 14) -> DataFrame:
@@ -357,7 +394,7 @@ def variance_decomposition(panel: DataFrame, max_gap_days: int = 7) -> DataFrame
         pairs = ", ".join(f"'{n}', {n}" for n in names)
         long = agg.selectExpr("_tot", f"stack({len(names)}, {pairs}) as (component, variance)") \
             .select(F.lit(label).alias("value"), "component", "variance",
-                    (100.0 * F.col("variance") / F.col("_tot")).alias("share_pct"))
+                    (100.0 * F.try_divide(F.col("variance"), F.col("_tot"))).alias("share_pct"))
         out = long if out is None else out.unionByName(long)
     return out
 
@@ -373,9 +410,9 @@ def item_variance_shares(panel: DataFrame, min_days: int = 200) -> DataFrame:
     agg = d.groupBy("item", "days").agg(F.var_samp("_total").alias("_t"), F.var_samp("_common").alias("_c"),
                                         F.var_samp("_market").alias("_m"), F.var_samp("v").alias("_i"))
     return agg.select("item", F.col("days").cast("bigint"),
-                      (100.0 * F.col("_c") / F.col("_t")).alias("common_pct"),
-                      (100.0 * F.col("_m") / F.col("_t")).alias("market_pct"),
-                      (100.0 * F.col("_i") / F.col("_t")).alias("idio_pct"))
+                      (100.0 * F.try_divide(F.col("_c"), F.col("_t"))).alias("common_pct"),
+                      (100.0 * F.try_divide(F.col("_m"), F.col("_t"))).alias("market_pct"),
+                      (100.0 * F.try_divide(F.col("_i"), F.col("_t"))).alias("idio_pct"))
 
 
 def grade_discount(grades: DataFrame) -> DataFrame:

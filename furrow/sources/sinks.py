@@ -132,6 +132,16 @@ def reload_range(spark: SparkSession, table_path: str, batch: DataFrame, start:
     return {"written": written, "clipped": clipped, "removed_partitions": removed}
 
 
+# Reference SQL (DuckDB dialect): rows a reload of 2026-01-01..2026-03-31 would replace, per table.
+RANGE_PREVIEW_SQL = """
+SELECT 'price_obs' AS table_name, count(*)::BIGINT AS rows_in_range FROM price_obs
+WHERE price_date BETWEEN DATE '2026-01-01' AND DATE '2026-03-31'
+UNION ALL
+SELECT 'shipment', count(*)::BIGINT FROM shipment WHERE price_date BETWEEN DATE '2026-01-01' AND DATE '2026-03-31'
+UNION ALL
+SELECT 'signal_log', count(*)::BIGINT FROM signal_log WHERE price_date BETWEEN DATE '2026-01-01' AND DATE '2026-03-31'
+"""
+
 def preview_range(tables: Tables, names: list[str], start: str, end: str, date_col: str = "price_date") -> DataFrame:
     """Rows each table would lose in a reload of [start, end]; absent tables count 0.  Writes nothing."""
     spark = tables.spark
