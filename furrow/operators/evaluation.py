@@ -289,11 +289,11 @@ def net_gain_under_costs(scored: DataFrame, cohorts: DataFrame, grades: DataFram
         (100 * F.try_divide(F.sum(F.col("mean_loss") * F.col("pairs")), F.sum("pairs"))).alias("_gl"))
     cost = F.explode(F.array(*[F.lit(float(c)) for c in costs])).alias("cost_pct")
     x = card.join(loss, "cohort", "left").select("*", cost)
-    tol = F.least(F.greatest(F.try_divide(F.col("breakeven_pct") - F.col("cost_pct"), F.col("_gl")) * 100, F.lit(0.0)),
-                  F.lit(100.0))
+    ratio = F.try_divide(F.col("breakeven_pct") - F.col("cost_pct"), F.col("_gl")) * 100
+    tol = F.when(ratio.isNotNull(), F.least(F.greatest(ratio, F.lit(0.0)), F.lit(100.0)))
     return x.select("cohort", "cost_pct", "gain_pct", F.col("_mh").alias("held_share"),
                     (F.col("gain_pct") - F.col("_mh") * F.col("cost_pct")).alias("net_pct"),
-                    F.when(F.col("_gl") > 0, tol).alias("tolerable_pct"))
+                    tol.alias("tolerable_pct"))
 
 
 def shelf_life_tradeoff(scored: DataFrame, crop_dim: DataFrame, storable_days: int = PANEL.storable_days) -> DataFrame:

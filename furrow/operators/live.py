@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from furrow.operators.metrics import with_period
 from furrow.operators.cohorts import ITEM_COHORTS_SQL
 from furrow.operators.mart import DAILY_PRICE_SQL
+from furrow.operators.panel import GRADE_DISCOUNT_SQL
 from furrow.functions.keys import small
 
 # Reference SQL (DuckDB dialect) of the signal outcomes: last run per key, the price `horizon`
@@ -260,6 +261,68 @@ SELECT bin::INTEGER AS bin, bin / 10 AS lo, (bin + 1) / 10 AS hi, n::BIGINT AS n
 FROM a WHERE n >= 40
 """
 
+# Reference SQL (DuckDB dialect): gain and break-even per item with no threshold, and pooled totals
+# of the items with a shelf life of at least 10 days and the rest.
+SHELF_LIFE_TRADEOFF_SQL = f"""
+WITH {_SCORED_SQL},
+r AS (SELECT sc.*, c.shelf_life_days, coalesce(c.shelf_life_days >= 10, false) AS feas, (p > 0.5) AS held,
+             CASE WHEN p > 0.5 THEN future ELSE price END AS realized
+      FROM sc LEFT JOIN crop_dim c ON c.item_name = sc.item),
+per AS (SELECT item, count(*) AS n, (avg(realized) / avg(price) - 1) * 100 AS gain, avg(held::DOUBLE) AS mh,
+               any_value(shelf_life_days) AS sl FROM r GROUP BY item),
+pooled AS (SELECT feas, count(*) AS n, (avg(realized) / avg(price) - 1) * 100 AS gain, avg(held::DOUBLE) AS mh
+           FROM r GROUP BY feas)
+SELECT item, n::BIGINT AS n, gain AS gain_pct, CASE WHEN mh > 0 THEN gain / mh END AS breakeven_pct,
+       CAST(sl AS BIGINT) AS shelf_life_days, sl >= 10 AS feasible FROM per
+UNION ALL
+SELECT CASE WHEN feas THEN 'FEASIBLE' ELSE 'INFEASIBLE' END, n::BIGINT, gain, CASE WHEN mh > 0 THEN gain / mh END,
+       CAST(NULL AS BIGINT), feas FROM pooled
+"""
+
+# Reference SQL (DuckDB dialect): net gain per cohort at storage costs 0, 1, 2 and 5 percent.
+NET_GAIN_UNDER_COSTS_SQL = f"""
+WITH {_SCORED_SQL},
+coh AS ({ITEM_COHORTS_SQL}),
+gd AS ({GRADE_DISCOUNT_SQL}),
+r AS (SELECT c.cohort, sc.*, (p > 0.5 AND confident) AS held,
+             CASE WHEN p > 0.5 AND confident THEN future ELSE price END AS realized
+      FROM sc JOIN coh c ON c.item = sc.item),
+card AS (SELECT cohort, (avg(realized) / avg(price) - 1) * 100 AS gain_pct, avg(held::DOUBLE) AS mh FROM r GROUP BY cohort),
+loss AS (SELECT c.cohort, 100 * sum(g.mean_loss * g.pairs) / sum(g.pairs) AS gl
+         FROM gd g JOIN coh c ON c.item = g.item GROUP BY c.cohort),
+costs AS (SELECT CAST(c AS DOUBLE) AS cost_pct FROM (VALUES (0.0), (1.0), (2.0), (5.0)) v(c)),
+x AS (SELECT card.cohort, costs.cost_pct, gain_pct, mh, gl, CASE WHEN mh > 0 THEN gain_pct / mh END AS be
+      FROM card LEFT JOIN loss ON loss.cohort = card.cohort CROSS JOIN costs)
+SELECT cohort, cost_pct, gain_pct, mh AS held_share, gain_pct - mh * cost_pct AS net_pct,
+       CASE WHEN be IS NOT NULL AND gl IS NOT NULL AND gl <> 0
+            THEN least(greatest((be - cost_pct) / gl * 100, 0.0), 100.0) END AS tolerable_pct
+FROM x
+"""
+
+# Reference SQL (DuckDB dialect): per half-year, the threshold best on earlier half-years by confident
+# accuracy (coverage at least 5%, lowest threshold on ties), scored on this half-year.
+THRESHOLD_WALK_FORWARD_SQL = f"""
+WITH {_SCORED_SQL},
+t AS (SELECT CAST(t AS DOUBLE) AS t FROM (VALUES (0.0), (0.05), (0.1), (0.15), (0.2), (0.25), (0.3), (0.35), (0.4)) v(t)),
+x AS (SELECT sc.period, t.t, sc.price, sc.future, sc.p, sc.correct, abs(sc.p - 0.5) >= t.t AS conf FROM sc CROSS JOIN t),
+y AS (SELECT *, (p > 0.5 AND conf) AS held, CASE WHEN p > 0.5 AND conf THEN future ELSE price END AS realized FROM x),
+sums AS (SELECT period, t, count(*) AS n, count_if(conf) AS nc, count_if(conf AND correct) AS hit,
+                sum(realized) AS sr, sum(price) AS sp, count_if(held) AS nh
+         FROM y GROUP BY period, t),
+s AS (SELECT *, sum(n) OVER w AS pn, sum(nc) OVER w AS pnc, sum(hit) OVER w AS phit, count(*) OVER w AS earlier
+      FROM sums WINDOW w AS (PARTITION BY t ORDER BY period ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+m AS (SELECT period, t, n, earlier, 100.0 * pnc / pn AS p_cov, CASE WHEN pnc > 0 THEN 100.0 * phit / pnc END AS p_acc,
+             100.0 * nc / n AS coverage, CASE WHEN nc > 0 THEN 100.0 * hit / nc END AS confident_accuracy,
+             CASE WHEN nh > 0 THEN ((sr / sp - 1) * 100) / (nh / n) END AS breakeven_pct
+      FROM s),
+pick AS (SELECT period, t AS chosen
+         FROM (SELECT *, row_number() OVER (PARTITION BY period ORDER BY p_acc DESC, t) AS r
+               FROM m WHERE p_cov >= 5 AND p_acc IS NOT NULL) q WHERE r = 1),
+periods AS (SELECT DISTINCT period, n FROM m WHERE earlier > 0)
+SELECT pe.period, pk.chosen, pe.n::BIGINT AS n, m.coverage, m.confident_accuracy, m.breakeven_pct
+FROM periods pe LEFT JOIN pick pk ON pk.period = pe.period LEFT JOIN m ON m.period = pe.period AND m.t = pk.chosen
+"""
+
 LOG_SCHEMA = ("predicted_at timestamp, price_date date, item string, price_kg_avg double, prob_up double, "
               "confidence double, signal string, threshold double, storage_days bigint, is_storable boolean, "
               "spec_version string, model_version string, train_end date, train_rows bigint, horizon bigint")
