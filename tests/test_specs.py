@@ -65,3 +65,15 @@ def test_snapshot_round_trip_and_required_columns(spark):
         mart.require_mart_columns(df.drop("month"))
     with pytest.raises(FileNotFoundError):
         mart.load_mart(spark, path + "-missing")
+
+
+def test_shipment_records_from_feed_fields(spark):
+    raw = spark.createDataFrame(
+        [("20240105", "0110", "7", " 12.5", "", "x"), ("00000000", "0110", "7", "3", None, "y")],
+        "spmt_ymd string, whsl_mrkt_cd string, gds_lclsf_cd string, avg_spmt_qty string, "
+        "ww1_bfr_avg_spmt_qty string, unknown string")
+    rows = specs.shipment_records(raw).orderBy("shipment_ymd").collect()
+    assert specs.shipment_records(raw).columns == [f.name for f in specs.SHIPMENT_SPEC.schema.fields]
+    assert rows[0].price_date is None and rows[0].shipment_ymd == "00000000"
+    assert str(rows[1].price_date) == "2024-01-05" and rows[1].market_code == "0110"
+    assert rows[1].avg_shipment_qty == 12.5 and rows[1].w1ago_shipment_qty is None
