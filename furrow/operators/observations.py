@@ -52,6 +52,22 @@ CANDIDATE_KEYS = {
 }
 
 
+
+def _grain_audit_sql(name: str, key: tuple[str, ...]) -> str:
+    others = [c for c in OBS_COLUMNS if c not in key]
+    diff = ", ".join(f"(count(DISTINCT {c}) + CASE WHEN count({c}) < count(*) THEN 1 ELSE 0 END) >= 2 AS d_{c}"
+                     for c in others)
+    flags = ", ".join(f"CASE WHEN bool_or(n > 1 AND d_{c}) THEN '{c}' END" for c in others)
+    return f"""
+SELECT '{name}' AS key_name, sum(n)::BIGINT AS rows, count(*)::BIGINT AS distinct_keys,
+       count_if(n > 1)::BIGINT AS dup_groups, coalesce(sum(CASE WHEN n > 1 THEN n END), 0)::BIGINT AS dup_rows,
+       list_sort(list_filter([{flags}], lambda x: x IS NOT NULL)) AS differing
+FROM (SELECT count(*) AS n, {diff} FROM price_obs GROUP BY {", ".join(key)}) g"""
+
+
+# Reference SQL (DuckDB dialect): duplicate audit under the two candidate grains.
+GRAIN_AUDIT_SQL = "\nUNION ALL\n".join(_grain_audit_sql(n, k) for n, k in CANDIDATE_KEYS.items()) + "\n"
+
 def price_obs_dedupe(obs: DataFrame) -> DataFrame:
     """One row per observation key: the latest load wins, identical rows count once.
 

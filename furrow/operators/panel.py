@@ -378,25 +378,26 @@ def variance_decomposition(panel: DataFrame, max_gap_days: int = 7) -> DataFrame
 
     Sequential demeaning with group means as aggregates joined back; run on levels (m) and on
     changes of m within (item, market) where consecutive rows are at most ``max_gap_days`` apart.
+    Both series are stacked under a ``value`` tag and demeaned together, one checkpoint per step.
     """
     w = Window.partitionBy("item", "market").orderBy("price_date")
     changes = panel.withColumn("_gap", F.date_diff("price_date", F.lag("price_date", 1).over(w))) \
         .withColumn("v", F.col("m") - F.lag("m", 1).over(w)) \
         .filter((F.col("_gap") <= max_gap_days) & F.col("v").isNotNull())
-    out = None
-    for label, base in (("level", panel.withColumn("v", F.col("m"))), ("change", changes)):
-        d = base.select("item", "market", "price_date", "v", F.col("v").alias("_total"))
-        for name, keys in VARIANCE_STEPS:
-            d = _demean(d, "v", keys, f"_e_{name}")
-        comps = [F.var_samp(f"_e_{name}").alias(name) for name, _ in VARIANCE_STEPS]
-        agg = d.agg(F.var_samp("_total").alias("_tot"), *comps, F.var_samp("v").alias("residual"))
-        names = [n for n, _ in VARIANCE_STEPS] + ["residual"]
-        pairs = ", ".join(f"'{n}', {n}" for n in names)
-        long = agg.selectExpr("_tot", f"stack({len(names)}, {pairs}) as (component, variance)") \
-            .select(F.lit(label).alias("value"), "component", "variance",
-                    (100.0 * F.try_divide(F.col("variance"), F.col("_tot"))).alias("share_pct"))
-        out = long if out is None else out.unionByName(long)
-    return out
+    cols = ["value", "item", "market", "price_date", "v"]
+    d = panel.select(F.lit("level").alias("value"), "item", "market", "price_date", F.col("m").alias("v")) \
+        .unionByName(changes.select(F.lit("change").alias("value"), *cols[1:])) \
+        .withColumn("_total", F.col("v"))
+    for name, keys in VARIANCE_STEPS:
+        d = _demean(d, "v", ["value"] + keys, f"_e_{name}")
+    names = [n for n, _ in VARIANCE_STEPS] + ["residual"]
+    agg = d.groupBy("value").agg(F.var_samp("_total").alias("_tot"),
+                                 *[F.var_samp(f"_e_{n}").alias(n) for n, _ in VARIANCE_STEPS],
+                                 F.var_samp("v").alias("residual"))
+    pairs = ", ".join(f"'{n}', {n}" for n in names)
+    return agg.selectExpr("value", "_tot", f"stack({len(names)}, {pairs}) as (component, variance)") \
+        .select("value", "component", "variance",
+                (100.0 * F.try_divide(F.col("variance"), F.col("_tot"))).alias("share_pct"))
 
 
 def item_variance_shares(panel: DataFrame, min_days: int = 200) -> DataFrame:
