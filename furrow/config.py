@@ -49,10 +49,10 @@ class PanelConfig:
 class BoostingConfig:
     """Boosted-tree settings.
 
-    The published model uses learning rate 0.014 with 502 trees of at most 15 leaves and 21 rows per
-    leaf.  MLlib grows depth-limited trees, so 15 leaves become depth 4.  ``reference()`` gives those
+    The full-size model runs learning rate 0.014 with 502 trees of at most 15 leaves and 21 rows per
+    leaf.  MLlib grows depth-limited trees, so 15 leaves become depth 4.  ``full_size()`` gives those
     settings; the default trades trees for a larger step so that a full seven-fold backtest stays
-    interactive.
+    interactive (each tree costs several Spark jobs).
     """
 
     max_iter: int = 20
@@ -65,7 +65,7 @@ class BoostingConfig:
     extra: dict = field(default_factory=dict)
 
     @staticmethod
-    def reference() -> "BoostingConfig":
+    def full_size() -> "BoostingConfig":
         return BoostingConfig(max_iter=502, step_size=0.014)
 
 
