@@ -77,15 +77,25 @@ def price_obs_dedupe(spark, root):
 
 
 def price_obs_reload(spark, root, start: str = "2024-01-01", end: str = "2024-12-31"):
-    """Copy the observation table to a fresh table in the work folder, then reload [start, end] there
-    from the parsed feed.  The source table is never modified."""
+    """The observation table after idempotently reloading [start, end] from the parsed daily feed.
+
+    The source table is never modified: the months the range touches are copied to a fresh table in
+    the work folder and reloaded there with the library's staged, month-partitioned replace; the
+    untouched months are read from the source as they are.  The work is proportional to the range,
+    not to the table.
+    """
     p = panel_of(spark, root)
+    obs = p.tables.read("price_obs").select(*observations.OBS_COLUMNS)
+    month = F.trunc("price_date", "month")
+    in_months = month.between(F.trunc(F.lit(start).cast("date"), "month"), F.trunc(F.lit(end).cast("date"), "month"))
     base = f"{work_dir(spark)}/reload-{sinks.run_token()}"
     table = f"{base}/price_obs"
-    sinks.create_partitioned(p.tables.read("price_obs"), table)
+    sinks.create_partitioned(obs.filter(in_months), table)
     batch = feeds.price_feed_ingest(p.tables.read("price_feed"))
-    sinks.reload_range(spark, table, batch, start, end, staging_path=f"{base}/staging")
-    return spark.read.parquet(table).select(*observations.OBS_COLUMNS)
+    schema = sinks.with_month(obs).schema
+    sinks.reload_range(spark, table, batch, start, end, staging_path=f"{base}/staging", schema=schema)
+    untouched = obs.filter(~F.coalesce(in_months, F.lit(False)))
+    return untouched.unionByName(spark.read.schema(schema).parquet(table).select(*observations.OBS_COLUMNS))
 
 
 def range_preview(spark, root, start: str = "2026-01-01", end: str = "2026-03-31",

@@ -55,10 +55,11 @@ def create_partitioned(df: DataFrame, path: str, date_col: str = "price_date") -
     Tables created here are recorded as owned by this run, which allows a later range reload to
     remove month partitions it empties.
     """
-    _write_months(with_month(df, date_col), path, "errorifexists")
+    out = with_month(df, date_col)
+    _write_months(out, path, "errorifexists")
     with _OWNED_LOCK:
         _OWNED.add(path.rstrip("/"))
-    return df.sparkSession.read.parquet(path).count()
+    return df.sparkSession.read.schema(out.schema).parquet(path).count()
 
 
 def save(df: DataFrame, path: str, mode: str, date_col: str = "price_date") -> int:
@@ -87,7 +88,7 @@ def clip_to_range(batch: DataFrame, start: str, end: str, date_col: str = "price
 
 
 def reload_range(spark: SparkSession, table_path: str, batch: DataFrame, start: str, end: str,
-                 staging_path: str, run_time=None, date_col: str = "price_date") -> dict:
+                 staging_path: str, run_time=None, date_col: str = "price_date", schema=None) -> dict:
     """Idempotently replace the inclusive date range [start, end] of a month-partitioned table.
 
     Every old row in the range goes, also for items or markets the batch lacks; rows with a NULL date
@@ -104,7 +105,8 @@ def reload_range(spark: SparkSession, table_path: str, batch: DataFrame, start:
         return {"written": 0, "clipped": clipped, "removed_partitions": 0}
     lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
     stamp = F.current_timestamp() if run_time is None else F.lit(run_time).cast("timestamp")
-    current = spark.read.parquet(table_path)
+    # A table may hold no partition yet; ``schema`` (with the month column) lets it be read anyway.
+    current = (spark.read.schema(schema) if schema is not None else spark.read).parquet(table_path)
     months = F.col(PARTITION_COL).between(F.trunc(lo, "month"), F.trunc(hi, "month"))
     carried = current.filter(months & ~F.col(date_col).between(lo, hi))
     fresh = with_month(inside.withColumn("loaded_at", stamp), date_col).select(*current.columns)

@@ -87,3 +87,12 @@ def test_reversed_range_fails_and_changes_nothing(spark):
 def test_save_rejects_unknown_mode(spark):
     with pytest.raises(ValueError):
         sinks.save(_rows(spark, OLD), tempfile.mkdtemp(prefix="save-") + "/t", "upsert")
+
+
+def test_reload_into_a_table_without_partitions(spark):
+    path = _table(spark, [])
+    schema = sinks.with_month(_rows(spark, [])).schema
+    batch = _rows(spark, [(dt.date(2024, 2, 3), "a", "m1", 9.0, None)])
+    sinks.reload_range(spark, path, batch, "2024-02-01", "2024-02-29",
+                       staging_path=tempfile.mkdtemp(prefix="stage-") + "/s", schema=schema)
+    assert _read(spark, path) == [(dt.date(2024, 2, 3), "a", "m1", 9.0)]
