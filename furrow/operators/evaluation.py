@@ -21,6 +21,7 @@ from furrow.config import PANEL, BoostingConfig, PanelConfig
 from furrow.operators import backtest, metrics
 from furrow.functions import windows as W
 from furrow.functions.keys import small
+from furrow.session import checkpoint
 
 # Error bands of the absolute 7-row move, as (label, upper bound); the last band is open.
 MOVE_BANDS = (("0-2%", 0.02), ("2-5%", 0.05), ("5-10%", 0.10), ("10-20%", 0.20), ("20%+", None))
@@ -399,11 +400,11 @@ def permutation_importance(features: DataFrame, active_items: DataFrame, n_items
     models = dict(zip(folds, backtest.run_folds(fit, folds)))
     # Every variant (unshuffled, and each feature shuffled) in one table, written once; each fold's
     # model then scores all variants of its rows in a single pass.
-    test = test.checkpoint(eager=True)
+    test = checkpoint(test)
     variants = [test.withColumn("feature", F.lit("__base__"))]
     variants += [_block_permute(test, c, seed, blocks).select(*test.columns).withColumn("feature", F.lit(c))
                  for c in cols]
-    allv = backtest._union(variants).checkpoint(eager=True)
+    allv = checkpoint(backtest._union(variants))
     scored = backtest._union([models[f].transform(allv.filter(F.col("fold") == f)).select("feature", "y", "prediction")
                               for f in folds])
     maes = scored.groupBy("feature").agg(F.avg(F.abs(F.col("prediction") - F.col("y"))).alias("mae"))
@@ -432,7 +433,7 @@ def feature_ablation(features: DataFrame, extras: list[DataFrame], active_items:
     for e in extras:
         wide = wide.join(e, ["item", "price_date"], "left")
     # Every run reads the joined matrix; write it once to the checkpoint folder instead of re-joining.
-    wide = wide.checkpoint(eager=True)
+    wide = checkpoint(wide)
     runs = {"base": price}
     runs.update({g: price + cols for g, cols in groups.items()})
     def run(named):

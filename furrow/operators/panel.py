@@ -16,6 +16,7 @@ from furrow.functions import windows as W
 from furrow.operators.dims import ITEM_NAME_MAP_SQL
 from furrow.operators.observations import CURRENT_OBSERVATIONS_SQL
 from furrow.sources.feeds import GRADE_INGEST_SQL
+from furrow.session import checkpoint
 
 MEDIAN = 0.5
 MAD_SCALE = 1.4826
@@ -366,7 +367,7 @@ def _demean(df: DataFrame, value: str, keys: list[str], effect: str) -> DataFram
     plan every time; writing each step to the checkpoint folder keeps the lineage linear.
     """
     means = df.groupBy(*keys).agg(F.avg(value).alias(effect))
-    return df.join(means, keys).withColumn(value, F.col(value) - F.col(effect)).checkpoint(eager=True)
+    return checkpoint(df.join(means, keys).withColumn(value, F.col(value) - F.col(effect)))
 
 
 VARIANCE_STEPS = (("item", ["item"]), ("item_date", ["item", "price_date"]), ("market", ["market"]),

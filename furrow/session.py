@@ -94,3 +94,9 @@ def materialize(spark: SparkSession, df, name: str, inputs: list[str], version:
         with _LOCK:
             _SNAPSHOTS[cache_key] = path
     return spark.read.parquet(path)
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """``df.checkpoint(eager=True)`` into the shared work folder, which is registered first if needed."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
