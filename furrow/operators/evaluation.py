@@ -256,9 +256,12 @@ def signal_spread(scored: DataFrame, threshold: float = PANEL.threshold, top_day
 
 # ------------------------------------------------------------------ regressions against expectations
 def expectations_from(card: DataFrame) -> DataFrame:
-    """Expectations equal to the given scorecard (every check passes); the shape the check reads."""
-    return card_long(card).select("grp", "metric", F.col("actual").alias("expected"),
-                                  F.col("n").alias("expected_rows"))
+    """Expectations equal to the given scorecard's defined metrics; the shape the check reads.
+
+    Undefined (NULL) metrics carry no expectation, since an expected value is a number.
+    """
+    return card_long(card).filter(F.col("actual").isNotNull()).select(
+        "grp", "metric", F.col("actual").alias("expected"), F.col("n").alias("expected_rows"))
 
 
 def card_long(card: DataFrame) -> DataFrame:
