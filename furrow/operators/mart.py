@@ -163,6 +163,8 @@ def lower_median(col: str):
 def price_daily(obs: DataFrame, approx_median: bool = False) -> DataFrame:
     """Daily price per item over counted observations (canonical items expected), in one aggregate.
 
+    The markets and varieties of one item-day are few, so their sets stay small in any partial buffer.
+
     ``approx_median`` swaps the exact lower median for ``percentile_approx``, a bounded-memory sketch
     whose answer is an observed value within 1/10000 of the rank.
     """
@@ -175,8 +177,10 @@ def price_daily(obs: DataFrame, approx_median: bool = False) -> DataFrame:
         F.max("unit_price").alias("price_kg_max"),
         F.stddev_samp("unit_price").alias("price_kg_std"),
         F.count(F.lit(1)).alias("obs_cnt"),
-        F.count_distinct("market").alias("market_cnt"),
-        F.count_distinct("variety").alias("variety_cnt"),
+        # Distinct counts as set sizes: one hash aggregate with a partial buffer per group, where
+        # count(DISTINCT) would expand every row once per distinct column and shuffle twice.
+        F.size(F.collect_set("market")).alias("market_cnt"),
+        F.size(F.collect_set("variety")).alias("variety_cnt"),
     )
     return daily.select(
         "item", "price_date", "price_kg_avg", "price_kg_med", "price_kg_min", "price_kg_max", "price_kg_std",
