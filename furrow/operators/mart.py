@@ -203,7 +203,7 @@ def weather_daily(weather: DataFrame, bridge: DataFrame) -> DataFrame:
         F.avg("precip_mm").alias("precip_mm_avg"),
         F.max("precip_mm").alias("precip_mm_max"),
         F.max("snow_depth_cm").alias("snow_depth_cm_max"),
-        F.count_distinct("stn_id").cast("bigint").alias("stn_cnt"),
+        F.size(F.collect_set("stn_id")).cast("bigint").alias("stn_cnt"),
     )
 
 
@@ -216,8 +216,8 @@ def shipment_daily(shipment: DataFrame, crop_dim: DataFrame) -> DataFrame:
         F.sum("avg_shipment_qty").alias("ship_qty"),
         F.sum("avg_shipment_amt").alias("ship_amt"),
         *[F.sum(f"w{k}ago_shipment_qty").alias(f"ship_w{k}_qty") for k in range(1, 5)],
-        F.count_distinct("market_code").cast("bigint").alias("market_cnt"),
-        F.count_distinct("corp_code").cast("bigint").alias("corp_cnt"),
+        F.size(F.collect_set("market_code")).cast("bigint").alias("market_cnt"),
+        F.size(F.collect_set("corp_code")).cast("bigint").alias("corp_cnt"),
         F.count(F.lit(1)).cast("bigint").alias("row_cnt"),
     )
 

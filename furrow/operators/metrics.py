@@ -58,7 +58,7 @@ def score_aggs() -> list[Column]:
         F.count_if(F.col("held")).alias("_holds"),
         F.min("price_date").alias("_d0"),
         F.max("price_date").alias("_d1"),
-        F.count_distinct("item").alias("_items"),
+        F.size(F.collect_set("item")).alias("_items"),
         F.avg((F.col("p") - y) * (F.col("p") - y)).alias("brier"),
         (-F.avg(y * F.ln(p) + (1 - y) * F.ln(1 - p))).alias("log_loss"),
     ]
