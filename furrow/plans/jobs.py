@@ -477,19 +477,19 @@ def top_movers(spark, root):
 
 # ------------------------------------------------------------------ market panel
 def relative_price_panel(spark, root):
-    return panel.relative_price_panel(panel_of(spark, root).obs_canonical, 4)
+    return panel_of(spark, root).rel_panel(4)
 
 
 def market_dispersion(spark, root):
-    return panel.market_dispersion(panel.relative_price_panel(panel_of(spark, root).obs_canonical, 4))
+    return panel.market_dispersion(panel_of(spark, root).rel_panel(4))
 
 
 def market_premium(spark, root):
-    return panel.market_premium(panel.relative_price_panel(panel_of(spark, root).obs_canonical, 1))
+    return panel.market_premium(panel_of(spark, root).rel_panel(1))
 
 
 def parallel_trend(spark, root, benchmark=None):
-    return panel.parallel_trend(panel.relative_price_panel(panel_of(spark, root).obs_canonical, 1), benchmark)
+    return panel.parallel_trend(panel_of(spark, root).rel_panel(1), benchmark)
 
 
 def kind_mix_distance(spark, root):
@@ -506,7 +506,7 @@ def anomaly_episodes(spark, root):
 
 def episode_breadth(spark, root):
     p = panel_of(spark, root)
-    rel = panel.relative_price_panel(p.obs_canonical, 4)
+    rel = p.rel_panel(4)
     return panel.episode_breadth(panel.anomaly_episodes(p.zscores), rel)
 
 
@@ -520,11 +520,11 @@ def holiday_event_study(spark, root):
 
 
 def variance_decomposition(spark, root):
-    return panel.variance_decomposition(panel.relative_price_panel(panel_of(spark, root).obs_canonical, 1))
+    return panel.variance_decomposition(panel_of(spark, root).rel_panel(1))
 
 
 def item_variance_shares(spark, root):
-    return panel.item_variance_shares(panel.relative_price_panel(panel_of(spark, root).obs_canonical, 1))
+    return panel.item_variance_shares(panel_of(spark, root).rel_panel(1))
 
 
 def grade_discount(spark, root):

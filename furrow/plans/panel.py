@@ -145,9 +145,19 @@ class Panel:
         return live.signal_outcomes(self.tables.read("signal_log"), self.mart)
 
     # ------------------------------------------------------------ market panel
+    @cached_property
+    def rel_panel_all(self) -> DataFrame:
+        """The relative-price panel of every item-day (any number of markets), written once."""
+        built = panel.relative_price_panel(self.obs_canonical, 1)
+        return materialize(self.spark, built, "relative-panel", self.tables.paths("price_obs", "crop_dim"))
+
+    def rel_panel(self, min_markets: int = 4) -> DataFrame:
+        """Item-days with at least ``min_markets`` markets; the relative price does not depend on it."""
+        return self.rel_panel_all.filter(self.rel_panel_all["n_markets"] >= min_markets)
+
     @cached_property
     def zscores(self) -> DataFrame:
-        return panel.robust_zscore(panel.relative_price_panel(self.obs_canonical, 4))
+        return panel.robust_zscore(self.rel_panel(4))
 
     # ------------------------------------------------------------ today's signal
     def daily_signal(self, as_of=None, today=None, log_path: str | None = None) -> DataFrame:
