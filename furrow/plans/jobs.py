@@ -13,11 +13,11 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.config import PANEL, BoostingConfig
-from furrow.operators import (backtest, cohorts, dims, evaluation, features, live, mart, metrics, monitor,
+from furrow.config import PANEL
+from furrow.operators import (backtest, cohorts, dims, evaluation, features, live, metrics, monitor,
                               observations, panel, profile)
-from furrow.plans.panel import MART_INPUTS, Panel
-from furrow.session import materialize, work_dir
+from furrow.plans.panel import Panel
+from furrow.session import work_dir
 from furrow.sources import feeds, sinks
 
 _PANELS: dict[tuple[int, str], Panel] = {}
