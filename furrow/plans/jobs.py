@@ -29,7 +29,7 @@ def panel_of(spark: SparkSession, root: str) -> Panel:
     key = (id(spark), root.rstrip("/"))
     with _LOCK:
         p = _PANELS.get(key)
-        if p is None:
+        if p is None or p.spark is not spark:
             p = _PANELS[key] = Panel(spark, root)
         return p
 
