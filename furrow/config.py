@@ -37,6 +37,7 @@ class PanelConfig:
 
     horizon: int = 7                 # label looks this many trading rows ahead
     embargo_days: int = 10           # int(7 * 1.5): gap between training dates and a fold start
+    purge: bool = False              # also drop training rows whose label date reaches the fold start
     threshold: float = 0.20          # confidence needed to act on a call
     stagnant_pct: float = 40.0       # share of unchanged prices that makes an item stagnant
     storable_days: int = 10          # shelf life that makes an active item storable

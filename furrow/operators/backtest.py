@@ -79,8 +79,13 @@ def fold_assignment(features: DataFrame, active_items: DataFrame, config: PanelC
     """Rows of every fold: 'train' before start minus the embargo (all items), 'test' inside the fold
     (active items only); folds without test rows are dropped."""
     folds = F.broadcast(fold_table(features.sparkSession, config.folds))
-    labelled = features.filter(F.col("y").isNotNull()).select("item", "price_date")
-    train = labelled.join(folds, F.col("price_date") < F.date_sub("start", config.embargo_days)) \
+    cols = ["item", "price_date"] + (["label_date"] if config.purge else [])
+    labelled = features.filter(F.col("y").isNotNull()).select(*cols)
+    train_cond = F.col("price_date") < F.date_sub("start", config.embargo_days)
+    if config.purge:
+        # Across a long closure the horizon can span more than the embargo; purging drops those rows.
+        train_cond = train_cond & (F.col("label_date") < F.col("start"))
+    train = labelled.join(folds, train_cond) \
         .select("fold", "item", "price_date", F.lit("train").alias("role"))
     test = labelled.join(small(active_items.select("item").distinct()), "item", "left_semi") \
         .join(folds, F.col("price_date").between(F.col("start"), F.col("end"))) \

@@ -80,3 +80,20 @@ def test_daily_signal_lineage_and_rules(spark):
     storage = {r.item: (r.storage_days, r.is_storable) for r in out}
     assert storage == {"a": (30, True), "b": (0, False)}
     assert [r.confidence for r in out] == sorted((r.confidence for r in out), reverse=True)
+
+
+def test_purge_drops_labels_reaching_the_fold(spark):
+    from dataclasses import replace
+
+    rows = [("a", dt.date(2022, 12, 1), dt.date(2022, 12, 10), 0.1),    # label before the fold: kept
+            ("a", dt.date(2022, 12, 23), dt.date(2023, 1, 3), 0.1),     # inside the embargo window: dropped
+            ("a", dt.date(2022, 12, 15), dt.date(2023, 1, 2), 0.1),     # label reaches the fold: purged
+            ("a", dt.date(2023, 1, 5), dt.date(2023, 1, 12), 0.1)]      # test row
+    feats = spark.createDataFrame(rows, "item string, price_date date, label_date date, y double")
+    active = spark.createDataFrame([("a",)], "item string")
+    cfg = PanelConfig(folds=(("2023-01-01", "2023-03-31"),))
+    plain = {r.price_date for r in backtest.fold_assignment(feats, active, cfg).filter("role = 'train'").collect()}
+    purged = {r.price_date for r in backtest.fold_assignment(feats, active, replace(cfg, purge=True))
+              .filter("role = 'train'").collect()}
+    assert plain == {dt.date(2022, 12, 1), dt.date(2022, 12, 15)}
+    assert purged == {dt.date(2022, 12, 1)}
