@@ -140,35 +140,46 @@ def item_routing(reg: DataFrame, features: DataFrame, config: PanelConfig = PANE
                     F.least("mape_model", "mape_naive").alias("mape_best"))
 
 
-def time_routing(reg: DataFrame, features: DataFrame, size_cut: float = 0.01, seas_cut: float = 0.05,
-                 min_win_rate: float = 50.0) -> DataFrame:
-    """Per row choose the model forecast or naive by one of three rules and report the MAPE of each.
+# Time-routing rules: thresholds on the forecast's size and on the seasonal deviation.
+SIZE_CUTS = (0.02, 0.05, 0.10)
+SEASONAL_CUTS = (0.15, 0.30)
 
-    'size': use the model when abs(pred_y) >= size_cut; 'seasonal': when the row's seasonal deviation
-    is at least seas_cut in size; 'win_rate': when the model beat naive on more than min_win_rate percent of
-    the same item x calendar month's rows in earlier folds.  'model' and 'naive' are the fixed rules.
+
+def time_routing(reg: DataFrame, features: DataFrame, min_win_rate: float = 50.0, min_rows: int = 8) -> DataFrame:
+    """Per row choose the model forecast or naive (no change) by a rule, and score each rule.
+
+    Rules: always model, always naive; 'size>c' uses the model when abs(pred_y) > c; 'seasonal>c' when
+    abs(seas_dev) > c; 'past' when the model beat naive on at least ``min_win_rate`` percent of the
+    same item x calendar month's rows in earlier folds, or by default when those are fewer than
+    ``min_rows``; 'hindsight' uses the model exactly where it erred less (an unreachable bound).
+    Error is the MAPE averaged per item first, then over items; ``vs_model`` is the change against
+    always using the model (negative is better).
     """
     r = reg.join(features.select("item", "price_date", "seas_dev"), ["item", "price_date"], "left") \
         .withColumns({"_month": F.month("price_date"), "_am": _ape(F.col("pred_y")), "_an": _ape(F.lit(0.0))})
     cell = r.groupBy("item", "_month", "fold").agg(F.sum((F.col("_am") < F.col("_an")).cast("double")).alias("_w"),
                                                    F.count(F.lit(1)).alias("_c"))
     prior = Window.partitionBy("item", "_month").orderBy("fold").rowsBetween(Window.unboundedPreceding, -1)
-    cell = cell.withColumn("_prior", 100 * F.try_divide(F.sum("_w").over(prior), F.sum("_c").over(prior)))
-    r = r.join(cell.select("item", "_month", "fold", "_prior"), ["item", "_month", "fold"], "left")
-    rules = {
-        "model": F.lit(True),
-        "naive": F.lit(False),
-        "size": F.abs("pred_y") >= size_cut,
-        "seasonal": F.coalesce(F.abs("seas_dev") >= seas_cut, F.lit(False)),
-        "win_rate": F.coalesce(F.col("_prior") > min_win_rate, F.lit(False)),
-    }
-    picks = F.explode(F.array(*[F.struct(F.lit(k).alias("rule"), v.alias("use_model")) for k, v in rules.items()]))
-    x = r.select("_am", "_an", picks.alias("k"))
-    return x.groupBy(F.col("k.rule").alias("rule")).agg(
-        F.count(F.lit(1)).alias("n"),
-        (100 * F.avg(F.col("k.use_model").cast("double"))).alias("model_share"),
-        (100 * F.avg(F.when(F.col("k.use_model"), F.col("_am")).otherwise(F.col("_an")))).alias("mape"),
-        (100 * F.avg("_an")).alias("mape_naive"))
+    cell = cell.withColumns({"_pw": F.sum("_w").over(prior), "_pc": F.sum("_c").over(prior)})
+    r = r.join(cell.select("item", "_month", "fold", "_pw", "_pc"), ["item", "_month", "fold"], "left")
+    past = F.when(F.coalesce(F.col("_pc"), F.lit(0)) >= min_rows,
+                  100 * F.col("_pw") / F.col("_pc") >= min_win_rate).otherwise(F.lit(True))
+    rules = [("model", F.lit(True)), ("naive", F.lit(False))]
+    rules += [(f"size>{c}", F.abs("pred_y") > c) for c in SIZE_CUTS]
+    rules += [(f"seasonal>{c}", F.coalesce(F.abs("seas_dev") > c, F.lit(False))) for c in SEASONAL_CUTS]
+    rules += [("past", past), ("hindsight", F.col("_am") < F.col("_an"))]
+    picks = F.explode(F.array(*[F.struct(F.lit(k).alias("rule"), F.lit(i).alias("ord"), v.alias("use_model"))
+                                for i, (k, v) in enumerate(rules)]))
+    x = r.select("item", "_am", "_an", picks.alias("k"))
+    per_item = x.groupBy(F.col("k.rule").alias("rule"), F.col("k.ord").alias("ord"), "item").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.col("k.use_model").cast("double")).alias("share"),
+        F.avg(F.when(F.col("k.use_model"), F.col("_am")).otherwise(F.col("_an"))).alias("ape"))
+    out = per_item.groupBy("rule", "ord").agg(
+        F.sum("n").cast("bigint").alias("n"), (100 * F.sum(F.col("share") * F.col("n")) / F.sum("n")).alias("model_share"),
+        (100 * F.avg("ape")).alias("mape"))
+    base = out.filter(F.col("rule") == "model").select(F.col("mape").alias("_base"))
+    return out.crossJoin(F.broadcast(base)).select(
+        "rule", "n", "model_share", "mape", (F.col("mape") - F.col("_base")).alias("vs_model")).orderBy("ord")
 
 
 # ------------------------------------------------------------------ comparing variants

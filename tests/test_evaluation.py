@@ -93,3 +93,18 @@ def test_direction_skill_cells(spark, reg):
         u = g.up.mean()
         assert r.base == pytest.approx(max(u, 1 - u))
     assert sum(r.top5 for r in out) == min(5, len(out))
+
+
+def test_time_routing_rules(spark, reg):
+    feats = spark.createDataFrame([(i, d, 0.2 if d.day % 2 else 0.0) for _, i, d, _, _ in _reg_rows()],
+                                  "item string, price_date date, seas_dev double")
+    got = {r.rule: r for r in evaluation.time_routing(reg, feats).collect()}
+    df = _pdf()
+    macro = lambda e: (e.groupby(df.item).mean().mean()) * 100
+    assert got["model"].mape == pytest.approx(macro(df.ape_m))
+    assert got["naive"].mape == pytest.approx(macro(df.ape_n))
+    assert got["hindsight"].mape == pytest.approx(macro(df[["ape_m", "ape_n"]].min(axis=1)))
+    use = df.pred_y.abs() > 0.05
+    assert got["size>0.05"].mape == pytest.approx(macro(df.ape_m.where(use, df.ape_n)))
+    assert got["size>0.05"].model_share == pytest.approx(100 * use.mean())
+    assert got["model"].vs_model == 0.0 and got["hindsight"].vs_model <= 0
