@@ -111,12 +111,14 @@ def direction_skill(clf: DataFrame, reg: DataFrame, min_rows: int = 15, top: int
 
 
 # ------------------------------------------------------------------ routing rules
-def item_routing(reg: DataFrame, features: DataFrame, config: PanelConfig = PANEL,
-                 stagnant_pct: float = PANEL.stagnant_pct, min_win_rate: float = 50.0) -> DataFrame:
+def item_routing(reg: DataFrame, features: DataFrame, config: PanelConfig = PANEL, stale_pct: float = 20.0,
+                 min_win_rate: float = 50.0, min_folds: int = 2) -> DataFrame:
     """Per fold and item, route to naive or model, and compare with the hindsight-best choice.
 
-    The rule uses only what is known before the fold: the item's share of unchanged prices over the
-    fold's training dates, and the share of earlier folds where the model beat naive for the item.
+    The rules use only what is known before the fold.  Rule A: naive when the item's share of
+    unchanged prices over the fold's training dates is at least ``stale_pct``.  Rule B: also naive
+    when at least ``min_folds`` earlier folds exist and the model beat naive in fewer than
+    ``min_win_rate`` percent of them.  ``hindsight`` is the better of the two for the fold.
     """
     folds = F.broadcast(backtest.fold_table(features.sparkSession, config.folds))
     p6 = W.price6("price_kg_avg")
@@ -128,15 +130,22 @@ def item_routing(reg: DataFrame, features: DataFrame, config: PanelConfig = PANE
     per = item_fold_mape(reg)
     won = (F.col("mape_model") < F.col("mape_naive")).cast("double")
     prior = Window.partitionBy("item").orderBy("fold").rowsBetween(Window.unboundedPreceding, -1)
-    per = per.withColumn("prior_win_rate", 100 * F.avg(won).over(prior))
+    per = per.withColumns({"prior_win_rate": 100 * F.avg(won).over(prior),
+                           "prior_folds": F.count(won).over(prior).cast("bigint")})
     r = per.join(stag, ["fold", "item"], "left")
-    naive = (F.coalesce(F.col("train_stagnation_pct"), F.lit(0.0)) >= stagnant_pct) | \
-        (F.coalesce(F.col("prior_win_rate"), F.lit(100.0)) < min_win_rate)
-    choice = F.when(naive, "naive").otherwise("model")
+    stale = F.coalesce(F.col("train_stagnation_pct"), F.lit(0.0)) >= stale_pct
+    losing = (F.col("prior_folds") >= min_folds) & (F.col("prior_win_rate") < min_win_rate)
+    rule_a, rule_b = stale, stale | losing
     best = F.when(F.col("mape_model") < F.col("mape_naive"), "model").otherwise("naive")
-    return r.select("fold", "item", "n", "train_stagnation_pct", "prior_win_rate", choice.alias("choice"),
+
+    def routed(naive):
+        return F.when(naive, F.col("mape_naive")).otherwise(F.col("mape_model"))
+
+    return r.select("fold", "item", "n", "train_stagnation_pct", "prior_win_rate", "prior_folds",
+                    F.when(rule_a, "naive").otherwise("model").alias("rule_a"),
+                    F.when(rule_b, "naive").otherwise("model").alias("rule_b"),
                     best.alias("hindsight"), "mape_model", "mape_naive",
-                    F.when(naive, F.col("mape_naive")).otherwise(F.col("mape_model")).alias("mape_routed"),
+                    routed(rule_a).alias("mape_rule_a"), routed(rule_b).alias("mape_rule_b"),
                     F.least("mape_model", "mape_naive").alias("mape_best"))
 
 

@@ -108,3 +108,22 @@ def test_time_routing_rules(spark, reg):
     assert got["size>0.05"].mape == pytest.approx(macro(df.ape_m.where(use, df.ape_n)))
     assert got["size>0.05"].model_share == pytest.approx(100 * use.mean())
     assert got["model"].vs_model == 0.0 and got["hindsight"].vs_model <= 0
+
+
+def test_item_routing_rules(spark):
+    # Item 'a' is flat in training (stale), item 'b' moves; folds are scored from hand-made errors.
+    feats = spark.createDataFrame(
+        [("a", dt.date(2022, 1, 1) + dt.timedelta(days=i), 100.0) for i in range(30)]
+        + [("b", dt.date(2022, 1, 1) + dt.timedelta(days=i), 100.0 + i) for i in range(30)],
+        "item string, price_date date, price_kg_avg double")
+    rows = []
+    for k, fold in enumerate(["2023-01-01", "2023-07-01", "2024-01-01"]):
+        d = dt.date(2023, 1, 5) + dt.timedelta(days=180 * k)
+        rows.append((fold, "a", d, 0.1, 0.1))           # model exact: wins every fold
+        rows.append((fold, "b", d, 0.1, 0.5 if k < 2 else 0.1))   # model loses the first two folds
+    reg = spark.createDataFrame(rows, "fold string, item string, price_date date, y double, pred_y double")
+    out = {(r.fold, r.item): r for r in evaluation.item_routing(reg, feats).collect()}
+    assert all(out[(f, "a")].rule_a == "naive" for f in ["2023-01-01", "2023-07-01", "2024-01-01"])
+    assert [out[(f, "b")].rule_b for f in ["2023-01-01", "2023-07-01", "2024-01-01"]] == ["model", "model", "naive"]
+    assert out[("2024-01-01", "b")].prior_folds == 2 and out[("2024-01-01", "b")].prior_win_rate == 0.0
+    assert out[("2024-01-01", "b")].hindsight == "model"
