@@ -242,39 +242,38 @@ def matched_comparison(a: DataFrame, b: DataFrame, coverages=MATCHED_COVERAGES,
     return out.withColumns({"diff": diff, "floor": F.lit(float(floor)), "verdict": verdict}).orderBy("coverage")
 
 
-def signal_spread(scored: DataFrame, threshold: float = PANEL.threshold, top_days: int = 5) -> DataFrame:
-    """How confident signals spread: counts per item-year, per month and per day, with concentration.
-
-    Rows: level 'item_year' / 'month' with the confident count and its share; level 'summary' with
-    the number of distinct confident days, the share held by the busiest ``top_days`` days and the
-    Herfindahl index over months (1/12 is even, 1 is one month).
+def signal_spread(scored: DataFrame, threshold: float = PANEL.threshold, min_per_year: float = 20.0,
+                  min_months: int = 8, max_top3_pct: float = 50.0) -> DataFrame:
+    """Whether confident calls spread over items and months or cluster in a few.
+
+    Per item: confident days, their yearly rate and that of holds (years = the scored rows' date span
+    / 365.25), hit rate, share of all confident days and calendar months covered.  An item passes on
+    frequency with at least ``min_per_year`` confident days a year and on spread with at least
+    ``min_months`` months; the three items with the largest shares must hold less than
+    ``max_top3_pct`` percent together.  Items with no confident day appear with zeros.
     """
-    c = metrics.derive(scored, threshold).filter("confident").select(
-        "item", "price_date", F.concat_ws("|", "item", F.year("price_date").cast("string")).alias("_iy"),
-        F.month("price_date").cast("string").alias("_m"))
-    total = c.agg(F.count(F.lit(1)).alias("_t"))
-    cells = F.explode(F.array(F.struct(F.lit("item_year").alias("level"), F.col("_iy").alias("grp")),
-                              F.struct(F.lit("month").alias("level"), F.col("_m").alias("grp"))))
-    by = c.select(cells.alias("k")).groupBy("k.level", "k.grp").agg(F.count(F.lit(1)).alias("n_confident"))
-    by = by.crossJoin(F.broadcast(total)).withColumn("share_pct", 100 * F.col("n_confident") / F.col("_t")).drop("_t")
-    days = c.groupBy("price_date").agg(F.count(F.lit(1)).alias("_n"))
-    rank = F.row_number().over(Window.orderBy(F.col("_n").desc(), "price_date"))
-    busiest = days.withColumn("_r", rank).agg(
-        F.count(F.lit(1)).alias("_days"), F.sum(F.when(F.col("_r") <= top_days, F.col("_n"))).alias("_top"),
-        F.sum("_n").alias("_t"))
-    hhi = by.filter("level = 'month'").agg(F.sum((F.col("share_pct") / 100) ** 2).alias("_h"))
-    s = busiest.crossJoin(hhi)
-    summary = s.select(F.explode(F.array(
-        F.struct(F.lit("distinct_days").alias("grp"), F.col("_days").alias("n"), F.lit(None).cast("double").alias("v")),
-        F.struct(F.lit(f"top{top_days}_days").alias("grp"), F.col("_top").alias("n"),
-                 (100 * F.col("_top") / F.col("_t")).alias("v")),
-        F.struct(F.lit("month_hhi").alias("grp"), F.col("_t").alias("n"), F.col("_h").alias("v")),
-    )).alias("k")).select(F.lit("summary").alias("level"), "k.grp", F.col("k.n").alias("n_confident"),
-                          F.col("k.v").alias("share_pct"))
-    return by.unionByName(summary)
-
-
-# ------------------------------------------------------------------ regressions against expectations
+    d = metrics.derive(scored, threshold)
+    span = scored.agg((F.date_diff(F.max("price_date"), F.min("price_date")) / 365.25).alias("_years"))
+    per = d.groupBy("item").agg(
+        F.count_if("confident").cast("bigint").alias("confident_days"),
+        F.count_if("held").alias("_holds"),
+        (100 * F.avg(F.when(F.col("confident"), F.col("correct").cast("double")))).alias("hit_pct"),
+        F.size(F.collect_set(F.when(F.col("confident"), F.month("price_date")))).cast("bigint").alias("months"))
+    # One row per item: the whole-table windows below see the item list only.
+    everyone = Window.partitionBy()
+    ranked = per.crossJoin(F.broadcast(span)).withColumns({
+        "per_year": F.try_divide(F.col("confident_days"), F.col("_years")),
+        "holds_per_year": F.try_divide(F.col("_holds"), F.col("_years")),
+        "share_pct": 100 * F.try_divide(F.col("confident_days"), F.sum("confident_days").over(everyone)),
+    }).withColumn("_rank", F.row_number().over(Window.orderBy(F.col("share_pct").desc_nulls_last(), "item")))
+    top3 = F.sum(F.when(F.col("_rank") <= 3, F.col("share_pct"))).over(everyone)
+    return ranked.select(
+        "item", "confident_days", "per_year", "holds_per_year", "hit_pct", "share_pct", "months",
+        (F.col("per_year") >= min_per_year).alias("freq_pass"), (F.col("months") >= min_months).alias("spread_pass"),
+        (F.col("_rank") <= 3).alias("top3"), top3.alias("top3_share_pct"),
+        (top3 < max_top3_pct).alias("concentration_pass"))
+
+
 def expectations_from(card: DataFrame) -> DataFrame:
     """Expectations equal to the given scorecard's defined metrics; the shape the check reads.
 

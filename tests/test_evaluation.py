@@ -127,3 +127,22 @@ def test_item_routing_rules(spark):
     assert [out[(f, "b")].rule_b for f in ["2023-01-01", "2023-07-01", "2024-01-01"]] == ["model", "model", "naive"]
     assert out[("2024-01-01", "b")].prior_folds == 2 and out[("2024-01-01", "b")].prior_win_rate == 0.0
     assert out[("2024-01-01", "b")].hindsight == "model"
+
+
+def test_signal_spread_counts_and_passes(spark):
+    d0 = dt.date(2024, 1, 1)
+    rows = []
+    for i in range(40):   # item a: confident every day (p = 0.9), spread over 40 days
+        rows.append(("a", d0 + dt.timedelta(days=9 * i), 100.0, 110.0, 0.9, True))
+    for i in range(10):   # item b: half confident
+        rows.append(("b", d0 + dt.timedelta(days=30 * i), 100.0, 90.0, 0.1 if i % 2 else 0.55, False))
+    rows.append(("c", d0, 100.0, 100.0, 0.5, False))   # item c: never confident
+    scored = spark.createDataFrame(rows, "item string, price_date date, price double, future double, p double, up boolean")
+    out = {r.item: r for r in evaluation.signal_spread(scored).collect()}
+    years = (max(r[1] for r in rows) - min(r[1] for r in rows)).days / 365.25
+    assert out["a"].confident_days == 40 and out["b"].confident_days == 5 and out["c"].confident_days == 0
+    assert out["a"].per_year == pytest.approx(40 / years)
+    assert out["a"].share_pct == pytest.approx(100 * 40 / 45) and out["c"].share_pct == 0
+    assert out["a"].hit_pct == 100.0 and out["b"].hit_pct == 100.0 and out["c"].hit_pct is None
+    assert out["a"].months == 12 and out["a"].spread_pass and not out["b"].spread_pass
+    assert out["a"].top3_share_pct == pytest.approx(100.0) and not out["a"].concentration_pass
