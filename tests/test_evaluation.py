@@ -146,3 +146,20 @@ def test_signal_spread_counts_and_passes(spark):
     assert out["a"].hit_pct == 100.0 and out["b"].hit_pct == 100.0 and out["c"].hit_pct is None
     assert out["a"].months == 12 and out["a"].spread_pass and not out["b"].spread_pass
     assert out["a"].top3_share_pct == pytest.approx(100.0) and not out["a"].concentration_pass
+
+
+def test_fold_consistency_matches_brute_force(spark):
+    rng = random.Random(11)
+    base = [(f, "ab"[i % 2], dt.date(2023, 1, 1) + dt.timedelta(days=i), rng.random() > 0.5)
+            for f in ("f1", "f2", "f3") for i in range(60)]
+    a_rows = [(f, it, d, up, rng.random()) for f, it, d, up in base]
+    b_rows = [(f, it, d, up, rng.random()) for f, it, d, up in base[:-10]]   # B lacks some rows
+    schema = "fold string, item string, price_date date, up boolean, prob_up double"
+    r = evaluation.fold_consistency(spark.createDataFrame(a_rows, schema), spark.createDataFrame(b_rows, schema)).first()
+    a = pd.DataFrame(a_rows, columns=["fold", "item", "price_date", "up", "pa"])
+    b = pd.DataFrame(b_rows, columns=["fold", "item", "price_date", "up", "pb"]).drop(columns="up")
+    j = a.merge(b, on=["fold", "item", "price_date"])
+    d = j.groupby("fold").apply(lambda g: 100 * (((g.pa > 0.5) == g.up).mean() - ((g.pb > 0.5) == g.up).mean()),
+                                include_groups=False)
+    assert r.folds == 3 and r.positive == int((d > 0).sum())
+    assert r.mean_diff == pytest.approx(d.mean()) and r.std_diff == pytest.approx(d.std())
