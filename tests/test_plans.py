@@ -2,7 +2,7 @@
 
 import pytest
 
-from furrow.operators import dims, features, profile
+from furrow.operators import dims, features, panel, profile
 from furrow.plans import jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -29,7 +29,7 @@ def test_scan_reads_only_needed_columns(spark, sf_small):
 def test_fact_windows_are_partitioned(spark, sf_small):
     # Windows over observation-grain or panel-grain rows always carry a partition key.
     p = jobs.panel_of(spark, sf_small)
-    frames = [jobs.relative_price_panel(spark, sf_small), jobs.cross_item_return(spark, sf_small),
+    frames = [panel.relative_price_panel(p.obs_canonical, 4), jobs.cross_item_return(spark, sf_small),
               features.feature_matrix(p.mart, dims.item_codes(p.crop_dim)),
               features.weather_shock_features(p.mart), profile.longest_flat_run(p.mart)]
     for df in frames:
