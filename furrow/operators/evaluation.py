@@ -390,26 +390,34 @@ def tuning_search(features: DataFrame, active_items: DataFrame, n_items: int, ba
     return features.sparkSession.createDataFrame(out, schema)
 
 
-def _block_permute(test: DataFrame, col: str, seed: int, blocks: int) -> DataFrame:
-    """Replace ``col`` by a random permutation of its values within hash blocks of the test rows.
+def _permute_each(test: DataFrame, cols, seed: int, blocks: int, repeats: int) -> DataFrame:
+    """Every (feature, repeat) variant of the test rows with that one feature shuffled, in one pass.
 
-    Rows fall into ``blocks`` blocks per fold by a hash; inside a block the values are re-dealt in a
-    seeded random order.  Blocks keep every window small, so the shuffle scales with the data.
+    Rows are copied once per variant, each copy carrying the value of its variant's feature; inside a
+    hash block per fold and variant, two seeded orders pair every row with another row's value.  One
+    explode, two windows and one join serve all variants.
     """
-    key = F.xxhash64(F.lit(seed), F.lit(col), "item", "price_date")
-    b = test.withColumns({"_blk": F.pmod(key, F.lit(blocks)), "_k1": key,
-                          "_k2": F.xxhash64(F.lit(seed + 1), F.lit(col), "item", "price_date")})
-    w1 = Window.partitionBy("fold", "_blk").orderBy("_k1", "item", "price_date")
-    w2 = Window.partitionBy("fold", "_blk").orderBy("_k2", "item", "price_date")
-    left = b.withColumn("_i", F.row_number().over(w1)).drop(col)
-    right = b.select("fold", "_blk", F.row_number().over(w2).alias("_i"), F.col(col))
-    return left.join(right, ["fold", "_blk", "_i"]).drop("_blk", "_k1", "_k2", "_i")
+    tags = F.array(*[F.struct(F.lit(c).alias("feature"), F.lit(r).alias("rep"), F.col(c).cast("double").alias("_v"))
+                     for c in cols for r in range(repeats)])
+    ex = test.select("*", F.inline(tags))
+    k1 = F.xxhash64(F.lit(seed), "feature", "rep", "item", "price_date")
+    k2 = F.xxhash64(F.lit(seed + 1), "feature", "rep", "item", "price_date")
+    ex = ex.withColumns({"_blk": F.pmod(k1, F.lit(blocks)), "_k1": k1, "_k2": k2})
+    part = Window.partitionBy("fold", "feature", "rep", "_blk")
+    left = ex.withColumn("_i", F.row_number().over(part.orderBy("_k1", "item", "price_date"))).drop("_v")
+    right = ex.select("fold", "feature", "rep", "_blk", F.row_number().over(part.orderBy("_k2", "item", "price_date"))
+                      .alias("_i"), "_v")
+    j = left.join(right, ["fold", "feature", "rep", "_blk", "_i"])
+    swapped = [F.when(F.col("feature") == c, F.col("_v")).otherwise(F.col(c).cast("double")).alias(c) if c in cols
+               else F.col(c) for c in test.columns]
+    return j.select(*swapped, "feature", "rep")
 
 
 def permutation_importance(features: DataFrame, active_items: DataFrame, n_items: int,
                            cfg: BoostingConfig = BoostingConfig(), top: int = 15, seed: int = 0,
-                           blocks: int = 64, config: PanelConfig = PANEL) -> DataFrame:
-    """Rise in mean absolute error of the walk-forward regressor when each feature is shuffled."""
+                           blocks: int = 64, repeats: int = 5, config: PanelConfig = PANEL) -> DataFrame:
+    """Mean rise in mean absolute error of the walk-forward regressor over ``repeats`` shuffles of each
+    feature; the ``top`` features by that rise, with its spread over the shuffles."""
     cols = list(config.features)
     frame = backtest.model_frame(features, cols, n_items).withColumn("label", F.col("y"))
     train, test = backtest.split_rows(frame, active_items, config)
@@ -423,16 +431,19 @@ def permutation_importance(features: DataFrame, active_items: DataFrame, n_items
     # Every variant (unshuffled, and each feature shuffled) in one table, written once; each fold's
     # model then scores all variants of its rows in a single pass.
     test = checkpoint(test)
-    variants = [test.withColumn("feature", F.lit("__base__"))]
-    variants += [_block_permute(test, c, seed, blocks).select(*test.columns).withColumn("feature", F.lit(c))
-                 for c in cols]
-    allv = checkpoint(backtest._union(variants))
-    scored = backtest._union([models[f].transform(allv.filter(F.col("fold") == f)).select("feature", "y", "prediction")
-                              for f in folds])
-    maes = scored.groupBy("feature").agg(F.avg(F.abs(F.col("prediction") - F.col("y"))).alias("mae"))
+    base_rows = test.withColumns({"feature": F.lit("__base__"), "rep": F.lit(0)})
+    allv = checkpoint(base_rows.unionByName(_permute_each(test, cols, seed, blocks, repeats))
+                      .repartition("fold", "feature"))
+    scored = backtest._union([models[f].transform(allv.filter(F.col("fold") == f))
+                              .select("feature", "rep", "y", "prediction") for f in folds])
+    maes = scored.groupBy("feature", "rep").agg(F.avg(F.abs(F.col("prediction") - F.col("y"))).alias("mae"))
     base = maes.filter(F.col("feature") == "__base__").select(F.col("mae").alias("base_mae"))
-    shuffled = maes.filter(F.col("feature") != "__base__")
-    out = shuffled.crossJoin(F.broadcast(base)).withColumn("rise", F.col("mae") - F.col("base_mae"))
+    rises = maes.filter(F.col("feature") != "__base__").crossJoin(F.broadcast(base)) \
+        .withColumn("_rise", F.col("mae") - F.col("base_mae"))
+    out = rises.groupBy("feature").agg(F.avg("mae").alias("mae"), F.first("base_mae").alias("base_mae"),
+                                       F.avg("_rise").alias("rise"), F.stddev_samp("_rise").alias("rise_std"),
+                                       F.count(F.lit(1)).cast("bigint").alias("repeats"))
+    # One row per feature: the ranking window sees the feature list only.
     rank = F.row_number().over(Window.orderBy(F.col("rise").desc(), "feature"))
     return out.withColumn("rnk", rank.cast("int")).filter(F.col("rnk") <= top)
 

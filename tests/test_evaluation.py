@@ -163,3 +163,19 @@ def test_fold_consistency_matches_brute_force(spark):
                                 include_groups=False)
     assert r.folds == 3 and r.positive == int((d > 0).sum())
     assert r.mean_diff == pytest.approx(d.mean()) and r.std_diff == pytest.approx(d.std())
+
+
+def test_permuted_variants_keep_each_feature_multiset(spark):
+    rows = [("f1", "abc"[i % 3], dt.date(2023, 1, 1) + dt.timedelta(days=i), float(i), float(100 - i), 0.0)
+            for i in range(60)]
+    test = spark.createDataFrame(rows, "fold string, item string, price_date date, x1 double, x2 double, y double")
+    out = evaluation._permute_each(test, ["x1", "x2"], seed=3, blocks=4, repeats=2).toPandas()
+    assert len(out) == 4 * len(rows)
+    for (feature, rep), g in out.groupby(["feature", "rep"]):
+        other = "x2" if feature == "x1" else "x1"
+        assert sorted(g[feature]) == sorted(float(r[3] if feature == "x1" else r[4]) for r in rows)
+        assert sorted(g[other]) == sorted(float(r[4] if feature == "x1" else r[3]) for r in rows)
+        # The untouched column still pairs with its own row.
+        src = {(r[1], r[2]): (r[3], r[4]) for r in rows}
+        for _, row in g.iterrows():
+            assert row[other] == src[(row["item"], row["price_date"])][1 if feature == "x1" else 0]
