@@ -274,6 +274,22 @@ def signal_spread(scored: DataFrame, threshold: float = PANEL.threshold, min_per
         (top3 < max_top3_pct).alias("concentration_pass"))
 
 
+def signal_month_grid(scored: DataFrame, threshold: float = PANEL.threshold) -> DataFrame:
+    """Confident days per item and calendar month, zero-filled over every item and month 1..12.
+
+    ``per_year`` divides by the scored rows' date span in years, so empty months show as 0.
+    """
+    d = metrics.derive(scored, threshold).filter("confident")
+    counts = d.groupBy("item", F.month("price_date").cast("int").alias("month")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("confident_days"))
+    span = scored.agg((F.date_diff(F.max("price_date"), F.min("price_date")) / 365.25).alias("_years"))
+    months = scored.sparkSession.range(1, 13).select(F.col("id").cast("int").alias("month"))
+    grid = scored.select("item").distinct().crossJoin(F.broadcast(months))
+    return grid.join(counts, ["item", "month"], "left").crossJoin(F.broadcast(span)).select(
+        "item", "month", F.coalesce("confident_days", F.lit(0)).cast("bigint").alias("confident_days"),
+        F.try_divide(F.coalesce("confident_days", F.lit(0)), F.col("_years")).alias("per_year"))
+
+
 def expectations_from(card: DataFrame) -> DataFrame:
     """Expectations equal to the given scorecard's defined metrics; the shape the check reads.
 

@@ -179,3 +179,13 @@ def test_permuted_variants_keep_each_feature_multiset(spark):
         src = {(r[1], r[2]): (r[3], r[4]) for r in rows}
         for _, row in g.iterrows():
             assert row[other] == src[(row["item"], row["price_date"])][1 if feature == "x1" else 0]
+
+
+def test_signal_month_grid_is_zero_filled(spark):
+    d0 = dt.date(2024, 1, 1)
+    rows = [("a", d0, 100.0, 110.0, 0.9, True), ("a", dt.date(2024, 3, 1), 100.0, 110.0, 0.8, True),
+            ("b", dt.date(2024, 12, 31), 100.0, 110.0, 0.6, True)]
+    scored = spark.createDataFrame(rows, "item string, price_date date, price double, future double, p double, up boolean")
+    grid = {(r.item, r.month): r.confident_days for r in evaluation.signal_month_grid(scored).collect()}
+    assert len(grid) == 24
+    assert grid[("a", 1)] == 1 and grid[("a", 3)] == 1 and grid[("a", 2)] == 0 and grid[("b", 12)] == 0
