@@ -77,3 +77,12 @@ def test_shipment_records_from_feed_fields(spark):
     assert rows[0].price_date is None and rows[0].shipment_ymd == "00000000"
     assert str(rows[1].price_date) == "2024-01-05" and rows[1].market_code == "0110"
     assert rows[1].avg_shipment_qty == 12.5 and rows[1].w1ago_shipment_qty is None
+
+
+def test_register_views(spark, sf_small):
+    from furrow.plans.jobs import panel_of
+
+    names = panel_of(spark, sf_small).register_views()
+    assert names[-1] == "daily_mart" and "calendar_daily" in names
+    n = spark.sql("SELECT count(*) FROM daily_mart").first()[0]
+    assert n == spark.sql("SELECT count(*) FROM price_daily").first()[0]
