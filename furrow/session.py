@@ -2,8 +2,8 @@
 
 Intermediate tables (the mart snapshot, the feature matrix, out-of-fold predictions) are written as
 Parquet under the folder that the cluster names in ``spark.checkpoint.dir``.  That folder is shared
-storage on a cluster, so a lost executor never loses a materialised intermediate.  Only when the
-setting is absent (local runs and tests) does the library create a folder of its own.
+storage on a cluster, so a lost executor never loses a materialised intermediate.  Only a local master
+without that setting gets a folder of its own.
 """
 
 from __future__ import annotations
@@ -38,6 +38,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.files.maxPartitionBytes", "256m")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
     )
@@ -46,21 +47,34 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for materialised intermediates.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder).  When neither is set, a fresh
-    folder is created and registered as the checkpoint folder, which is only right for a single machine.
+    Reads ``spark.checkpoint.dir``, or the folder given to ``setCheckpointDir``.  When neither is set, a local
+    master gets a fresh folder of its own; on a cluster this is an error, since executors don't share local disks.
     """
     with _LOCK:
+        context = spark.sparkContext
         path = spark.conf.get("spark.checkpoint.dir", None)
         if not path:
-            jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-            path = jdir.get() if jdir.isDefined() else None
+            folder = context._jsc.sc().getCheckpointDir()
+            path = folder.get() if folder.isDefined() else None
         if not path:
+            if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
             path = tempfile.mkdtemp(prefix="furrow-work-")
-            spark.conf.set("spark.checkpoint.dir", path)
-            spark.sparkContext.setCheckpointDir(path)
+            context.setCheckpointDir(path)
         return path.rstrip("/")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet into the shared work folder and return a scan of it.
+
+    For intermediates that are read more than once: lineage ends at the written files, which survive a lost
+    executor, and later readers load only the columns they use.
+    """
+    path = f"{work_dir(df.sparkSession)}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Identity of a set of inputs: path, size and modification time of each, read from the file system."""
     jvm = spark.sparkContext._jvm

@@ -6,7 +6,6 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from the TEST_DATA_DIR enviro
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -17,10 +16,6 @@ from furrow.session import build_session
 def spark():
     s = build_session("local[*]", shuffle_partitions=8, app="furrow-tests")
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="furrow-tests-")
-        s.conf.set("spark.checkpoint.dir", folder)
-        s.sparkContext.setCheckpointDir(folder)
     yield s
 
 
