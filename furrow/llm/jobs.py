@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furrow.llm import mixing, packing, secrets, token_counts
+from furrow.llm import mixing, neighbours, packing, secrets, token_counts, vector_links
 from furrow.session import stored
 from furrow.sources.tables import Tables
 
@@ -34,3 +34,14 @@ def secret_scan(spark: SparkSession, root: str) -> DataFrame:
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Token count of every document."""
     return token_counts.count_tokens(spark, Tables(spark, root).documents, vocabulary_path())
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    rows = Tables(spark, root).embeddings
+    return neighbours.nearest(rows, rows.where("vec_id % 100 = 0"))
+
+
+def linked_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Near duplicates among all embeddings."""
+    return vector_links.link_vectors(Tables(spark, root).embeddings)
