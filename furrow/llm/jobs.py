@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from furrow.llm import mixing, neighbours, packing, secrets, token_counts, vector_links
+from furrow.llm import html_text, language, mixing, neighbours, packing, secrets, token_counts, vector_links
 from furrow.session import stored
 from furrow.sources.tables import Tables
 
@@ -45,3 +46,15 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def linked_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Near duplicates among all embeddings."""
     return vector_links.link_vectors(Tables(spark, root).embeddings)
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from two thirds of the labelled ones; the other third is held out."""
+    docs = Tables(spark, root).documents.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 3 == 1)
+    model = language.train(docs.where(~F.col("held_out")))
+    return language.predict(docs.select("doc_id", F.coalesce("held_out", F.lit(False)).alias("held_out"), "text"), model).drop("text")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.extract_text(Tables(spark, root).pages)
