@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.llm import html_text, language, mixing, neighbours, packing, secrets, token_counts, vector_links
+from furrow.llm import html_text, language, mixing, neighbours, packing, secrets, text_links, token_counts, vector_links
 from furrow.session import stored
 from furrow.sources.tables import Tables
 
@@ -58,3 +58,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page."""
     return html_text.extract_text(Tables(spark, root).pages)
+
+
+def linked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Near duplicates among all documents, on five-word shingles."""
+    return text_links.link_texts(Tables(spark, root).documents)

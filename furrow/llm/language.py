@@ -14,8 +14,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,23 +85,43 @@ def train(docs: DataFrame, sample: int = SAMPLE, text_col: str = "text", lang_co
     share = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
     limit = F.create_map(*[x for lang, n in sizes.items() for x in (F.lit(lang), F.lit(sample / n))])[F.col("lang")]
     taken = rows.withColumn("key", F.xxhash64("text")).where(share < limit).dropDuplicates(["lang", "key"])
+    features = stored(_features(taken))
     known = {lang: family for family, members in FAMILIES.items() for lang in members}
     families: dict[str, list[str]] = {}
-    for lang in sorted(sizes):
+    for lang in sorted(r.lang for r in features.select("lang").distinct().collect()):
         families.setdefault(known.get(lang, lang), []).append(lang)
-    features = stored(_features(taken)).select("lang", array_to_vector("x").alias("x"))
-
-    def machine(first: str, second: str, first_langs: list[str], second_langs: list[str]) -> Machine | None:
-        pair = features.where(F.col("lang").isin(first_langs + second_langs)).select(
-            "x", F.col("lang").isin(first_langs).cast("double").alias("y"))
-        if len(pair.select("y").distinct().take(2)) < 2:
-            return None
-        fitted = LinearSVC(featuresCol="x", labelCol="y", regParam=0.01, maxIter=25, tol=1e-3).fit(pair)
-        return Machine(first, second, fitted.coefficients.toArray(), fitted.intercept)
-
-    machines = [machine(a, b, families[a], families[b]) for a, b in combinations(families, 2)]
-    machines += [machine(a, b, [a], [b]) for members in families.values() for a, b in combinations(members, 2)]
-    return Model(families, [m for m in machines if m])
+    sides = [(a, b, lang, side) for a, b in combinations(families, 2)
+             for side, family in ((1.0, a), (-1.0, b)) for lang in families[family]]
+    sides += [(a, b, lang, side) for members in families.values() for a, b in combinations(members, 2)
+              for side, lang in ((1.0, a), (-1.0, b))]
+    pairs = docs.sparkSession.createDataFrame(sides, "first string, second string, lang string, side double")
+
+    def fit(rows: pa.Table) -> pa.Table:
+        x = rows["x"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, BINS)
+        weights, offset = separate(x, rows["side"].to_numpy())
+        return pa.table({"first": rows["first"][:1], "second": rows["second"][:1], "weights": [weights], "offset": [offset]})
+
+    fitted = (features.join(F.broadcast(pairs), "lang").groupBy("first", "second")
+              .applyInArrow(fit, "first string, second string, weights array<double>, offset double").collect())
+    return Model(families, [Machine(r["first"], r["second"], np.array(r.weights), r.offset) for r in fitted])
+
+
+def separate(x: np.ndarray, side: np.ndarray, penalty: float = 0.01, passes: int = 20) -> tuple[np.ndarray, float]:
+    """Weights and offset of the linear support vector machine that tells rows of side 1 from those of side -1.
+
+    Solves the dual problem one row at a time, on features scaled to equal spread.
+    """
+    spread = x.std(axis=0)
+    scale = np.where(spread > 0, 1 / np.where(spread > 0, spread, 1), 0)
+    z = np.append(x * scale, np.ones((len(x), 1)), axis=1)
+    norms, most = (z * z).sum(axis=1), 1 / (penalty * len(x))
+    dual, w, order = np.zeros(len(x)), np.zeros(z.shape[1]), np.random.default_rng(1)
+    for _ in range(passes):
+        for i in order.permutation(len(x)):
+            new = min(max(dual[i] + (1 - side[i] * (z[i] @ w)) / norms[i], 0), most)
+            w += (new - dual[i]) * side[i] * z[i]
+            dual[i] = new
+    return w[:-1] * scale, float(w[-1])
 
 
 def _shares(classes: list[str], margins: dict[tuple[str, str], np.ndarray], rows: int) -> np.ndarray:
