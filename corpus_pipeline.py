@@ -1,7 +1,62 @@
-"""Prepare a text corpus for training, stage by stage, from raw documents to packed sequences."""
+"""Prepare a text corpus for training: from raw documents to packed sequences.
 
-STAGES = []
+Each stage takes the documents that the one before it kept, and returns documents with the same columns; the last
+returns where each piece of a document lies in the training sequences.
+"""
 
+from __future__ import annotations
 
-def run(spark, sf_dir):
-    raise NotImplementedError
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from furrow.llm import language, mixing, packing, secrets, text_links
+from furrow.llm.jobs import vocabulary_path
+from furrow.session import stored
+from furrow.sources.tables import Tables
+
+#: Below this certainty a text belongs to none of the learned languages.
+LEAST_LANGUAGE_SCORE = 0.2
+
+
+def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents without letters or of no known language; fill in missing language labels."""
+    found = language.predict(docs, language.train(docs))
+    return (found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
+            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns))
+
+
+def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near duplicates."""
+    return text_links.one_of_each(docs)
+
+
+def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Mask passwords, keys and linked credentials in the texts."""
+    return secrets.mask_secrets(docs)
+
+
+def equal_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Repeat and drop documents so that all sources have the same share, in random order."""
+    return mixing.mix_sources(docs)
+
+
+def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Tokenise the documents and pack them into sequences of at most 2048 tokens."""
+    return packing.pack(spark, stored(packing.pieces_of(spark, docs, vocabulary_path())))
+
+
+STAGES = [
+    ("known language", known_language),
+    ("one of each", one_of_each),
+    ("without secrets", without_secrets),
+    ("equal sources", equal_sources),
+    ("sequences", sequences),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the documents table, storing the documents after each but the last."""
+    docs = Tables(spark, sf_dir).documents
+    for _, stage in STAGES[:-1]:
+        docs = stored(stage(spark, docs, sf_dir))
+    return STAGES[-1][1](spark, docs, sf_dir)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.llm import html_text, language, mixing, neighbours, packing, secrets, text_links, token_counts, vector_links
+from furrow.llm import html_text, language, mixing, neighbours, packing, repeats, secrets, text_links, token_counts, vector_links
 from furrow.session import stored
 from furrow.sources.tables import Tables
 
@@ -63,3 +63,9 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def linked_documents(spark: SparkSession, root: str) -> DataFrame:
     """Near duplicates among all documents, on five-word shingles."""
     return text_links.link_texts(Tables(spark, root).documents)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the passages of 13 and more words that an earlier document holds, as checksums."""
+    return repeats.cut_repeats(Tables(spark, root).documents).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
