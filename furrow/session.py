@@ -15,6 +15,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _LOCK = threading.Lock()
 _SNAPSHOTS: dict[tuple[int, str], str] = {}
 
@@ -68,11 +70,18 @@ def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet into the shared work folder and return a scan of it.
 
     For intermediates that are read more than once: lineage ends at the written files, which survive a lost
-    executor, and later readers load only the columns they use.
+    executor, and later readers load only the columns they use.  The shuffle files of the write are removed when it
+    ends, so a chain of stored steps needs the disk of its largest step, not of all.
     """
-    path = f"{work_dir(df.sparkSession)}/stored-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/stored-{uuid.uuid4().hex}"
+    before = spark.conf.get(CLEAN_SHUFFLES)
+    spark.conf.set(CLEAN_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def _fingerprint(spark: SparkSession, paths: list[str]) -> str:
