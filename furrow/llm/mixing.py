@@ -10,10 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from furrow.session import stored
+
 #: Larger rates are drawn as a sum of independent parts of at most this mean, which keeps exp(-mean) exact.
 PART_MEAN = 16.0
 #: Terms of a part's distribution; the chance of a larger count is far below 2 ** -53.
 TERMS = 96
+#: Up to so many sources their rates go to every task, and texts needn't be shuffled to meet them.
+FEW_SOURCES = 100_000
 
 
 def repetition_rates(docs: DataFrame, weights: DataFrame | None = None, total: float | None = None,
@@ -57,8 +61,10 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, total: float
 
     Returns the columns of docs.  Rows with the same id, even a null one, are drawn alike.  An empty table stays empty.
     """
-    rates = repetition_rates(docs, weights, total, source_col)
-    rates = rates.select(F.col("source").alias("_source"), F.col("rate").alias("_rate"))
+    rates = stored(repetition_rates(docs, weights, total, source_col)
+                   .select(F.col("source").alias("_source"), F.col("rate").alias("_rate")))
+    if rates.count() <= FEW_SOURCES:
+        rates = F.broadcast(rates)
     drawn = (docs.join(rates, F.col(source_col).eqNullSafe(F.col("_source")))
              .withColumn("_copies", _draw(F.col("_rate"), seed, F.col(id_col))).where("_copies > 0")
              .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
