@@ -33,6 +33,8 @@ FAMILIES = {
 BINS = 4096
 #: Labelled texts used for each language, about.
 SAMPLE = 500
+#: Feature rows handled together.
+ROWS_AT_ONCE = 200
 UNKNOWN = "und"
 
 
@@ -62,14 +64,18 @@ def _features(docs: DataFrame) -> DataFrame:
     """lang and the share of each trigram bin, for labelled texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = text_bytes(batch.column("text"))
-            shares = [np.bincount(trigram_bins(data[a:b]), minlength=BINS) / max(1, b - a - 2) if b - a > 2 else np.zeros(BINS)
-                      for a, b in zip(offsets, offsets[1:])]
-            flat = pa.array(np.concatenate(shares) if shares else np.zeros(0), pa.float64())
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(shares) + 1) * BINS, pa.int32()), flat)
-            yield pa.RecordBatch.from_arrays([batch.column("lang"), lists], ["lang", "x"])
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                data, offsets = text_bytes(part.column("text"))
+                shares = np.zeros((part.num_rows, BINS), np.float32)
+                for row, (a, b) in enumerate(zip(offsets, offsets[1:])):
+                    if b - a > 2:
+                        shares[row] = np.bincount(trigram_bins(data[a:b]), minlength=BINS) / (b - a - 2)
+                ends = pa.array(np.arange(part.num_rows + 1) * BINS, pa.int32())
+                yield pa.RecordBatch.from_arrays([part.column("lang"), pa.ListArray.from_arrays(ends, pa.array(shares.ravel()))],
+                                                 ["lang", "x"])
 
-    return docs.select("lang", "text").mapInArrow(count, "lang string, x array<double>")
+    return docs.select("lang", "text").mapInArrow(count, "lang string, x array<float>")
 
 
 def train(docs: DataFrame, sample: int = SAMPLE, text_col: str = "text", lang_col: str = "lang") -> Model:
@@ -112,16 +118,18 @@ def separate(x: np.ndarray, side: np.ndarray, penalty: float = 0.01, passes: int
     Solves the dual problem one row at a time, on features scaled to equal spread.
     """
     spread = x.std(axis=0)
-    scale = np.where(spread > 0, 1 / np.where(spread > 0, spread, 1), 0)
-    z = np.append(x * scale, np.ones((len(x), 1)), axis=1)
-    norms, most = (z * z).sum(axis=1), 1 / (penalty * len(x))
-    dual, w, order = np.zeros(len(x)), np.zeros(z.shape[1]), np.random.default_rng(1)
+    scale = np.where(spread > 0, 1 / np.where(spread > 0, spread, 1), 0).astype(x.dtype)
+    z = x * scale
+    norms, most = np.einsum("ij,ij->i", z, z) + 1, 1 / (penalty * len(x))
+    dual, w, offset, order = np.zeros(len(x)), np.zeros(z.shape[1], x.dtype), 0.0, np.random.default_rng(1)
     for _ in range(passes):
         for i in order.permutation(len(x)):
-            new = min(max(dual[i] + (1 - side[i] * (z[i] @ w)) / norms[i], 0), most)
-            w += (new - dual[i]) * side[i] * z[i]
+            new = min(max(dual[i] + (1 - side[i] * (z[i] @ w + offset)) / norms[i], 0), most)
+            step = (new - dual[i]) * side[i]
+            w += x.dtype.type(step) * z[i]
+            offset += step
             dual[i] = new
-    return w[:-1] * scale, float(w[-1])
+    return (w * scale).astype(np.float64), float(offset)
 
 
 def _shares(classes: list[str], margins: dict[tuple[str, str], np.ndarray], rows: int) -> np.ndarray:
