@@ -1,15 +1,15 @@
 """Near-duplicate texts: an exact Jaccard join on word n-grams, led by a matrix of tokens and groups.
 
-The tokens of a document are the hashes of its distinct n-grams; its sketch holds the smallest of them.  For two
-documents with a similarity of 0.8, each of the smallest tokens of their union is common with a chance of 0.8, so of 96
-sketched tokens fewer than half agree once in some 10 ** 11 pairs: less often than hashes collide.
+The tokens of a document are the hashes of its distinct n-grams; its sketch holds the smallest of them.  Partners have a
+similarity of at least 0.8, so each of the smallest tokens of their union is common with that chance: needed() gives the
+number of sketched tokens that all but some 1 in 10 ** 8 partners share, and for sets that a sketch holds whole, all.
 
-1. Documents of which fewer than half the sketched tokens occur elsewhere can have no partner.  Most end here.
+1. Documents of which fewer sketched tokens occur elsewhere can have no partner.  Most end here, on short sketches.
 2. The others are partitioned into groups: a document joins the first one with the same minimum under any of a few hash
    orders, if their texts are similar enough.
 3. The matrix lists which groups hold which tokens, each group's token union.  A document's overlap with a group's union
-   bounds its overlap with every member, so only groups that hold at least half its tokens are opened, and their
-   members' texts compared.
+   bounds its overlap with every member, so only groups that hold the needed tokens are opened, and their members' texts
+   compared.
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ from furrow.llm.components import components
 from furrow.llm.words import mix, ngram_hashes, row_chunks, text_bytes, words_of
 from furrow.session import stored
 
-SKETCH = 96
+#: Sketched tokens of all documents, and of those that may have a partner.
+SKETCH, DEEP_SKETCH = 96, 256
 #: Hash orders under which similar documents find a first group.
 ORDERS = 4
 
@@ -43,6 +44,13 @@ def token_sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
                 yield ngram_hashes(words.hashes[first:last], int(last - first)) if last > first else grams[:0]
 
 
+def needed(size: int, sketch: int) -> int:
+    """Sketched tokens that a document with so many tokens shares with any partner."""
+    if size <= 0.8 * sketch:  # then a partner's sketch holds all its tokens, too
+        return -(-4 * size // 5)
+    return int(0.8 * sketch - 5.6 * (0.16 * sketch) ** 0.5)
+
+
 def _lists(rows: list[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0, *map(len, rows)])
     flat = np.concatenate(rows) if rows else np.zeros(0, np.uint64)
@@ -53,36 +61,40 @@ def _sketches(docs: DataFrame, n: int) -> DataFrame:
     """doc_id, the size of its token set, and the smallest tokens."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, low = [], []
+            sizes, need, low = [], [], []
             for tokens in token_sets(batch.column(1), n):
                 sizes.append(len(tokens))
+                need.append(needed(len(tokens), SKETCH))
                 low.append(tokens[:SKETCH])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), _lists(low)],
-                                             ["doc_id", "n_shingles", "low"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(need, pa.int32()), _lists(low)],
+                                             ["doc_id", "n_shingles", "need", "low"])
 
-    return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, n_shingles long, low array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, n_shingles long, need int, low array<long>")
 
 
 def _candidates(docs: DataFrame, n: int) -> DataFrame:
     """The documents that can have a partner, each with text, sketch, an identity of its token set, and its minima."""
-    tokens = _sketches(docs, n).where("doc_id is not null").select("doc_id", F.size("low").alias("size"), F.explode("low").alias("token"))
+    tokens = _sketches(docs, n).where("doc_id is not null").select("doc_id", "need", F.explode("low").alias("token"))
     common = tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token")
-    possible = (tokens.join(common, "token").groupBy("doc_id", "size").agg(F.count("*").alias("n"))
-                .where("2 * n >= size").select("doc_id").distinct())
+    possible = (tokens.join(common, "token").groupBy("doc_id", "need").agg(F.count("*").alias("n"))
+                .where("n >= need").select("doc_id").distinct())
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds = mix(np.arange(1, ORDERS + 1, dtype=np.uint64))
         for batch in batches:
-            identity, low, minima = [], [], []
+            identity, size, need, low, minima = [], [], [], [], []
             for tokens in token_sets(batch.column(1), n):
+                size.append(len(tokens))
                 identity.append(b"%d %d %d" % (len(tokens), tokens.sum(), mix(tokens).sum()))
-                low.append(tokens[:SKETCH])
+                need.append(needed(len(tokens), DEEP_SKETCH))
+                low.append(tokens[:DEEP_SKETCH])
                 minima.append(np.array([mix(tokens ^ s).min() for s in seeds]) if len(tokens) else tokens)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(identity).cast(pa.string()), _lists(low), _lists(minima)],
-                                             ["doc_id", "text", "identity", "low", "minima"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(identity, pa.binary()).cast(pa.string()),
+                                              pa.array(size, pa.int64()), pa.array(need, pa.int32()), _lists(low), _lists(minima)],
+                                             ["doc_id", "text", "identity", "size", "need", "low", "minima"])
 
     return docs.select("doc_id", "text").join(possible, "doc_id").mapInArrow(
-        describe, "doc_id long, text string, identity string, low array<long>, minima array<long>")
+        describe, "doc_id long, text string, identity string, size long, need int, low array<long>, minima array<long>")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
@@ -101,28 +113,35 @@ def _similar(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFr
 
 
 def _opened(sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) to compare: b in another group, whose token union holds at least half of a's sketch.
+    """Pairs (a, b) to compare: b in another group, whose token union holds the tokens that a needs.
 
-    sets has doc_id, low and group.  A group is reached through a's rarest common tokens: leaving out fewer than half
-    of the sketch, these can't all be missing from a partner.  Of two groups, the one with the larger id asks.
+    sets has doc_id, size, need, low and group.  A group is reached through a's rarest common tokens: of all but need - 1 of
+    them, a partner must hold one.  Of two groups, the one with the larger id asks.
     """
-    rows = sets.select("doc_id", "group", F.size("low").alias("size"), F.explode("low").alias("token"))
+    rows = sets.select("doc_id", "group", "need", F.explode("low").alias("token"))
     matrix = stored(rows.select("token", "group").distinct())
     spread = matrix.groupBy("token").agg(F.count("*").alias("groups"), F.min("group").alias("first")).where("groups > 1")
     asking = rows.join(spread, "token").where(F.col("first") < F.col("group"))
     own = Window.partitionBy("doc_id")
-    asking = stored(asking.withColumn("n", F.count("*").over(own)).where("2 * n >= size")
+    asking = stored(asking.withColumn("n", F.count("*").over(own)).where("n >= need")
                     .withColumn("rarest", F.row_number().over(own.orderBy("groups", "token"))))
-    reached = (asking.where(F.col("rarest") <= F.col("n") - F.ceil(F.col("size") / 2) + 1)
+    reached = (asking.where("rarest <= n - need + 1")
                .select("doc_id", "group", "token").join(matrix.withColumnRenamed("group", "other"), "token")
                .where("other < group").select("doc_id", "other").distinct())
-    bound = (reached.join(asking.select("doc_id", "token", "size"), "doc_id")
+    reached = stored(reached)
+    # A group of one is its own union; for the others, the tokens are counted before any member is looked at.
+    large = sets.groupBy(F.col("group").alias("other")).agg(F.count("*").alias("members")).where("members > 1").select("other")
+    bound = (reached.join(large, "other").join(asking.select("doc_id", "token", "need"), "doc_id")
              .join(matrix.withColumnRenamed("group", "other"), ["token", "other"])
-             .groupBy("doc_id", "other", "size").agg(F.count("*").alias("n")).where("2 * n >= size"))
-    members = sets.select(F.col("doc_id").alias("b"), F.col("group").alias("other"), F.col("low").alias("b_low"))
-    return (bound.select(F.col("doc_id").alias("a"), "other", "size").join(members, "other")
-            .join(sets.select(F.col("doc_id").alias("a"), "low"), "a")
-            .where(2 * F.size(F.array_intersect("low", "b_low")) >= F.col("size")).select("a", "b"))
+             .groupBy("doc_id", "other", "need").agg(F.count("*").alias("n")).where("n >= need").select("doc_id", "other"))
+    opened = reached.join(large, "other", "left_anti").select("doc_id", "other").unionByName(bound)
+    member = sets.select(F.col("doc_id").alias("b"), F.col("group").alias("other"), F.col("low").alias("b_low"), F.col("size").alias("b_size"))
+    common = F.size(F.array_intersect("low", "b_low"))
+    whole = F.greatest("size", "b_size") <= DEEP_SKETCH  # then the sketches tell the similarity itself
+    return (opened.join(sets.select("doc_id", "need", "low", "size"), "doc_id").join(member, "other")
+            .where((F.col("size") * 5 >= F.col("b_size") * 4) & (F.col("b_size") * 5 >= F.col("size") * 4) & (common >= F.col("need"))
+                   & (~whole | (9 * common >= 4 * (F.col("size") + F.col("b_size")))))
+            .select(F.col("doc_id").alias("a"), "b"))
 
 
 def link_texts(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -134,7 +153,7 @@ def link_texts(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "do
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     found = stored(_candidates(docs, n))
     copies = stored(found.groupBy("identity").agg(F.min("doc_id").alias("doc_id")))
-    sets = stored(found.select("doc_id", "identity", "low", "minima").join(copies, ["doc_id", "identity"])
+    sets = stored(found.select("doc_id", "identity", "size", "need", "low", "minima").join(copies, ["doc_id", "identity"])
                   .dropDuplicates(["doc_id"]))
     texts = found.join(copies, ["doc_id", "identity"], "left_semi").select("doc_id", "text")
 
@@ -144,7 +163,7 @@ def link_texts(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "do
     links = stored(_similar(near, texts, n, percent))
     groups = components(links)
     grouped = stored(sets.join(groups, sets["doc_id"] == groups["node"], "left")
-                     .select("doc_id", "low", F.coalesce("component_id", "doc_id").alias("group")))
+                     .select("doc_id", "size", "need", "low", F.coalesce("component_id", "doc_id").alias("group")))
     more = stored(_similar(_opened(grouped), texts, n, percent))
 
     same = found.join(copies.withColumnRenamed("doc_id", "b"), "identity").select(F.col("doc_id").alias("a"), "b")
