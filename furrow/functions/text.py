@@ -15,7 +15,8 @@ _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Package units recognised after a quantity, in the order they are tried.
 UNIT_WORDS = ("kg", "g", "ea", "head", "bunch", "net", "box", "bag")
-_UNIT = r"([0-9.]+)\s*(" + "|".join(UNIT_WORDS) + ")"
+# A whole number or decimal, not part of a longer one, and the unit behind it.
+_QUANTITY = r"(?<![0-9.])(?<amount>[0-9]+(?:\.[0-9]+)?) *(?<unit>%s)" % "|".join(UNIT_WORDS)
 
 # Labels of the two aggregate rows mixed into the daily price feed.
 AGGREGATE_LABELS = ("average", "normal_year")
@@ -56,21 +57,27 @@ def variety_of(kind) -> Column:
 
 
 def unit_text_of(kind) -> Column:
-    """Text after the first '(' up to the final ')', nesting kept; NULL when the name has no such part."""
-    m = F.regexp_extract(_col(kind), r"^[^(]*\((.*)\)$", 1)
-    return F.when(_col(kind).rlike(r"^[^(]*\((.*)\)$"), m)
+    """What stands between the first '(' and the last ')' of a kind name; NULL without such a pair."""
+    kind = _col(kind)
+    opening = F.instr(kind, "(")
+    closing = F.length(kind) + 1 - F.instr(F.reverse(kind), ")")
+    return F.when((opening > 0) & kind.contains(")") & (closing > opening),
+                  F.substring(kind, opening + 1, closing - opening - 1))
+
+
+def _quantity_part(unit_text, part: int) -> Column:
+    found = F.regexp_extract(_col(unit_text), _QUANTITY, part)
+    return F.when(found != "", found)
 
 
 def unit_qty_of(unit_text) -> Column:
     """Quantity of the first number directly followed by a known unit word; NULL when there is none."""
-    u = _col(unit_text)
-    return F.when(u.rlike(_UNIT), F.regexp_extract(u, _UNIT, 1).try_cast("double"))
+    return _quantity_part(unit_text, 1).cast("double")
 
 
 def unit_base_of(unit_text) -> Column:
     """Unit word that follows the first quantity; NULL when there is none."""
-    u = _col(unit_text)
-    return F.when(u.rlike(_UNIT), F.regexp_extract(u, _UNIT, 2))
+    return _quantity_part(unit_text, 2)
 
 
 def caption_parts(caption) -> dict[str, Column]:

@@ -335,7 +335,7 @@ def import_lag_features(mart: DataFrame, imports: DataFrame, delay: int = 2) ->
                  (v - F.lag(v, 12).over(w)).alias("yoy"),
                  (v - W.rolling_mean(v, w.rowsBetween(-11, 0), 6)).alias("gap12"))
     shifted = m.select(
-        "item", F.to_date("ym", "yyyy.MM").alias("_month"),
+        "item", F.try_to_date("ym", "yyyy.MM").alias("_month"),
         *[F.lag(c, delay).over(w).alias(f"imp_{c}") for c in ("lvl", "chg", "yoy", "gap12")])
     rows = mart.select("item", "price_date").withColumn("_month", F.trunc("price_date", "month"))
     return rows.join(shifted, ["item", "_month"], "left").select(

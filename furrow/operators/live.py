@@ -253,8 +253,8 @@ FROM days d, span WHERE d.trade_date BETWEEN span.lo AND span.hi
 # Reference SQL (DuckDB dialect): predicted against observed up-rate per [k/10, (k+1)/10) bin, n >= 40.
 RELIABILITY_BINS_SQL = f"""
 WITH {_SCORED_SQL},
-b0 AS (SELECT *, CAST(floor(p / 0.1) AS INTEGER) AS k FROM sc),
-b AS (SELECT *, CASE WHEN p < k * 0.1 THEN k - 1 WHEN p >= (k + 1) * 0.1 THEN k + 1 ELSE k END AS bin FROM b0),
+b0 AS (SELECT *, CAST(floor(p * 10) AS INTEGER) AS k FROM sc),
+b AS (SELECT *, CASE WHEN p < k / 10 THEN k - 1 WHEN p >= (k + 1) / 10 THEN k + 1 ELSE k END AS bin FROM b0),
 a AS (SELECT bin, count(*) AS n, avg(p) AS mean_p, avg(up::DOUBLE) AS up_rate, 100 * avg(correct::DOUBLE) AS accuracy
       FROM b WHERE bin BETWEEN 0 AND 9 GROUP BY bin)
 SELECT bin::INTEGER AS bin, bin / 10 AS lo, (bin + 1) / 10 AS hi, n::BIGINT AS n, mean_p, up_rate, accuracy

@@ -183,8 +183,10 @@ def confidence_histogram(scored: DataFrame, bins: int = 25, top: float = 0.5) ->
 
 def reliability_bins(scored: DataFrame, bins: int = 10, min_rows: int = 40) -> DataFrame:
     """Mean predicted probability against observed up-rate per [k/bins, (k+1)/bins) bin with n >= min_rows."""
-    d = derive(scored).withColumn("bin", _bin_of(F.col("p"), 1.0 / bins, bins, False)) \
-        .filter(F.col("bin").isNotNull())
+    # The product may be off by one bin at an edge; the edges themselves are k / bins.
+    near = F.floor(F.col("p") * bins).cast("int")
+    exact = F.when(F.col("p") < near / bins, near - 1).when(F.col("p") >= (near + 1) / bins, near + 1).otherwise(near)
+    d = derive(scored).withColumn("bin", exact).filter(F.col("bin").between(0, bins - 1))
     agg = d.groupBy("bin").agg(
         F.count(F.lit(1)).alias("n"), F.avg("p").alias("mean_p"),
         F.avg(F.col("up").cast("double")).alias("up_rate"), _pct(F.col("correct")).alias("accuracy"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from furrow.operators.mart import MART_COLUMNS
 from furrow.functions.keys import small
+from furrow.functions.windows import price6
 
 from furrow.operators.cohorts import ITEM_COHORTS_SQL
 from furrow.operators.mart import DAILY_MART_SQL, DAILY_PRICE_SQL
@@ -114,8 +115,8 @@ def stale_items(mart: DataFrame, items: DataFrame, run: int = 11) -> DataFrame:
     w = Window.partitionBy("item").orderBy(F.col("price_date").desc())
     last = mart.join(small(items), "item", "left_semi") \
         .withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= run)
-    per = last.groupBy("item").agg(F.count(F.lit(1)).alias("n"), F.min("price_kg_avg").alias("lo"),
-                                   F.max("price_kg_avg").alias("hi"), F.count("price_kg_avg").alias("nn"))
+    per = last.groupBy("item").agg(F.count(F.lit(1)).alias("n"), F.min(price6("price_kg_avg")).alias("lo"),
+                                   F.max(price6("price_kg_avg")).alias("hi"), F.count("price_kg_avg").alias("nn"))
     return per.filter((F.col("n") >= run) & (F.col("nn") == F.col("n")) & (F.col("lo") == F.col("hi"))) \
         .select("item")
 

@@ -115,15 +115,15 @@ def reload_range(spark: SparkSession, table_path: str, batch: DataFrame, start:
     _write_months(carried.unionByName(fresh), staging_path, "errorifexists")
     staged = spark.read.parquet(staging_path)
     refilled = {r[0] for r in staged.select(PARTITION_COL).distinct().collect()}
-    written = save(staged, table_path, "replace", date_col)
     emptied = sorted(touched - refilled)
+    with _OWNED_LOCK:
+        owned = table_path.rstrip("/") in _OWNED
+    if emptied and not owned:  # decided before the first write, so the table stays as it was
+        raise PermissionError("the range empties month partitions of a table this run did not create, "
+                              "so it will not remove them: " + ", ".join(sorted(map(str, emptied))))
+    written = save(staged, table_path, "replace", date_col)
     removed = 0
     if emptied:
-        with _OWNED_LOCK:
-            owned = table_path.rstrip("/") in _OWNED
-        if not owned:
-            raise PermissionError("the range empties month partitions of a table this run did not create, "
-                                  "so it will not remove them: " + ", ".join(sorted(map(str, emptied))))
         fs, _ = _fs(spark, table_path)
         jvm = spark.sparkContext._jvm
         for d in emptied:

@@ -22,9 +22,24 @@ def test_kind_split_and_units(spark):
     assert (rows[2].q, rows[2].b) == (500.0, "g")
 
 
+def test_unit_text_reaches_to_the_last_bracket(spark):
+    df = spark.createDataFrame([("x(10kg) y",), ("a)b(",), ("x(1.2.3kg)",), ("x(. kg)",), ("x()",), (None,)], "k string")
+    u = T.unit_text_of("k")
+    rows = df.select(u.alias("u"), T.unit_qty_of(u).alias("q"), T.unit_base_of(u).alias("b")).collect()
+    assert [r.u for r in rows] == ["10kg", None, "1.2.3kg", ". kg", "", None]
+    assert [(r.q, r.b) for r in rows] == [(10.0, "kg")] + [(None, None)] * 5
+
+
 def test_caption_parts(spark):
     df = spark.createDataFrame([("wholesale > veg > cabbage > spring > top > 10kg",), ("a > b > c",)], "c string")
     parts = T.caption_parts(F.col("c"))
     rows = df.select(*[parts[k].alias(k) for k in T.CAPTION_FIELDS], parts["field_count"].alias("n")).collect()
     assert rows[0].item == "cabbage" and rows[0].unit_raw == "10kg" and rows[0].n == 6
     assert rows[1].item == "c" and rows[1].variety is None and rows[1].n == 3
+
+
+def test_ranks_of_tiny_values(spark):
+    from furrow.functions.stats import spearman
+
+    df = spark.createDataFrame([("a", i * 1e-8, float(i)) for i in range(1, 11)], "g string, x double, y double")
+    assert abs(spearman(df, ["g"], "x", "y").first().rho - 1) < 1e-12
