@@ -116,23 +116,25 @@ def _opened(sets: DataFrame) -> DataFrame:
     """Pairs (a, b) to compare: b in another group, whose token union holds the tokens that a needs.
 
     sets has doc_id, size, need, low and group.  A group is reached through rare tokens: partners share need tokens, so the
-    rarest of these is among all but the need - 1 most frequent tokens of either.  Of two groups, the one with the larger id
-    asks.
+    rarest of these is among all but the need - 1 most frequent tokens of either; and their sizes differ by a quarter at most,
+    so only groups with members of the same or the next size class answer.  Of two groups, the one with the larger id asks.
     """
-    rows = sets.select("doc_id", "group", "need", F.explode("low").alias("token"))
+    size_class = F.floor(F.log(1.26, "size"))
+    rows = sets.select("doc_id", "group", "need", size_class.alias("size_class"), F.explode("low").alias("token"))
     matrix = stored(rows.select("token", "group").distinct())
     spread = matrix.groupBy("token").agg(F.count("*").alias("groups"), F.min("group").alias("first")).where("groups > 1")
     own = Window.partitionBy("doc_id")
     rarest = own.orderBy("groups", "token").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     shared = stored(rows.join(spread, "token").withColumn("asks", F.col("first") < F.col("group"))
-                    .select("doc_id", "group", "need", "token", "asks",
+                    .select("doc_id", "group", "need", "size_class", "token", "asks",
                             F.count("*").over(own).alias("n"), F.count("*").over(rarest).alias("place"),
                             F.count_if("asks").over(own).alias("n_asking"), F.count_if("asks").over(rarest).alias("place_asking"))
                     .where("n >= need"))
     asking = shared.where("asks and n_asking >= need")
-    answering = shared.where("place <= n - need + 1").select("token", F.col("group").alias("other")).distinct()
-    reached = stored(asking.where("place_asking <= n_asking - need + 1").select("doc_id", "group", "token")
-                     .join(answering, "token").where("other < group").select("doc_id", "other").distinct())
+    answering = shared.where("place <= n - need + 1").select("token", "size_class", F.col("group").alias("other")).distinct()
+    reached = stored(asking.where("place_asking <= n_asking - need + 1")
+                     .select("doc_id", "group", "token", F.explode(F.expr("sequence(size_class - 1, size_class + 1)")).alias("size_class"))
+                     .join(answering, ["token", "size_class"]).where("other < group").select("doc_id", "other").distinct())
     # A group of one is its own union; for the others, the tokens are counted before any member is looked at.
     large = sets.groupBy(F.col("group").alias("other")).agg(F.count("*").alias("members")).where("members > 1").select("other")
     bound = (reached.join(large, "other").join(asking.select("doc_id", "token", "need"), "doc_id")
