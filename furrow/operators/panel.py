@@ -329,35 +329,21 @@ def holiday_ends(calendar: DataFrame) -> DataFrame:
 
 def holiday_event_study(z: DataFrame, calendar: DataFrame, post_days: int = 14, base_from: int = 30,
                         base_to: int = 90) -> DataFrame:
-    """Mean |z| in the days (0, post] after each major holiday against days (base_from, base_to].
+    """|z| per market on each day offset (0, post] after a major holiday, against the market's own mean |z|
+    over the offsets (base_from, base_to].
 
     Holidays are exploded into their day offsets (a fixed-size table) and joined on the date, so the
     range condition becomes an equi-join.
     """
-    ends = holiday_ends(calendar)
-    offs = ends.select("holiday_end", "holiday_name",
-                       F.explode(F.sequence(F.lit(1), F.lit(base_to))).alias("offset")) \
+    offs = holiday_ends(calendar).select(
+        "holiday_end", "holiday_name", F.explode(F.sequence(F.lit(1), F.lit(base_to))).alias("offset")) \
         .withColumn("price_date", F.date_add("holiday_end", F.col("offset")))
-    j = z.join(F.broadcast(offs), "price_date")
-    post = F.col("offset") <= post_days
-    base = F.col("offset") > base_from
-    az = F.abs("z")
-    agg = j.groupBy("holiday_end", "holiday_name").agg(
-        F.avg(F.when(post, az)).alias("post_abs_z"), F.avg(F.when(base, az)).alias("base_abs_z"),
-        F.count_if(post & F.coalesce(F.col("outlier"), F.lit(False))).cast("bigint").alias("post_outliers"),
-        F.count_if(post).cast("bigint").alias("post_obs"),
-        F.max_by(F.when(post, F.col("market")), F.when(post, az)).alias("worst_market"),
-        F.max(F.when(post, az)).alias("max_abs_z"))
-    return agg.filter(F.col("post_obs") > 0).withColumn("ratio", F.try_divide(F.col("post_abs_z"), F.col("base_abs_z")))
-
-
-def holiday_offset_profile(z: DataFrame, calendar: DataFrame, before: int = 10, after: int = 14) -> DataFrame:
-    """Mean |z| per market and day offset around the end of each major holiday."""
-    ends = holiday_ends(calendar)
-    offs = ends.select("holiday_end", F.explode(F.sequence(F.lit(-before), F.lit(after))).alias("offset")) \
-        .withColumn("price_date", F.date_add("holiday_end", F.col("offset")))
-    return z.join(F.broadcast(offs), "price_date").groupBy("market", "offset").agg(
-        F.count("z").cast("bigint").alias("n"), F.avg(F.abs("z")).alias("mean_abs_z"))
+    after = Window.partitionBy("market", "holiday_end")
+    j = z.join(F.broadcast(offs), "price_date").withColumn("abs_z", F.abs("z"))
+    j = j.withColumn("base_abs_z", F.avg(F.when(F.col("offset") > base_from, F.col("abs_z"))).over(after))
+    return j.filter(F.col("offset") <= post_days).select(
+        "holiday_end", "holiday_name", "market", "offset", "abs_z", "base_abs_z",
+        F.try_divide("abs_z", "base_abs_z").alias("ratio"), F.coalesce("outlier", F.lit(False)).alias("outlier"))
 
 
 def _demean(df: DataFrame, value: str, keys: list[str], effect: str) -> DataFrame:

@@ -8,6 +8,7 @@ back from the shared work folder, so running many reports does not repeat the ch
 
 from __future__ import annotations
 
+import logging
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from furrow.sources import feeds, sinks
 
 _PANELS: dict[tuple[int, str], Panel] = {}
 _LOCK = threading.Lock()
+LOGGER = logging.getLogger(__name__)
 
 
 def panel_of(spark: SparkSession, root: str) -> Panel:
@@ -36,15 +38,22 @@ def panel_of(spark: SparkSession, root: str) -> Panel:
 
 # ------------------------------------------------------------------ ingestion of landed feeds
 def price_feed_ingest(spark, root):
-    return feeds.price_feed_ingest(panel_of(spark, root).tables.read("price_feed"))
+    """Market observations of the daily feed, written by month; unreadable responses go to a quarantine table."""
+    p = panel_of(spark, root)
+    feed = p.tables.read("price_feed")
+    p.written("price-feed-quarantine", feeds.price_feed_quarantine(feed), "price_feed")
+    return p.written("price-feed", feeds.price_feed_ingest(feed), "price_feed", month_of="price_date")
 
 
 def price_agg_ingest(spark, root):
-    return feeds.price_agg_ingest(panel_of(spark, root).tables.read("price_feed"))
+    p = panel_of(spark, root)
+    return p.written("price-aggregates", feeds.price_agg_ingest(p.tables.read("price_feed")), "price_feed",
+                     month_of="price_date")
 
 
 def trend_monthly_ingest(spark, root):
-    return feeds.trend_monthly_ingest(panel_of(spark, root).tables.read("trend_feed"))
+    p = panel_of(spark, root)
+    return p.written("monthly-trend", feeds.trend_monthly_ingest(p.tables.read("trend_feed")), "trend_feed")
 
 
 def trend_yearly_ingest(spark, root):
@@ -406,10 +415,13 @@ def daily_signal(spark, root, as_of=None, today=None):
     if today is None:
         today = as_of or p.mart.agg(F.max("price_date")).first()[0]
     try:
-        signals, _missing = p.daily_signal(as_of=as_of, today=today)
-    except monitor.GateFailed:
+        signals, missing = p.daily_signal(as_of=as_of, today=today)
+    except monitor.GateFailed as failed:
         # A blocked run publishes and logs nothing: the day's signal table is empty.
+        LOGGER.warning("no signals: %s", failed)
         return spark.createDataFrame([], live.LOG_SCHEMA)
+    if names := sorted(r["item"] for r in missing.collect()):  # at most the item catalog
+        LOGGER.warning("active items without a row on the signal date: %s", ", ".join(names))
     return signals
 
 

@@ -7,6 +7,7 @@ cuts lineage and avoids recomputing the whole chain for every report.
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,10 @@ class Panel:
         self.config = config
         self.boosting = boosting
 
+    def written(self, name: str, df: DataFrame, *inputs: str, month_of: str | None = None) -> DataFrame:
+        """The table ``name``, written once for the given state of its input tables."""
+        return materialize(self.spark, df, name, self.tables.paths(*inputs), month_of=month_of)
+
     # ------------------------------------------------------------ typed inputs
     @cached_property
     def crop_dim(self) -> DataFrame:
@@ -40,7 +45,9 @@ class Panel:
 
     @cached_property
     def obs_current(self) -> DataFrame:
-        return observations.price_obs_dedupe(self.tables.read("price_obs"))
+        """The current observations, written once; every reader loads only the columns it uses."""
+        return self.written("current-observations", observations.price_obs_dedupe(self.tables.read("price_obs")),
+                            "price_obs", month_of="price_date")
 
     @cached_property
     def obs_canonical(self) -> DataFrame:
@@ -48,7 +55,8 @@ class Panel:
 
     @cached_property
     def weather(self) -> DataFrame:
-        return feeds.weather_ingest(self.tables.read("weather_pages"))
+        return self.written("weather", feeds.weather_ingest(self.tables.read("weather_pages")), "weather_pages",
+                            month_of="obs_date")
 
     @cached_property
     def imports(self) -> DataFrame:
@@ -60,7 +68,8 @@ class Panel:
 
     # ------------------------------------------------------------ daily views
     def price_daily(self, approx_median: bool = False) -> DataFrame:
-        return mart.price_daily(self.obs_canonical, approx_median=approx_median)
+        return self.written("daily-price-approx" if approx_median else "daily-price",
+                            mart.price_daily(self.obs_canonical, approx_median=approx_median), "price_obs", "crop_dim")
 
     @cached_property
     def weather_daily(self) -> DataFrame:
@@ -163,21 +172,22 @@ class Panel:
     def daily_signal(self, as_of=None, today=None, log_path: str | None = None) -> DataFrame:
         """Gate, retrain, signal, append to the signal log and report missing items.
 
-        The quality gate runs first and a failed verdict raises :class:`monitor.GateFailed`.  The gate's
-        ``today`` defaults to the run date.  The signals are appended to the log at ``log_path`` (a new
-        log in the shared work folder when not given); active items with no row on the signal date are
-        returned as the second element.
+        The quality gate runs first, over mart rows dated up to ``as_of``, and a failed verdict raises
+        :class:`monitor.GateFailed`.  The gate's ``today`` defaults to the run date.  The signals are
+        appended to the log at ``log_path`` (by default, one log per panel in the shared work folder);
+        active items with no row on the signal date are returned as the second element.
         """
         from furrow.operators import monitor
         from furrow.session import work_dir
-        from furrow.sources import sinks
 
-        gate = monitor.data_quality_gate(self.mart, self.active_items, today)
+        known = self.mart if as_of is None else self.mart.filter(F.col("price_date") <= F.lit(str(as_of)).cast("date"))
+        gate = monitor.data_quality_gate(known, self.active_items, today)
         monitor.require_pass(gate)
         signals = live.daily_signal(self.features_all, self.active_items, self.crop_dim, self.n_items,
                                     as_of=as_of, cfg=self.boosting, config=self.config,
                                     storable_days=self.config.storable_days)
-        path = log_path or f"{work_dir(self.spark)}/signal-log-{sinks.run_token()}"
+        panel_id = hashlib.sha256(self.tables.root.encode()).hexdigest()[:12]
+        path = log_path or f"{work_dir(self.spark)}/signal-log-{panel_id}"
         signals.write.mode("append").partitionBy("price_date").parquet(path)
         logged = self.spark.read.parquet(path)
         newest = logged.agg(F.max("predicted_at").alias("predicted_at"))

@@ -14,11 +14,12 @@ import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _LOCK = threading.Lock()
-_SNAPSHOTS: dict[tuple[int, str], str] = {}
+_SNAPSHOTS: dict[tuple[int, str], tuple] = {}
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "furrow",
@@ -101,24 +102,33 @@ def _fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return h.hexdigest()[:16]
 
 
-def materialize(spark: SparkSession, df, name: str, inputs: list[str], version: str = "1") -> DataFrame:
+def materialize(spark: SparkSession, df, name: str, inputs: list[str], version: str = "1",
+                month_of: str | None = None) -> DataFrame:
     """Write ``df`` once per identity of its inputs and return a scan of the written table.
 
     ``df`` is a DataFrame or a function returning one; a function is only called when no snapshot
     exists yet, which matters for results whose construction runs jobs (model fits).  Later calls
     in the same session with unchanged inputs read the snapshot instead of recomputing.  The
-    snapshot lives in the shared work folder, so it survives executor loss.
+    snapshot lives in the shared work folder, so it survives executor loss.  With ``month_of``, a date
+    column, the table is partitioned by that date's month.
     """
     key = f"{name}-{version}-{_fingerprint(spark, inputs)}"
     cache_key = (id(spark), key)
     with _LOCK:
-        path = _SNAPSHOTS.get(cache_key)
-    if path is None:
+        found = _SNAPSHOTS.get(cache_key)
+    if found is None:
         path = f"{work_dir(spark)}/{key}-{uuid.uuid4().hex[:12]}"
-        (df() if callable(df) else df).write.parquet(path)
+        built = df() if callable(df) else df
+        if month_of is None:
+            built.write.parquet(path)
+        else:  # sorted, so that each task has one file open at a time
+            built.withColumn("month_start", F.trunc(month_of, "month")).sortWithinPartitions("month_start") \
+                .write.partitionBy("month_start").parquet(path)
+        found = path, built.schema
         with _LOCK:
-            _SNAPSHOTS[cache_key] = path
-    return spark.read.parquet(path)
+            _SNAPSHOTS[cache_key] = found
+    path, schema = found
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
