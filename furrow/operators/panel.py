@@ -346,6 +346,19 @@ def holiday_event_study(z: DataFrame, calendar: DataFrame, post_days: int = 14,
         F.try_divide("abs_z", "base_abs_z").alias("ratio"), F.coalesce("outlier", F.lit(False)).alias("outlier"))
 
 
+def balanced_panel(panel: DataFrame, markets: int = 5) -> DataFrame:
+    """The rows of the ``markets`` markets with the most item-days, on the item-days that all of them report.
+
+    On an unbalanced panel a day with one market has no spread at all, which would understate the market's share.
+    """
+    main = panel.groupBy("market").agg(F.count(F.lit(1)).alias("_days")) \
+        .orderBy(F.col("_days").desc(), "market").limit(markets).select("market")
+    present = F.count(F.lit(1)).over(Window.partitionBy("item", "price_date"))
+    return panel.join(F.broadcast(main), "market").withColumn("_present", present) \
+        .join(F.broadcast(main.agg(F.count(F.lit(1)).alias("_all"))), F.col("_present") == F.col("_all")) \
+        .select(*panel.columns)
+
+
 def _demean(df: DataFrame, value: str, keys: list[str], effect: str) -> DataFrame:
     """Subtract the group mean of ``value`` (kept as ``effect``); the result is checkpointed.
 

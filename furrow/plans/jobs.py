@@ -531,12 +531,18 @@ def holiday_event_study(spark, root):
     return panel.holiday_event_study(p.zscores, p.calendar)
 
 
-def variance_decomposition(spark, root):
-    return panel.variance_decomposition(panel_of(spark, root).rel_panel(1))
+def _compared_markets(spark, root, markets: int | None) -> DataFrame:
+    """Item-days with two markets or more; with ``markets``, only those that so many main markets all report."""
+    rel = panel_of(spark, root).rel_panel(2)
+    return rel if markets is None else panel.balanced_panel(rel, markets)
 
 
-def item_variance_shares(spark, root):
-    return panel.item_variance_shares(panel_of(spark, root).rel_panel(1))
+def variance_decomposition(spark, root, markets: int | None = None):
+    return panel.variance_decomposition(_compared_markets(spark, root, markets))
+
+
+def item_variance_shares(spark, root, markets: int | None = None):
+    return panel.item_variance_shares(_compared_markets(spark, root, markets))
 
 
 def grade_discount(spark, root):

@@ -61,3 +61,18 @@ def test_five_positive_then_four_negative_outliers_make_one_episode(spark):
     assert len(eps) == 1
     e = eps[0]
     assert (e.start, e.end, e.days, e.direction) == (d0 + dt.timedelta(days=1), d0 + dt.timedelta(days=5), 5, "up")
+
+
+def test_variance_shares_use_days_that_all_main_markets_report(spark):
+    d0 = dt.date(2024, 1, 1)
+    # Market b is always 2 above a; c reports one day only, and on the last day b is missing.
+    rows = [("x", m, d0 + dt.timedelta(days=i), v + i % 2) for i in range(6) for m, v in (("a", 1.0), ("b", 3.0))]
+    rows += [("x", "c", d0, 50.0), ("x", "a", d0 + dt.timedelta(days=6), 90.0)]
+    full = spark.createDataFrame(rows, "item string, market string, price_date date, m double")
+    kept = panel.balanced_panel(full, markets=2)
+    assert kept.columns == full.columns
+    assert sorted(map(tuple, kept.collect())) == sorted(rows[:12])
+    share = panel.item_variance_shares(kept, min_days=6).first().asDict()
+    # Date effect: +-0.5; market effect: +-1; nothing is left over.
+    parts = sorted(v for k, v in share.items() if k not in ("item", "days"))
+    assert [round(v, 6) for v in parts] == [0.0, 20.0, 80.0]
