@@ -14,14 +14,11 @@ from furrow.llm.jobs import vocabulary_path
 from furrow.session import stored
 from furrow.sources.tables import Tables
 
-#: Below this certainty a text belongs to none of the learned languages.
-LEAST_LANGUAGE_SCORE = 0.2
-
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or of no known language; fill in missing language labels."""
     found = language.predict(docs, language.train(docs))
-    return (found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
+    return (found.where(F.col("lang_pred") != language.UNKNOWN)
             .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns))
 
 

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from furrow.llm import (html_text, language, mixing, neighbours, packing, repeats, secrets, text_links, token_counts,
                         vector_links)
 
@@ -151,6 +152,23 @@ def test_language_of_held_out_texts(spark, sf_mid):
     assert language.predict(odd, language.train(docs.where("false"))).count() == 3
 
 
+@pytest.mark.parametrize("languages", [2, 5, 12])
+def test_known_languages_stay_whatever_their_number(spark, languages):
+    rng = random.Random(languages)
+
+    def text(words, n=60):
+        return " ".join(rng.choice(words) for _ in range(n))
+
+    words = {f"x{k}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(3, 8))) for _ in range(60)]
+             for k in range(languages + 1)}
+    unlearned = words.pop(f"x{languages}")
+    rows = [(text(own, 60 if i else 2), lang) for lang, own in words.items() for i in range(20)]
+    rows += [(text(unlearned), None) for _ in range(20)] + [("".join(rng.choices("qwertzuiopasdfgh ", k=400)), None)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, "").collect()
+    assert sorted(r.doc_id for r in kept) == list(range(20 * languages))
+
+
 def test_vectors_match_brute_force(spark):
     rng = np.random.default_rng(0)
     x = rng.standard_normal((400, 16))
