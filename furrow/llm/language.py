@@ -109,11 +109,13 @@ def _features(docs: DataFrame) -> DataFrame:
 def train(docs: DataFrame, sample: int = SAMPLE, text_col: str = "text", lang_col: str = "lang") -> Model:
     """Learn from the rows that have a text and a language, from about sample texts a language at most.
 
-    The sample is taken by a hash of the text, copies once, so it is the same on every run.  With no labelled rows the
+    The sample is taken by a hash of the text, so it is the same on every run.  Copies count once, in the size of a
+    language too, so one text with very many copies doesn't push out the others.  With no labelled rows the
     model knows no language; with one, it always predicts that one.
     """
     rows = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang is not null and text is not null")
-    sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    texts = rows.select("lang", F.xxhash64("text").alias("key")).distinct()
+    sizes = {r.lang: r.n for r in texts.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not sizes:
         return Model({}, [], [])
     share = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)

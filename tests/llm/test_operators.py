@@ -169,6 +169,14 @@ def test_known_languages_stay_whatever_their_number(spark, languages):
     assert sorted(r.doc_id for r in kept) == list(range(20 * languages))
 
 
+def test_copies_do_not_push_a_language_out(spark):
+    copies = spark.range(20000).select(F.lit("the same text again and again").alias("text"), F.lit("en").alias("lang"))
+    others = [(f"{word} text number {i}", "en") for i, word in enumerate("one two three four five six".split())]
+    others += [(f"{word} andere Nummer {i}", "de") for i, word in enumerate("eins zwei drei vier".split())]
+    model = language.train(copies.union(spark.createDataFrame(others, "text string, lang string")), sample=50)
+    assert model.families == {"germanic": ["de", "en"]}
+
+
 def test_vectors_match_brute_force(spark):
     rng = np.random.default_rng(0)
     x = rng.standard_normal((400, 16))
