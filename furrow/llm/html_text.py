@@ -25,6 +25,7 @@ MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?].*?(?:>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-
 ATTRIBUTE = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 #: Elements whose content is text of another kind, up to their end.
 RAW = frozenset({"script", "style", "noscript", "template", "textarea", "iframe", "svg", "title"})
+RAW_END = {name: re.compile(rf"</{name}(?![^\s/>])[^>]*(?:>|\Z)", re.I) for name in RAW}
 #: Elements without an end.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that are part of the text around them.
@@ -54,7 +55,7 @@ def blocks_of(page: str) -> Iterator[Block]:
     """Text blocks of a page in order, character references decoded and white space turned into single spaces."""
     open_elements: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
     parts: list[str] = []
-    raw, place = "", open_elements[0]
+    at, place = 0, open_elements[0]
 
     def finished() -> Iterator[Block]:
         text = " ".join("".join(parts).split())
@@ -62,12 +63,8 @@ def blocks_of(page: str) -> Iterator[Block]:
         if text:
             yield Block(place[1], place[2], place[3], text)
 
-    for found in MARKUP.finditer(page):
-        name = (found[2] or "").lower()
-        if raw:
-            if name == raw and found[1]:
-                raw = ""
-            continue
+    while found := MARKUP.match(page, at):
+        at, name = found.end(), (found[2] or "").lower()
         if not name:
             if not found[0].startswith(("<!", "<?")):
                 parts.append(html.unescape(found[0]))
@@ -80,11 +77,13 @@ def blocks_of(page: str) -> Iterator[Block]:
                 continue
         yield from finished()
         if found[1]:
-            at = next((i for i in range(len(open_elements) - 1, 0, -1) if open_elements[i][0] == name), 0)
-            if at:
-                del open_elements[at:]
+            level = next((i for i in range(len(open_elements) - 1, 0, -1) if open_elements[i][0] == name), 0)
+            if level:
+                del open_elements[level:]
         elif name in RAW:
-            raw = name if not found[0].endswith("/>") else ""
+            if not found[0].endswith("/>"):  # what looks like markup in there is none
+                end = RAW_END[name].search(page, at)
+                at = end.end() if end else len(page)
         elif name not in VOID:
             if name in ("p", "li", "tr", "td", "dt", "dd", "option") and open_elements[-1][0] == name:
                 open_elements.pop()  # these end where the next one begins

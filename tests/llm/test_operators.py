@@ -215,6 +215,12 @@ def test_page_text(spark):
     assert (found[20].text, found[20].n_chars) == ("", 0) and found[21].text.startswith("cut off")
 
 
+@pytest.mark.parametrize("script", ["for(i=0;i<n;i++){}", "<!-- if (a) b()", "x = '<p title=\"'", "a</scripts>"])
+def test_text_behind_a_script_stays(script):
+    page = f"<head><script>{script}</SCRIPT ></head><article><p>one</p><script>{script}</script><p>two</p></article>"
+    assert html_text.main_text(page) == "one two"
+
+
 def test_empty_tables(spark, vocabulary):
     docs = spark.createDataFrame([], DOCS)
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
