@@ -31,29 +31,35 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 #: Elements that are part of the text around them.
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup "
                    "time tt u var wbr".split())
-#: Elements that never hold the main text, and the words in names that say the same.
+#: Elements that never hold the main text.
 ASIDE = frozenset("nav footer aside form button select dialog menu head".split())
-ASIDE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|header|footer|sidebar|widget|related|"
-    r"comments?|replies|cookies?|consent|notice|notification|alert|popup|modal|newsletter|subscribe|signup|login|share|social)"
-    r"(?:$|[\s_-])", re.I)
+#: Words in names that tell of other text, and words that tell of a place on the page, where an article may stand after all.
+OTHER = re.compile(r"ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|related|comments?|replies")
+PLACE = re.compile(r"banner|nav[a-z]*|menu|breadcrumbs?|footer|sidebar|widget|cookies?|consent|notice|notification|alert|popup|modal|"
+                   r"newsletter|subscribe|signup|login|share|social")
+#: Words that change nothing beside these; any other word makes it another name, as in with-sidebar or related-work.
+BESIDE = frozenset("site page main global top bottom left right primary secondary list bar box area wrapper container block section "
+                   "inner post posts links items item body text".split())
 MAIN = frozenset({"article", "main"})
 #: A template needs this many pages, and its tokens this share of them.
 LEAST_PAGES, SHARE = 4, 0.5
 
 
 class Block(NamedTuple):
-    """A run of text between block elements: the path it stands in, whether in an aside or in the article."""
+    """A run of text between block elements: the path it stands in, whether in an aside or in the article.
+
+    main is 2 in an article, 1 in an article in an element that is only named like an aside, else 0.
+    """
 
     path: str
-    aside: bool
-    main: bool
+    aside: int
+    main: int
     text: str
 
 
 def blocks_of(page: str) -> Iterator[Block]:
     """Text blocks of a page in order, character references decoded and white space turned into single spaces."""
-    open_elements: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    open_elements: list[tuple[str, str, int, int]] = [("", "", 0, 0)]
     parts: list[str] = []
     at, place = 0, open_elements[0]
 
@@ -88,18 +94,35 @@ def blocks_of(page: str) -> Iterator[Block]:
             if name in ("p", "li", "tr", "td", "dt", "dd", "option") and open_elements[-1][0] == name:
                 open_elements.pop()  # these end where the next one begins
             _, path, aside, main = open_elements[-1]
-            aside = aside or _is_aside(name, found[3]) or (name == "header" and not main)
-            open_elements.append((name, f"{path}/{name}", aside, main or name in MAIN and not aside))
+            own = _is_aside(name, found[3]) or (not main and _is_header(name, found[3]))
+            if name in MAIN and not own and not main and aside < 2:
+                aside, main = 0, 2 - aside
+            open_elements.append((name, f"{path}/{name}", max(aside, own), main))
         place = open_elements[-1]
     yield from finished()
 
 
-def _is_aside(name: str, attributes: str) -> bool:
+def _names(attributes: str) -> list[str]:
+    return [name for value in ATTRIBUTE.findall(attributes) for name in value.strip("\"'").lower().split()]
+
+
+def _is_header(name: str, attributes: str) -> int:
+    """1 for the head of a page; that of an article holds its headline."""
+    return int(name == "header" or name not in MAIN and not {"header", "site-header"}.isdisjoint(_names(attributes)))
+
+
+def _is_aside(name: str, attributes: str) -> int:
+    """2 for an element of other text, 1 for one that only its name puts beside the main text, else 0."""
     if name in ASIDE:
-        return True
+        return 2
     if name in ("html", "body") or name in MAIN and not re.search("comment", attributes, re.I):
-        return False
-    return any(ASIDE_NAME.search(value.strip("\"'")) for value in ATTRIBUTE.findall(attributes))
+        return 0
+    found = 0
+    for own in _names(attributes):
+        words = [w for w in re.split("[_-]+", own) if w and not w.isdigit() and w not in BESIDE]
+        if words and all(OTHER.fullmatch(w) or PLACE.fullmatch(w) for w in words):
+            found = max(found, 2 if any(OTHER.fullmatch(w) for w in words) else 1)
+    return found
 
 
 def _token(*parts: str) -> int:
@@ -155,8 +178,8 @@ def deduce_templates(pages: DataFrame, least_pages: int = LEAST_PAGES, share: fl
 def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
     """The text in the slots of a page's article; of all slots outside asides, if it marks no article."""
     blocks = [b for b in blocks_of(page or "") if not b.aside]
-    main = [b.text for b in blocks if b.main]
-    return " ".join(main or [b.text for b in blocks if _token("text", b.path, b.text) not in template])
+    best = max((b.main for b in blocks), default=0)
+    return " ".join(b.text for b in blocks if b.main == best and (best or _token("text", b.path, b.text) not in template))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

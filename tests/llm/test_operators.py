@@ -221,6 +221,18 @@ def test_text_behind_a_script_stays(script):
     assert html_text.main_text(page) == "one two"
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<div class='content with-sidebar'><article>a</article></div>", "a"),
+    ("<div class='sidebar'><article>a<div class='comment-list'>b</div></article></div><p>c</p>", "a"),
+    ("<div class='sidebar'><article>b</article></div><main>a</main>", "a"),
+    ("<div class='article-header'><h1>a</h1></div><section id='related-work'>b</section>", "a b"),
+    ("<article><div class='header'><h1>a</h1></div>b</article><div class='comments'><article>c</article></div>", "a b"),
+    ("<div class='site-footer'>b</div><div id='main-nav'>c</div><div class='Related-Posts'>d</div><p>a</p>", "a"),
+])
+def test_names_of_asides(page, text):
+    assert html_text.main_text(page) == text
+
+
 def test_empty_tables(spark, vocabulary):
     docs = spark.createDataFrame([], DOCS)
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
