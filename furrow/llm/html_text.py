@@ -1,10 +1,11 @@
 """Main text of web pages, by deducing the template that the pages of a host share.
 
-Tokens of a page are its elements by their path and its text blocks by path and wording.  Tokens that occur equally
-often on every page of a host have the same occurrence vector and form an equivalence class.  A class that most pages
-share, and that holds the element it stands in, belongs to the template; what is left between template tokens are slots,
-filled anew on each page.  The names of elements tell what a slot is for: menus, adverts or comments are filled anew
-too, so slots in such elements are left out, and the article's slots are kept.
+Tokens of a page are its elements, by their path and classes, and its text blocks, by path and wording.  Tokens that occur
+on the same pages of a host have the same occurrence vector and form an equivalence class.  Wording that most pages share,
+and that stands in an element of its own class, belongs to the template; what is left between template tokens are slots,
+filled anew on each page.  Pages with the same main text count once, so copies of an article don't become template.  The
+names of elements tell what a slot is for: menus, adverts or comments are filled anew too, so slots in such elements are
+left out, and the article's slots are kept.
 """
 
 from __future__ import annotations
@@ -19,10 +20,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from furrow.session import stored
+
 #: A comment, a declaration, an element's start or end, or text; unfinished markup runs to the end.
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?].*?(?:>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)"
                     r"|[^<]+|<", re.S)
 ATTRIBUTE = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+CLASSES = re.compile(r"""(?<![\w-])class\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 #: Elements whose content is text of another kind, up to their end.
 RAW = frozenset({"script", "style", "noscript", "template", "textarea", "iframe", "svg", "title"})
 RAW_END = {name: re.compile(rf"</{name}(?![^\s/>])[^>]*(?:>|\Z)", re.I) for name in RAW}
@@ -48,18 +52,20 @@ LEAST_PAGES, SHARE = 4, 0.5
 class Block(NamedTuple):
     """A run of text between block elements: the path it stands in, whether in an aside or in the article.
 
-    main is 2 in an article, 1 in an article in an element that is only named like an aside, else 0.
+    frame holds the elements of the path with their classes.  main is 2 in an article, 1 in an article in an element that is only
+    named like an aside, else 0.
     """
 
     path: str
     aside: int
     main: int
+    frame: tuple[str, ...]
     text: str
 
 
 def blocks_of(page: str) -> Iterator[Block]:
     """Text blocks of a page in order, character references decoded and white space turned into single spaces."""
-    open_elements: list[tuple[str, str, int, int]] = [("", "", 0, 0)]
+    open_elements: list[tuple[str, str, int, int, tuple[str, ...]]] = [("", "", 0, 0, ())]
     parts: list[str] = []
     at, place = 0, open_elements[0]
 
@@ -67,7 +73,7 @@ def blocks_of(page: str) -> Iterator[Block]:
         text = " ".join("".join(parts).split())
         parts.clear()
         if text:
-            yield Block(place[1], place[2], place[3], text)
+            yield Block(*place[1:], text)
 
     while found := MARKUP.match(page, at):
         at, name = found.end(), (found[2] or "").lower()
@@ -93,15 +99,22 @@ def blocks_of(page: str) -> Iterator[Block]:
         elif name not in VOID:
             if name in ("p", "li", "tr", "td", "dt", "dd", "option") and open_elements[-1][0] == name:
                 open_elements.pop()  # these end where the next one begins
-            _, path, aside, main = open_elements[-1]
+            _, path, aside, main, frame = open_elements[-1]
             own = _is_aside(name, found[3]) or (not main and _is_header(name, found[3]))
             if name in MAIN and not own and not main and aside < 2:
                 aside, main = 0, 2 - aside
-            open_elements.append((name, f"{path}/{name}", max(aside, own), main))
+            open_elements.append((name, f"{path}/{name}", max(aside, own), main, (*frame, _element(name, found[3]))))
         place = open_elements[-1]
     yield from finished()
 
 
+def _element(name: str, attributes: str) -> str:
+    """An element with its classes, without those that hold a number, as it may be the page's own."""
+    found = CLASSES.search(attributes) if attributes else None
+    classes = found[1].strip("\"'").split() if found else []
+    return " ".join([name, *sorted(c for c in classes if not re.search(r"\d", c))])
+
+
 def _names(attributes: str) -> list[str]:
     return [name for value in ATTRIBUTE.findall(attributes) for name in value.strip("\"'").lower().split()]
 
@@ -129,57 +142,89 @@ def _token(*parts: str) -> int:
     return xxhash.xxh3_64_intdigest("\0".join(parts).encode("utf-8", "replace")) >> 1
 
 
-def page_tokens(page: str) -> dict[int, tuple[int, int, bool]]:
-    """Each token of a page with the token of the element it stands in, its number, and whether it is text."""
-    out: dict[int, tuple[int, int, bool]] = {}
-    for block in blocks_of(page):
-        path, inner = block.path, _token("text", block.path, block.text)
-        holder = _token("element", path)
-        out[inner] = (holder, out.get(inner, (0, 0, True))[1] + 1, True)
-        while path:
-            path, own = path.rpartition("/")[0], holder
-            holder = _token("element", path)
-            out[own] = (holder, out.get(own, (0, 0, False))[1] + 1, False)
+#: The token of the page itself, which holds all others.
+PAGE = _token("element")
+
+
+def page_tokens(blocks: list[Block]) -> dict[int, tuple[int, bool]]:
+    """Each token of a page with the token of the element it stands in, and whether it is text."""
+    out = {PAGE: (0, False)}
+    for block in blocks:
+        holder = PAGE
+        for depth in range(len(block.frame)):
+            own = _token("element", *block.frame[:depth + 1])
+            out[own], holder = (holder, False), own
+        out[_token("text", block.path, block.text)] = (holder, True)
     return out
 
 
+def template_of(tokens: list[dict]) -> list[int]:
+    """The wording among a host's common tokens that stands, at any depth, in an element with the same vector."""
+    elements = {t["token"]: (t["holder"], t["vector"]) for t in tokens if not t["text"]}
+    out = set()
+    for t in tokens:
+        holder = t["holder"] if t["text"] else None
+        while holder in elements:
+            holder, vector = elements[holder]
+            if vector == t["vector"]:
+                out.add(t["token"])
+                break
+    return sorted(out)
+
+
 def deduce_templates(pages: DataFrame, least_pages: int = LEAST_PAGES, share: float = SHARE) -> DataFrame:
     """One row per host that has a template: host, and template, the tokens of the wording that its pages repeat.
 
-    pages has columns host, page (any identity) and html.  Occurrence vectors are compared by a checksum that adds up
-    page by page, so a host with very many pages is never gathered.
+    pages has columns host and html.  Occurrence vectors are compared by a checksum that adds up page by page, so only
+    the tokens that most pages share are gathered for a host, about as many as a page has.
     """
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen: dict[tuple[str, int], list] = {}
-            for host, page, source in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                for token, (holder, count, text) in page_tokens(source or "").items():
-                    own = seen.setdefault((host, token), [holder, 0, 0, text])
-                    own[1] ^= _token(str(page), str(count))
-                    own[2] += 1
-            rows = [(host, token, *own) for (host, token), own in seen.items()]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)] if rows else [pa.array([], f.type) for f in schema],
-                                             schema=schema)
-
-    schema = pa.schema([("host", pa.string()), ("token", pa.int64()), ("holder", pa.int64()), ("vector", pa.int64()),
-                        ("pages", pa.int64()), ("text", pa.bool_())])
-    sizes = pages.groupBy("host").agg(F.count("*").alias("all_pages"))
-    common = (pages.select("host", "page", "html")
-              .mapInArrow(tokens, "host string, token long, holder long, vector long, pages long, text boolean")
-              .groupBy("host", "token", "holder", "text").agg(F.bit_xor("vector").alias("vector"), F.sum("pages").alias("pages"))
-              .where(F.col("pages") >= least_pages).join(sizes, "host").where(F.col("pages") > share * F.col("all_pages")))
-    # A class is valid where it nests: the element around its tokens is common to at least the same pages.
-    around = common.where(~F.col("text")).select("host", F.col("token").alias("holder"), F.col("pages").alias("around"))
-    nested = common.where("text").join(around, ["host", "holder"]).where("around >= pages")
-    classes = nested.groupBy("host", "vector").agg(F.collect_set("token").alias("tokens"))
-    return classes.groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template"))
+            bodies, ends, flat = [], [0], []
+            for source in batch.column("html").to_pylist():
+                blocks = list(blocks_of(source or ""))
+                bodies.append(_token("body", _main_text(blocks)))
+                flat += [(token, *rest) for token, rest in page_tokens(blocks).items()]
+                ends.append(len(flat))
+            columns = [pa.array(c, t) for c, t in zip(zip(*flat), (pa.int64(), pa.int64(), pa.bool_()))] if flat else []
+            if columns:
+                found = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, ["token", "holder", "text"]))
+                yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(bodies, pa.int64()), found], ["host", "body", "tokens"])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [template_of(own) for own in batch.column("tokens").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(found, pa.list_(pa.int64()))], ["host", "template"])
+
+    counts = stored(pages.select("host", "html")
+                    .mapInArrow(tokens, "host string, body long, tokens array<struct<token: long, holder: long, text: boolean>>")
+                    .dropDuplicates(["host", "body"]).select("host", "body", F.inline("tokens"))
+                    .groupBy("host", "token", "holder", "text")
+                    .agg(F.bit_xor(F.xxhash64("body")).alias("vector"), F.count("*").alias("pages"))
+                    .where(F.col("pages") >= least_pages))
+    sizes = counts.where(F.col("token") == PAGE).select("host", F.col("pages").alias("all_pages"))
+    return (counts.join(sizes, "host").where(F.col("pages") > share * F.col("all_pages"))
+            .groupBy("host").agg(F.collect_list(F.struct("token", "holder", "text", "vector")).alias("tokens"))
+            .mapInArrow(choose, "host string, template array<long>"))
+
+
+def _is_slot(block: Block, template: frozenset[int]) -> bool:
+    """Whether a block is the page's own.  An article's plain headlines and paragraphs are, even if others repeat them."""
+    if not template or _token("text", block.path, block.text) not in template:
+        return True
+    inside = next((i for i, e in enumerate(block.frame) if e.split()[0] in MAIN), len(block.frame)) + 1
+    return block.main > 0 and not any(" " in e for e in block.frame[inside:])
+
+
+def _main_text(blocks: list[Block], template: frozenset[int] = frozenset()) -> str:
+    blocks = [b for b in blocks if not b.aside]
+    best = max((b.main for b in blocks), default=0)
+    return " ".join(b.text for b in blocks if b.main == best and _is_slot(b, template))
 
 
 def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
     """The text in the slots of a page's article; of all slots outside asides, if it marks no article."""
-    blocks = [b for b in blocks_of(page or "") if not b.aside]
-    best = max((b.main for b in blocks), default=0)
-    return " ".join(b.text for b in blocks if b.main == best and (best or _token("text", b.path, b.text) not in template))
+    return _main_text(list(blocks_of(page or "")), template)
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -190,7 +235,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     """
     host = F.lower(F.coalesce(F.regexp_extract(F.col(url_col), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), host.alias("host"), F.col(html_col).alias("html"))
-    templates = deduce_templates(rows.select("host", F.xxhash64("page_id", "url").alias("page"), "html"))
+    templates = deduce_templates(rows.select("host", "html"))
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

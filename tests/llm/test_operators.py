@@ -221,6 +221,18 @@ def test_text_behind_a_script_stays(script):
     assert html_text.main_text(page) == "one two"
 
 
+def test_templates_reach_into_articles_but_spare_copies(spark):
+    notice = "<article><p>Own %d</p><div class='hint'>Read our letter</div></article>"
+    copy = "<div>Site</div><div><p>The same article</p><p>on most pages</p></div>"
+    other = "<div>Site</div><div><p>Another article %d</p></div>"
+    rows = [(i, "http://a.example", notice % i if i < 6 else f"<article><p>Own {i}</p></article>") for i in range(8)]
+    rows += [(10 + i, "http://b.example", copy if i < 8 else other % i) for i in range(13)]
+    found = {r.page_id: r.text for r in html_text.extract_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(found[i] == f"Own {i}" for i in range(8))
+    assert all(found[10 + i] == ("The same article on most pages" if i < 8 else f"Another article {i}") for i in range(13))
+
+
 @pytest.mark.parametrize("page, text", [
     ("<div class='content with-sidebar'><article>a</article></div>", "a"),
     ("<div class='sidebar'><article>a<div class='comment-list'>b</div></article></div><p>c</p>", "a"),
