@@ -72,6 +72,14 @@ def special_day_ingest(spark, root):
     return panel_of(spark, root).special_days
 
 
+def shipment_ingest(spark, root):
+    return panel_of(spark, root).landed_shipments
+
+
+def contract_ingest(spark, root):
+    return panel_of(spark, root).contracts
+
+
 def import_ingest(spark, root):
     return panel_of(spark, root).imports
 

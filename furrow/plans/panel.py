@@ -58,6 +58,22 @@ class Panel:
         return self.written("weather", feeds.weather_ingest(self.tables.read("weather_pages")), "weather_pages",
                             month_of="obs_date")
 
+    def requests(self, table: str, read) -> DataFrame:
+        """The requests of a landed table of pages; those that lack records are also written as a table of their own."""
+        found = self.written(f"{table}-requests", read(self.tables.read(table)), table)
+        self.written(f"{table}-incomplete", feeds.incomplete_requests(found), table)
+        return found
+
+    @cached_property
+    def landed_shipments(self) -> DataFrame:
+        return self.written("shipments", feeds.shipment_ingest(self.requests("shipment_pages", feeds.shipment_requests)),
+                            "shipment_pages", month_of="price_date")
+
+    @cached_property
+    def contracts(self) -> DataFrame:
+        requests = self.requests("contract_pages", feeds.contract_requests)
+        return self.written("contracts", feeds.contract_ingest(feeds.current_pages(requests)), "contract_pages")
+
     @cached_property
     def imports(self) -> DataFrame:
         return feeds.import_ingest(self.tables.read("import_feed"), self.crop_dim)
