@@ -9,6 +9,7 @@ merged by the tokenizer and remembered in the same table.
 from __future__ import annotations
 
 import os
+import unicodedata
 from functools import lru_cache
 
 import numpy as np
@@ -23,17 +24,19 @@ from furrow.llm.words import row_chunks, span_hashes, text_bytes
 #: How byte-level BPE vocabularies of this kind cut a text into pre-tokens.
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Table entries (a power of two); two pre-tokens that meet in one entry displace each other.
-TABLE = 1 << 21
+TABLE = 1 << 20
 #: Remembered token ids; beyond it, the table is emptied down to the whole tokens.
-POOL = 8_000_000
+POOL = 2_000_000
+#: Bytes of a pre-token that the merger still takes; its pattern fails on very long runs of white space.
+LONG = 1000
 
 _SPACE, _LETTER, _DIGIT, _SIGN, _OTHER = range(5)
-#: Classes of single bytes; texts with bytes of class _OTHER are left to the tokenizer.
-_CLASS = np.full(256, _OTHER, np.uint8)
-_CLASS[0x21:0x7F] = _SIGN
-_CLASS[[0x20, 0x09, 0x0A, 0x0D]] = _SPACE
-_CLASS[0x30:0x3A] = _DIGIT
-_CLASS[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = _LETTER
+#: Classes of the ASCII characters; texts with characters of class _OTHER are left to the tokenizer.
+_ASCII = np.full(128, _OTHER, np.uint8)
+_ASCII[0x21:0x7F] = _SIGN
+_ASCII[[0x20, *range(0x09, 0x0E)]] = _SPACE
+_ASCII[0x30:0x3A] = _DIGIT
+_ASCII[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = _LETTER
 
 
 def _letters_of_bytes() -> dict[str, int]:
@@ -43,13 +46,29 @@ def _letters_of_bytes() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+@lru_cache(maxsize=1)
+def _character_classes() -> np.ndarray:
+    """Class of every character; white space beyond ASCII and unassigned characters are _OTHER."""
+    of_category = {"L": _LETTER, "N": _DIGIT, "M": _SIGN, "P": _SIGN, "S": _SIGN}
+    out = np.fromiter((of_category.get(unicodedata.category(chr(c))[0], _OTHER) for c in range(0x110000)), np.uint8, 0x110000)
+    out[:128] = _ASCII
+    return out
+
+
 def _classes(data: np.ndarray) -> np.ndarray:
-    """Class of each byte; Latin letters of two bytes (all of C3 xx but the two signs among them) are letters."""
-    out = _CLASS[data]
-    lead = np.flatnonzero(data[:-1] == 0xC3)
-    follow = data[lead + 1]
-    lead = lead[(follow >= 0x80) & (follow <= 0xBF) & (follow != 0x97) & (follow != 0xB7)]
-    out[lead] = out[lead + 1] = _LETTER
+    """Class of the character that each byte belongs to."""
+    out = np.where(data < 128, _ASCII[data & 127], _OTHER)
+    lead = np.flatnonzero(data >= 0xC0)
+    if len(lead):
+        size = 2 + (data[lead] >= 0xE0) + (data[lead] >= 0xF0)
+        for n in (2, 3, 4):
+            at = lead[size == n]
+            character = (data[at] & (0x7F >> n)).astype(np.int32)
+            for k in range(1, n):
+                character = character << 6 | (data[at + k] & 0x3F)
+            kind = _character_classes()[character]
+            for k in range(n):
+                out[at + k] = kind
     return out
 
 
@@ -83,17 +102,23 @@ def pre_token_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     return start, np.unique(np.searchsorted(offsets, bad, side="right") - 1)
 
 
+def token_bytes(library: Tokenizer) -> dict[bytes, int]:
+    """The bytes that each token of a byte-level vocabulary stands for, with its id."""
+    letters = _letters_of_bytes()
+    return {bytes(map(letters.__getitem__, entry)): i for entry, i in library.get_vocab(with_added_tokens=False).items()}
+
+
 class Encoder:
-    """Encodes text columns; one a worker process."""
+    """Encodes text columns; one a worker process.  With special=False, special tokens inside texts are plain text."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special: bool = True):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.library = Tokenizer.from_file(path)
         self.library.no_truncation()
         self.library.no_padding()
-        self.special = [t.content.encode() for t in self.library.get_added_tokens_decoder().values()]
-        letters = _letters_of_bytes()
-        ranks = {bytes(map(letters.__getitem__, entry)): i
-                 for entry, i in self.library.get_vocab(with_added_tokens=False).items()}
+        self.library.encode_special_tokens = not special
+        self.special = [t.content.encode() for t in self.library.get_added_tokens_decoder().values()] if special else []
+        ranks = token_bytes(self.library)
         self.merger = tiktoken.Encoding("vocabulary", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
         self.whole = self._whole_tokens(ranks)
         self._forget()
@@ -113,7 +138,7 @@ class Encoder:
 
     def _forget(self) -> None:
         keys, ids = self.whole
-        self.keys, self.at, self.size = np.zeros(TABLE, np.uint64), np.zeros(TABLE, np.int64), np.zeros(TABLE, np.int64)
+        self.keys, self.at, self.size = np.zeros(TABLE, np.uint64), np.zeros(TABLE, np.int32), np.zeros(TABLE, np.int32)
         self.pool, self.used = np.zeros(POOL + len(ids), np.uint32), 0
         self._remember(keys, ids, np.ones(len(ids), np.int64))
 
@@ -125,13 +150,11 @@ class Encoder:
         # With repeated slots the last assignment stays, in all three alike.
         self.keys[slot], self.at[slot], self.size[slot] = keys, at, sizes
 
-    def _merge(self, text: str) -> list[int]:
-        return self.merger.encode_ordinary(text)
+    def _whole(self, raw: bytes) -> list[int]:
+        return self.library.encode(raw.decode(), add_special_tokens=False).ids
 
-    def _row(self, raw: bytes) -> np.ndarray:
-        text = raw.decode()
-        special = any(s in raw for s in self.special)
-        return np.array(self.library.encode(text, add_special_tokens=False).ids if special else self._merge(text), np.uint32)
+    def _merge(self, raw: bytes) -> list[int]:
+        return self.merger.encode_ordinary(raw.decode()) if len(raw) <= LONG else self._whole(raw)
 
     def _chunk(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of some rows, one after the other, and the number of each row."""
@@ -147,7 +170,7 @@ class Encoder:
         row = np.searchsorted(start, offsets)
         keys = span_hashes(data, start, end)
         slot = (keys % np.uint64(TABLE)).astype(np.int64)
-        sizes, at = self.size[slot], self.at[slot]
+        sizes, at = self.size[slot].astype(np.int64), self.at[slot].astype(np.int64)
         skip = np.zeros(len(start), bool)
         for r in odd:
             skip[row[r]:row[r + 1]] = True
@@ -156,7 +179,7 @@ class Encoder:
         pool = self.pool
         if len(missing):
             new, first, which = np.unique(keys[missing], return_index=True, return_inverse=True)
-            merged = [self._merge(raw[start[i]:end[i]].decode()) for i in missing[first]]
+            merged = [self._merge(raw[start[i]:end[i]]) for i in missing[first]]
             new_sizes = np.fromiter(map(len, merged), np.int64, len(merged))
             ids = np.fromiter((i for m in merged for i in m), np.uint32, int(new_sizes.sum()))
             sizes[missing] = new_sizes[which]
@@ -172,7 +195,7 @@ class Encoder:
                 self._remember(new, pool[len(self.pool):], new_sizes)
         if len(odd):
             parts, bounds = [], np.concatenate([[0], np.cumsum(counts)])
-            own = {int(r): self._row(raw[offsets[r]:offsets[r + 1]]) for r in odd}
+            own = {int(r): np.array(self._whole(raw[offsets[r]:offsets[r + 1]]), np.uint32) for r in odd}
             for r in range(len(counts)):
                 parts.append(own.get(r, ids[bounds[r]:bounds[r + 1]]))
             ids, counts = np.concatenate(parts), np.array([len(p) for p in parts])
@@ -186,9 +209,9 @@ class Encoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(name: str) -> Encoder:
+def encoder(name: str, special: bool = True) -> Encoder:
     """This worker's encoder of a vocabulary that vocabulary_on_workers has sent."""
-    return Encoder(SparkFiles.get(name))
+    return Encoder(SparkFiles.get(name), special)
 
 
 def vocabulary_on_workers(spark: SparkSession, path: str) -> str:

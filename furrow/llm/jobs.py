@@ -7,14 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.llm import html_text, language, mixing, neighbours, packing, repeats, secrets, text_links, token_counts, vector_links
+from furrow.llm import (alignment, html_text, language, mixing, neighbours, packing, quality, repeats, search, secrets, text_links,
+                        token_counts, vector_links)
 from furrow.session import stored
 from furrow.sources.tables import Tables
 
 
-def vocabulary_path() -> str:
-    """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def vocabulary_path(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary, by default the byte-level BPE one, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def source_mixing(spark: SparkSession, root: str) -> DataFrame:
@@ -69,3 +70,23 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """All documents without the passages of 13 and more words that an earlier document holds, as checksums."""
     return repeats.cut_repeats(Tables(spark, root).documents).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of every document under two tokenizers, aligned, with how usual its token pairs are in the corpus."""
+    aligned = alignment.align(spark, Tables(spark, root).documents, vocabulary_path(), vocabulary_path("piece_bpe_32k.model"))
+    return alignment.alignment_report(aligned)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, learned from two thirds of the labelled ones; the other third is held out."""
+    tables = Tables(spark, root)
+    docs = tables.documents.select("doc_id", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False)).alias("held_out"), "text")
+    labelled = docs.where(~F.col("held_out")).join(tables.labels.select("doc_id", "quality"), "doc_id")
+    return quality.score(docs, quality.train(labelled)).drop("text")
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty documents closest to each benchmark item, to see what the corpus gives away of it."""
+    tables = Tables(spark, root)
+    return search.search(tables.documents, tables.benchmark)

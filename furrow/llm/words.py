@@ -82,11 +82,11 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return out
 
 
-def words_of(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
-    """Split rows into words and hash each; lower folds A-Z first."""
+def words_of(data: np.ndarray, offsets: np.ndarray, lower: bool = False, separator: np.ndarray = SEPARATOR) -> Words:
+    """Split rows into words at the separator bytes and hash each; lower folds A-Z first."""
     if lower:
         data = LOWER[data]
-    inside = ~SEPARATOR[data]
+    inside = ~separator[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[offsets] = True
     before = np.concatenate([[False], inside[:-1]]) if len(data) else inside
