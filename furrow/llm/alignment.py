@@ -63,23 +63,24 @@ def _byte_pool(name: str) -> Pool:
     return Pool({i: b for b, i in token_bytes(encoder(name, False).library).items()})
 
 
-def _tokens(ids: np.ndarray, counts: np.ndarray, pool: Pool) -> pd.DataFrame:
-    """One row per token: its text's row, where it starts and ends in the chunk, and its place among the chunk's tokens."""
-    end = np.cumsum(pool.size[ids])
-    return pd.DataFrame({"row": np.repeat(np.arange(len(counts)), counts), "start": end - pool.size[ids], "end": end,
-                         "place": np.arange(len(ids)), "id": ids.astype(np.int64)})
+def _tokens(size: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
+    """One row per token: its text's row, where it starts in the chunk, and its place among the chunk's tokens."""
+    return pd.DataFrame({"row": np.repeat(np.arange(len(counts)), counts), "start": np.cumsum(size) - size,
+                         "place": np.arange(len(size))})
 
 
-def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-    """All pairs of overlapping tokens of the same text: place_a, place_b and where each ends.
+def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of overlapping tokens of the same text, as their places on both sides.
 
-    Two ranges overlap when one starts inside the other, so looking up both sides' starts finds every pair; those that
-    start together are found twice and kept once.
+    Two ranges overlap when one starts inside the other, so looking up both sides' starts finds every pair; of those that
+    start together, only one side's start is looked up.
     """
-    names = ["row", "place_a", "place_b", "id_a", "id_b", "end_a", "end_b"]
+    together = np.zeros(len(b), bool)
     a_starts = pd.merge_asof(a, b, on="start", by="row", suffixes=("_a", "_b"))
-    b_starts = pd.merge_asof(b[~np.isin(b["start"], a["start"])], a, on="start", by="row", suffixes=("_b", "_a"))
-    return pd.concat([a_starts[names], b_starts[names]]).sort_values(["place_a", "place_b"], ignore_index=True)
+    covering = a_starts["place_b"].to_numpy()
+    together[covering[b["start"].to_numpy()[covering] == a["start"].to_numpy()]] = True
+    b_starts = pd.merge_asof(b[~together], a, on="start", by="row", suffixes=("_b", "_a"))
+    return (np.concatenate([a_starts["place_a"], b_starts["place_a"]]), np.concatenate([covering, b_starts["place_b"]]))
 
 
 @lru_cache(maxsize=1)
@@ -121,10 +122,12 @@ def _chunk(texts: pa.Array, byte_name: str, piece_name: str) -> Iterator[tuple]:
     a_ids, b_ids = a_ids[np.repeat(usable, a_counts)], b_ids[np.repeat(usable, b_counts)]
     a_counts, b_counts = np.where(usable, a_counts, 0), np.where(usable, b_counts, 0)
 
-    pairs = overlaps(_tokens(a_ids, a_counts, pool), _tokens(b_ids, b_counts, pieces))
-    links = pairs[pairs.end_a == pairs.end_b]
-    bounds = np.searchsorted(links.row, np.arange(len(texts) + 1))
-    a_end, b_end, a_link, b_link = (links[n].to_numpy() for n in ("place_a", "place_b", "id_a", "id_b"))
+    a_size, b_size = pool.size[a_ids], pieces.size[b_ids]
+    a_at, b_at = overlaps(_tokens(a_size, a_counts), _tokens(b_size, b_counts))
+    ends = np.cumsum(a_size)[a_at] == np.cumsum(b_size)[b_at]
+    a_end, b_end = np.sort(a_at[ends]), np.sort(b_at[ends])  # links never cross, so both sides stay in step
+    a_link, b_link = a_ids[a_end], b_ids[b_end]
+    bounds = np.searchsorted(a_end, np.append(0, np.cumsum(a_counts)))
     written = _written(a_ids, b_ids, a_end + 1, b_end + 1, max(len(pool.size), len(pieces.size)))
     ends = np.cumsum(a_counts + b_counts).tolist()
     for r, (n_a, n_b, end) in enumerate(zip(a_counts.tolist(), b_counts.tolist(), ends)):
@@ -176,7 +179,7 @@ def alignment_report(aligned: DataFrame, id_col: str = "doc_id") -> DataFrame:
     links = (aligned.select("row", F.explode("links").alias("l")).select("row", "l.a", "l.b")
              .join(small(counts, SENT_PAIRS), ["a", "b"]))
     sums = links.groupBy("row").agg(F.count_if("best").alias("n_best"), F.sum("n").alias("count_sum"))
-    return (aligned.join(sums, "row", "left")
-            .select(id_col, "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"),
+    return (aligned.drop("links").join(sums, "row", "left")
+            .select(id_col, "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"),  # each group ends with one link
                     F.coalesce("n_best", F.lit(0)).alias("n_best"), F.coalesce("count_sum", F.lit(0)).alias("count_sum"),
                     "groups_sha256"))

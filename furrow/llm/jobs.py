@@ -82,8 +82,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document, learned from two thirds of the labelled ones; the other third is held out."""
     tables = Tables(spark, root)
     docs = tables.documents.select("doc_id", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False)).alias("held_out"), "text")
-    labelled = docs.where(~F.col("held_out")).join(tables.labels.select("doc_id", "quality"), "doc_id")
-    return quality.score(docs, quality.train(labelled)).drop("text")
+    return quality.score(docs, quality.train(docs.where(~F.col("held_out")), tables.labels)).drop("text")
 
 
 def benchmark_search(spark: SparkSession, root: str) -> DataFrame:

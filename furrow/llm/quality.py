@@ -15,7 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from furrow.functions.keys import small
 from furrow.llm.words import LOWER, SEPARATOR, ngram_hashes, ngram_starts, row_chunks, span_hashes, text_bytes
+from furrow.session import stored
 
 #: Bins that n-grams are hashed into, and the longest n-gram.
 BINS, LONGEST = 1 << 18, 2
@@ -85,17 +87,20 @@ def learn(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> tup
     return weights[:-1].astype(np.float32), float(weights[-1])
 
 
-def train(docs: DataFrame, sample: int = SAMPLE, text_col: str = "text", label_col: str = "quality") -> tuple[np.ndarray, float]:
-    """Learn from rows with a text and a label of 0 or 1, from about sample texts at most.
+def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, id_col: str = "doc_id", text_col: str = "text",
+          label_col: str = "quality") -> tuple[np.ndarray, float]:
+    """Learn from the documents with a text and a label of 0 or 1, from about sample texts at most.
 
     The sample is taken by a hash of the text, so it is the same on every run; copies with the same label count once.
-    Without labelled rows every text scores one half; with one label only, all scores lean to it.
+    Without labelled documents every text scores one half; with one label only, all scores lean to it.
     """
-    rows = (docs.select(F.col(text_col).cast("string").alias("text"), F.col(label_col).cast("double").alias("label"))
-            .where("text is not null and label in (0, 1)").withColumn("key", F.xxhash64("text")))
-    total = rows.select("key", "label").distinct().count()
-    taken = (rows.where(F.pmod("key", F.lit(1 << 30)) < (1 << 30) * min(1.0, sample / max(total, 1)))
-             .dropDuplicates(["key", "label"]))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label")).where("label in (0, 1)")
+    known = stored(rows.where("text is not null").select("id", F.xxhash64("text").alias("key")).join(marks, "id")
+                   .groupBy("key", "label").agg(F.min("id").alias("id")))
+    share = min(1.0, sample / max(known.count(), 1))
+    chosen = known.where(F.pmod("key", F.lit(1 << 30)) < (1 << 30) * share)
+    taken = rows.join(small(chosen), "id").where(F.xxhash64("text") == F.col("key")).dropDuplicates(["key", "label"])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -21,6 +21,8 @@ from furrow.session import stored
 
 #: Bytes that end a term: ASCII characters other than letters and digits.
 BREAK = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+#: Bytes of text split together.
+CHUNK_BYTES = 1 << 20
 #: Terms of each query worked off in the first step; each later step takes as many as all before it.
 FIRST_TERMS = 4
 #: Documents found and query terms that are sent to every task, at most.
@@ -32,7 +34,7 @@ def _occurrences(rows: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_bytes(batch.column(2))
-            for a, b in row_chunks(offsets):
+            for a, b in row_chunks(offsets, CHUNK_BYTES):
                 words = words_of(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], lower=True, separator=BREAK)
                 size = np.diff(words.bounds)
                 row = np.repeat(np.arange(b - a), size)

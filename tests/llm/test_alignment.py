@@ -4,6 +4,7 @@ import hashlib
 import os
 from collections import Counter
 
+import pandas as pd
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -68,14 +69,14 @@ def test_report_matches_a_plain_walk(spark, files):
 
 
 def test_every_overlap_is_found(spark, files):
-    import pandas as pd
-
     def side(ends):
-        return pd.DataFrame({"row": 0, "start": [0, *ends[:-1]], "end": ends, "place": range(len(ends)), "id": range(len(ends))})
+        return pd.DataFrame({"row": 0, "start": [0, *ends[:-1]], "place": range(len(ends))})
 
-    a, b = side([3, 4, 9, 12]), side([1, 2, 6, 9, 12])
-    expected = [(i, j) for i, x in a.iterrows() for j, y in b.iterrows() if x.start < y.end and y.start < x.end]
-    assert list(alignment.overlaps(a, b)[["place_a", "place_b"]].itertuples(index=False, name=None)) == expected
+    ends_a, ends_b = [3, 4, 9, 12], [1, 2, 6, 9, 12]
+    expected = {(i, j) for i, x in enumerate(ends_a) for j, y in enumerate(ends_b)
+                if ([0] + ends_a)[i] < y and ([0] + ends_b)[j] < x}
+    found = list(zip(*(x.tolist() for x in alignment.overlaps(side(ends_a), side(ends_b)))))
+    assert len(found) == len(expected) and set(found) == expected
 
 
 def test_empty_table(spark, files):
