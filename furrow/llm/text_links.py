@@ -1,4 +1,4 @@
-"""Near-duplicate texts: an exact Jaccard join on word n-grams, led by a matrix of tokens and groups.
+"""Near-duplicate texts: a Jaccard join on word n-grams, led by a matrix of tokens and groups.
 
 The tokens of a document are the hashes of its distinct n-grams; its sketch holds the smallest of them.  Partners have a
 similarity of at least 0.8, so each of the smallest tokens of their union is common with that chance: needed() gives the
@@ -8,8 +8,8 @@ number of sketched tokens that all but some 1 in 10 ** 8 partners share, and for
 2. The others are partitioned into groups: a document joins the first one with the same minimum under any of a few hash
    orders, if their texts are similar enough.
 3. The matrix lists which groups hold which tokens, each group's token union.  A document's overlap with a group's union
-   bounds its overlap with every member, so only groups that hold the needed tokens are opened, and their members' texts
-   compared.
+   bounds its overlap with every member.  So only groups that it reaches through a key of hash minima and that hold the
+   needed tokens are opened, and their members' texts compared.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.llm.components import components
@@ -29,6 +29,8 @@ from furrow.session import stored
 SKETCH, DEEP_SKETCH = 96, 256
 #: Hash orders under which similar documents find a first group.
 ORDERS = 4
+#: Keys through which a document reaches other groups, and the hash minima that each stands for.
+KEYS, KEY_MINIMA = 101, 8
 
 
 def token_sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -112,32 +114,48 @@ def _similar(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFr
             .select("a", "b", "a_text", "b_text").mapInArrow(compare, "a long, b long"))
 
 
-def _opened(sets: DataFrame) -> DataFrame:
+def _meeting_keys(texts: DataFrame, n: int) -> DataFrame:
+    """doc_id and key, KEYS times: each key stands for the minima of the token set under KEY_MINIMA hash orders.
+
+    Two sets share a minimum with the chance of their similarity, so partners miss each other in all keys about once in
+    10 ** 8 cases, while texts that are half alike seldom share any.
+    """
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        orders = mix(np.arange(1, KEYS * KEY_MINIMA + 1, dtype=np.uint64)) | np.uint64(1)
+        place = np.arange(KEYS, dtype=np.uint64)
+        for batch in batches:
+            found = []
+            for tokens in token_sets(batch.column(1), n):
+                least = np.full(len(orders), 2**64 - 1, np.uint64)
+                for at in range(0, len(tokens), 1024):
+                    np.minimum(least, (tokens[at:at + 1024, None] * orders).min(axis=0), out=least)
+                key = place
+                for minima in least.reshape(KEYS, KEY_MINIMA).T:
+                    key = mix(key ^ minima)
+                found.append(key)
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(np.repeat(np.arange(len(found)), KEYS))),
+                                              pa.array(np.concatenate(found).view(np.int64))], ["doc_id", "key"])
+
+    return texts.select("doc_id", "text").mapInArrow(keys, "doc_id long, key long")
+
+
+def _opened(sets: DataFrame, texts: DataFrame, n: int) -> DataFrame:
     """Pairs (a, b) to compare: b in another group, whose token union holds the tokens that a needs.
 
-    sets has doc_id, size, need, low and group.  A group is reached through rare tokens: partners share need tokens, so the
-    rarest of these is among all but the need - 1 most frequent tokens of either; and their sizes differ by a quarter at most,
-    so only groups with members of the same or the next size class answer.  Of two groups, the one with the larger id asks.
+    sets has doc_id, size, need, low and group.  Only documents whose needed tokens occur in other groups look for one, and
+    they reach it through a key that one of its members has, too.  Of two groups, the one with the larger id asks.
     """
-    size_class = F.floor(F.log(1.26, "size"))
-    rows = sets.select("doc_id", "group", "need", size_class.alias("size_class"), F.explode("low").alias("token"))
+    rows = sets.select("doc_id", "group", "need", F.explode("low").alias("token"))
     matrix = stored(rows.select("token", "group").distinct())
-    spread = matrix.groupBy("token").agg(F.count("*").alias("groups"), F.min("group").alias("first")).where("groups > 1")
-    own = Window.partitionBy("doc_id")
-    rarest = own.orderBy("groups", "token").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    shared = stored(rows.join(spread, "token").withColumn("asks", F.col("first") < F.col("group"))
-                    .select("doc_id", "group", "need", "size_class", "token", "asks",
-                            F.count("*").over(own).alias("n"), F.count("*").over(rarest).alias("place"),
-                            F.count_if("asks").over(own).alias("n_asking"), F.count_if("asks").over(rarest).alias("place_asking"))
-                    .where("n >= need"))
-    asking = shared.where("asks and n_asking >= need")
-    answering = shared.where("place <= n - need + 1").select("token", "size_class", F.col("group").alias("other")).distinct()
-    reached = stored(asking.where("place_asking <= n_asking - need + 1")
-                     .select("doc_id", "group", "token", F.explode(F.expr("sequence(size_class - 1, size_class + 1)")).alias("size_class"))
-                     .join(answering, ["token", "size_class"]).where("other < group").select("doc_id", "other").distinct())
+    spread = matrix.groupBy("token").agg(F.count("*").alias("groups")).where("groups > 1").select("token")
+    shared = rows.join(spread, "token").groupBy("doc_id", "group", "need").agg(F.count("*").alias("n")).where("n >= need")
+    keys = stored(_meeting_keys(texts.join(shared.select("doc_id"), "doc_id", "left_semi"), n)
+                  .join(sets.select("doc_id", "group"), "doc_id"))
+    answering = keys.select("key", F.col("group").alias("other")).distinct()
+    reached = stored(keys.join(answering, "key").where("other < group").select("doc_id", "other").distinct())
     # A group of one is its own union; for the others, the tokens are counted before any member is looked at.
     large = sets.groupBy(F.col("group").alias("other")).agg(F.count("*").alias("members")).where("members > 1").select("other")
-    bound = (reached.join(large, "other").join(asking.select("doc_id", "token", "need"), "doc_id")
+    bound = (reached.join(large, "other").join(rows.select("doc_id", "token", "need"), "doc_id")
              .join(matrix.withColumnRenamed("group", "other"), ["token", "other"])
              .groupBy("doc_id", "other", "need").agg(F.count("*").alias("n")).where("n >= need").select("doc_id", "other"))
     opened = reached.join(large, "other", "left_anti").select("doc_id", "other").unionByName(bound)
@@ -170,7 +188,7 @@ def link_texts(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "do
     groups = components(links)
     grouped = stored(sets.join(groups, sets["doc_id"] == groups["node"], "left")
                      .select("doc_id", "size", "need", "low", F.coalesce("component_id", "doc_id").alias("group")))
-    more = stored(_similar(_opened(grouped), texts, n, percent))
+    more = stored(_similar(_opened(grouped, texts, n), texts, n, percent))
 
     same = found.join(copies.withColumnRenamed("doc_id", "b"), "identity").select(F.col("doc_id").alias("a"), "b")
     groups = components(links.unionByName(more).unionByName(same))

@@ -253,3 +253,20 @@ def test_empty_tables(spark, vocabulary):
     assert packing.pack(spark, packing.pieces_of(spark, docs, vocabulary)).count() == 0
     assert vector_links.link_vectors(vectors).count() == neighbours.nearest(vectors, vectors).count() == 0
     assert html_text.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_text_links_among_many_variants_of_one_text(spark):
+    """Variants a little below and above the limit: none of the links may get lost between groups."""
+    rng = random.Random(8)
+    base = [f"word{i}" for i in range(150)]
+    rows = []
+    for i in range(240):
+        words = list(base)
+        for k in range(rng.choice([2, 4, 6, 9, 14])):
+            words[rng.randrange(150)] = f"new{rng.randrange(40)}"
+        rows.append((i, " ".join(words)))
+    sets = {i: {tuple(t.split()[k:k + 5]) for k in range(146)} for i, t in rows}
+    linked = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    expected = components(sets, linked)
+    found = {r.doc_id: r.component_id for r in text_links.link_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == expected and 20 < len(set(expected.values())) < 235
