@@ -38,6 +38,8 @@ BINS = 4096
 SAMPLE = 500
 #: Feature rows handled together.
 ROWS_AT_ONCE = 200
+#: Bytes of text predicted together.
+CHUNK_BYTES = 1 << 20
 UNKNOWN = "und"
 #: Bytes of letters: ASCII letters, and all bytes of other characters.
 LETTER = np.array([b > 127 or chr(b).isalpha() for b in range(256)])
@@ -203,16 +205,17 @@ def _winners(classes: list[str], margins: dict[tuple[str, str], np.ndarray], row
 
 
 def predict(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
-    """The rows of docs with lang_pred and score (0 to 1) added; columns of those names are replaced.
+    """The rows of docs with lang_pred, score (0 to 1) and known added; columns of those names are replaced.
 
     Every byte of the text counts.  The score is how surely the language won its closest pair, whatever the number of
-    languages.  A text that is null, has no letters or is of no learned language gets ``und`` and score 0, as do all
-    texts under a model without languages.
+    languages.  A text that is null or has no letters gets ``und`` and score 0, as do all texts under a model without
+    languages.  known tells whether the text is of a learned language at all; if not, lang_pred is the nearest one.
     """
     weights = np.array([m.weights for m in model.machines]).reshape(len(model.machines), BINS).T.astype(np.float32)
-    schema = docs.drop("lang_pred", "score").withColumns({"lang_pred": F.lit("").cast("string"), "score": F.lit(0.0)}).schema
+    added = ("lang_pred", "score", "known")
+    schema = docs.drop(*added).withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0), "known": F.lit(True)}).schema
 
-    def chunk(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def chunk(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         rows = len(offsets) - 1
         bins, sizes = trigram_bins(np.append(data, [0, 0]).astype(np.uint8)), np.maximum(np.diff(offsets) - 2, 0)
         inside = np.flatnonzero(sizes)
@@ -239,21 +242,20 @@ def predict(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
         for p in model.profiles:
             # Few trigrams prove little, so a short text may lie further below.
             known |= sums(np.where(of_letters, p.weights[bins], 0)) >= number * p.least - 3 * p.spread * np.sqrt(number)
-        best[~known], score[~known] = UNKNOWN, 0
-        return best, score
+        return best, score, known
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             text = batch.column(text_col)
             letters = pc.fill_null(pc.match_substring_regex(text, r"\p{L}"), False).to_numpy(zero_copy_only=False)
-            langs, scores = np.full(len(text), UNKNOWN, object), np.zeros(len(text))
+            langs, scores, known = np.full(len(text), UNKNOWN, object), np.zeros(len(text)), np.zeros(len(text), bool)
             data, offsets = text_bytes(text)
             if model.families:
-                for a, b in row_chunks(offsets):
-                    langs[a:b], scores[a:b] = chunk(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
+                for a, b in row_chunks(offsets, CHUNK_BYTES):
+                    langs[a:b], scores[a:b], known[a:b] = chunk(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
             langs[~letters], scores[~letters] = UNKNOWN, 0
-            kept = [batch.column(n) for n in batch.schema.names if n not in ("lang_pred", "score")]
-            yield pa.RecordBatch.from_arrays([*kept, pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
-                                             schema.names)
+            kept = [batch.column(n) for n in batch.schema.names if n not in added]
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(langs, pa.string()), pa.array(scores, pa.float64()),
+                                              pa.array(known & letters)], schema.names)
 
-    return docs.drop("lang_pred", "score").mapInArrow(label, schema)
+    return docs.drop(*added).mapInArrow(label, schema)

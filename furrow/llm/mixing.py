@@ -59,14 +59,17 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, total: float
                 id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
     """Repeat and drop documents so that each source takes its weight's share of the rows, in random order.
 
-    Returns the columns of docs.  Rows with the same id, even a null one, are drawn alike.  An empty table stays empty.
+    Returns the columns of docs.  Rows with the same id are drawn alike, those without one by their whole content.  An
+    empty table stays empty.
     """
+    hashed = [f.name for f in docs.schema.fields if "map<" not in f.dataType.simpleString()]
+    own = [F.col(id_col), F.when(F.col(id_col).isNull(), F.xxhash64(*hashed))]  # a null leaves a hash as it is
     rates = stored(repetition_rates(docs, weights, total, source_col)
                    .select(F.col("source").alias("_source"), F.col("rate").alias("_rate")))
     if rates.count() <= FEW_SOURCES:
         rates = F.broadcast(rates)
     drawn = (docs.join(rates, F.col(source_col).eqNullSafe(F.col("_source")))
-             .withColumn("_copies", _draw(F.col("_rate"), seed, F.col(id_col))).where("_copies > 0")
+             .withColumn("_copies", _draw(F.col("_rate"), seed, *own)).where("_copies > 0")
              .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-             .withColumn("_place", F.xxhash64(F.lit(seed + 1), F.col(id_col), F.col("_copy"))))
+             .withColumn("_place", F.xxhash64(F.lit(seed + 1), *own, F.col("_copy"))))
     return drawn.repartition("_place").sortWithinPartitions("_place").select(*docs.columns)

@@ -148,7 +148,9 @@ def test_language_of_held_out_texts(spark, sf_mid):
     held = language.predict(docs.where("doc_id % 2 = 1"), model)
     assert held.where("lang = lang_pred").count() > 0.97 * held.count()
     odd = spark.createDataFrame([(None,), ("",), ("12 !",)], "text string")
-    assert [(r.lang_pred, r.score) for r in language.predict(odd, model).collect()] == [("und", 0.0)] * 3
+    assert [(r.lang_pred, r.score, r.known) for r in language.predict(odd, model).collect()] == [("und", 0.0, False)] * 3
+    strange = language.predict(spark.createDataFrame([("qxzq wqxk zzqx " * 40,)], "text string"), model).first()
+    assert strange.lang_pred in model.families["germanic"] + model.families["romance"] and not strange.known
     assert language.predict(odd, language.train(docs.where("false"))).count() == 3
 
 
@@ -270,3 +272,28 @@ def test_text_links_among_many_variants_of_one_text(spark):
     expected = components(sets, linked)
     found = {r.doc_id: r.component_id for r in text_links.link_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found == expected and 20 < len(set(expected.values())) < 235
+
+
+def test_rows_without_id_are_mixed_one_by_one(spark):
+    docs = spark.createDataFrame([(None, f"text {i}", "a") for i in range(2000)] + [(i, "b", "b") for i in range(2000)],
+                                 "doc_id long, text string, source string")
+    mixed = mixing.mix_sources(docs).where("doc_id is null")
+    assert 1800 < mixed.count() < 2200 and mixed.distinct().count() > 1100
+
+
+def test_pipeline_runs_from_documents_to_sequences(spark, tmp_path):
+    rng = random.Random(6)
+    languages = {lang: ["".join(rng.choices(letters, k=rng.randint(3, 8))) for _ in range(80)]
+                 for lang, letters in (("en", "abcdefghijk"), ("fr", "lmnopqrstuv"))}
+    rows = []
+    for i in range(120):
+        lang = "en" if i % 2 else "fr"
+        rows.append((i, " ".join(rng.choice(languages[lang]) for _ in range(60)), lang, f"s{i % 3}", "own"))
+    rows += [(200 + i, rows[0][1], "fr", "s1", None) for i in range(30)] + [(300, None, None, None, None), (301, "123 456", None, "s1", "x")]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, score string").write.parquet(f"{tmp_path}/documents.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in packed} <= set(range(120)) and len({r.doc_id for r in packed}) > 60
+    assert all(r.offset + r.length <= 2048 for r in packed)
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, "").count() == 0
