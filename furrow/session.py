@@ -20,6 +20,7 @@ CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _LOCK = threading.Lock()
 _SNAPSHOTS: dict[tuple[int, str], tuple] = {}
+_STORED: set[str] = set()
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "furrow",
@@ -82,9 +83,22 @@ def stored(df: DataFrame) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(CLEAN_SHUFFLES, before)
+    with _LOCK:
+        _STORED.add(path.rsplit("/", 1)[1])
     return spark.read.schema(df.schema).parquet(path)
 
 
+def removed(df: DataFrame) -> None:
+    """Delete the files of a table that ``stored`` returned, once nothing reads it any more; others are left alone."""
+    spark = df.sparkSession
+    with _LOCK:
+        names = {file.split("/")[-2] for file in df.inputFiles()} & _STORED
+        _STORED.difference_update(names)
+    for name in names:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{work_dir(spark)}/{name}")
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def _fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Identity of a set of inputs: path, size and modification time of each, read from the file system."""
     jvm = spark.sparkContext._jvm
