@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 
 from furrow.llm import language, mixing, packing, secrets, text_links
 from furrow.llm.jobs import vocabulary_path
-from furrow.session import stored
+from furrow.session import removed, stored
 from furrow.sources.tables import Tables
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or of no known language; fill in missing language labels."""
-    found = language.predict(docs, language.train(docs))
-    return (found.where(F.col("lang_pred") != language.UNKNOWN)
-            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")  # apart from the columns that a prediction adds
+    return (language.predict(rows, language.train(docs)).where("known")
+            .select(*[F.coalesce("row.lang", "lang_pred").alias(c) if c == "lang" else F.col(f"row.{c}") for c in docs.columns]))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,6 +54,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents table, storing the documents after each but the last."""
     docs = Tables(spark, sf_dir).documents
-    for _, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, sf_dir))
+    for i, (_, stage) in enumerate(STAGES[:-1]):
+        kept = stored(stage(spark, docs, sf_dir))
+        if i:
+            removed(docs)  # no later stage reads it
+        docs = kept
     return STAGES[-1][1](spark, docs, sf_dir)
