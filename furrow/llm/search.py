@@ -126,8 +126,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "doc_
     reach = left.groupBy("query").agg(F.max("rest").alias("reach"))
     alive = stored(scores.join(small(kth, SENT_ROWS), "query", "left").join(small(reach, SENT_ROWS), "query", "left")
                    .where("kth is null or score + coalesce(reach, 0) >= kth").select("query", "id", "place", "score"))
-    held = postings.join(small(left.select("term").distinct(), SENT_ROWS), "term", "left_semi") \
-        .join(small(alive.select("place").distinct(), SENT_ROWS), "place", "left_semi")
+    held = postings.join(small(alive.select("place").distinct(), SENT_ROWS), "place", "left_semi")
     late = (alive.select("query", "place").join(held, "place").join(small(left.select("query", "term", "weight"), SENT_ROWS), ["query", "term"])
             .select("query", "id", "place", (F.col("weight") * F.col("part")).alias("score")))
     total = (alive.unionByName(late).groupBy("query", "id", "place").agg(F.sum("score").alias("score")).where("score > 0"))

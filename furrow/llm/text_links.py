@@ -143,16 +143,19 @@ def _opened(sets: DataFrame, texts: DataFrame, n: int) -> DataFrame:
     """Pairs (a, b) to compare: b in another group, whose token union holds the tokens that a needs.
 
     sets has doc_id, size, need, low and group.  Only documents whose needed tokens occur in other groups look for one, and
-    they reach it through a key that one of its members has, too.  Of two groups, the one with the larger id asks.
+    they reach it through a key that one of its members has, too.  Of two groups, the one with fewer members asks, so a large
+    group of near copies doesn't ask once for each of them.
     """
     rows = sets.select("doc_id", "group", "need", F.explode("low").alias("token"))
     matrix = stored(rows.select("token", "group").distinct())
     spread = matrix.groupBy("token").agg(F.count("*").alias("groups")).where("groups > 1").select("token")
     shared = rows.join(spread, "token").groupBy("doc_id", "group", "need").agg(F.count("*").alias("n")).where("n >= need")
+    members = sets.groupBy("group").agg(F.count("*").alias("members"))
     keys = stored(_meeting_keys(texts.join(shared.select("doc_id"), "doc_id", "left_semi"), n)
-                  .join(sets.select("doc_id", "group"), "doc_id"))
-    answering = keys.select("key", F.col("group").alias("other")).distinct()
-    reached = stored(keys.join(answering, "key").where("other < group").select("doc_id", "other").distinct())
+                  .join(sets.select("doc_id", "group"), "doc_id").join(members, "group"))
+    answering = keys.select("key", F.col("group").alias("other"), F.col("members").alias("other_members")).distinct()
+    asks = F.struct("members", "group") < F.struct("other_members", "other")
+    reached = stored(keys.join(answering, "key").where(asks).select("doc_id", "other").distinct())
     # A group of one is its own union; for the others, the tokens are counted before any member is looked at.
     large = sets.groupBy(F.col("group").alias("other")).agg(F.count("*").alias("members")).where("members > 1").select("other")
     bound = (reached.join(large, "other").join(rows.select("doc_id", "token", "need"), "doc_id")
