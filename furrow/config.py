@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Expanding walk-forward folds: six half-years and a final full year, as (start, end) ISO dates.
 DEFAULT_FOLDS: tuple[tuple[str, str], ...] = (
@@ -48,26 +48,17 @@ class PanelConfig:
 
 @dataclass(frozen=True)
 class BoostingConfig:
-    """Boosted-tree settings.
+    """Boosted-tree settings: many small steps, each a tree of few leaves."""
 
-    The full-size model runs learning rate 0.014 with 502 trees of at most 15 leaves and 21 rows per
-    leaf.  MLlib grows depth-limited trees, so 15 leaves become depth 4.  ``full_size()`` gives those
-    settings; the default trades trees for a larger step so that a full seven-fold backtest stays
-    interactive (each tree costs several Spark jobs).
-    """
-
-    max_iter: int = 20
-    step_size: float = 0.2
-    max_depth: int = 4
+    max_iter: int = 502
+    step_size: float = 0.014
+    max_leaves: int = 15
     min_instances_per_node: int = 21
+    penalty: float = 1.0             # L2, on leaf values
     max_bins: int = 64
     subsampling_rate: float = 1.0
+    max_rows: int = 2_000_000        # training rows of one model; a sample of that size beyond
     seed: int = 0
-    extra: dict = field(default_factory=dict)
-
-    @staticmethod
-    def full_size() -> "BoostingConfig":
-        return BoostingConfig(max_iter=502, step_size=0.014)
 
 
 PANEL = PanelConfig()

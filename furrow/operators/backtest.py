@@ -1,9 +1,9 @@
-"""Walk-forward backtests with Spark MLlib.
+"""Walk-forward backtests.
 
-Folds are a small table joined to the feature rows, never a driver-side filter loop over data.  Each
-fold's model is one distributed MLlib fit; fits of different folds are independent, so they are
-submitted concurrently from a small thread pool and Spark schedules their jobs side by side.  The
-out-of-fold predictions of all folds are one DataFrame, written once to the shared work folder.
+Folds are a small table joined to the feature rows, never a driver-side filter loop over data.  The boosted
+models of all folds are fit and scored in one Spark job (see :mod:`furrow.operators.boosting`).  The other
+learners are distributed MLlib fits, submitted side by side.  The out-of-fold predictions of all folds are
+one DataFrame, written once to the shared work folder.
 """
 
 from __future__ import annotations
@@ -13,21 +13,23 @@ import json
 import math
 import threading
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.ml import Estimator, Model, Pipeline
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, IsotonicRegression
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.config import PANEL, BoostingConfig, PanelConfig
 
+from furrow.operators.boosting import fit_and_score
 from furrow.operators.cohorts import ITEM_COHORTS_SQL
 from furrow.operators.features import FEATURE_MATRIX_SQL
 from furrow.functions.keys import small
+from furrow.session import checkpoint
 
 KEY = ("fold", "item", "price_date")
 
@@ -172,23 +174,11 @@ def _continuous(feature_cols) -> list[str]:
     return [c for c in feature_cols if c not in PANEL.categorical]
 
 
-def boosted_pipeline(feature_cols, kind: str, cfg: BoostingConfig, n_items: int, label: str,
-                     seed: int | None = None) -> Pipeline:
-    """Impute (medians learned on the training rows), assemble and fit boosted trees."""
-    cont = _continuous(feature_cols)
-    imputed = [f"{c}__i" for c in cont]
-    imp = MedianImputer(cont, imputed)
-    cats = [c for c in feature_cols if c in PANEL.categorical]
-    vec = VectorAssembler(inputCols=imputed + cats, outputCol="features", handleInvalid="keep")
-    common = dict(featuresCol="features", labelCol=label, maxIter=cfg.max_iter, stepSize=cfg.step_size,
-                  maxDepth=cfg.max_depth, minInstancesPerNode=cfg.min_instances_per_node,
-                  maxBins=max(cfg.max_bins, n_items + 2), subsamplingRate=cfg.subsampling_rate,
-                  seed=cfg.seed if seed is None else seed)
-    if kind == "classifier":
-        est = GBTClassifier(**common)
-    else:
-        est = GBTRegressor(lossType="absolute", **common)
-    return Pipeline(stages=[imp, vec, est])
+def boosted(train: DataFrame, others: DataFrame, feature_cols, classifier: bool, cfg: BoostingConfig,
+            model=("fold",), categorical=PANEL.categorical) -> DataFrame:
+    """``others`` with ``prediction`` added, by one boosted model per group of ``model`` columns, fit on ``train``."""
+    rows = train.withColumn("_role", F.lit(True)).unionByName(others.withColumn("_role", F.lit(False)), allowMissingColumns=True)
+    return fit_and_score(rows, model, feature_cols, categorical, "label", F.col("_role"), classifier, cfg).drop("_role")
 
 
 def forest_pipeline(feature_cols, n_items: int, label: str = "label", seed: int = 0, trees: int = 100) -> Pipeline:
@@ -275,21 +265,20 @@ def walk_forward(features: DataFrame, active_items: DataFrame, n_items: int, kin
     frame = model_frame(features, feature_cols, n_items).withColumn(
         label, F.col("up").cast("double") if kind == "classifier" else F.col("y"))
     train, test = split_rows(frame, active_items, config)
-    folds = _fold_names(test)
-    if not folds:
-        raise ValueError("no fold has test rows")
+    if pipeline_factory is None:
+        preds = boosted(train, test, feature_cols, kind == "classifier", cfg if seed is None else replace(cfg, seed=seed))
+    else:
+        folds = _fold_names(test)
+        if not folds:
+            raise ValueError("no fold has test rows")
 
-    def fit_fold(fold: str) -> DataFrame:
-        if pipeline_factory is not None:
-            pipe = pipeline_factory(feature_cols, label)
-        else:
-            pipe = boosted_pipeline(feature_cols, kind, cfg, n_items, label, seed)
-        model = fit(pipe, train.filter(F.col("fold") == fold))
-        return model.transform(test.filter(F.col("fold") == fold))
+        def fit_fold(fold: str) -> DataFrame:
+            model = fit(pipeline_factory(feature_cols, label), train.filter(F.col("fold") == fold))
+            return model.transform(test.filter(F.col("fold") == fold))
 
-    preds = _union(run_folds(fit_fold, folds))
+        preds = _union(run_folds(fit_fold, folds))
     if kind == "classifier":
-        p = vector_to_array("probability")[1]
+        p = F.col("prediction") if pipeline_factory is None else vector_to_array("probability")[1]
         return preds.select(
             "fold", "item", "price_date", "price_kg_avg", "future_price", "up", p.alias("prob_up")
         ).withColumns({"confidence": F.abs(F.col("prob_up") - 0.5),
@@ -314,19 +303,18 @@ def calibrated_walk_forward(features: DataFrame, active_items: DataFrame, n_item
     cols = list(config.features)
     frame = model_frame(features, cols, n_items).withColumn("label", F.col("up").cast("double"))
     train, test = split_rows(frame, active_items, config)
-    folds = _fold_names(test)
     day = F.unix_date("price_date").cast("double")
+    cut = train.groupBy("fold").agg(F.percentile(day, F.lit(holdout_quantile)).alias("_cut"))
+    dated = train.join(F.broadcast(cut), "fold")
+    held = dated.where(day > F.col("_cut")).drop("_cut")
+    raw = checkpoint(boosted(dated.where(day <= F.col("_cut")).drop("_cut"),
+                             held.withColumn("held", F.lit(True)).unionByName(test.withColumn("held", F.lit(False))), cols, True, cfg)
+                     .select("fold", "item", "price_date", "up", "label", "held", F.col("prediction").alias("raw_prob")))
+    folds = _fold_names(raw.where("not held"))
 
     def fit_fold(fold: str) -> DataFrame:
-        tr = train.filter(F.col("fold") == fold).withColumn("_d", day)
-        cut = tr.agg(F.percentile("_d", F.lit(holdout_quantile)).alias("_cut"))
-        tr = tr.crossJoin(F.broadcast(cut))
-        core, cal = tr.filter(F.col("_d") <= F.col("_cut")), tr.filter(F.col("_d") > F.col("_cut"))
-        model = fit(boosted_pipeline(cols, "classifier", cfg, n_items, "label"), core)
-        raw = vector_to_array("probability")[1]
-        cal_p = model.transform(cal).select(raw.alias("raw_prob"), "label")
-        test_p = model.transform(test.filter(F.col("fold") == fold)).select(
-            "fold", "item", "price_date", "up", raw.alias("raw_prob"))
+        own = raw.where(F.col("fold") == fold)
+        cal_p, test_p = own.where("held").select("raw_prob", "label"), own.where("not held").drop("held", "label")
         vec = VectorAssembler(inputCols=["raw_prob"], outputCol="_f")
         if method == "isotonic":
             iso = fit(IsotonicRegression(featuresCol="_f", labelCol="label", predictionCol="_c"), vec.transform(cal_p))
@@ -399,7 +387,5 @@ def model_version(spec: str, train_end, train_rows: int) -> str:
 
 
 def boosting_params(cfg: BoostingConfig) -> dict:
-    d = asdict(cfg)
-    d.pop("extra", None)
-    return d
+    return asdict(cfg)
 

@@ -378,15 +378,15 @@ def macro_mape(reg: DataFrame) -> DataFrame:
 
 
 def tuning_search(features: DataFrame, active_items: DataFrame, n_items: int, base: BoostingConfig = BoostingConfig(),
-                  candidates: int = 8, early: int = 3, confirm: int = 5, seed: int = 0,
+                  candidates: int = 60, early: int = 3, confirm: int = 5, seed: int = 0,
                   config: PanelConfig = PANEL) -> DataFrame:
     """Random search of boosting settings on the first ``early`` folds by macro MAPE; the best ``confirm``
     settings are re-scored on the later folds.  Settings are drawn from a seeded generator."""
     rng = random.Random(seed)
     grid = []
     for i in range(candidates):
-        grid.append((i, replace(base, max_iter=rng.choice([10, 20, 40]), step_size=rng.choice([0.05, 0.1, 0.2]),
-                                max_depth=rng.choice([3, 4, 5]), min_instances_per_node=rng.choice([10, 21, 50]))))
+        grid.append((i, replace(base, max_iter=rng.randint(100, 1000), step_size=round(10 ** rng.uniform(-2.3, -0.7), 4),
+                                max_leaves=rng.randint(7, 63), min_instances_per_node=rng.randint(10, 100))))
     early_cfg = replace(config, folds=config.folds[:early])
     late_cfg = replace(config, folds=config.folds[early:])
 
@@ -399,9 +399,9 @@ def tuning_search(features: DataFrame, active_items: DataFrame, n_items: int, ba
     best = sorted(rows, key=lambda r: (r[2], r[0]))[:confirm]
     late = dict(zip([b[0] for b in best], backtest.run_folds(lambda b: score(b[1], late_cfg), best))) \
         if late_cfg.folds else {}
-    out = [(i, c.max_iter, c.step_size, c.max_depth, c.min_instances_per_node, m, late.get(i),
+    out = [(i, c.max_iter, c.step_size, c.max_leaves, c.min_instances_per_node, m, late.get(i),
             [b[0] for b in best].index(i) + 1 if i in late else None) for i, c, m in rows]
-    schema = ("candidate int, max_iter int, step_size double, max_depth int, min_instances_per_node int, "
+    schema = ("candidate int, max_iter int, step_size double, max_leaves int, min_instances_per_node int, "
               "early_macro_mape double, late_macro_mape double, early_rank int")
     return features.sparkSession.createDataFrame(out, schema)
 
@@ -437,21 +437,13 @@ def permutation_importance(features: DataFrame, active_items: DataFrame, n_items
     cols = list(config.features)
     frame = backtest.model_frame(features, cols, n_items).withColumn("label", F.col("y"))
     train, test = backtest.split_rows(frame, active_items, config)
-    folds = backtest._fold_names(test)
-
-    def fit(fold):
-        return backtest.fit(backtest.boosted_pipeline(cols, "regressor", cfg, n_items, "label"),
-                            train.filter(F.col("fold") == fold))
-
-    models = dict(zip(folds, backtest.run_folds(fit, folds)))
     # Every variant (unshuffled, and each feature shuffled) in one table, written once; each fold's
     # model then scores all variants of its rows in a single pass.
     test = checkpoint(test)
     base_rows = test.withColumns({"feature": F.lit("__base__"), "rep": F.lit(0)})
     allv = checkpoint(base_rows.unionByName(_permute_each(test, cols, seed, blocks, repeats))
                       .repartition("fold", "feature"))
-    scored = backtest._union([models[f].transform(allv.filter(F.col("fold") == f))
-                              .select("feature", "rep", "y", "prediction") for f in folds])
+    scored = backtest.boosted(train, allv, cols, False, cfg).select("feature", "rep", "y", "prediction")
     maes = scored.groupBy("feature", "rep").agg(F.avg(F.abs(F.col("prediction") - F.col("y"))).alias("mae"))
     base = maes.filter(F.col("feature") == "__base__").select(F.col("mae").alias("base_mae"))
     rises = maes.filter(F.col("feature") != "__base__").crossJoin(F.broadcast(base)) \

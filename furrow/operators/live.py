@@ -443,8 +443,7 @@ def daily_signal(features_all: DataFrame, active_items: DataFrame, crop_dim: Dat
                  as_of=None, cfg=None, config=None, storable_days: int = 10) -> DataFrame:
     """Retrain on every labelled row before ``as_of`` (no embargo) and signal the active items on it.
 
-    ``as_of`` defaults to the latest feature date.  One pooled classifier is fit, in one distributed
-    MLlib job, on all labelled rows dated before ``as_of``; it scores the active items' rows dated
+    ``as_of`` defaults to the latest feature date.  One pooled classifier is fit on all labelled rows dated before ``as_of``; it scores the active items' rows dated
     ``as_of``.  hold: a confident rise; sell: a confident non-rise; abstain: not confident.  Every row
     carries the lineage of its model: spec id, model id, last training date and training row count.
     """
@@ -467,12 +466,10 @@ def daily_signal(features_all: DataFrame, active_items: DataFrame, crop_dim: Dat
         raise ValueError("no labelled rows before the signal date")
     spec = backtest.spec_version(backtest.boosting_params(cfg), cfg.seed, cols, config.horizon)
     model_id = backtest.model_version(spec, stats["train_end"], stats["train_rows"])
-    model = backtest.fit(backtest.boosted_pipeline(cols, "classifier", cfg, n_items, "label"), train)
-    from pyspark.ml.functions import vector_to_array
-    p = vector_to_array("probability")[1]
+    scored = backtest.boosted(train, score.withColumn("label", F.lit(None).cast("double")), cols, True, cfg, model=("as_of",))
     shelf = small(crop_dim.select(F.col("item_name").alias("item"),
                                         F.coalesce("shelf_life_days", F.lit(0)).cast("bigint").alias("storage_days")))
-    preds = model.transform(score).select("item", "price_date", "price_kg_avg", p.alias("prob_up")) \
+    preds = scored.select("item", "price_date", "price_kg_avg", F.col("prediction").alias("prob_up")) \
         .join(shelf, "item", "left").withColumn("storage_days", F.coalesce("storage_days", F.lit(0)).cast("bigint"))
     conf = F.abs(F.col("prob_up") - 0.5)
     t = F.lit(float(config.threshold))

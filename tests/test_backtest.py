@@ -40,7 +40,7 @@ def test_embargo_boundary(spark):
 def test_planted_signal_is_learned(spark):
     feats = _features(spark)
     active = spark.createDataFrame([("a",), ("b",)], "item string")
-    cfg = BoostingConfig(max_iter=10, step_size=0.3, max_depth=3, min_instances_per_node=5)
+    cfg = BoostingConfig(max_iter=10, step_size=0.3, max_leaves=8, min_instances_per_node=5)
     preds = backtest.walk_forward(feats, active, 2, "classifier", cfg=cfg, config=CONFIG)
     n_test = backtest.fold_assignment(feats, active, CONFIG).filter("role = 'test'").count()
     assert preds.count() == n_test
@@ -54,7 +54,7 @@ def test_planted_signal_is_learned(spark):
 def test_all_missing_feature_in_a_fold_is_imputed(spark):
     feats = _features(spark).withColumn("ret1", F.when(F.col("price_date") >= "2023-01-01", F.col("ret1")))
     active = spark.createDataFrame([("a",)], "item string")
-    cfg = BoostingConfig(max_iter=3, max_depth=2, min_instances_per_node=5)
+    cfg = BoostingConfig(max_iter=3, max_leaves=4, min_instances_per_node=5)
     preds = backtest.walk_forward(feats, active, 2, "regressor", cfg=cfg, config=CONFIG)
     assert preds.count() > 0
 
@@ -64,7 +64,7 @@ def test_daily_signal_lineage_and_rules(spark):
 
     feats = _features(spark).withColumns({
         "dev5": F.lit(None).cast("double"), "days_to_major_holiday": F.lit(3)})
-    cfg = BoostingConfig(max_iter=5, step_size=0.3, max_depth=2, min_instances_per_node=5)
+    cfg = BoostingConfig(max_iter=5, step_size=0.3, max_leaves=4, min_instances_per_node=5)
     config = PanelConfig(features=("ret1", "month", "dayofweek", "item_code"))
     crop = spark.createDataFrame([("a", 30), ("b", None)], "item_name string, shelf_life_days bigint")
     active = spark.createDataFrame([("a",), ("b",)], "item string")
