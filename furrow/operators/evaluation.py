@@ -4,7 +4,7 @@ Inputs are the out-of-fold tables of :mod:`furrow.operators.backtest`: regressio
 ``(fold, item, price_date, y, pred_y)`` and classifier rows ``(fold, item, price_date, up, prob_up, ...)``.
 Every table here is a grouped aggregation over those rows; the model-search jobs (noise floor, tuning,
 permutation importance, ablation, training scope) fit MLlib models per fold through
-:func:`backtest.walk_forward`, or solve per-group least squares from aggregated normal equations.
+:func:`backtest.walk_forward`.
 """
 
 from __future__ import annotations
@@ -12,8 +12,6 @@ from __future__ import annotations
 import random
 from dataclasses import replace
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -488,77 +486,3 @@ def feature_ablation(features: DataFrame, extras: list[DataFrame], active_items:
     return allm.filter("group != 'base'").join(base, "item").select(
         "group", "item", "mape_base", F.col("mape_model").alias("mape_with"),
         (F.col("mape_model") - F.col("mape_base")).alias("delta"))
-
-
-# ------------------------------------------------------------------ training scope (per-group least squares)
-LINEAR_FEATURES = ("ret1", "ret2", "ret3", "ret5", "ret10", "ret20", "dev5", "dev20", "dev60",
-                   "vol5", "vol20", "vol60", "doy_sin", "doy_cos")
-
-
-def _gram_aggs(cols) -> list:
-    """Sums of x_i * x_j and x_i * y over rows (with an intercept column 1); all partial aggregates."""
-    xs = ["_one"] + list(cols)
-    aggs = [F.sum(F.col(a) * F.col(b)).alias(f"g_{i}_{j}") for i, a in enumerate(xs) for j, b in enumerate(xs) if j >= i]
-    aggs += [F.sum(F.col(a) * F.col("y")).alias(f"v_{i}") for i, a in enumerate(xs)]
-    aggs.append(F.count(F.lit(1)).alias("n_train"))
-    return aggs
-
-
-def _solver(cols, ridge: float):
-    k = len(cols) + 1
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for _, r in pdf.iterrows():
-            g = np.zeros((k, k))
-            for i in range(k):
-                for j in range(i, k):
-                    g[i, j] = g[j, i] = r[f"g_{i}_{j}"]
-            v = np.array([r[f"v_{i}"] for i in range(k)])
-            reg = ridge * np.eye(k)
-            reg[0, 0] = 0.0
-            beta = np.linalg.solve(g + reg * max(float(r["n_train"]), 1.0), v)
-            out.append([r["fold"], r["scope_key"]] + list(beta))
-        return pd.DataFrame(out, columns=["fold", "scope_key"] + [f"b_{i}" for i in range(k)])
-
-    return solve
-
-
-def training_scope_comparison(features: DataFrame, cohorts: DataFrame, n_items: int,
-                              cfg: BoostingConfig = BoostingConfig(), ridge: float = 1e-3,
-                              config: PanelConfig = PANEL, cols=LINEAR_FEATURES) -> DataFrame:
-    """Pooled, cohort-only and per-item training of one ridge regression per fold, on the same test rows.
-
-    Each scope's fit is a grouped sum of outer products (the normal equations), so a group of any size
-    is reduced map-side to (k+1)^2 numbers before a tiny solve per group.  Test rows are the active
-    cohort's rows of each fold; MAPE and direction accuracy are reported per scope.
-    """
-    active = cohorts.filter("cohort = 'active'").select("item")
-    assign = backtest.fold_assignment(features, active, config)
-    x = features.filter(F.col("y").isNotNull()).select(
-        "item", "price_date", "y", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in cols]
-    ).withColumn("_one", F.lit(1.0))
-    rows = x.join(assign, ["item", "price_date"])
-    scopes = {
-        "pooled": (rows, F.lit("all")),
-        "cohort": (rows.join(small(active), "item", "left_semi"), F.lit("active")),
-        "per_item": (rows, F.col("item")),
-    }
-    k = len(cols) + 1
-    coef_schema = "fold string, scope_key string, " + ", ".join(f"b_{i} double" for i in range(k))
-    results = []
-    for scope, (df, key) in scopes.items():
-        train = df.filter("role = 'train'").withColumn("scope_key", key)
-        gram = train.groupBy("fold", "scope_key").agg(*_gram_aggs(cols))
-        coef = gram.groupBy("fold", "scope_key").applyInPandas(_solver(cols, ridge), coef_schema)
-        test = rows.filter("role = 'test'").withColumn("scope_key", key)
-        pred = sum((F.col(f"b_{i + 1}") * F.col(c) for i, c in enumerate(cols)), F.col("b_0"))
-        scored = test.join(coef, ["fold", "scope_key"], "left").withColumn("pred_y", pred)
-        results.append(scored.select(F.lit(scope).alias("scope"), "fold", "item", "price_date", "y", "pred_y"))
-    allr = backtest._union(results)
-    return allr.groupBy("scope").agg(
-        F.count(F.lit(1)).alias("n"), F.count("pred_y").alias("n_scored"),
-        (100 * F.avg(_ape(F.col("pred_y")))).alias("mape"),
-        (100 * F.avg(_ape(F.lit(0.0)))).alias("mape_naive"),
-        (100 * F.avg(((F.col("pred_y") > 0) == (F.col("y") > 0)).cast("double"))).alias("direction_accuracy"))
-

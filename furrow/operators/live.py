@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from furrow.operators.metrics import with_period
 from furrow.operators.cohorts import ITEM_COHORTS_SQL
-from furrow.operators.mart import DAILY_PRICE_SQL
+from furrow.operators.dims import canonical_items
+from furrow.operators.mart import DAILY_PRICE_SQL, counted_observations
+from furrow.operators.observations import observation_versions
 from furrow.operators.panel import GRADE_DISCOUNT_SQL
 from furrow.functions.keys import small
 
@@ -34,6 +36,17 @@ LEFT JOIN numbered here ON here.item = s.item AND here.price_date = s.price_date
 LEFT JOIN numbered later ON later.item = s.item AND later.rn = here.rn + s.horizon
 """
 
+# Reference SQL (DuckDB dialect): confidence and accuracy per year, at two thresholds.
+SIGNAL_STABILITY_SQL = f"""
+WITH o AS (SELECT year(price_date)::INT AS year, price_date, item, direction_correct, abs(prob_up - 0.5) AS sure
+           FROM ({SIGNAL_OUTCOMES_SQL}) x WHERE actual_up IS NOT NULL)
+SELECT year, t AS threshold, count(DISTINCT price_date)::BIGINT AS days, count(*)::BIGINT AS n,
+       count(*) FILTER (sure >= t)::BIGINT AS n_confident, 100.0 * count(*) FILTER (sure >= t) / count(*) AS coverage,
+       100.0 * avg(direction_correct::INT) FILTER (sure >= t) AS accuracy,
+       count(DISTINCT item) FILTER (sure >= t)::BIGINT AS items
+FROM o, (VALUES (0.2::DOUBLE), (0.3::DOUBLE)) v(t) GROUP BY year, t
+"""
+
 # Reference SQL (DuckDB dialect): newest signals per item, grouped and ranked by confidence.
 LATEST_SIGNALS_SQL = """
 WITH newest AS (SELECT max(price_date) AS d FROM signal_log),
@@ -361,6 +374,39 @@ def signal_outcomes(log: DataFrame, mart: DataFrame) -> DataFrame:
                       ((F.col("prob_up") > 0.5) == actual).alias("direction_correct"))
 
 
+def logged_price_revision(log: DataFrame, obs: DataFrame, crop_dim: DataFrame, daily: DataFrame) -> DataFrame:
+    """The price each signal was based on against today's price of the same day, after late and corrected observations.
+
+    The known price is the daily price over the observation versions that were loaded and not yet replaced when the signal
+    was made, so later loads never change it.  Signals without any price stay.
+    """
+    signals = last_run(log).select("price_date", "item", "predicted_at")
+    days = small(signals.select("price_date").distinct())
+    versions = counted_observations(canonical_items(observation_versions(obs.join(days, "price_date", "left_semi")), crop_dim))
+    known = versions.join(signals, ["price_date", "item"]) \
+        .where((F.col("loaded_at") <= F.col("predicted_at")) & F.coalesce(F.col("known_until") > F.col("predicted_at"), F.lit(True))) \
+        .groupBy("price_date", "item").agg(F.avg("unit_price").alias("known_price"), F.count("*").alias("known_obs"))
+    current = daily.select("price_date", "item", F.col("price_kg_avg").alias("current_price"), F.col("obs_cnt").alias("current_obs"))
+    revision = 100 * (F.col("current_price") / F.nullif("known_price", F.lit(0.0)) - 1)
+    return (signals.join(known, ["price_date", "item"], "left").join(current, ["price_date", "item"], "left")
+            .select("price_date", "item", "predicted_at", "known_price", F.coalesce("known_obs", F.lit(0)).alias("known_obs"),
+                    "current_price", F.coalesce("current_obs", F.lit(0)).alias("current_obs"), revision.alias("revision_pct")))
+
+
+def signal_stability_by_year(outcomes: DataFrame, thresholds=(0.2, 0.3)) -> DataFrame:
+    """Per year and confidence threshold: how often signals were confident, how often those were right, for how many items."""
+    levels = F.explode(F.array(*[F.lit(float(t)) for t in thresholds]))
+    rows = outcomes.where("actual_up is not null").select(
+        F.year("price_date").alias("year"), "price_date", "item", "direction_correct", F.abs(F.col("prob_up") - 0.5).alias("sure"),
+        levels.alias("threshold"))
+    confident = F.col("sure") >= F.col("threshold")
+    return rows.groupBy("year", "threshold").agg(
+        F.count_distinct("price_date").alias("days"), F.count("*").alias("n"), F.count_if(confident).alias("n_confident"),
+        (100 * F.avg(confident.cast("double"))).alias("coverage"),
+        (100 * F.avg(F.when(confident, F.col("direction_correct").cast("double")))).alias("accuracy"),
+        F.count_distinct(F.when(confident, F.col("item"))).alias("items"))
+
+
 def scored_rows(outcomes: DataFrame) -> DataFrame:
     """Outcomes whose direction is known, in the scoring schema (price, future, p, up, period)."""
     s = outcomes.filter(F.col("actual_up").isNotNull()).select(

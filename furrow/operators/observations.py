@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Reference SQL (DuckDB dialect, over the raw tables as views) used by the tests.
@@ -45,6 +45,8 @@ FROM cells GROUP BY level, grp
 OBS_KEY = ("price_date", "item", "market", "kindname_raw")
 OBS_COLUMNS = ("price_date", "item", "variety", "region", "market", "unit_base", "unit_raw", "kindname_raw",
                "price", "unit_price", "unit_qty", "no_trade", "loaded_at")
+OBS_SCHEMA = ("price_date date, item string, variety string, region string, market string, unit_base string, unit_raw string, "
+              "kindname_raw string, price double, unit_price double, unit_qty double, no_trade boolean, loaded_at timestamp")
 # Candidate grains of the observation table checked by the duplicate audit.
 CANDIDATE_KEYS = {
     "variety": ("price_date", "item", "market", "variety"),
@@ -81,6 +83,18 @@ def price_obs_dedupe(obs: DataFrame) -> DataFrame:
     return latest.select(*[F.col(c) if c in OBS_KEY else F.col(f"_v.{c}").alias(c) for c in OBS_COLUMNS])
 
 
+def observation_versions(obs: DataFrame) -> DataFrame:
+    """Every version of every observation, with ``known_until``, when a later load replaced it (NULL: never).
+
+    At any moment at most one version of an observation is known: the one loaded by then and not yet replaced.  Rows
+    loaded at the same time are decided as in :func:`price_obs_dedupe`.
+    """
+    rest = [c for c in OBS_COLUMNS if c not in OBS_KEY and c not in ("loaded_at", "price", "unit_price")]
+    versions = obs.groupBy(*OBS_KEY, "loaded_at").agg(F.max(F.struct("price", "unit_price", *rest)).alias("v")) \
+        .select(*OBS_KEY, "loaded_at", "v.*")
+    return versions.withColumn("known_until", F.lead("loaded_at").over(Window.partitionBy(*OBS_KEY).orderBy("loaded_at")))
+
+
 def quality_report(obs: DataFrame) -> DataFrame:
     """Per market and variety: rows, dated and priced rows, date span and valid share, worst first."""
     agg = obs.groupBy("market", "variety").agg(

@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.config import PANEL
-from furrow.operators import (backtest, cohorts, dims, evaluation, features, live, metrics, monitor,
-                              observations, panel, profile)
+from furrow.operators import (backtest, cohorts, contracts, dims, evaluation, features, live, metrics, monitor,
+                              observations, panel, profile, strategies)
+from furrow.plans import loading
 from furrow.plans.panel import Panel
-from furrow.session import work_dir
+from furrow.session import stored, work_dir
 from furrow.sources import feeds, sinks
 
 _PANELS: dict[tuple[int, str], Panel] = {}
@@ -80,6 +81,11 @@ def contract_ingest(spark, root):
     return panel_of(spark, root).contracts
 
 
+def contract_price_gap(spark, root):
+    p = panel_of(spark, root)
+    return contracts.contract_price_gap(p.contracts, p.price_daily(), p.crop_dim)
+
+
 def import_ingest(spark, root):
     return panel_of(spark, root).imports
 
@@ -94,25 +100,24 @@ def price_obs_dedupe(spark, root):
 
 
 def price_obs_reload(spark, root, start: str = "2024-01-01", end: str = "2024-12-31"):
-    """The observation table after idempotently reloading [start, end] from the parsed daily feed.
-
-    The source table is never modified: the months the range touches are copied to a fresh table in
-    the work folder and reloaded there with the library's staged, month-partitioned replace; the
-    untouched months are read from the source as they are.  The work is proportional to the range,
-    not to the table.
-    """
+    """The observation table after reloading [start, end] from the parsed daily feed; the source table stays as it is."""
     p = panel_of(spark, root)
-    obs = p.tables.read("price_obs").select(*observations.OBS_COLUMNS)
-    month = F.trunc("price_date", "month")
-    in_months = month.between(F.trunc(F.lit(start).cast("date"), "month"), F.trunc(F.lit(end).cast("date"), "month"))
-    base = f"{work_dir(spark)}/reload-{sinks.run_token()}"
-    table = f"{base}/price_obs"
-    sinks.create_partitioned(obs.filter(in_months), table)
-    batch = feeds.price_feed_ingest(p.tables.read("price_feed"))
-    schema = sinks.with_month(obs).schema
-    sinks.reload_range(spark, table, batch, start, end, staging_path=f"{base}/staging", schema=schema)
-    untouched = obs.filter(~F.coalesce(in_months, F.lit(False)))
-    return untouched.unionByName(spark.read.schema(schema).parquet(table).select(*observations.OBS_COLUMNS))
+    return loading.reload_observations(p, feeds.price_feed_ingest(p.tables.read("price_feed")), start, end)[0]
+
+
+def price_obs_save(spark, root, mode: str = "append", batch: DataFrame | None = None):
+    """The observation table after appending the parsed daily feed, or another batch, or replacing all by it."""
+    table, written = loading.save_observations(panel_of(spark, root), mode, batch)
+    LOGGER.info("%s: %d rows written", mode, written.rows)
+    return table
+
+
+def collection_run(spark, root):
+    return loading.collect_feeds(panel_of(spark, root))
+
+
+def nightly_run(spark, root, end=None):
+    return loading.nightly(panel_of(spark, root), end)
 
 
 def range_preview(spark, root, start: str = "2026-01-01", end: str = "2026-03-31",
@@ -264,7 +269,30 @@ def noise_floor(spark, root):
 
 def training_scope_comparison(spark, root):
     p = panel_of(spark, root)
-    return evaluation.training_scope_comparison(p.feature_matrix(), p.cohorts, p.n_items, p.boosting)
+    scoped = strategies.by_scope(p.feature_matrix(), p.active_items, p.n_items, False, p.boosting, p.config)
+    return strategies.training_scope_comparison(scoped, p.oof_regression)
+
+
+def refit_frequency(spark, root):
+    p = panel_of(spark, root)
+    return strategies.refit_frequency(p.feature_matrix(), p.active_items, p.n_items, p.oof_classifier, p.boosting, p.config)
+
+
+def strategy_crossover_cost(spark, root):
+    p = panel_of(spark, root)
+    scoped = strategies.by_scope(p.feature_matrix(), cohorts.members(p.cohorts, "focus"), p.n_items, True, p.boosting, p.config)
+    return strategies.strategy_crossover_cost(stored(scoped), p.oof_classifier)
+
+
+def supply_gain_consistency(spark, root):
+    p = panel_of(spark, root)
+    shipped = ["ship_qty", "ship_amt", "ship_w1_qty", "ship_w2_qty", "ship_w3_qty", "ship_w4_qty", "ship_market_cnt"]
+    changes = ["sup_chg", "sup_gap20", "amt_per_qty"]
+    key = ["item", "price_date"]
+    wide = p.feature_matrix().drop(*shipped, *changes).join(p.mart.select(*key, *shipped), key, "left") \
+        .join(features.same_day_supply_features(p.mart).select(*key, *changes), key, "left")
+    supply = backtest.walk_forward(wide, p.active_items, p.n_items, feature_cols=[*p.config.features, *shipped, *changes], cfg=p.boosting)
+    return strategies.supply_gain_consistency(p.oof_classifier, stored(supply))
 
 
 def feature_ablation(spark, root):
@@ -279,9 +307,9 @@ def permutation_importance(spark, root):
     return evaluation.permutation_importance(p.feature_matrix(), p.active_items, p.n_items, p.boosting)
 
 
-def tuning_search(spark, root):
+def tuning_search(spark, root, candidates: int = 20):
     p = panel_of(spark, root)
-    return evaluation.tuning_search(p.feature_matrix(), p.active_items, p.n_items, p.boosting)
+    return evaluation.tuning_search(p.feature_matrix(), p.active_items, p.n_items, p.boosting, candidates)
 
 
 # ------------------------------------------------------------------ regression evaluation
@@ -327,6 +355,15 @@ def signal_outcomes(spark, root):
     return panel_of(spark, root).outcomes
 
 
+def logged_price_revision(spark, root):
+    p = panel_of(spark, root)
+    return live.logged_price_revision(p.tables.read("signal_log"), p.tables.read("price_obs"), p.crop_dim, p.price_daily())
+
+
+def signal_stability_by_year(spark, root):
+    return live.signal_stability_by_year(panel_of(spark, root).outcomes)
+
+
 def _scored(spark, root) -> DataFrame:
     return live.scored_rows(panel_of(spark, root).outcomes)
 
@@ -487,6 +524,10 @@ def stagnation_diagnosis(spark, root):
     return profile.stagnation_diagnosis(panel_of(spark, root).mart)
 
 
+def price_quantity_stagnation(spark, root):
+    return profile.price_quantity_stagnation(panel_of(spark, root).mart)
+
+
 def weekly_price_series(spark, root):
     return profile.weekly_price_series(panel_of(spark, root).mart)
 

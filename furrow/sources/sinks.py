@@ -1,23 +1,19 @@
-"""Table writers: partitioned saves, idempotent date-range reloads, dry runs and report exports.
-
-Writes go through Spark's writers.  A range reload replaces only the date partitions it touches
-(dynamic partition overwrite), after staging the batch so that a failed run never leaves a half
-written partition behind.
-"""
+"""Table writers: versioned month tables with appends, whole replacements and range reloads; dry runs; report exports."""
 
 from __future__ import annotations
 
-import threading
+import datetime
 import uuid
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from furrow.sources.specs import conform
 from furrow.sources.tables import Tables
 
 SAVE_MODES = ("append", "replace")
-_OWNED: set[str] = set()
-_OWNED_LOCK = threading.Lock()
+PARTITION_COL = "price_month"
 
 
 def run_token() -> str:
@@ -25,113 +21,98 @@ def run_token() -> str:
     return uuid.uuid4().hex[:12]
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-PARTITION_COL = "price_month"
+class Written(NamedTuple):
+    """What a write to a table did: rows written, those of them without a date, and the dates they span."""
 
+    rows: int = 0
+    undated: int = 0
+    first: datetime.date | None = None
+    last: datetime.date | None = None
+    clipped: int = 0
 
-def with_month(df: DataFrame, date_col: str = "price_date") -> DataFrame:
-    """Add the month partition column (first day of the row's month; NULL dates stay NULL)."""
-    return df.withColumn(PARTITION_COL, F.trunc(F.col(date_col), "month"))
 
+class MonthTable:
+    """A table in month folders, of which each write makes a new version.
 
-def _write_months(df: DataFrame, path: str, mode: str) -> None:
-    """Write by month partition; sorting within each task keeps one open file per task at a time.
-
-    Overwrites are dynamic: only the month partitions present in ``df`` are replaced.
+    Every version is a short list of month folders.  A write puts its rows into folders of its own and then adds the new
+    list, in one step; until then readers see the table as it was, also when the write breaks off.  Months that a write
+    doesn't touch are listed again, not copied.  ``schema`` is written ``"name type, ..."``; ``date_col`` gives the month.
     """
-    df.sortWithinPartitions(PARTITION_COL).write.partitionBy(PARTITION_COL).mode(mode) \
-        .option("partitionOverwriteMode", "dynamic").parquet(path)
-
 
-def create_partitioned(df: DataFrame, path: str, date_col: str = "price_date") -> int:
-    """Create a new month-partitioned table (the folder must not exist); returns the rows written.
-
-    Months keep files large: daily partitions of a multi-year table make thousands of small files.
-    Tables created here are recorded as owned by this run, which allows a later range reload to
-    remove month partitions it empties.
-    """
-    out = with_month(df, date_col)
-    _write_months(out, path, "errorifexists")
-    with _OWNED_LOCK:
-        _OWNED.add(path.rstrip("/"))
-    return df.sparkSession.read.schema(out.schema).parquet(path).count()
-
-
-def save(df: DataFrame, path: str, mode: str, date_col: str = "price_date") -> int:
-    """Append to, or replace the touched month partitions of, a table; returns the rows written.
-
-    Empty input writes nothing, in either mode; an unknown mode fails before anything is written.
-    The count is one pass over the input; callers pass staged (already written) data where the
-    input is expensive, so that the pass reads Parquet footers and pruned columns only.
-    """
-    if mode not in SAVE_MODES:
-        raise ValueError(f"unknown save mode {mode!r}; expected one of {SAVE_MODES}")
-    n = df.count()
-    if n == 0:
-        return 0
-    out = df if PARTITION_COL in df.columns else with_month(df, date_col)
-    _write_months(out, path, "append" if mode == "append" else "overwrite")
-    return n
-
-
-def clip_to_range(batch: DataFrame, start: str, end: str, date_col: str = "price_date"):
-    """(rows inside [start, end], count of rows outside it or with a NULL date)."""
-    inside = F.col(date_col).between(F.lit(start).cast("date"), F.lit(end).cast("date"))
-    counts = batch.agg(F.count_if(F.coalesce(inside, F.lit(False))).alias("i"),
-                       F.count_if(~F.coalesce(inside, F.lit(False))).alias("o")).first()
-    return batch.filter(inside), int(counts["o"]), int(counts["i"])
-
-
-def reload_range(spark: SparkSession, table_path: str, batch: DataFrame, start: str, end: str,
-                 staging_path: str, run_time=None, date_col: str = "price_date", schema=None) -> dict:
-    """Idempotently replace the inclusive date range [start, end] of a month-partitioned table.
-
-    Every old row in the range goes, also for items or markets the batch lacks; rows with a NULL date
-    or outside the range stay.  A batch with no rows in range changes nothing.  Steps: reject a
-    reversed range, clip and count the batch, stage the new content of every month the range
-    touches (old rows of those months outside the range, plus the batch), overwrite exactly those
-    month partitions from the stage, and remove touched months left empty (only in tables this run
-    created).  Only the touched months are read and rewritten; the rest of the table is not scanned.
-    """
-    if str(start) > str(end):
-        raise ValueError(f"reversed range: {start} > {end}")
-    inside, clipped, kept = clip_to_range(batch, start, end, date_col)
-    if kept == 0:
-        return {"written": 0, "clipped": clipped, "removed_partitions": 0}
-    lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
-    stamp = F.current_timestamp() if run_time is None else F.lit(run_time).cast("timestamp")
-    # A table may hold no partition yet; ``schema`` (with the month column) lets it be read anyway.
-    current = (spark.read.schema(schema) if schema is not None else spark.read).parquet(table_path)
-    months = F.col(PARTITION_COL).between(F.trunc(lo, "month"), F.trunc(hi, "month"))
-    carried = current.filter(months & ~F.col(date_col).between(lo, hi))
-    fresh = with_month(inside.withColumn("loaded_at", stamp), date_col).select(*current.columns)
-    # Months of the range that hold rows now: at most one per month of [start, end], so a short list.
-    touched = {r[0] for r in current.filter(months).select(PARTITION_COL).distinct().collect()}
-    _write_months(carried.unionByName(fresh), staging_path, "errorifexists")
-    staged = spark.read.parquet(staging_path)
-    refilled = {r[0] for r in staged.select(PARTITION_COL).distinct().collect()}
-    emptied = sorted(touched - refilled)
-    with _OWNED_LOCK:
-        owned = table_path.rstrip("/") in _OWNED
-    if emptied and not owned:  # decided before the first write, so the table stays as it was
-        raise PermissionError("the range empties month partitions of a table this run did not create, "
-                              "so it will not remove them: " + ", ".join(sorted(map(str, emptied))))
-    written = save(staged, table_path, "replace", date_col)
-    removed = 0
-    if emptied:
-        fs, _ = _fs(spark, table_path)
-        jvm = spark.sparkContext._jvm
-        for d in emptied:
-            part = jvm.org.apache.hadoop.fs.Path(f"{table_path.rstrip('/')}/{PARTITION_COL}={d}")
-            if fs.exists(part):
-                fs.delete(part, True)
-                removed += 1
-    return {"written": written, "clipped": clipped, "removed_partitions": removed}
+    def __init__(self, spark: SparkSession, path: str, schema: str, date_col: str = "price_date"):
+        self.spark, self.path, self.schema, self.date_col = spark, path.rstrip("/"), schema, date_col
+
+    def _hadoop(self, path: str):
+        p = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+
+    def _children(self, path: str) -> list[str]:
+        fs, p = self._hadoop(path)
+        return sorted(status.getPath().getName() for status in fs.listStatus(p)) if fs.exists(p) else []
+
+    def _version(self) -> tuple[int, list[str]]:
+        """The number of the current version, and its folders as ``<write>/price_month=<month>``."""
+        names = [n for n in self._children(f"{self.path}/versions") if n.isdigit()]
+        if not names:
+            return 0, []
+        return int(names[-1]), [r[0] for r in self.spark.read.text(f"{self.path}/versions/{names[-1]}").collect() if r[0]]
+
+    def _publish(self, number: int, folders: list[str]) -> None:
+        draft = f"{self.path}/drafts/{run_token()}"
+        self.spark.createDataFrame([(f,) for f in folders], "folder string").coalesce(1).write.text(draft)
+        fs, source = self._hadoop(draft)
+        _, target = self._hadoop(f"{self.path}/versions/{number:09d}")
+        fs.mkdirs(target.getParent())
+        if fs.exists(target) or not fs.rename(source, target):
+            raise RuntimeError(f"{self.path} was changed by another write; nothing was changed by this one")
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{f}" for f in folders])
+
+    def read(self) -> DataFrame:
+        """The rows of the current version."""
+        return self._read(self._version()[1])
+
+    def _write(self, rows: DataFrame) -> tuple[Written, list[str]]:
+        """Write rows by month, counting them on the way, and list the new folders."""
+        seen, folder, day = Observation(), run_token(), F.col(self.date_col)
+        (conform(rows, self.schema).withColumn(PARTITION_COL, F.trunc(day, "month")).sortWithinPartitions(PARTITION_COL)
+         .observe(seen, F.count("*").alias("rows"), F.count_if(day.isNull()).alias("undated"), F.min(day).alias("first"), F.max(day).alias("last"))
+         .write.partitionBy(PARTITION_COL).parquet(f"{self.path}/{folder}"))
+        return Written(**seen.get), [f"{folder}/{n}" for n in self._children(f"{self.path}/{folder}") if n.startswith(PARTITION_COL)]
+
+    def save(self, batch: DataFrame, mode: str = "append") -> Written:
+        """Append a batch, or replace the whole table by it; an empty batch changes nothing, in either mode."""
+        if mode not in SAVE_MODES:
+            raise ValueError(f"unknown save mode {mode!r}; expected one of {SAVE_MODES}")
+        number, old = self._version()
+        written, new = self._write(batch)
+        if written.rows:
+            self._publish(number + 1, (old if mode == "append" else []) + new)
+        return written
+
+    def reload(self, batch: DataFrame, start, end) -> Written:
+        """Replace all rows dated from start to end, both included, by those of the batch.
+
+        Old rows go also where the batch has nothing for their item or market; rows without a date stay.  Rows of the
+        batch outside the range are left out and counted (clipped).  A batch without rows in the range changes nothing.
+        """
+        if str(start) > str(end):
+            raise ValueError(f"reversed range: {start} > {end}")
+        low, high = (F.lit(str(d)).cast("date") for d in (start, end))
+        inside = F.coalesce(F.col(self.date_col).between(low, high), F.lit(False))
+        seen = Observation()
+        number, old = self._version()
+        written, new = self._write(batch.observe(seen, F.count_if(~inside).alias("clipped")).where(inside))
+        written = written._replace(clipped=seen.get["clipped"])
+        if not written.rows:
+            return written
+        touched = [f for f in old if str(start)[:7] <= f.rsplit("=", 1)[1][:7] <= str(end)[:7]]
+        kept = self._write(self._read(touched).where(~inside))[1] if touched else []
+        self._publish(number + 1, [f for f in old if f not in touched] + kept + new)
+        return written
 
 
 # Reference SQL (DuckDB dialect): rows a reload of 2026-01-01..2026-03-31 would replace, per table.
@@ -162,9 +143,9 @@ def export_reports(signals: DataFrame, reports: dict[str, DataFrame], out_dir: s
     """Write signals as CSV with a header and each report as JSON records; one row per file written."""
     spark = signals.sparkSession
     out = []
-    signals.coalesce(1).write.option("header", True).csv(f"{out_dir}/latest_signals.csv")
+    signals.write.option("header", True).csv(f"{out_dir}/latest_signals.csv")
     out.append(("latest_signals.csv", spark.read.option("header", True).csv(f"{out_dir}/latest_signals.csv").count()))
     for name, df in reports.items():
-        df.coalesce(1).write.json(f"{out_dir}/{name}.json")
+        df.write.json(f"{out_dir}/{name}.json")
         out.append((f"{name}.json", spark.read.json(f"{out_dir}/{name}.json").count()))
     return spark.createDataFrame(out, "file_name string, rows bigint")

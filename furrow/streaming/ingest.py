@@ -26,7 +26,7 @@ def price_feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigg
     raw = spark.readStream.schema(LANDED_PRICE_FEED_SCHEMA) \
         .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir)
     obs = feeds.price_feed_ingest(raw).withColumn("loaded_at", F.current_timestamp())
-    return sinks.with_month(obs.drop("request_id"))
+    return obs.drop("request_id").withColumn(sinks.PARTITION_COL, F.trunc("price_date", "month"))
 
 
 def start_observation_ingest(stream: DataFrame, table_path: str, checkpoint_path: str | None = None,

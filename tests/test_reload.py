@@ -4,6 +4,7 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from furrow.sources import sinks
 
@@ -16,18 +17,17 @@ def _rows(spark, rows):
 
 def _table(spark, rows):
     path = tempfile.mkdtemp(prefix="reload-test-") + "/t"
-    sinks.create_partitioned(_rows(spark, rows), path)
-    return path
+    if rows:
+        sinks.MonthTable(spark, path, SCHEMA).save(_rows(spark, rows))
+    return sinks.MonthTable(spark, path, SCHEMA)  # a table that another process made
 
 
 def _key(r):
     return (r[0] or dt.date.min, r[1:])
 
 
-def _read(spark, path):
-    return sorted(((r.price_date, r.item, r.market, r.price)
-                   for r in spark.read.parquet(path).select("price_date", "item", "market", "price").collect()),
-                  key=_key)
+def _read(table):
+    return sorted(((r.price_date, r.item, r.market, r.price) for r in table.read().collect()), key=_key)
 
 
 T0 = dt.datetime(2024, 1, 1)
@@ -41,58 +41,51 @@ OLD = [
 
 
 def test_replace_range_is_idempotent(spark):
-    path = _table(spark, OLD)
-    batch = _rows(spark, [(dt.date(2024, 2, 1), "a", "m1", 20.0, None),
+    table = _table(spark, OLD)
+    batch = _rows(spark, [(dt.date(2024, 2, 1), "a", "m1", 20.0, None), (None, "a", "m1", 1.0, None),
                           (dt.date(2024, 5, 1), "a", "m1", 99.0, None)])   # outside: clipped
     for run in range(2):
-        info = sinks.reload_range(spark, path, batch, "2024-02-01", "2024-02-29",
-                                  staging_path=tempfile.mkdtemp(prefix="stage-") + "/s")
-        assert info["clipped"] == 1
-        assert _read(spark, path) == sorted([
-            (dt.date(2024, 1, 31), "a", "m1", 1.0),
-            (dt.date(2024, 2, 1), "a", "m1", 20.0),
-            (dt.date(2024, 3, 1), "a", "m1", 4.0),
-            (None, "a", "m1", 5.0)], key=_key)
-
-
-def test_partial_month_keeps_rows_outside_range(spark):
-    path = _table(spark, OLD)
-    batch = _rows(spark, [(dt.date(2024, 2, 2), "c", "m3", 7.0, None)])
-    sinks.reload_range(spark, path, batch, "2024-02-02", "2024-02-10",
-                       staging_path=tempfile.mkdtemp(prefix="stage-") + "/s")
-    got = _read(spark, path)
-    assert (dt.date(2024, 2, 1), "a", "m1", 2.0) in got
-    assert (dt.date(2024, 2, 2), "b", "m2", 3.0) not in got
-    assert (dt.date(2024, 2, 2), "c", "m3", 7.0) in got
-
-
-def test_empty_batch_keeps_table(spark):
-    path = _table(spark, OLD)
-    before = _read(spark, path)
-    batch = _rows(spark, [(dt.date(2025, 1, 1), "a", "m1", 1.0, None)])
-    info = sinks.reload_range(spark, path, batch, "2024-02-01", "2024-02-29",
-                              staging_path=tempfile.mkdtemp(prefix="stage-") + "/s")
-    assert info["written"] == 0 and _read(spark, path) == before
-
-
-def test_reversed_range_fails_and_changes_nothing(spark):
-    path = _table(spark, OLD)
-    before = _read(spark, path)
+        written = table.reload(batch, "2024-02-01", "2024-02-29")
+        assert (written.rows, written.clipped) == (1, 2)
+        assert _read(table) == sorted([(dt.date(2024, 1, 31), "a", "m1", 1.0), (dt.date(2024, 2, 1), "a", "m1", 20.0),
+                                       (dt.date(2024, 3, 1), "a", "m1", 4.0), (None, "a", "m1", 5.0)], key=_key)
+
+
+def test_partial_months_keep_rows_outside_the_range(spark):
+    table = _table(spark, OLD)
+    table.reload(_rows(spark, [(dt.date(2024, 2, 2), "c", "m3", 7.0, None)]), "2024-02-02", "2024-03-10")
+    got = _read(table)
+    assert got == sorted([(dt.date(2024, 1, 31), "a", "m1", 1.0), (dt.date(2024, 2, 1), "a", "m1", 2.0),
+                          (dt.date(2024, 2, 2), "c", "m3", 7.0), (None, "a", "m1", 5.0)], key=_key)  # March is gone
+
+
+def test_batches_that_change_nothing(spark):
+    table = _table(spark, OLD)
+    before = _read(table)
+    outside = _rows(spark, [(dt.date(2025, 1, 1), "a", "m1", 1.0, None)])
+    assert table.reload(outside, "2024-02-01", "2024-02-29").rows == 0
+    assert table.save(_rows(spark, []), "replace") == sinks.Written()
     with pytest.raises(ValueError):
-        sinks.reload_range(spark, path, _rows(spark, OLD), "2024-03-01", "2024-02-01",
-                           staging_path=tempfile.mkdtemp(prefix="stage-") + "/s")
-    assert _read(spark, path) == before
-
-
-def test_save_rejects_unknown_mode(spark):
+        table.reload(_rows(spark, OLD), "2024-03-01", "2024-02-01")
     with pytest.raises(ValueError):
-        sinks.save(_rows(spark, OLD), tempfile.mkdtemp(prefix="save-") + "/t", "upsert")
-
-
-def test_reload_into_a_table_without_partitions(spark):
-    path = _table(spark, [])
-    schema = sinks.with_month(_rows(spark, [])).schema
-    batch = _rows(spark, [(dt.date(2024, 2, 3), "a", "m1", 9.0, None)])
-    sinks.reload_range(spark, path, batch, "2024-02-01", "2024-02-29",
-                       staging_path=tempfile.mkdtemp(prefix="stage-") + "/s", schema=schema)
-    assert _read(spark, path) == [(dt.date(2024, 2, 3), "a", "m1", 9.0)]
+        table.save(outside, "upsert")
+    broken = outside.withColumn("price", F.raise_error(F.lit("the source broke off")).cast("double"))
+    with pytest.raises(Exception, match="broke off"):
+        table.save(broken, "replace")
+    assert _read(table) == before
+
+
+def test_append_twice_then_replace_the_whole_table(spark):
+    table = _table(spark, OLD)
+    batch = spark.createDataFrame([("20240203", "a", "9.5", "x"), (None, "b", "junk", "y")], "price_date string, item string, price string, other string")
+    for _ in range(2):
+        assert table.save(batch) == sinks.Written(2, 1, dt.date(2024, 2, 3), dt.date(2024, 2, 3))
+    assert len(_read(table)) == len(OLD) + 4
+    table.save(batch, "replace")
+    assert _read(table) == [(None, "b", None, None), (dt.date(2024, 2, 3), "a", None, 9.5)]
+
+
+def test_reload_into_an_empty_table(spark):
+    table = _table(spark, [])
+    table.reload(_rows(spark, [(dt.date(2024, 2, 3), "a", "m1", 9.0, None)]), "2024-02-01", "2024-02-29")
+    assert _read(table) == [(dt.date(2024, 2, 3), "a", "m1", 9.0)]

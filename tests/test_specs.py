@@ -4,31 +4,25 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from furrow.operators import mart
 from furrow.sources import specs
 
-SPEC = specs.TableSpec(
-    name="obs",
-    schema=StructType([StructField("price_date", DateType()), StructField("item", StringType()),
-                       StructField("price", DoubleType()), StructField("qty", LongType())]),
-    renames={"itemname": "item"},
-)
+SPEC = "price_date date, item string, price double, qty bigint", {"itemname": "item"}
 
 
 def test_conform_renames_casts_and_orders(spark):
     df = spark.createDataFrame([("20240105", "12.5", "cabbage", "junk", "x"), ("bad", "n/a", "radish", "3", "y")],
                                "price_date string, price string, itemname string, qty string, extra string")
-    rows = specs.conform(df, SPEC).collect()
-    assert specs.conform(df, SPEC).columns == ["price_date", "item", "price", "qty"]
+    rows = specs.conform(df, *SPEC).collect()
+    assert specs.conform(df, *SPEC).columns == ["price_date", "item", "price", "qty"]
     assert str(rows[0].price_date) == "2024-01-05" and rows[0].price == 12.5 and rows[0].qty is None
     assert rows[1].price_date is None and rows[1].price is None and rows[1].qty == 3
 
 
 def test_conform_adds_missing_columns(spark):
     df = spark.createDataFrame([("cabbage",)], "item string")
-    r = specs.conform(df, SPEC).first()
+    r = specs.conform(df, *SPEC).first()
     assert r.item == "cabbage" and r.price is None and r.price_date is None
 
 
@@ -67,18 +61,6 @@ def test_snapshot_round_trip_and_required_columns(spark):
         mart.load_mart(spark, path + "-missing")
 
 
-def test_shipment_records_from_feed_fields(spark):
-    raw = spark.createDataFrame(
-        [("20240105", "0110", "7", " 12.5", "", "x"), ("00000000", "0110", "7", "3", None, "y")],
-        "spmt_ymd string, whsl_mrkt_cd string, gds_lclsf_cd string, avg_spmt_qty string, "
-        "ww1_bfr_avg_spmt_qty string, unknown string")
-    rows = specs.shipment_records(raw).orderBy("shipment_ymd").collect()
-    assert specs.shipment_records(raw).columns == [f.name for f in specs.SHIPMENT_SPEC.schema.fields]
-    assert rows[0].price_date is None and rows[0].shipment_ymd == "00000000"
-    assert str(rows[1].price_date) == "2024-01-05" and rows[1].market_code == "0110"
-    assert rows[1].avg_shipment_qty == 12.5 and rows[1].w1ago_shipment_qty is None
-
-
 def test_register_views(spark, sf_small):
     from furrow.plans.jobs import panel_of
 
