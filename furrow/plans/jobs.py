@@ -18,7 +18,7 @@ from furrow.config import PANEL
 from furrow.operators import (backtest, cohorts, contracts, dims, evaluation, features, live, metrics, monitor,
                               observations, panel, profile, strategies)
 from furrow.plans import loading
-from furrow.plans.panel import Panel
+from furrow.plans.panel import MART_INPUTS, Panel
 from furrow.session import stored, work_dir
 from furrow.sources import feeds, sinks
 
@@ -264,7 +264,7 @@ def ensemble_probability(spark, root):
 
 def noise_floor(spark, root):
     p = panel_of(spark, root)
-    return evaluation.noise_floor(p.feature_matrix(), p.active_items, p.n_items, p.boosting)
+    return p.written("noise-floor", lambda: evaluation.noise_floor(p.feature_matrix(), p.active_items, p.n_items, p.boosting), *MART_INPUTS)
 
 
 def training_scope_comparison(spark, root):
@@ -347,7 +347,8 @@ def fold_consistency(spark, root):
 
 def matched_comparison(spark, root):
     p = panel_of(spark, root)
-    return evaluation.matched_comparison(p.oof_classifier, p.alternative("logistic"))
+    floor = noise_floor(spark, root).where("metric = 'confident_accuracy'").first()
+    return evaluation.matched_comparison(p.oof_classifier, p.alternative("logistic"), floor=floor["floor"] or 0.0)
 
 
 # ------------------------------------------------------------------ live signals and decision metrics
