@@ -477,8 +477,9 @@ def feature_ablation(features: DataFrame, extras: list[DataFrame], active_items:
     runs.update({g: price + cols for g, cols in groups.items()})
     def run(named):
         name, cols = named
-        reg = backtest.walk_forward(wide, active_items, n_items, "regressor", feature_cols=cols, cfg=cfg,
-                                    config=replace(config, categorical=tuple(c for c in config.categorical if c in cols)))
+        reg = checkpoint(backtest.walk_forward(
+            wide, active_items, n_items, "regressor", feature_cols=cols, cfg=cfg,
+            config=replace(config, categorical=tuple(c for c in config.categorical if c in cols))))  # read more than once
         return mape_by_item(reg).select(F.lit(name).alias("group"), "item", "mape_model")
 
     allm = backtest._union(backtest.run_folds(run, list(runs.items())))
