@@ -54,11 +54,16 @@ def _totals(docs: DataFrame) -> tuple[int, int]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_bytes(batch.column(0))
-            inside = np.append(~BREAK[data], False)
-            starts = inside[:-1] & ~np.append(False, inside[:-1])[:-1]
-            starts[offsets[:-1][np.diff(offsets) > 0]] = inside[offsets[:-1][np.diff(offsets) > 0]]
-            size = np.diff(np.append(0, np.cumsum(starts))[offsets])
-            yield pa.RecordBatch.from_arrays([pa.array([np.count_nonzero(size)]), pa.array([size.sum()])], ["texts", "terms"])
+            texts = terms = 0
+            for a, b in row_chunks(offsets, CHUNK_BYTES):
+                own = offsets[a:b + 1] - offsets[a]
+                inside = ~BREAK[data[offsets[a]:offsets[b]]]
+                starts = inside & ~np.append(False, inside)[:-1]
+                first = own[:-1][np.diff(own) > 0]
+                starts[first] = inside[first]
+                size = np.diff(np.searchsorted(np.flatnonzero(starts), own))
+                texts, terms = texts + np.count_nonzero(size), terms + int(size.sum())
+            yield pa.RecordBatch.from_arrays([pa.array([texts]), pa.array([terms])], ["texts", "terms"])
 
     found = docs.mapInArrow(count, "texts long, terms long").agg(F.sum("texts"), F.sum("terms")).first()
     return found[0] or 0, found[1] or 0
