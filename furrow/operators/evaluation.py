@@ -19,6 +19,7 @@ from furrow.config import PANEL, BoostingConfig, PanelConfig
 from furrow.operators import backtest, metrics
 from furrow.functions import windows as W
 from furrow.functions.keys import small
+from furrow.functions.quantiles import quantiles
 from furrow.session import checkpoint
 
 # Error bands of the absolute 7-row move, as (label, upper bound); the last band is open.
@@ -224,9 +225,8 @@ def matched_comparison(a: DataFrame, b: DataFrame, coverages=MATCHED_COVERAGES,
     j = _fold_accuracy(a, "a").join(_fold_accuracy(b, "b").drop("up"), list(backtest.KEY))
     cov = F.explode(F.array(*[F.lit(float(c)) for c in coverages])).alias("coverage")
     x = j.select("*", cov)
-    # One pass computes every cut: quantile levels must be literals, one pair per coverage.
-    wide = j.agg(*[F.percentile(F.abs(F.col(f"_p_{v}") - 0.5), F.lit(1.0 - float(c))).alias(f"_t{v}{i}")
-                   for i, c in enumerate(coverages) for v in ("a", "b")])
+    wide = quantiles(j, {f"_t{v}{i}": (F.abs(F.col(f"_p_{v}") - 0.5), 1.0 - float(c))
+                         for i, c in enumerate(coverages) for v in ("a", "b")})
     cuts = wide.select(F.explode(F.array(*[
         F.struct(F.lit(float(c)).alias("coverage"), F.col(f"_ta{i}").alias("_ta"), F.col(f"_tb{i}").alias("_tb"))
         for i, c in enumerate(coverages)])).alias("c")).select("c.*")
@@ -457,7 +457,7 @@ def permutation_importance(features: DataFrame, active_items: DataFrame, n_items
 def feature_ablation(features: DataFrame, extras: list[DataFrame], active_items: DataFrame, n_items: int,
                      cfg: BoostingConfig = BoostingConfig(), groups: dict | None = None,
                      config: PanelConfig = PANEL) -> DataFrame:
-    """MAPE change when each feature group is added to the price-only base set, overall and per item.
+    """MAPE change when each feature group, and 'all' of them, is added to the price-only base set, overall and per item.
 
     ``extras`` are per (item, price_date) feature tables joined to the matrix; ``groups`` maps a group
     name to its columns (default: calendar, imports, supply).
@@ -475,6 +475,7 @@ def feature_ablation(features: DataFrame, extras: list[DataFrame], active_items:
     wide = checkpoint(wide)
     runs = {"base": price}
     runs.update({g: price + cols for g, cols in groups.items()})
+    runs["all"] = price + [c for cols in groups.values() for c in cols]
     def run(named):
         name, cols = named
         reg = checkpoint(backtest.walk_forward(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from furrow.config import PANEL, SWEEP_THRESHOLDS
 from furrow.functions.keys import small
+from furrow.functions.quantiles import quantiles
 
 SCORE_COLUMNS = ("n", "accuracy", "confident_accuracy", "coverage", "gain_pct", "breakeven_pct",
                  "holds_per_item_year", "brier", "log_loss")
@@ -103,7 +104,7 @@ def coverage_threshold(scored: DataFrame, coverage: float) -> DataFrame:
     if not 0 < coverage <= 1:
         raise ValueError("coverage must be in (0, 1]")
     conf = F.abs(F.col("p") - 0.5)
-    return scored.agg(F.percentile(conf, F.lit(1.0 - coverage)).alias("threshold"))
+    return quantiles(scored, {"threshold": (conf, 1.0 - coverage)})
 
 
 def score_at_coverage(scored: DataFrame, coverage: float = 0.32) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from furrow.functions import keys as K
 from furrow.functions import windows as W
+from furrow.functions.quantiles import quantiles
 
 from furrow.operators.dims import ITEM_NAME_MAP_SQL
 from furrow.operators.observations import CURRENT_OBSERVATIONS_SQL
@@ -328,15 +329,15 @@ def holiday_ends(calendar: DataFrame) -> DataFrame:
 
 
 def holiday_event_study(z: DataFrame, calendar: DataFrame, post_days: int = 14, base_from: int = 30,
-                        base_to: int = 90) -> DataFrame:
-    """|z| per market on each day offset (0, post] after a major holiday, against the market's own mean |z|
-    over the offsets (base_from, base_to].
+                        base_to: int = 90, pre_days: int = 10) -> DataFrame:
+    """|z| per market on each day offset [-pre, post] around the end of a major holiday, against the market's own mean |z|
+    over the offsets (base_from, base_to].  Offset 0 is the holiday's last day.
 
     Holidays are exploded into their day offsets (a fixed-size table) and joined on the date, so the
     range condition becomes an equi-join.
     """
     offs = holiday_ends(calendar).select(
-        "holiday_end", "holiday_name", F.explode(F.sequence(F.lit(1), F.lit(base_to))).alias("offset")) \
+        "holiday_end", "holiday_name", F.explode(F.sequence(F.lit(-pre_days), F.lit(base_to))).alias("offset")) \
         .withColumn("price_date", F.date_add("holiday_end", F.col("offset")))
     after = Window.partitionBy("market", "holiday_end")
     j = z.join(F.broadcast(offs), "price_date").withColumn("abs_z", F.abs("z"))
@@ -427,6 +428,9 @@ def grade_discount(grades: DataFrame) -> DataFrame:
         F.avg(F.when(F.col("grade") == "low", F.col("price"))).alias("_lo"))
     pairs = cells.filter(F.col("_hi").isNotNull() & F.col("_lo").isNotNull()) \
         .withColumn("loss", 1 - F.col("_lo") / F.col("_hi"))
-    return pairs.groupBy("item", F.month("price_date").cast("int").alias("month")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("pairs"), F.percentile("loss", MEDIAN).alias("median_loss"),
-        F.avg("loss").alias("mean_loss"), F.stddev_samp("loss").alias("std_loss"))
+    pairs = pairs.select("item", F.month("price_date").cast("int").alias("month"), "loss")
+    sums = pairs.groupBy("item", "month").agg(F.count(F.lit(1)).cast("bigint").alias("pairs"), F.avg("loss").alias("mean_loss"),
+                                              F.stddev_samp("loss").alias("std_loss"))
+    medians = quantiles(pairs, {"median_loss": (F.col("loss"), MEDIAN)}, ("item", "month"))
+    return sums.alias("s").join(medians.alias("m"), F.expr("s.item <=> m.item and s.month <=> m.month")) \
+        .select("s.item", "s.month", "pairs", "median_loss", "mean_loss", "std_loss")
