@@ -181,7 +181,7 @@ def boosted(train: DataFrame, others: DataFrame, feature_cols, classifier: bool,
     return fit_and_score(rows, model, feature_cols, categorical, "label", F.col("_role"), classifier, cfg).drop("_role")
 
 
-def forest_pipeline(feature_cols, n_items: int, label: str = "label", seed: int = 0, trees: int = 100) -> Pipeline:
+def forest_pipeline(feature_cols, n_items: int, label: str = "label", seed: int = 0, trees: int = 400) -> Pipeline:
     cont = _continuous(feature_cols)
     imputed = [f"{c}__i" for c in cont]
     cats = [c for c in feature_cols if c in PANEL.categorical]
@@ -192,11 +192,11 @@ def forest_pipeline(feature_cols, n_items: int, label: str = "label", seed: int
                                minInstancesPerNode=21, maxBins=max(64, n_items + 2), seed=seed)])
 
 
-def logistic_pipeline(feature_cols, label: str = "label", reg: float = 5e-4) -> Pipeline:
+def logistic_pipeline(feature_cols, rows: int, label: str = "label", strength: float = 0.1) -> Pipeline:
     """Median-impute, standardise with training mean and deviation, L2-regularised logistic regression.
 
-    MLlib penalises the mean loss, so an inverse strength C on a summed loss over n rows corresponds
-    to ``reg = 1 / (C * n)``; the default is C = 0.1 on about 2 x 10^4 training rows.
+    MLlib penalises the mean loss, so an inverse penalty ``strength`` on the summed loss over the training ``rows``
+    is ``1 / (strength * rows)`` here: the more rows, the less the penalty weighs.
     """
     cols = list(feature_cols)
     imputed = [f"{c}__i" for c in cols]
@@ -204,7 +204,7 @@ def logistic_pipeline(feature_cols, label: str = "label", reg: float = 5e-4) ->
         MedianImputer(cols, imputed),
         VectorAssembler(inputCols=imputed, outputCol="_raw", handleInvalid="keep"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol=label, regParam=reg, elasticNetParam=0.0,
+        LogisticRegression(featuresCol="features", labelCol=label, regParam=1 / (strength * max(rows, 1)), elasticNetParam=0.0,
                            maxIter=100)])
 
 
@@ -257,8 +257,8 @@ def walk_forward(features: DataFrame, active_items: DataFrame, n_items: int, kin
     """Out-of-fold predictions: one pooled model per fold, fit on that fold's training rows only.
 
     ``kind`` 'classifier' predicts ``up`` (columns prob_up, confidence, correct); 'regressor' predicts
-    ``y`` with absolute-error loss (column pred_y).  ``pipeline_factory(feature_cols, label)`` swaps
-    in any MLlib pipeline ending in a probabilistic classifier.
+    ``y`` with absolute-error loss (column pred_y).  ``pipeline_factory(feature_cols, label, training_rows)``
+    swaps in any MLlib pipeline ending in a probabilistic classifier.
     """
     feature_cols = list(feature_cols or config.features)
     label = "label"
@@ -273,7 +273,8 @@ def walk_forward(features: DataFrame, active_items: DataFrame, n_items: int, kin
             raise ValueError("no fold has test rows")
 
         def fit_fold(fold: str) -> DataFrame:
-            model = fit(pipeline_factory(feature_cols, label), train.filter(F.col("fold") == fold))
+            own = train.filter(F.col("fold") == fold)
+            model = fit(pipeline_factory(feature_cols, label, own.count()), own)
             return model.transform(test.filter(F.col("fold") == fold))
 
         preds = _union(run_folds(fit_fold, folds))
@@ -332,11 +333,11 @@ def alternative_learner(features: DataFrame, active_items: DataFrame, n_items: i
                         config: PanelConfig = PANEL, seed: int = 0) -> DataFrame:
     """Walk-forward probabilities from a random forest or a scaled L2 logistic regression."""
     if learner == "forest":
-        def factory(cols, label):
+        def factory(cols, label, rows):
             return forest_pipeline(cols, n_items, label, seed)
     elif learner == "logistic":
-        def factory(cols, label):
-            return logistic_pipeline(cols, label)
+        def factory(cols, label, rows):
+            return logistic_pipeline(cols, rows, label)
     else:
         raise ValueError("learner must be 'forest' or 'logistic'")
     preds = walk_forward(features, active_items, n_items, "classifier", config=config, pipeline_factory=factory)
@@ -357,6 +358,16 @@ def feature_subset(features, seed: int, share: float = 0.8) -> list[str]:
     return sorted(ranked[: max(1, int(round(share * len(features))))], key=list(features).index)
 
 
+def seed_ensemble(features: DataFrame, active_items: DataFrame, n_items: int, cfg: BoostingConfig = BoostingConfig(),
+                  config: PanelConfig = PANEL, seeds=(0, 1, 2, 3, 4), share: float = 0.8) -> DataFrame:
+    """Mean probability of one walk-forward run per seed, each on its own ``share`` of the features.
+
+    The runs are one plan, so the folds of all members are fitted side by side.
+    """
+    return ensemble([walk_forward(features, active_items, n_items, feature_cols=feature_subset(config.features, seed, share),
+                                  cfg=cfg, config=config, seed=seed) for seed in seeds])
+
+
 # ------------------------------------------------------------------ randomised controls
 def gaussian_noise(seed: int, name: str) -> F.Column:
     """Standard-normal value keyed by (seed, item, date, name): Box-Muller on two 64-bit hashes."""

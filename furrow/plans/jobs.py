@@ -255,9 +255,13 @@ def alternative_learners(spark, root):
     return p.alternative("forest").unionByName(p.alternative("logistic"))
 
 
-def ensemble_probability(spark, root):
-    """Mean probability of the base run and the two alternative learners per test row."""
+def ensemble_probability(spark, root, members: str = "learners"):
+    """Mean probability per test row: of the base run and the two alternative learners, or of runs with five 'seeds'."""
+    if members not in ("learners", "seeds"):
+        raise ValueError("members must be 'learners' or 'seeds'")
     p = panel_of(spark, root)
+    if members == "seeds":
+        return backtest.seed_ensemble(p.feature_matrix(), p.active_items, p.n_items, p.boosting, p.config)
     base = p.oof_classifier.select(*backtest.KEY, "up", "prob_up")
     return backtest.ensemble([base, p.alternative("forest"), p.alternative("logistic")])
 

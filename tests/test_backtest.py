@@ -97,3 +97,19 @@ def test_purge_drops_labels_reaching_the_fold(spark):
               .filter("role = 'train'").collect()}
     assert plain == {dt.date(2022, 12, 1), dt.date(2022, 12, 15)}
     assert purged == {dt.date(2022, 12, 1)}
+
+
+def test_seed_ensemble_is_the_mean_of_its_members(spark):
+    feats, active = _features(spark), spark.createDataFrame([("a",), ("b",)], "item string")
+    cfg = BoostingConfig(max_iter=4, step_size=0.3, max_leaves=4, min_instances_per_node=5)
+    names = CONFIG.features
+    found = {(r.fold, r.item, r.price_date): r for r in backtest.seed_ensemble(feats, active, 2, cfg, CONFIG, seeds=(0, 3), share=0.5).collect()}
+    own = [{(r.fold, r.item, r.price_date): r.prob_up for r in backtest.walk_forward(
+        feats, active, 2, feature_cols=backtest.feature_subset(names, seed, 0.5), cfg=cfg, config=CONFIG, seed=seed).collect()} for seed in (0, 3)]
+    assert found and found.keys() == own[0].keys() == own[1].keys()
+    assert all(r.members == 2 and abs(r.prob_up - (own[0][key] + own[1][key]) / 2) < 1e-12 for key, r in found.items())
+
+
+def test_logistic_penalty_follows_the_training_rows():
+    few, many = (backtest.logistic_pipeline(["ret1"], n).getStages()[-1].getRegParam() for n in (100, 10_000))
+    assert few == 0.1 and many == 0.001

@@ -189,3 +189,31 @@ def test_signal_month_grid_is_zero_filled(spark):
     grid = {(r.item, r.month): r.confident_days for r in evaluation.signal_month_grid(scored).collect()}
     assert len(grid) == 24
     assert grid[("a", 1)] == 1 and grid[("a", 3)] == 1 and grid[("a", 2)] == 0 and grid[("b", 12)] == 0
+
+
+def test_matched_comparison_counts_only_differences_beyond_the_floor(spark):
+    schema = "fold string, item string, price_date date, up boolean, prob_up double"
+    rng = random.Random(2)
+    days = [(dt.date(2024, 1, 1) + dt.timedelta(days=i), rng.random() > 0.5, rng.uniform(0.0, 0.5)) for i in range(200)]
+    sure = [("f", "a", d, up, 0.5 + c if up else 0.5 - c) for d, up, c in days]                       # always right
+    worse = [("f", "a", d, up, p if i % 10 else 1 - p) for i, (_, _, d, up, p) in enumerate(sure)]    # wrong every tenth day
+    a, b = spark.createDataFrame(sure, schema), spark.createDataFrame(worse, schema)
+    near = evaluation.matched_comparison(a, b, (0.5,), floor=50.0).first()
+    far = evaluation.matched_comparison(a, b, (0.5,), floor=1.0).first()
+    cut = pd.Series([abs(r[4] - 0.5) for r in sure]).quantile(0.5)
+    kept = [r[3] == (r[4] > 0.5) for r in worse if abs(r[4] - 0.5) >= cut]
+    assert far.n_a == far.n_b == len(kept) == 100
+    assert far.acc_a == 100.0 and far.acc_b == pytest.approx(100 * sum(kept) / len(kept))
+    assert (near.verdict, far.verdict) == ("within_noise", "a_better")
+    assert evaluation.matched_comparison(b, a, (0.5,), floor=1.0).first().verdict == "b_better"
+
+
+def test_golden_check_tells_regressions_from_new_rows(spark):
+    card = spark.createDataFrame([("a", 10, 50.0), ("b", 11, 50.0)], "grp string, n long, accuracy double")
+    for name in evaluation.metrics.SCORE_COLUMNS[2:]:
+        card = card.withColumn(name, card["accuracy"])
+    wanted = spark.createDataFrame([("a", "accuracy", 50.005, 10), ("a", "brier", 51.0, 10), ("b", "accuracy", 51.0, 10),
+                                    ("c", "accuracy", 50.0, 10)], "grp string, metric string, expected double, expected_rows long")
+    found = {(r.grp, r.metric): r.status for r in evaluation.golden_metric_check(card, wanted).collect()}
+    assert found == {("a", "accuracy"): "pass", ("a", "brier"): "regression", ("b", "accuracy"): "inconclusive",
+                     ("c", "accuracy"): "inconclusive"}

@@ -28,13 +28,13 @@ def test_event_study_compares_each_market_with_itself(spark):
     end = dt.date(2024, 2, 12)
     days = [(end + dt.timedelta(days=i), i == 0, "new year" if i == 0 else None) for i in range(100)]
     calendar = spark.createDataFrame(days, "cal_date date, is_major_holiday boolean, holiday_name string")
-    z = [("east", 1, -3.0, True), ("east", 14, 1.0, False), ("east", 15, 9.0, True), ("east", 31, 1.0, False),
+    z = [("east", -11, 9.0, True), ("east", -10, 3.0, False), ("east", 0, -1.5, False), ("east", 1, -3.0, True), ("east", 14, 1.0, False), ("east", 15, 9.0, True), ("east", 31, 1.0, False),
          ("east", 90, -2.0, False), ("west", 1, 2.0, False)]
     z = spark.createDataFrame([(m, end + dt.timedelta(days=o), v, out) for m, o, v, out in z],
                               "market string, price_date date, z double, outlier boolean")
     found = {(r.market, r.offset): (r.abs_z, r.base_abs_z, r.ratio, r.outlier)
              for r in panel.holiday_event_study(z, calendar).collect()}
-    assert found == {("east", 1): (3.0, 1.5, 2.0, True), ("east", 14): (1.0, 1.5, 1.0 / 1.5, False),
+    assert found == {("east", -10): (3.0, 1.5, 2.0, False), ("east", 0): (1.5, 1.5, 1.0, False), ("east", 1): (3.0, 1.5, 2.0, True), ("east", 14): (1.0, 1.5, 1.0 / 1.5, False),
                      ("west", 1): (2.0, None, None, False)}
 
 
