@@ -204,6 +204,29 @@ def test_vectors_match_brute_force(spark):
     assert right >= 0.9 * 10 * len(hits)
 
 
+def test_vector_blocks_are_compared_without_moving_pairs(spark, monkeypatch):
+    """Many small blocks and cells give the links of all pairs, and no pair of blocks is written to a shuffle."""
+    random = np.random.default_rng(4)
+    x = random.normal(size=(30, 8))[np.arange(600) % 30] + 0.25 * random.normal(size=(600, 8))
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.9
+    np.fill_diagonal(linked, False)
+    expected = components(range(600), np.argwhere(linked).tolist())
+    plans, links = [], vector_links._links
+
+    def watched(pairs, cosine):
+        plans.append(pairs._jdf.queryExecution().executedPlan().toString())
+        return links(pairs, cosine)
+
+    monkeypatch.setattr(vector_links, "_links", watched)
+    monkeypatch.setattr(vector_links, "BLOCK", 16)
+    monkeypatch.setattr(vector_links, "CELL_ROWS", 60)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in vector_links.link_vectors(table).collect()}
+    assert found == {i: (linked[i].sum(), expected[i]) for i in range(600)}
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+
+
 def test_page_text(spark):
     page = ("<html><head><title>T</title></head><body><header>Site</header><nav><a>Menu</a></nav><div class='cookie-notice'>OK?</div>"
             "<article><h1>A &amp; B</h1><p>one <b>t</b>wo\n three<p>%d<script>if (a<b) x('</p>')</script>"
