@@ -52,6 +52,17 @@ def test_latest_load_wins_and_ties_prefer_price(spark):
     assert out["a"].price == 12.0 and out["b"].price == 5.0 and out["c"].price == 2.0
 
 
+def _steps(df, name):
+    """How often a step stands in the plan of a query."""
+    return df._jdf.queryExecution().executedPlan().toString().count(name)
+
+
+def test_observations_are_sorted_once(spark):
+    """A sort before the shuffle as well would spill every observation twice on large tables."""
+    current = observations.price_obs_dedupe(spark.createDataFrame([], observations.OBS_SCHEMA))
+    assert (_steps(current, "- Sort ["), _steps(current, "Exchange hashpartitioning")) == (1, 1)
+
+
 def test_five_positive_then_four_negative_outliers_make_one_episode(spark):
     d0 = dt.date(2024, 1, 1)
     zs = [0.0, 3.5, 4.0, 3.1, 5.0, 3.3, -3.2, -4.0, -3.5, -3.9, 0.5]
