@@ -63,6 +63,11 @@ def test_observations_are_sorted_once(spark):
     assert (_steps(current, "- Sort ["), _steps(current, "Exchange hashpartitioning")) == (1, 1)
 
 
+def test_relative_panel_moves_observations_once(spark):
+    rel = panel.relative_price_panel(spark.createDataFrame([], observations.OBS_SCHEMA))
+    assert _steps(rel, "Exchange hashpartitioning") == 1
+
+
 def test_five_positive_then_four_negative_outliers_make_one_episode(spark):
     d0 = dt.date(2024, 1, 1)
     zs = [0.0, 3.5, 4.0, 3.1, 5.0, 3.3, -3.2, -4.0, -3.5, -3.9, 0.5]
