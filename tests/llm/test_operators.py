@@ -320,3 +320,14 @@ def test_pipeline_runs_from_documents_to_sequences(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, "").count() == 0
+
+
+def test_language_stage_passes_each_text_once(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "some words", None, "web")], "doc_id long, text string, lang string, source string")
+    seen = []
+    monkeypatch.setattr(corpus_pipeline.language, "train", lambda rows: None)
+    monkeypatch.setattr(corpus_pipeline.language, "predict", lambda rows, model: seen.append(rows) or rows.selectExpr(
+        "*", "'en' as lang_pred", "true as known"))
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert seen[0].schema.simpleString().count("text:") == 1
+    assert kept.columns == docs.columns and [tuple(r) for r in kept.collect()] == [(1, "some words", "en", "web")]
