@@ -1,10 +1,13 @@
 """Steps that very large tables pass through: what one task has to hold, and what is written.  All rows are made up for the tests."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from furrow.operators import observations
-from furrow.operators.observations import OBS_COLUMNS
+from furrow.operators.observations import OBS_COLUMNS, OBS_SCHEMA
 from furrow.plans.panel import Panel
+from furrow.sources import sinks
 
 
 def observed(spark, n):
@@ -32,3 +35,11 @@ def test_daily_price_writes_no_table_of_observations(spark, sf_small, monkeypatc
     monkeypatch.setattr(panel, "written", lambda name, df, *inputs, **options: written.append(name) or (df() if callable(df) else df))
     assert panel.price_daily().count()
     assert written == ["daily-price"]
+
+
+def test_each_month_is_written_by_few_tasks(spark, tmp_path):
+    rows = observed(spark, 2000).repartition(20)
+    table = sinks.MonthTable(spark, str(tmp_path / "table"), OBS_SCHEMA)
+    assert table.save(rows) == sinks.Written(2000, 0, dt.date(2024, 1, 1), dt.date(2024, 2, 9))
+    assert len(table.read().inputFiles()) == 2  # one for each month, not one for each month and task
+    assert sorted(map(str, table.read().collect())) == sorted(map(str, rows.collect()))
