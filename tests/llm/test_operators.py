@@ -297,6 +297,24 @@ def test_text_links_among_many_variants_of_one_text(spark):
     assert found == expected and 20 < len(set(expected.values())) < 235
 
 
+def test_variants_that_are_half_alike_do_not_all_meet(spark, monkeypatch):
+    """300 variants of one text, some six tenths alike, and for every tenth of them a partner that differs in its last word."""
+    rng = random.Random(9)
+    rows = []
+    for i in range(300):
+        words = [f"word{k}" for k in range(150)]
+        for k in rng.sample(range(6, 140, 6), 4):
+            words[k] = f"own{i}x{k}"
+        rows.append((i, " ".join(words)))
+        if i % 10 == 0:
+            rows.append((1000 + i, " ".join([*words[:-1], "other"])))
+    pairs, reached = [], text_links._reached
+    monkeypatch.setattr(text_links, "_reached", lambda *tables: pairs.append(reached(*tables)) or pairs[0])
+    found = text_links.link_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 1000 for i, _ in rows}
+    assert pairs[0].distinct().count() < 40 * len(rows)
+
+
 def test_rows_without_id_are_mixed_one_by_one(spark):
     docs = spark.createDataFrame([(None, f"text {i}", "a") for i in range(2000)] + [(i, "b", "b") for i in range(2000)],
                                  "doc_id long, text string, source string")
